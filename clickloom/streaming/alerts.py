@@ -47,7 +47,8 @@ def start_run_alerts(ledger: DataFrame, folder: str, stall_minutes: int = 60, pa
 
 
 def _run_progress(ledger: DataFrame) -> DataFrame:
-    """Per run, the time of each state and the batch that brought it. A null run stands for the whole ledger."""
+    """Per run, the time of each state and whether it has just arrived. A null run stands for the whole ledger."""
+    alerting = (STARTED, FAILED, RECOVERED)
 
     def first_stamp(state: str) -> Column:
         return F.min(F.when(F.col("state") == state, F.col("stamp"))).alias(f"{state}_stamp")
@@ -57,7 +58,8 @@ def _run_progress(ledger: DataFrame) -> DataFrame:
         .select("state", "logged_at", F.inline(F.array(F.struct(*RUN), F.lit(None))))
         .select("*", batch_stamp())
         .groupBy(*RUN)
-        .agg(*state_times(), *map(first_stamp, (STARTED, FAILED, RECOVERED)), F.max("logged_at").alias("last_logged_at"))
+        .agg(*state_times(), *map(first_stamp, alerting), F.max("logged_at").alias("last_logged_at"))
+        .withColumns({f"just_{state}": arrived_now(f"{state}_stamp") for state in alerting})
     )
 
 
@@ -70,9 +72,9 @@ def _news(runs: DataFrame, stall_minutes: int) -> DataFrame:
         return F.when(applies, F.struct(F.lit(name).alias("alert"), at.alias("alert_at"), F.lit(status).alias("status")))
 
     alerts = F.array(
-        alert(arrived_now("failed_stamp"), FAILED, F.col("failed_at"), RAISED),
-        alert(arrived_now("recovered_stamp"), RECOVERED, F.col("recovered_at"), RAISED),
-        alert(arrived_now("started_stamp") & ~ended_in_time, STALLED, deadline, WAITING),
+        alert(F.col("just_failed"), FAILED, F.col("failed_at"), RAISED),
+        alert(F.col("just_recovered"), RECOVERED, F.col("recovered_at"), RAISED),
+        alert(F.col("just_started") & ~ended_in_time, STALLED, deadline, WAITING),
         alert(ended_in_time, STALLED, deadline, WITHDRAWN),
     )
     return runs.select(*RUN, F.inline(alerts)).dropna(subset="alert")
