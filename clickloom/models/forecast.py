@@ -43,5 +43,6 @@ def forecast_department_users(events: DataFrame, learning: DayRange, horizon_day
         series.withColumn("ratio", F.try_divide(known, F.avg(known).over(week_around)))
         .withColumn("factor", F.nvl(F.median("ratio").over(same_weekday), F.lit(1.0)))
         .withColumn("level", F.median(F.when(recent, F.try_divide(known, "factor"))).over(department))
+        .where(F.col("event_date") > learning.last)
         .select(*series.columns, (F.nvl("level", F.lit(0.0)) * F.col("factor")).alias("forecast_users"))
     )

@@ -167,7 +167,8 @@ def purchase_chance_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PURCHASE_CHANCE_BY_PRODUCT_SQL = f"""{sql.WITH_SESSIONS},
 steps AS MATERIALIZED (
-    SELECT product_id AS viewed, lead(event_type) OVER w AS next_type, lead(product_id, 1, product_id) OVER w AS next_id
+    SELECT product_id AS viewed, lead(event_type) OVER w AS next_type,
+           CASE WHEN lead(event_type) OVER w = 'view' THEN lead(product_id) OVER w ELSE product_id END AS next_id
     FROM clicks WHERE event_type IN ('view', 'purchase') AND product_id IS NOT NULL
     WINDOW w AS (PARTITION BY session_id ORDER BY t, event_type DESC, product_id) QUALIFY event_type = 'view'),
 chances AS (
