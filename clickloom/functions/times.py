@@ -25,24 +25,11 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def _leading_clock(text: Column | str) -> Column:
-    # A cast is several times faster than a parse by pattern, and refuses days such as November 31.
-    return F.substring(text, 1, CLOCK_LENGTH).try_cast("timestamp_ntz")
-
-
-def is_valid_time(text: Column | str) -> Column:
-    """Whether `text` is a real time in exactly the export's form. False for null."""
-    return _column(text).rlike(EVENT_TIME_SHAPE) & _leading_clock(text).isNotNull()
-
-
-def second_of_valid_time(text: Column | str) -> Column:
-    """The epoch second of a text that has passed `is_valid_time`."""
-    return epoch_second(_leading_clock(text))
-
-
 def parse_event_time(text: Column | str) -> Column:
-    """The epoch second of `text`, or null if it is not a valid event time."""
-    return F.when(_column(text).rlike(EVENT_TIME_SHAPE), second_of_valid_time(text))
+    """The epoch second of `text`, or null unless that is a real time in exactly the export's form."""
+    # A cast is several times faster than a parse by pattern, and refuses days such as November 31.
+    clock = F.substring(text, 1, CLOCK_LENGTH).try_cast("timestamp_ntz")
+    return F.when(_column(text).rlike(EVENT_TIME_SHAPE), epoch_second(clock))
 
 
 def epoch_second(clock: Column | str) -> Column:

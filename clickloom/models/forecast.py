@@ -19,21 +19,7 @@ def forecast_department_users(events: DataFrame, learning: DayRange, horizon_day
     median of the last days with their factors taken out. Medians keep a sale or an outage from
     carrying into the forecast.
     """
-    days = DayRange(learning.first, learning.last + timedelta(days=horizon_days))
-    series = (
-        within_days(events, days)
-        .groupBy(shop.department().alias("department"), F.unix_date("event_date").alias("day"))
-        .agg(F.count_distinct("user_id").alias("users"))
-        .groupBy("department")
-        .agg(F.map_from_entries(F.collect_list(F.struct("day", "users"))).alias("users"), F.min("day").alias("first_day"))
-        .where(F.date_from_unix_date("first_day") <= learning.last)
-        .withColumn("day", F.explode(F.sequence(F.unix_date(F.lit(days.first)), F.unix_date(F.lit(days.last)))))
-        .select(
-            "department",
-            F.date_from_unix_date("day").alias("event_date"),
-            F.nvl(F.try_element_at("users", "day"), F.lit(0)).alias("actual_users"),
-        )
-    )
+    series = _daily_users(events, learning, horizon_days)
     known = F.when(F.col("event_date") <= learning.last, F.col("actual_users"))
     recent = F.col("event_date") > learning.last - timedelta(days=LEVEL_DAYS)
     department = Window.partitionBy("department")
@@ -46,3 +32,21 @@ def forecast_department_users(events: DataFrame, learning: DayRange, horizon_day
         .where(F.col("event_date") > learning.last)
         .select(*series.columns, (F.nvl("level", F.lit(0.0)) * F.col("factor")).alias("forecast_users"))
     )
+
+
+def _daily_users(events: DataFrame, learning: DayRange, horizon_days: int) -> DataFrame:
+    """`actual_users` on every day up to the horizon, 0 included, of the departments seen while learning."""
+    days = DayRange(learning.first, learning.last + timedelta(days=horizon_days))
+    users_by_day = F.map_from_entries(F.collect_list(F.struct("event_date", "users")))
+    return (
+        within_days(events, days)
+        .groupBy(shop.department().alias("department"), "event_date")
+        .agg(F.count_distinct("user_id").alias("users"))
+        .groupBy("department")
+        .agg(users_by_day.alias("users"), F.min("event_date").alias("first_date"))
+        .where(F.col("first_date") <= learning.last)
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days.day_count - 1))))
+        .withColumn("event_date", F.date_add(F.lit(days.first), "day"))
+        .withColumn("actual_users", F.nvl(F.try_element_at("users", "event_date"), F.lit(0)))
+        .select("department", "event_date", "actual_users")
+    )

@@ -21,17 +21,21 @@ def learn_product_vectors(
         raise ValueError(f"dimensions and passes must be at least 1, not {dimensions} and {passes}")
     axes = [f"x{axis}" for axis in range(dimensions)]
     neighbours = materialize(_neighbours(product_moves(events, gap_minutes)), "neighbours")
-    placed = neighbours.selectExpr("*", *(f"signum(xxhash64(neighbour, '{axis}') | 1) AS {axis}" for axis in axes))
+    random_start = [f"signum(xxhash64(neighbour, '{axis}') | 1) AS {axis}" for axis in axes]
+    weighted_means = [F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in axes]
+    overall_means = {axis: F.avg(axis) for axis in axes}
+    placed = neighbours.selectExpr("*", *random_start)
     for _ in range(passes):
-        sums = placed.groupBy("product_id").agg(*(F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in axes))
-        points, centre = materialize_and_measure(sums, "vectors", **{axis: F.avg(axis) for axis in axes})
+        moved = placed.groupBy("product_id").agg(*weighted_means)
+        points, centre = materialize_and_measure(moved, "vectors", **overall_means)
         # Averaging draws all points towards their common centre, which says nothing about any product.
         points = points.selectExpr("product_id", *(f"{axis} - ({centre[axis] or 0.0:.17e}) AS {axis}" for axis in axes))
         placed = neighbours.join(points.withColumnRenamed("product_id", "neighbour"), "neighbour")
+    unit_vector = F.transform("point", lambda x: F.nvl(F.try_divide(x, "length"), F.lit(dimensions**-0.5)))
     return (
         points.select("product_id", F.array(*axes).alias("point"))
         .withColumn("length", F.sqrt(similarity("point", "point")))
-        .select("product_id", F.transform("point", lambda x: F.nvl(F.try_divide(x, "length"), F.lit(dimensions**-0.5))).alias("vector"))
+        .select("product_id", unit_vector.alias("vector"))
     )
 
 
@@ -47,7 +51,8 @@ def _neighbours(moves: DataFrame) -> DataFrame:
         F.struct(F.col("product_id"), other.alias("neighbour")),
         F.struct(other.alias("product_id"), F.col("product_id").alias("neighbour")),
     )
-    links = moves.select(F.inline(directions), "moves").groupBy("product_id", "neighbour").agg(F.sum("moves").alias("moves"))
+    both_ways = moves.select(F.inline(directions), "moves")
+    links = both_ways.groupBy("product_id", "neighbour").agg(F.sum("moves").alias("moves"))
     traffic = links.groupBy("neighbour").agg(F.sum("moves").alias("traffic"))
-    moves_counted = F.when(F.col("product_id") == F.col("neighbour"), 1).otherwise(F.col("moves"))
-    return links.join(traffic, "neighbour").select("product_id", "neighbour", (moves_counted / F.sqrt("traffic")).alias("weight"))
+    weight = F.when(F.col("product_id") == F.col("neighbour"), 1).otherwise(F.col("moves")) / F.sqrt("traffic")
+    return links.join(traffic, "neighbour").select("product_id", "neighbour", weight.alias("weight"))

@@ -30,12 +30,12 @@ def fit_probability(training: DataFrame, label: Column, features: list[Column])
 
     Without examples of both outcomes there is nothing to fit, and the result is the smoothed base rate.
     """
-    examples = training.select(label.cast("double").alias("label"), array_to_vector(F.array(*features)).alias("features"))
     rows, positives = training.agg(F.count("*"), F.count_if(label)).first()
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
+    examples = training.select(label.cast("double"), array_to_vector(F.array(*features))).toDF("label", "features")
     model = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(examples)
-    margin = sum((float(weight) * feature for weight, feature in zip(model.coefficients, features)), F.lit(model.intercept))
+    margin = model.intercept + sum(float(weight) * feature for weight, feature in zip(model.coefficients, features))
     return 1 / (1 + F.exp(-margin))
 
 
@@ -93,13 +93,14 @@ def weekly_return(events: DataFrame, cutoff: date) -> DataFrame:
 
     The model learns by asking the same question one to four weeks earlier, where the answer lies before `cutoff`.
     """
+    asking_days = [cutoff - timedelta(weeks=back) for back in range(TRAINING_WEEKS + 1)]
     days_ago = F.datediff("asked_on", "event_date")
     past_day = F.when(days_ago > 0, days_ago)
     questions = materialize(
         events.select("user_id", "event_date")
         .distinct()
         .repartition("user_id")
-        .withColumn("asked_on", F.explode(F.lit([cutoff - timedelta(weeks=back) for back in range(TRAINING_WEEKS + 1)])))
+        .withColumn("asked_on", F.explode(F.lit(asking_days)))
         .groupBy("user_id", "asked_on")
         .agg(
             F.max(days_ago.between(-6, 0)).alias("returned"),

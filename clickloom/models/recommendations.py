@@ -1,68 +1,63 @@
-"""Recommend products that are popular on the shelves where a user browses.
+"""Recommend products that are popular in the categories where a user browses.
 
-A shelf is a category or a department. A user's next product is modelled as a mixture: pick one of
-the user's own shelves, or else the whole shop, then pick a product there by its number of users.
-The model is a handful of aggregates and joins, and no user is ever scored against the whole catalogue.
+A user's next product is modelled as a mixture of *shelves*: pick one of the user's own categories,
+or else the whole shop, and then pick a product there by its number of users.
+
+All users rank a shelf's products alike. So a user's best new products lie, on each shelf, within the
+first `places` beyond as many as the user has seen there. Only those are scored, and the result is
+the same as scoring every user against the whole catalogue.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions import shop
 from clickloom.operators.skew import repeat_rows, running_total, top_per_group
-from clickloom.sources.scratch import materialize_and_measure
+from clickloom.sources.scratch import materialize, materialize_and_measure
 
-SHELF_WEIGHTS = {"category_id": 0.3, "department": 0.7}
+WHOLE_SHOP = "shop"
 
 # The whole shop weighs as much as this many products of a user's own.
-SHOP_WEIGHT = 5.0
+SHOP_WEIGHT = 2.0
+
+# Most products tie at one or two users. Ties are ranked in this many chunks, not in one task.
 TIE_CHUNKS = 256
 
 
-def recommend(history: DataFrame, places: int = 10, shelf_size: int = 30) -> DataFrame:
+def recommend(history: DataFrame, places: int = 10) -> DataFrame:
     """For each user of the events in `history`, `places` products from it that are new to them, best first.
 
-    A shelf speaks for its `shelf_size` leading products. The shop as a whole fills in as far as it
-    takes, so a user gets fewer than `places` only if no further product exists.
+    A user gets fewer only if no further product exists.
     """
+    pairs = history.dropna(subset="product_id").groupBy("user_id", "product_id")
     seen, found = materialize_and_measure(
-        history.where(F.col("product_id").isNotNull())
-        .select("user_id", "product_id", F.col("category_id").cast("string"), shop.department().alias("department"))
-        .distinct(),
-        "history",
-        rows=F.count(F.lit(1)),
+        pairs.agg(F.min("category_id").alias("category")), "history", rows=F.count(F.lit(1))
     )
-    candidates = (
-        _from_shelves(seen, shelf_size)
-        .union(_from_shop(seen, found["rows"], places))
-        .union(seen.select("user_id", "product_id", F.lit(None)))
+    shelves = materialize(_ranked_shelves(seen), "shelves")
+    interests = seen.join(shelves, "product_id").groupBy("user_id", "shelf").agg(F.count("*").alias("seen_there"))
+
+    own_weight = F.when(F.col("shelf") == WHOLE_SHOP, 0).otherwise(F.col("seen_there") / F.col("shelf_users"))
+    score = F.col("users") * (own_weight + SHOP_WEIGHT / max(found["rows"], 1))
+    unseen = (
+        repeat_rows(interests, F.col("seen_there") + places, "rank")
+        .join(shelves, ["shelf", "rank"])
+        .select("user_id", "product_id", score.alias("score"))
+        .unionByName(seen.drop("category"), allowMissingColumns=True)
         .groupBy("user_id", "product_id")
-        .agg(F.sum("score").alias("score"), F.max(F.col("score").isNull()).alias("seen"))
+        .agg(F.max("score").alias("score"), F.max(F.col("score").isNull()).alias("seen"))
         .where(~F.col("seen"))
     )
-    best = top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], places)
+    best = top_per_group(unseen, ["user_id"], [F.desc("score"), "product_id"], places)
     return best.select("user_id", "place", "product_id", "score")
 
 
-def _from_shelves(seen: DataFrame, shelf_size: int) -> DataFrame:
-    shelves = [
-        F.struct(F.concat(F.lit(f"{kind}="), kind).alias("shelf"), F.lit(weight).alias("weight"))
-        for kind, weight in SHELF_WEIGHTS.items()
-    ]
-    shelved = seen.select("user_id", "product_id", F.inline(F.array(*shelves))).dropna()
-    products = shelved.groupBy("shelf", "product_id").agg(F.count("*").alias("users"))
-    totals = products.groupBy("shelf").agg(F.sum("users").alias("all_users"))
-    leaders = top_per_group(products, ["shelf"], [F.desc("users"), "product_id"], shelf_size).join(totals, "shelf")
-    interests = shelved.groupBy("user_id", "shelf").agg(F.sum("weight").alias("interest"))
-    score = F.col("interest") * F.col("users") / F.col("all_users")
-    return interests.join(leaders, "shelf").select("user_id", "product_id", score.alias("score"))
-
-
-def _from_shop(seen: DataFrame, seen_rows: int, places: int) -> DataFrame:
-    """The most popular products, for each user `places` more of them than the user can have seen."""
-    popularity = F.struct(-F.col("users"), F.pmod(F.xxhash64("product_id"), TIE_CHUNKS))
-    products = seen.groupBy("product_id").agg(F.count("*").alias("users"))
-    ranked = running_total(products, "rank", F.lit(1), [], popularity, ["product_id"])
-    wanted = repeat_rows(seen.groupBy("user_id").count(), F.col("count") + places, "rank")
-    score = SHOP_WEIGHT * F.col("users") / max(seen_rows, 1)
-    return wanted.join(ranked, "rank").select("user_id", "product_id", score.alias("score"))
+def _ranked_shelves(seen: DataFrame) -> DataFrame:
+    """Each product on each `shelf` that it is on, with its `users`, its `rank` by them, and all `shelf_users`."""
+    shelves = F.array_compact(F.array(F.lit(WHOLE_SHOP), F.col("category").cast("string")))
+    shelved = (
+        seen.groupBy("product_id")
+        .agg(F.count("*").alias("users"), F.min("category").alias("category"))
+        .select("product_id", "users", F.explode(shelves).alias("shelf"))
+    )
+    by_popularity = F.struct(-F.col("users"), F.pmod(F.xxhash64("product_id"), TIE_CHUNKS))
+    ranked = running_total(shelved, "rank", F.lit(1), ["shelf"], by_popularity, ["product_id"])
+    return ranked.join(shelved.groupBy("shelf").agg(F.sum("users").alias("shelf_users")), "shelf")

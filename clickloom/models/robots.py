@@ -43,7 +43,8 @@ def _traits(events: DataFrame, gap_minutes: int) -> DataFrame:
             F.count_distinct("event_date").alias("active_days"),
         )
     )
-    browsing = events.where(shop.is_product_event(shop.VIEW)).groupBy("user_id").agg(F.count_distinct("product_id").alias("products"))
+    views = events.where(shop.is_product_event(shop.VIEW))
+    browsing = views.groupBy("user_id").agg(F.count_distinct("product_id").alias("products"))
     return (
         timing.join(browsing, "user_id", "left")
         .withColumn("products_per_day", F.nvl("products", F.lit(0)) / F.col("active_days"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.pauses import find_pauses
+from clickloom.sources.scratch import small_table
 
 MIN_PAUSES = 100
 MIN_DEVIATION = 0.25
@@ -21,7 +22,10 @@ MAX_ITERATIONS = 2000
 TOLERANCE = 1e-13
 STARTING_QUANTILES = np.linspace(0.05, 0.95, 10)
 
-RESULT_COLUMNS = ("short_weight", "short_mean", "short_sd", "long_mean", "long_sd", "boundary")
+RESULT_COLUMNS = (
+    "pauses bigint, short_weight double, short_mean double, short_sd double, "
+    "long_mean double, long_sd double, boundary double"
+)
 
 
 class Bins(NamedTuple):
@@ -56,12 +60,10 @@ def fit_session_gap(events: DataFrame) -> DataFrame:
     )
     _, counts, means, variances = np.array(sorted(binned.collect()), dtype=float).reshape(-1, 4).T
     pauses = int(counts.sum())
-    enough = pauses >= MIN_PAUSES
-    values = _describe(best_mixture(Bins(counts / pauses, means, variances))) if enough else [None] * len(RESULT_COLUMNS)
-    return events.sparkSession.range(int(enough), numPartitions=1).select(
-        F.lit(pauses).cast("long").alias("pauses"),
-        *(F.lit(value).cast("double").alias(name) for name, value in zip(RESULT_COLUMNS, values)),
-    )
+    rows = []
+    if pauses >= MIN_PAUSES:
+        rows.append((pauses, *_describe(best_mixture(Bins(counts / pauses, means, variances)))))
+    return small_table(events.sparkSession, rows, RESULT_COLUMNS)
 
 
 def best_mixture(bins: Bins) -> Mixture:

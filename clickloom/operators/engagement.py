@@ -55,7 +55,10 @@ def rolling_users(events: DataFrame, days: DayRange) -> DataFrame:
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("stands_days") - 1)))
         .select(F.date_add("event_date", "age").alias("event_date"), "age", "users")
     )
-    trailing = [F.sum(F.when(F.col("age") < n, F.col("users")).otherwise(0)).alias(f"users_{n}d") for n in TRAILING_DAYS]
+    trailing = [
+        F.sum(F.when(F.col("age") < length, F.col("users")).otherwise(0)).alias(f"users_{length}d")
+        for length in TRAILING_DAYS
+    ]
     return (
         within_days(standing, days)
         .unionByName(calendar(events.sparkSession, days), allowMissingColumns=True)

@@ -17,12 +17,13 @@ def usable_events(raw: DataFrame, strict: bool = False) -> DataFrame:
 
     With `strict`, a time that is present but not valid fails the job instead of dropping the row.
     """
-    valid = times.is_valid_time("event_time")
-    usable = F.col("user_id").isNotNull() & valid
+    second = times.parse_event_time("event_time")
+    has_user = F.col("user_id").isNotNull()
     if strict:
-        complaint = F.concat(F.lit("event_time is not valid: '"), F.col("event_time"), F.lit("'"))
-        usable = F.when(F.col("event_time").isNull() | valid, usable).otherwise(F.raise_error(complaint))
-    return _at_second(raw.where(usable), times.second_of_valid_time("event_time"))
+        complaint = F.raise_error(F.format_string("event_time is not valid: '%s'", "event_time"))
+        has_user = F.when(F.col("event_time").isNotNull() & second.isNull(), complaint).otherwise(has_user)
+    # As a generator the parse runs once per row. As a plain column Spark would repeat it in every filter on time.
+    return _at_second(raw.where(has_user), F.explode(F.array(second))).where("event_second IS NOT NULL")
 
 
 def timestamped_events(rows: DataFrame, time_column: str) -> DataFrame:

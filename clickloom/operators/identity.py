@@ -21,7 +21,7 @@ def link_users(raw: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
         .join(grouped, "user_id", "left")
-        .select("user_id", F.nvl("group_id", "user_id").alias("group_id"), F.nvl("group_size", F.lit(1)).alias("group_size"))
+        .withColumns({"group_id": F.nvl("group_id", "user_id"), "group_size": F.nvl("group_size", F.lit(1))})
     )
 
 

@@ -20,19 +20,16 @@ def successive_steps(events: DataFrame, step: Column, gap_minutes: int = DEFAULT
     first and last step go on to meet the user's other slots.
     """
     in_slot = Window.partitionBy(*SLOT).orderBy(F.col("step").isNull(), "event_second", "step")
-    steps = with_slot(events.select("user_id", "event_second", step.alias("step")).distinct(), gap_minutes)
+    distinct_steps = events.select("user_id", "event_second", step.alias("step")).distinct()
+    steps = with_slot(distinct_steps, gap_minutes).repartition(*SLOT)
     within_slots = steps.select("step", F.lead("step").over(in_slot).alias("next_step")).dropna()
 
     timed_step = F.when(F.col("step").isNotNull(), F.struct("event_second", "step"))
-    spans = (
-        steps.repartition(*SLOT)
-        .groupBy(*SLOT)
-        .agg(
-            F.min("event_second").alias("first_second"),
-            F.max("event_second").alias("last_second"),
-            F.min(timed_step)["step"].alias("first_step"),
-            F.max(timed_step)["step"].alias("step"),
-        )
+    spans = steps.groupBy(*SLOT).agg(
+        F.min("event_second").alias("first_second"),
+        F.max("event_second").alias("last_second"),
+        F.min(timed_step)["step"].alias("first_step"),
+        F.max(timed_step)["step"].alias("step"),
     )
     by_time = Window.partitionBy("user_id").orderBy("first_second")
     goes_on = F.lead("session_start").over(by_time) == F.col("session_start")
@@ -62,7 +59,8 @@ def viewed_next(events: DataFrame, places: int = 5, gap_minutes: int = DEFAULT_G
     return (
         top_per_group(moves, ["product_id"], [F.desc("moves"), "next_product_id"], places)
         .join(totals, "product_id")
-        .select("product_id", "place", "next_product_id", "moves", (F.col("moves") / F.col("all_moves")).alias("move_share"))
+        .withColumn("move_share", F.col("moves") / F.col("all_moves"))
+        .select("product_id", "place", "next_product_id", "moves", "move_share")
     )
 
 
@@ -91,12 +89,13 @@ def common_paths(events: DataFrame, places: int = 50, gap_minutes: int = DEFAULT
     order = [F.desc("sessions"), F.asc_nulls_first("initials")]
     ranking = Window.orderBy(*order)
     names = F.create_map(*(F.lit(text) for name in PATH_ACTIONS for text in (name[0], name)))
+    actions = F.transform(F.split("initials", ""), lambda initial: names[initial])
     return (
         paths.orderBy(*order)
         .limit(places + 1)
         .select(
             (F.row_number().over(ranking) - 1).alias("place"),
-            F.array_join(F.transform(F.split("initials", ""), lambda initial: names[initial]), ">").alias("session_path"),
+            F.array_join(actions, ">").alias("session_path"),
             "sessions",
             (F.col("sessions") / F.first("sessions").over(ranking)).alias("session_share"),
         )

@@ -81,7 +81,8 @@ def restatements(export: DataFrame, deliveries: DataFrame, gap_minutes: int = DE
     All versions of the report come from one pass over the events, however many deliveries there are.
     """
     columns = ["user_id", "event_second", "event_date", "delivery_no"]
-    events = _as_first_delivery(usable_events(export)).select(*columns).union(usable_events(deliveries).select(*columns))
+    exported = _as_first_delivery(usable_events(export)).select(*columns)
+    events = exported.union(usable_events(deliveries).select(*columns))
     changes = _count_changes(with_week(events), gap_minutes)
     # Every delivery restates every week known by then, so a change stands until the week's next one.
     by_delivery = Window.partitionBy("week").orderBy("changed_by")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import times
 from clickloom.operators.sessions import SLOT, opens_session, session_spans, slot_spans, with_slot
-from clickloom.operators.skew import repeat_rows
+from clickloom.operators.skew import ROWS_PER_BLOCK, repeat_rows
 from clickloom.parameters import DEFAULT_GAP_MINUTES
 
 SWEEP_GAPS_MINUTES = (1, 5, 15, 30, 60, 360, 720)
@@ -20,21 +20,22 @@ def find_pauses(events: DataFrame) -> DataFrame:
     day is folded into its distinct seconds, of which there are at most 86,400; only each day's two
     ends then meet the user's other days.
     """
-    days = events.groupBy("user_id", "event_date").agg(
-        F.sort_array(F.collect_set("event_second")).alias("active"), F.count("*").alias("events")
-    )
+    user_days = events.groupBy("user_id", "event_date")
     # The day's first second has no pause within the day, so its row carries the day's ties instead.
-    is_first = F.col("place") == 0
-    within_day = days.select("*", F.posexplode(_differences("active")).alias("place", "seconds")).select(
-        "user_id", "event_date", "seconds", F.when(is_first, F.col("events") - F.size("active")).otherwise(1).alias("pauses")
+    pauses = F.when(F.col("place") == 0, F.col("ties")).otherwise(1)
+    within_day = (
+        user_days.agg(F.sort_array(F.collect_set("event_second")).alias("active"), F.count("*").alias("events"))
+        .withColumn("ties", F.col("events") - F.size("active"))
+        .select("user_id", "event_date", "ties", F.posexplode(_differences("active")).alias("place", "seconds"))
+        .select("user_id", "event_date", "seconds", pauses.alias("pauses"))
     )
     previous_end = F.lag("last_second").over(Window.partitionBy("user_id").orderBy("event_date"))
     overnight = (
-        events.groupBy("user_id", "event_date")
-        .agg(F.min("event_second").alias("first_second"), F.max("event_second").alias("last_second"))
-        .select("user_id", "event_date", (F.col("first_second") - previous_end).alias("seconds"), F.lit(1).alias("pauses"))
+        user_days.agg(F.min("event_second").alias("first_second"), F.max("event_second").alias("last_second"))
+        .select("user_id", "event_date", (F.col("first_second") - previous_end).alias("seconds"))
+        .withColumn("pauses", F.lit(1))
     )
-    return within_day.where(F.col("pauses") > 0).union(overnight.dropna())
+    return within_day.where(F.col("pauses") > 0).unionByName(overnight.dropna())
 
 
 def _differences(ascending: str) -> Column:
@@ -61,14 +62,18 @@ def explain_gaps(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> D
     Of a user's events in one second, one carries the pause and the others have 0.
     """
     opens = (F.col("first_second") == F.col("session_start")).cast("int")
-    spans = session_spans(events, gap_minutes).select(
-        *SLOT, "pause_before", F.sum(opens).over(Window.partitionBy("user_id").orderBy("first_second")).alias("session_seq")
-    )
-    previous = F.lag("event_second").over(Window.partitionBy(*SLOT).orderBy("event_second"))
+    number = F.sum(opens).over(Window.partitionBy("user_id").orderBy("first_second"))
+    spans = session_spans(events, gap_minutes).select(*SLOT, "pause_before", number.alias("session_seq"))
     seconds = with_slot(events.groupBy("user_id", "event_second").count(), gap_minutes).join(spans, list(SLOT), "left")
-    leaders = seconds.withColumn("gap_seconds", F.coalesce(F.col("event_second") - previous, "pause_before"))
-    ties = repeat_rows(seconds, F.col("count") - 1, "tie").withColumn("gap_seconds", F.lit(0)).drop("tie")
-    return leaders.unionByName(ties).select(
+    previous = F.lag("event_second").over(Window.partitionBy(*SLOT).orderBy("event_second"))
+    # A second's first block of events is unfolded on the spot. Only the rest of a mass of copies is shuffled again.
+    first_blocks = (
+        seconds.withColumn("gap_seconds", F.coalesce(F.col("event_second") - previous, "pause_before"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(ROWS_PER_BLOCK)))))
+        .withColumn("gap_seconds", F.when(F.col("copy") == 1, F.col("gap_seconds")).otherwise(0))
+    )
+    rest = repeat_rows(seconds, F.col("count") - ROWS_PER_BLOCK, "copy").withColumn("gap_seconds", F.lit(0))
+    return first_blocks.unionByName(rest).select(
         "user_id",
         times.wall_clock("event_second").alias("event_time_utc"),
         "gap_seconds",

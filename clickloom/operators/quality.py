@@ -34,7 +34,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     """The data lines that a load would drop or damage, each with the first `reason` that applies."""
     as_text = _split(", ".join(f"{name} STRING" for name in SOURCE_COLUMNS))
     reason = (
-        F.when(~times.is_valid_time("event_time"), "bad_time")
+        F.when(times.parse_event_time("event_time").isNull(), "bad_time")
         .when(F.col("user_id").isNull(), "no_user")
         .when(F.col("misfit").isNotNull(), F.nvl2(as_text["misfit"], F.lit("field_count"), F.lit("bad_number")))
     )

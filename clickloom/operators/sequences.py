@@ -1,10 +1,13 @@
 """The orders in which sessions commonly pass through departments."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import shop
 from clickloom.operators.sessions import SESSION, SLOT, session_spans, with_slot
+from clickloom.operators.skew import spread
 from clickloom.parameters import DEFAULT_GAP_MINUTES
 from clickloom.sources.scratch import materialize, materialize_and_measure
 
@@ -23,22 +26,26 @@ def department_sequences(
     frequent pattern is itself frequent, so only frequent steps are combined.
     """
     visits, sessions = _visits_of_roaming_sessions(events, gap_minutes)
-    needed = max(min_sessions, -(-sessions // one_in))
-    steps = materialize(_only_frequent(_steps(visits, needed), ["source", "target"], needed), "department-steps")
+    needed = max(min_sessions, math.ceil(sessions / one_in))
+    steps = _only_frequent(materialize(_steps(visits, needed), "department-steps"), ["source", "target"], needed)
 
     heads = steps.select(*SESSION, F.col("source").alias("a"), F.col("target").alias("b"), "soonest_end")
     tails = steps.select(*SESSION, F.col("source").alias("c"), F.col("target").alias("d"), "latest_begin")
     chained = F.col("b") == F.col("c")
     longer = (
-        heads.join(tails, list(SESSION))
+        spread(heads, *SESSION)
+        .join(tails, list(SESSION))
         .where(F.col("soonest_end") < F.col("latest_begin") + chained.cast("int"))
-        .select(F.when(chained, F.array("a", "b", "d")).otherwise(F.array("a", "b", "c", "d")).alias("departments"))
+        .select("a", "b", F.nullif("c", "b").alias("c"), "d")
     )
+    departments = F.array_compact(F.array("a", "b", "c", "d"))
     return (
-        longer.union(steps.select(F.array("source", "target")))
-        .groupBy(F.array_join("departments", ".").alias("pattern"), F.size("departments").alias("pattern_length"))
+        longer.unionByName(heads.select("a", "b"), allowMissingColumns=True)
+        .groupBy("a", "b", "c", "d")
         .agg(F.count("*").alias("sessions"))
         .where(F.col("sessions") >= needed)
+        .select(F.array_join(departments, "."), F.size(departments), "sessions")
+        .toDF("pattern", "pattern_length", "sessions")
     )
 
 

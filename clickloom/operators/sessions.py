@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import times
 from clickloom.functions.shop import session_key
-from clickloom.operators.events import published_columns, usable_events
+from clickloom.operators.events import published_columns, stored_events, usable_events
 from clickloom.parameters import DEFAULT_GAP_MINUTES, gap_seconds
 
 SESSION = ("user_id", "session_start")
@@ -50,6 +50,13 @@ def slot_spans(
     )
 
 
+def known_spans(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One span per session of events that have a `session_start`, from that start to the last of those events."""
+    return events.groupBy(*SESSION, *by).agg(
+        F.min("session_start").alias("first_second"), F.max("event_second").alias("last_second")
+    )
+
+
 def opens_session(pause: Column, gap_minutes: int = DEFAULT_GAP_MINUTES) -> Column:
     """Whether a session starts after `pause` seconds. A null pause stands for a user's first event."""
     return pause.isNull() | (pause >= gap_seconds(gap_minutes))
@@ -87,9 +94,17 @@ def find_sessions(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) ->
     return merge_linked_spans(session_spans(events, gap_minutes))
 
 
-def attach_sessions(rows: DataFrame, events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
-    """Add `session_start` to `rows`, which are some or all of `events`. Sessions come from all events."""
-    starts = session_spans(events, gap_minutes).select(*SLOT, "session_start")
+def attach_sessions(
+    rows: DataFrame, events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, earlier: DataFrame | None = None
+) -> DataFrame:
+    """Add `session_start` to `rows`, which are some or all of `events`. Sessions come from all events.
+
+    `earlier` are events that already have a `session_start`. Sessions that carry on from those keep it.
+    """
+    spans = slot_spans(events, gap_minutes)
+    if earlier is not None:
+        spans = spans.unionByName(known_spans(earlier).drop("session_start"), allowMissingColumns=True)
+    starts = link_spans(spans, gap_minutes).select(*SLOT, "session_start")
     return with_slot(rows.drop("session_start"), gap_minutes).join(starts, list(SLOT), "left").drop("slot")
 
 
@@ -103,11 +118,15 @@ def as_table_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def sessionize(raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, strict: bool = False) -> DataFrame:
+def sessionize(
+    raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, strict: bool = False, earlier: DataFrame | None = None
+) -> DataFrame:
     """Give every usable source row its UTC and Seoul times, its Seoul day and its session.
 
     A pause of exactly the gap starts a new session. The id depends only on the user and the
-    session's first second, so the same input always gives the same ids.
+    session's first second, so the same input always gives the same ids. With `strict`, a time that
+    is not valid fails the job. `earlier` are rows of the session table whose sessions may carry on.
     """
     events = usable_events(raw, strict)
-    return as_table_rows(attach_sessions(events, events, gap_minutes))
+    known = None if earlier is None else stored_events(earlier)
+    return as_table_rows(attach_sessions(events, events, gap_minutes, known))

@@ -209,9 +209,11 @@ def concurrency(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> Da
     """
     start, end, hour_start = F.col("session_start"), F.col("session_end"), F.col("hour_start")
     first_hour = start - F.pmod(times.seoul_second(start), times.HOUR)
+    # When daylight saving ends, a clock hour comes twice. A session that is open in both counts once.
+    counts = (start >= hour_start) | (times.seoul_second(hour_start) != times.seoul_second(hour_start - times.HOUR))
     steps = F.array(
-        F.struct(F.greatest(start, hour_start).alias("second"), F.lit(1).alias("step")),
-        F.struct((end + 1).alias("second"), F.lit(-1).alias("step")),
+        F.struct(F.greatest(start, hour_start).alias("second"), F.lit(1).alias("step"), counts.alias("counts")),
+        F.struct((end + 1).alias("second"), F.lit(-1).alias("step"), F.lit(False).alias("counts")),
     )
     return (
         find_sessions(events, gap_minutes)
@@ -219,13 +221,12 @@ def concurrency(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> Da
         .select(hour_start, F.inline(steps))
         .where(F.col("second") < hour_start + times.HOUR)
         .groupBy(hour_start, "second")
-        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("opened"))
+        .agg(F.sum("step").alias("change"), F.count_if("counts").alias("opened"))
         .withColumn("open", F.sum("change").over(Window.partitionBy(hour_start).orderBy("second")))
-        .groupBy(hour_start)
+        .groupBy(times.seoul_time(hour_start).alias("hour_kst"))
         .agg(
             F.sum("opened").alias("open_sessions"),
             F.max("open").alias("peak_sessions"),
             times.seoul_time(F.min_by("second", F.struct(-F.col("open"), "second"))).alias("peak_at_kst"),
         )
-        .select(times.seoul_time(hour_start).alias("hour_kst"), "open_sessions", "peak_sessions", "peak_at_kst")
     )

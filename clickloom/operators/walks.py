@@ -43,8 +43,8 @@ def browse_rank(
         moves.groupBy("product_id").agg(onward.alias("onward")), "products", count=F.count(F.lit(1))
     )
     even_share = 1 / max(found["count"], 1)
-    itself_and_pool = F.when(F.col("onward").isNull(), F.array("product_id", F.lit(None))).otherwise(F.array("product_id"))
-    receivers = products.select(F.col("product_id").alias("next_product_id"), F.explode(itself_and_pool).alias("node"))
+    nodes = F.nvl2("onward", F.array("product_id"), F.array("product_id", F.lit(None)))
+    receivers = products.select(F.col("product_id").alias("next_product_id"), F.explode(nodes).alias("node"))
 
     links = moves.join(products, "product_id").select(
         F.col("product_id").alias("source"), "next_product_id", (F.col("moves") / F.col("onward")).alias("share")
@@ -68,9 +68,8 @@ def purchase_chance(events: DataFrame, steps: int = 20, gap_minutes: int = DEFAU
     """
     if steps < 1:
         raise ValueError(f"a walk needs at least one step, not {steps}")
-    step = F.when(
-        shop.is_product_event(shop.VIEW, shop.PURCHASE), F.struct(shop.is_type(shop.PURCHASE).alias("buys"), "product_id")
-    )
+    action = F.struct(shop.is_type(shop.PURCHASE).alias("buys"), "product_id")
+    step = F.when(shop.is_product_event(shop.VIEW, shop.PURCHASE), action)
     buys = F.col("next_step.buys")
     taken = materialize(
         successive_steps(events, step, gap_minutes)
@@ -80,10 +79,8 @@ def purchase_chance(events: DataFrame, steps: int = 20, gap_minutes: int = DEFAU
         "steps",
     )
     views = events.where(shop.is_product_event(shop.VIEW)).groupBy("product_id").agg(F.count("*").alias("view_count"))
-    products = materialize(
-        taken.groupBy("product_id").agg(F.sum("taken").alias("taken"), F.sum("bought").alias("bought")).join(views, "product_id"),
-        "products",
-    )
+    totals = taken.groupBy("product_id").agg(F.sum("taken").alias("taken"), F.sum("bought").alias("bought"))
+    products = materialize(totals.join(views, "product_id"), "products")
     # Views that repeat another in the same second were counted once above; each is a step to the product itself.
     repeats = products.select("product_id", "product_id", (F.col("view_count") - F.col("taken")) / F.col("view_count"))
     # Chances flow backwards, from the next product to the one before it.

@@ -1,5 +1,7 @@
 """Merge late deliveries into the stored session table, rewriting only the days whose rows change."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,13 @@ from clickloom.functions import times
 from clickloom.operators.copies import unseen_rows
 from clickloom.operators.events import EVENT_IDENTITY, stored_events, usable_events
 from clickloom.operators.late import relink
-from clickloom.operators.sessions import SESSION, SLOT, as_table_rows, slot_spans, with_slot
+from clickloom.operators.sessions import SLOT, as_table_rows, known_spans, slot_spans, with_slot
 from clickloom.parameters import DEFAULT_GAP_MINUTES, gap_seconds
 from clickloom.sources.day_folder import finish_rewrites, on_days, read_days, rewrite_days
 from clickloom.sources.scratch import materialize_and_measure
 
+log = logging.getLogger(__name__)
+
 
 def merge_deliveries(deliveries: DataFrame, table_path: str, gap_minutes: int = DEFAULT_GAP_MINUTES) -> None:
     """Merge source rows that carry a `delivery_no`, one delivery at a time and in that order."""
@@ -41,6 +45,7 @@ def merge_delivery(raw: DataFrame, table_path: str, gap_minutes: int = DEFAULT_G
     if found["events"]:
         links, changed_days = _link_with_stored(new, table, _days_in(found["nearby"]), gap_minutes)
         rewrite_days(as_table_rows(_merged(on_days(table, changed_days), new, links, gap_minutes)), table_path)
+    log.info("%d of %d delivered events were new to %s", found["events"], row_count, table_path)
     return found["events"]
 
 
@@ -54,7 +59,9 @@ def _days_in(ranges: list[list[int]]) -> set[int]:
     return {day for first, last in ranges for day in range(first, last + 1)}
 
 
-def _link_with_stored(new: DataFrame, table: DataFrame, days: set[int], gap_minutes: int) -> tuple[DataFrame, list[int]]:
+def _link_with_stored(
+    new: DataFrame, table: DataFrame, days: set[int], gap_minutes: int
+) -> tuple[DataFrame, list[int]]:
     """The new events' spans and the days of renamed sessions, with their `session_start`; and all their days.
 
     Only the stored `days` near new events are read. If a renamed session may run on past those, the
@@ -64,11 +71,7 @@ def _link_with_stored(new: DataFrame, table: DataFrame, days: set[int], gap_minu
     renamed_until = F.when(F.col("old_start").isNotNull(), F.col("last_second"))
 
     def link(stored: DataFrame) -> tuple[DataFrame, dict]:
-        known = (
-            stored.join(new.select("user_id").distinct(), "user_id", "left_semi")
-            .groupBy(*SESSION, "event_date")
-            .agg(F.min("session_start").alias("first_second"), F.max("event_second").alias("last_second"))
-        )
+        known = known_spans(stored.join(new.select("user_id").distinct(), "user_id", "left_semi"), by=["event_date"])
         return materialize_and_measure(
             relink(known, new_spans, gap_minutes).where(~F.col("old_start").eqNullSafe(F.col("session_start"))),
             "session-links",

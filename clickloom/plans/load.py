@@ -4,13 +4,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickloom.functions import times
 from clickloom.operators.events import within_days
 from clickloom.operators.quality import faulty_lines
 from clickloom.operators.sessions import sessionize
 from clickloom.parameters import DEFAULT_GAP_MINUTES, DayRange, gap_seconds, input_paths, required_text
 from clickloom.sources.catalog import CatalogTable
-from clickloom.sources.day_folder import write_days
+from clickloom.sources.day_folder import finish_rewrites, read_days, write_days
 from clickloom.sources.exports import read_csv_events
 from clickloom.sources.filesystem import SharedPath
 from clickloom.sources.ledger import RunLedger
@@ -22,7 +24,7 @@ Reader = Callable[[SparkSession, Sequence[str]], DataFrame]
 class Load:
     """The parameters of one load. Making one checks them, so a bad load is refused before any work.
 
-    inputs: files, folders or globs. Include the day before `days`, so that sessions keep their start.
+    inputs: files, folders or globs.
     table_path: the folder of the session table.
     ledger_path: the folder below which the ledger is kept; it may be `table_path`.
     days: the Seoul days to store. Events of other days only help to form sessions.
@@ -30,6 +32,8 @@ class Load:
     gap_minutes: the shortest pause that starts a new session.
     repair_partitions: whether to register new days in the catalog afterwards.
     strict: whether an event time that is not valid fails the load, rather than dropping the row.
+    continue_sessions: whether sessions that are open in the table when `days` begin carry on. Without
+        it, `inputs` must include the days before, or those sessions get a new id at midnight.
     """
 
     inputs: Sequence[str]
@@ -40,6 +44,7 @@ class Load:
     gap_minutes: int = DEFAULT_GAP_MINUTES
     repair_partitions: bool = True
     strict: bool = False
+    continue_sessions: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "inputs", tuple(input_paths(self.inputs)))
@@ -57,14 +62,10 @@ class LoadResult:
 
 
 def store_sessions(
-    raw: DataFrame,
-    table_path: str,
-    days: DayRange | None = None,
-    gap_minutes: int = DEFAULT_GAP_MINUTES,
-    strict: bool = False,
+    raw: DataFrame, table_path: str, days: DayRange | None = None, gap_minutes: int = DEFAULT_GAP_MINUTES
 ) -> int:
-    """Form sessions over all of `raw`, replace those of `days` that get rows, and return the row count."""
-    return write_days(within_days(sessionize(raw, gap_minutes, strict), days), table_path)
+    """A load without ledger or catalog: form sessions over all of `raw`, store `days`, and return the row count."""
+    return write_days(within_days(sessionize(raw, gap_minutes), days), table_path)
 
 
 def run_load(spark: SparkSession, load: Load, read: Reader = read_csv_events) -> LoadResult:
@@ -72,7 +73,9 @@ def run_load(spark: SparkSession, load: Load, read: Reader = read_csv_events) ->
     warehouse = str(SharedPath(spark, load.table_path))
     with RunLedger(spark, load.ledger_path).run(warehouse, load.days, load.gap_minutes, load.inputs) as run_id:
         load.table.create_if_missing(spark, load.table_path)
-        written = store_sessions(read(spark, load.inputs), load.table_path, load.days, load.gap_minutes, load.strict)
+        earlier = _rows_just_before(spark, load) if load.continue_sessions else None
+        rows = sessionize(read(spark, load.inputs), load.gap_minutes, load.strict, earlier)
+        written = write_days(within_days(rows, load.days), load.table_path)
         if load.repair_partitions:
             load.table.register_partitions(spark)
         else:
@@ -80,6 +83,16 @@ def run_load(spark: SparkSession, load: Load, read: Reader = read_csv_events) ->
     return LoadResult(run_id, written)
 
 
+def _rows_just_before(spark: SparkSession, load: Load) -> DataFrame:
+    """The stored rows that lie less than the gap before the load's first day. Other days are not read."""
+    finish_rewrites(spark, load.table_path)
+    since = F.lit(times.seoul_midnight(load.days.first) - gap_seconds(load.gap_minutes))
+    day = F.col("event_date")
+    return read_days(spark, load.table_path).where(
+        (day >= times.seoul_date(since)) & (day < load.days.first) & (F.col("event_time_utc") > times.wall_clock(since))
+    )
+
+
 def quarantine(lines: DataFrame, folder: str) -> DataFrame:
     """Write the export lines that a load would drop or damage to the new `folder`, and return its rows."""
     faulty = faulty_lines(lines)

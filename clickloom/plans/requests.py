@@ -11,6 +11,7 @@ from clickloom.plans.load import Load, run_load
 from clickloom.sources.catalog import CatalogTable
 from clickloom.sources.exports import read_csv_events
 from clickloom.sources.filesystem import SharedPath
+from clickloom.sources.scratch import small_table
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ def run_requests(
                 outcome = "failed"
             visible = _visible(spark, table)
         outcomes.append((request.request_id, outcome, written, *visible))
-    return spark.createDataFrame(outcomes, OUTCOME_COLUMNS)
+    return small_table(spark, outcomes, OUTCOME_COLUMNS)
 
 
 def _as_load(

@@ -47,7 +47,8 @@ WAU_BY_SEGMENT_SQL = f"""{sql.WITH_SESSIONS}
 SELECT week_start_kst, ['both', 'department', 'event_type', 'total'][grouping(aisle, kind) + 1] AS breakdown,
        coalesce(aisle, 'all') AS department, coalesce(kind, 'all') AS event_type,
        count(DISTINCT user_id) AS wau_users, count(DISTINCT session_id) AS wau_sessions
-FROM (SELECT week_start_kst, department AS aisle, coalesce(event_type, 'unknown') AS kind, user_id, session_id FROM clicks)
+FROM (SELECT week_start_kst, department AS aisle, coalesce(event_type, 'unknown') AS kind, user_id, session_id
+      FROM clicks)
 GROUP BY week_start_kst, CUBE (aisle, kind)"""
 
 

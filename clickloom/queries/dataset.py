@@ -22,7 +22,7 @@ TABLES = {
     "run_ledger": schemas.LEDGER_SCHEMA,
     "run_markers": schemas.MARKER_SCHEMA,
     "load_requests": schemas.REQUEST_SCHEMA,
-    "events": "event_id bigint, ts timestamp_ntz, user_id bigint",
+    "events": schemas.APP_EVENT_SCHEMA,
 }
 
 

@@ -45,8 +45,8 @@ WITH_EVENTS = f"WITH RECURSIVE usable AS {events_of('shop_events')}"
 WITH_SESSIONS = f"""{WITH_EVENTS},
 clicks AS {sessionized("usable")},
 visits AS (
-    SELECT session_id, user_id, session_start_kst, max(event_time_kst) AS session_end_kst, start_t, max(t) AS end_t,
-           end_t - start_t AS seconds, count(*) AS events, min(week_start_kst) AS week_start_kst
+    SELECT session_id, user_id, session_start_kst, arg_max(event_time_kst, t) AS session_end_kst, start_t,
+           max(t) AS end_t, end_t - start_t AS seconds, count(*) AS events, min(week_start_kst) AS week_start_kst
     FROM clicks GROUP BY session_id, user_id, session_start_kst, start_t)"""
 
 

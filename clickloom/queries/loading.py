@@ -6,12 +6,12 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from clickloom.functions.times import parse_event_time
+from clickloom.functions import times
 from clickloom.operators.engagement import daily_activity
 from clickloom.operators.quality import reconcile
 from clickloom.operators.visits import events_per_session_day
 from clickloom.parameters import DayRange
-from clickloom.plans.load import Reader, quarantine, run_load, store_sessions
+from clickloom.plans.load import Load, Reader, quarantine, run_load, store_sessions
 from clickloom.plans.maintenance import restore_catalog
 from clickloom.plans.report import load_then_report, run_report
 from clickloom.plans.requests import run_requests
@@ -98,20 +98,23 @@ kept AS (FROM clicks WHERE {sql.IN_REPORT_DAYS} AND event_date NOT IN (SELECT ev
 SELECT event_date, session_id, count(*) AS events FROM (FROM kept UNION ALL FROM reloaded) GROUP BY ALL"""
 
 
-def load_next_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load October, then add November from input that starts a day early, so sessions at the edge keep their id."""
-    second = parse_event_time("event_time")
+def _load_by_month(spark: SparkSession, load: Load, october_until: int, november_from: int) -> DataFrame:
+    """Load October from the input before one epoch second, then November from the input since another."""
+    second = times.parse_event_time("event_time")
 
     def rows_where(condition: Column) -> Reader:
         return lambda session, paths: read_parquet_events(session, paths).where(condition)
 
-    def utc_midnight(month: int, day: int) -> int:
-        return int(datetime(2019, month, day, tzinfo=UTC).timestamp())
+    run_load(spark, replace(load, days=MONTHS["2019-10"]), rows_where(second < october_until))
+    run_load(spark, replace(load, days=MONTHS["2019-11"]), rows_where(second >= november_from))
+    return events_per_session_day(load.table.read(spark))
+
 
+def load_next_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load October, then add November from input that starts a day early, so sessions at the edge keep their id."""
     load = first_load(spark, [table_path(data_dir, "shop_events")])
-    run_load(spark, replace(load, days=MONTHS["2019-10"]), rows_where(second < utc_midnight(11, 1)))
-    run_load(spark, replace(load, days=MONTHS["2019-11"]), rows_where(second >= utc_midnight(10, 31)))
-    return events_per_session_day(load.table.read(spark))
+    november = int(datetime(2019, 11, 1, tzinfo=UTC).timestamp())
+    return _load_by_month(spark, load, october_until=november, november_from=november - times.DAY)
 
 
 LOAD_NEXT_PERIOD_SQL = f"""{sql.WITH_EVENTS},
@@ -123,11 +126,23 @@ FROM (FROM october WHERE event_date BETWEEN DATE '2019-10-01' AND DATE '2019-10-
 GROUP BY ALL"""
 
 
+def load_continuing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load October, then November from its own input alone. Open sessions carry on from the stored table."""
+    load = replace(first_load(spark, [table_path(data_dir, "shop_events")]), continue_sessions=True)
+    november = times.seoul_midnight(MONTHS["2019-11"].first)
+    return _load_by_month(spark, load, october_until=november, november_from=november)
+
+
+LOAD_CONTINUING_SESSIONS_SQL = f"""{sql.WITH_SESSIONS}
+SELECT event_date, session_id, count(*) AS events FROM clicks WHERE {sql.IN_REPORT_DAYS} GROUP BY ALL"""
+
+
 def run_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the operator's load requests to one new table, and tell how each ended."""
     root, _ = unpack_export(spark, data_dir)
     folder, table = new_table(spark)
-    return run_requests(read_table(spark, data_dir, "load_requests"), folder, folder, table, partial(unpacked_folder, root))
+    requests = read_table(spark, data_dir, "load_requests")
+    return run_requests(requests, folder, folder, table, partial(unpacked_folder, root))
 
 
 RUN_LOAD_REQUESTS_SQL = rf"""{sql.WITH_CSV_ROWS},

@@ -110,7 +110,8 @@ lasting AS (SELECT *, least(success_at, failed_at) AS ended_at FROM runs WHERE e
 SELECT a.warehouse, a.run_id AS run_a, b.run_id AS run_b, greatest(a.started_at, b.started_at) AS overlap_start,
        least(a.ended_at, b.ended_at) AS overlap_end,
        CASE WHEN (a.end_date - a.start_date) + (b.end_date - b.start_date) IS NULL THEN 0
-            ELSE greatest(least(a.end_date, b.end_date) - greatest(a.start_date, b.start_date) + 1, 0) END AS shared_days
+            ELSE greatest(least(a.end_date, b.end_date) - greatest(a.start_date, b.start_date) + 1, 0)
+       END AS shared_days
 FROM lasting a JOIN lasting b
 ON a.warehouse = b.warehouse AND a.run_id < b.run_id AND a.started_at < b.ended_at AND b.started_at < a.ended_at"""
 
@@ -137,6 +138,7 @@ TIME_TO_REPAIR_SQL = f"""{sql.WITH_RUNS}
 SELECT b.warehouse, b.run_id, b.state, r.run_id AS repair_run_id,
        (epoch_us(r.success_at) - epoch_us(b.started_at)) / 1e6 AS repair_seconds
 FROM runs b LEFT JOIN (FROM runs WHERE state = 'success') r
-ON r.warehouse = b.warehouse AND r.started_at > b.started_at AND r.start_date <= b.start_date AND r.end_date >= b.end_date
+ON r.warehouse = b.warehouse AND r.started_at > b.started_at
+   AND r.start_date <= b.start_date AND r.end_date >= b.end_date
 WHERE b.state IN ('failed', 'recovered') AND b.started_at IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY b.warehouse, b.run_id ORDER BY r.started_at, r.run_id) = 1"""

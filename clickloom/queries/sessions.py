@@ -62,9 +62,10 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SESSION_SUMMARY_SQL = f"""{sql.WITH_SESSIONS}
-SELECT session_id, user_id, session_start_kst, max(event_time_kst) AS session_end_kst,
+SELECT session_id, user_id, session_start_kst, arg_max(event_time_kst, t) AS session_end_kst,
        max(t) - min(t) AS duration_seconds, count(*) AS events, count(*) FILTER (event_type = 'view') AS view_events,
-       count(*) FILTER (event_type = 'cart') AS cart_events, count(*) FILTER (event_type = 'purchase') AS purchase_events,
+       count(*) FILTER (event_type = 'cart') AS cart_events,
+       count(*) FILTER (event_type = 'purchase') AS purchase_events,
        count(DISTINCT product_id) AS products, {sql.REVENUE} AS revenue,
        first(product_id ORDER BY t, product_id) FILTER (product_id IS NOT NULL) AS entry_product_id,
        last(product_id ORDER BY t, product_id) FILTER (product_id IS NOT NULL) AS exit_product_id
@@ -137,7 +138,8 @@ SELECT week_start_kst,
             WHEN most_holders > 1 THEN 'shared_token' ELSE 'same' END AS agreement,
        count(*) AS sessions, sum(events)::BIGINT AS events
 FROM visits
-LEFT JOIN (SELECT session_id, count(*) AS tokens, max(holders) AS most_holders FROM held GROUP BY ALL) USING (session_id)
+LEFT JOIN (SELECT session_id, count(*) AS tokens, max(holders) AS most_holders FROM held GROUP BY ALL)
+USING (session_id)
 GROUP BY ALL"""
 
 
@@ -175,9 +177,8 @@ def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PEAK_CONCURRENT_SESSIONS_SQL = f"""{sql.WITH_SESSIONS},
 moments AS (
-    SELECT *, count(*) OVER (PARTITION BY moment) AS open
-    FROM (SELECT session_id, unnest(generate_series(session_start_kst, session_end_kst, INTERVAL 1 SECOND)) AS moment
-          FROM visits))
+    SELECT *, {sql.in_seoul("make_timestamp(t * 1000000)")} AS moment, count(*) OVER (PARTITION BY t) AS open
+    FROM (SELECT session_id, unnest(generate_series(start_t, end_t)) AS t FROM visits))
 SELECT date_trunc('hour', moment) AS hour_kst, count(DISTINCT session_id) AS open_sessions, max(open) AS peak_sessions,
-       arg_min(moment, (-open, moment)) AS peak_at_kst
+       arg_min(moment, (-open, t)) AS peak_at_kst
 FROM moments GROUP BY ALL"""

@@ -89,7 +89,8 @@ def top_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_SESSION_PATHS_SQL = f"""{sql.WITH_SESSIONS},
 actions AS (
-    SELECT session_id, t, event_type, list_position(['view', 'cart', 'remove_from_cart', 'purchase'], event_type) AS turn
+    SELECT session_id, t, event_type,
+           list_position(['view', 'cart', 'remove_from_cart', 'purchase'], event_type) AS turn
     FROM clicks WHERE turn IS NOT NULL
     QUALIFY event_type IS DISTINCT FROM lag(event_type) OVER (PARTITION BY session_id ORDER BY t, turn)),
 paths AS (SELECT string_agg(event_type, '>' ORDER BY t, turn) AS session_path FROM actions GROUP BY session_id)
@@ -174,7 +175,8 @@ steps AS MATERIALIZED (
 chances AS (
     SELECT 0 AS step, viewed AS product_id, count(*) AS view_count, 0::DOUBLE AS purchase_chance FROM steps GROUP BY 2
     UNION ALL
-    SELECT step + 1, viewed, count(*), avg(CASE next_type WHEN 'purchase' THEN 1 WHEN 'view' THEN purchase_chance ELSE 0 END)
+    SELECT step + 1, viewed, count(*),
+           avg(CASE next_type WHEN 'purchase' THEN 1 WHEN 'view' THEN purchase_chance ELSE 0 END)
     FROM chances JOIN steps ON next_id = product_id WHERE step < 20 GROUP BY ALL)
 SELECT * EXCLUDE (step) FROM chances WHERE step = 20"""
 

@@ -64,7 +64,8 @@ def stream_sliding_active_users(spark: SparkSession, data_dir: str) -> DataFrame
 
 STREAM_SLIDING_ACTIVE_USERS_SQL = f"""
 SELECT {sql.in_seoul("window_start")} AS window_start_kst, count(DISTINCT user_id) AS users, count(*) AS events
-FROM (SELECT user_id, time_bucket(INTERVAL 15 MINUTE, event_time_utc) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+FROM (SELECT user_id,
+             time_bucket(INTERVAL 15 MINUTE, event_time_utc) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
       FROM {sql.events_of("late_events")} WHERE event_time_utc BETWEEN delivered_at - INTERVAL 48 HOUR AND delivered_at)
 GROUP BY window_start"""
 

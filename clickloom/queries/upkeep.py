@@ -10,7 +10,15 @@ from clickloom.plans.deliveries import merge_deliveries
 from clickloom.plans.load import run_load, store_sessions
 from clickloom.plans.maintenance import resessionize, restore_catalog
 from clickloom.queries import definitions as sql
-from clickloom.queries.dataset import MONTHS, REPORT_DAYS, first_load, read_events, read_table, table_path, unpack_export
+from clickloom.queries.dataset import (
+    MONTHS,
+    REPORT_DAYS,
+    first_load,
+    read_events,
+    read_table,
+    table_path,
+    unpack_export,
+)
 from clickloom.sources.day_folder import read_days
 from clickloom.sources.exports import read_csv_events, read_parquet_events
 from clickloom.sources.lines import unpacked_folder

@@ -45,6 +45,9 @@ DELIVERY_SCHEMA = _schema(
     **{field.name: field.dataType for field in SOURCE_SCHEMA},
 )
 
+# What sessions need of an event from another application, whose time is already a timestamp.
+APP_EVENT_SCHEMA = _schema(event_id=T.LongType(), ts=T.TimestampNTZType(), user_id=T.LongType())
+
 # One line of an export file.
 LINE_SCHEMA = _schema(file_path=T.StringType(), line_no=T.LongType(), line_text=T.StringType())
 

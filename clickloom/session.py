@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Noting the Python call site of every column doubles the time that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These jobs run unattended, so they open no web page unless `settings` asks for one.
+    "spark.ui.enabled": "false",
 }
 
 

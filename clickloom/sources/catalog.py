@@ -1,5 +1,6 @@
 """The session table in the catalog: an external table over a folder of days."""
 
+import json
 import re
 from dataclasses import dataclass
 
@@ -33,8 +34,15 @@ class CatalogTable:
         return spark.catalog.tableExists(self.sql_name)
 
     def create_if_missing(self, spark: SparkSession, path: str) -> None:
-        """Create the database and the table over `path`. Its days show once they are registered."""
+        """Create the database and the table over `path`. Its days show once they are registered.
+
+        A name that stands for another folder is refused, since its readers would never see `path`.
+        """
         folder = SharedPath(spark, path)
+        if self.exists(spark):
+            if (known := self.location(spark)) != str(folder):
+                raise ValueError(f"{self.sql_name} already stands for {known}, not for {folder}")
+            return
         folder.make_folder()
         location = str(folder).replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
@@ -43,6 +51,11 @@ class CatalogTable:
             f"USING parquet OPTIONS (compression 'snappy') PARTITIONED BY (event_date) LOCATION '{location}'"
         )
 
+    def location(self, spark: SparkSession) -> str:
+        """The absolute path of the table's folder."""
+        description = json.loads(spark.sql(f"DESCRIBE EXTENDED {self.sql_name} AS JSON").first()[0])
+        return str(SharedPath(spark, description["location"]))
+
     def register_partitions(self, spark: SparkSession) -> None:
         """Enter every day folder in the catalog, without reading or writing any data."""
         spark.catalog.recoverPartitions(self.sql_name)

@@ -1,8 +1,12 @@
 """Intermediate results, kept in the shared folder `spark.checkpoint.dir` so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from clickloom.sources.filesystem import OwnFolder, SharedPath
 
@@ -47,3 +51,10 @@ def materialize_and_measure(rows: DataFrame, label: str, /, **measures: Column)
     seen = Observation()
     stored = materialize(rows.observe(seen, *(value.alias(name) for name, value in measures.items())), label)
     return stored, seen.get
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
+    """A few result rows as a DataFrame. They travel as Arrow, so reading them starts no Python workers."""
+    schema = StructType.fromDDL(columns)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)

@@ -32,7 +32,9 @@ def _start_counting(visits: DataFrame, table: BatchTable, pace: Pace) -> Streami
     )
 
     def per_period(rows: DataFrame, batch: int) -> DataFrame:
-        return rows.groupBy("period").agg(F.count_if("new_user").alias("new_users"), F.max("events").alias("events_so_far"))
+        return rows.groupBy("period").agg(
+            F.count_if("new_user").alias("new_users"), F.max("events").alias("events_so_far")
+        )
 
     return table.fill(updated, pace, per_period)
 
@@ -77,7 +79,8 @@ def start_sliding_users(
         .select(F.timestamp_seconds("start").alias("period"), "user_id")
     )
     if disorder_hours is not None:
-        visits = visits.withWatermark("period", f"{TIMELY_SECONDS + WINDOW_SECONDS + disorder_hours * times.HOUR} seconds")
+        patience = TIMELY_SECONDS + WINDOW_SECONDS + disorder_hours * times.HOUR
+        visits = visits.withWatermark("period", f"{patience} seconds")
     return _start_counting(visits, _count_table(deliveries.sparkSession, folder, "timestamp_ltz"), pace)
 
 

@@ -18,7 +18,8 @@ ALERT = (*RUN, "alert", "alert_at")
 
 
 def _alerts(spark: SparkSession, folder: str) -> BatchTable:
-    return BatchTable(spark, folder, "warehouse string, run_id string, alert string, alert_at timestamp_ntz, status string")
+    columns = "warehouse string, run_id string, alert string, alert_at timestamp_ntz, status string"
+    return BatchTable(spark, folder, columns)
 
 
 def start_run_alerts(ledger: DataFrame, folder: str, stall_minutes: int = 60, pace: Pace = Pace()) -> StreamingQuery:
@@ -69,7 +70,8 @@ def _news(runs: DataFrame, stall_minutes: int) -> DataFrame:
     ended_in_time = F.nvl(F.least(*(f"{state}_at" for state in (SUCCESS, FAILED, RECOVERED))) <= deadline, F.lit(False))
 
     def alert(applies: Column, name: str, at: Column, status: str) -> Column:
-        return F.when(applies, F.struct(F.lit(name).alias("alert"), at.alias("alert_at"), F.lit(status).alias("status")))
+        row = F.struct(F.lit(name).alias("alert"), at.alias("alert_at"), F.lit(status).alias("status"))
+        return F.when(applies, row)
 
     alerts = F.array(
         alert(F.col("just_failed"), FAILED, F.col("failed_at"), RAISED),

@@ -1,7 +1,6 @@
 """Feed a stored table to streaming jobs in batches, to backfill the jobs from history.
 
-The jobs must be started with a `Pace` that lets them stop once they have caught up. They are run
-after every delivery, and each run resumes from the one before.
+The jobs are run after every delivery until they have caught up, and each run resumes from the one before.
 """
 
 from collections.abc import Callable
@@ -14,8 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.sources.filesystem import SharedPath
 from clickloom.sources.scratch import work_folder
+from clickloom.streaming.runtime import Pace
 
-StartJob = Callable[[DataFrame], StreamingQuery]
+# Called with a stream and the keyword `pace`.
+StartJob = Callable[..., StreamingQuery]
 
 
 def replay(table: DataFrame, arrival: Column, *start_jobs: StartJob) -> None:
@@ -28,7 +29,9 @@ def replay(table: DataFrame, arrival: Column, *start_jobs: StartJob) -> None:
     batches.sort(key=lambda folder: int(folder.name.removeprefix("arrival=")))
     inbox.make_folder()
     stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true").parquet(str(inbox))
-    deliver(batches, inbox, *(partial(start_job, stream) for start_job in start_jobs))
+    # Every restart opens all state stores anew, so there is one for each core and no more.
+    pace = Pace(state_partitions=spark.sparkContext.defaultParallelism)
+    deliver(batches, inbox, *(partial(start_job, stream, pace=pace) for start_job in start_jobs))
 
 
 def replay_in_any_order(table: DataFrame, start_job: StartJob, batches: int = 3) -> None:

@@ -27,7 +27,7 @@ class Pace:
     """How a job runs.
 
     every: the time between batches, such as "1 minute". With None the job works off what has arrived and stops.
-    state_partitions: fixed at a job's first start; by default the number of cores.
+    state_partitions: fixed at a job's first start; by default the session's shuffle partitions.
     """
 
     every: str | None = None
@@ -36,8 +36,9 @@ class Pace:
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> StreamingQuery:
     """Start `writer` with its checkpoint in `folder`. The session's own settings are left as they were."""
-    partitions = pace.state_partitions or spark.sparkContext.defaultParallelism
-    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+    settings = dict(STATE_SETTINGS)
+    if pace.state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
     before = {name: spark.conf.get(name, None) for name in settings}
     trigger = {"availableNow": True} if pace.every is None else {"processingTime": pace.every}
     try:
