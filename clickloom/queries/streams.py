@@ -30,7 +30,8 @@ STREAM_CSV_TO_FOLDER_SQL = f"{sql.WITH_CSV_ROWS} SELECT {sql.EVENT_ROW}, event_d
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of sessions after the main export has streamed in, out of order."""
     folder = work_folder(spark, "sessions")
-    replay_in_any_order(read_table(spark, data_dir, "shop_events"), partial(sessions.start_sessions, folder=folder))
+    clicks = read_table(spark, data_dir, "shop_events").select("event_time", "user_id")
+    replay_in_any_order(clicks, partial(sessions.start_sessions, folder=folder))
     return sessions.read_sessions(spark, folder)
 
 
@@ -41,8 +42,8 @@ SELECT session_id, user_id, session_start_kst, session_end_kst, events FROM visi
 def stream_weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly user counts after the main export has streamed in, out of order."""
     folder = work_folder(spark, "weekly-users")
-    start_job = partial(active_users.start_weekly_users, folder=folder)
-    replay_in_any_order(read_table(spark, data_dir, "shop_events"), start_job)
+    clicks = read_table(spark, data_dir, "shop_events").select("event_time", "user_id")
+    replay_in_any_order(clicks, partial(active_users.start_weekly_users, folder=folder))
     return active_users.read_weekly_users(spark, folder)
 
 
@@ -84,8 +85,8 @@ STREAM_NEW_ROWS_ONLY_SQL = f"SELECT {sql.SOURCE} FROM late_events EXCEPT SELECT
 def stream_cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases matched with the carts of the half hour before, after the main export has streamed in."""
     folder = work_folder(spark, "conversions")
-    start_job = partial(conversions.start_conversions, folder=folder)
-    replay_in_any_order(read_table(spark, data_dir, "shop_events"), start_job)
+    clicks = read_table(spark, data_dir, "shop_events").select("event_time", "event_type", "product_id", "user_id")
+    replay_in_any_order(clicks, partial(conversions.start_conversions, folder=folder))
     return conversions.read_conversions(spark, folder)
 
 

@@ -27,8 +27,7 @@ def _start_counting(visits: DataFrame, table: BatchTable, pace: Pace) -> Streami
         visits.select("period", F.explode(F.array("user_id", F.lit(None))).alias("user_id"))
         .select("*", batch_stamp())
         .groupBy("period", "user_id")
-        .agg(F.min("stamp").alias("first_stamp"), F.count("*").alias("events"))
-        .withColumn("new_user", F.col("user_id").isNotNull() & arrived_now("first_stamp"))
+        .agg((F.col("user_id").isNotNull() & arrived_now()).alias("new_user"), F.count("*").alias("events"))
     )
 
     def per_period(rows: DataFrame, batch: int) -> DataFrame:

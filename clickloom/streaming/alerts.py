@@ -49,18 +49,13 @@ def start_run_alerts(ledger: DataFrame, folder: str, stall_minutes: int = 60, pa
 
 def _run_progress(ledger: DataFrame) -> DataFrame:
     """Per run, the time of each state and whether it has just arrived. A null run stands for the whole ledger."""
-    alerting = (STARTED, FAILED, RECOVERED)
-
-    def first_stamp(state: str) -> Column:
-        return F.min(F.when(F.col("state") == state, F.col("stamp"))).alias(f"{state}_stamp")
-
+    arrivals = [arrived_now(F.col("state") == state).alias(f"just_{state}") for state in (STARTED, FAILED, RECOVERED)]
     return (
         ledger.where(F.col("state").isin(*STATES))
         .select("state", "logged_at", F.inline(F.array(F.struct(*RUN), F.lit(None))))
         .select("*", batch_stamp())
         .groupBy(*RUN)
-        .agg(*state_times(), *map(first_stamp, alerting), F.max("logged_at").alias("last_logged_at"))
-        .withColumns({f"just_{state}": arrived_now(f"{state}_stamp") for state in alerting})
+        .agg(*state_times(), *arrivals, F.max("logged_at").alias("last_logged_at"))
     )
 
 

@@ -26,37 +26,57 @@ def start_conversions(
     wait. A cart is also entered in the next period, so every match lies within one key, and the length
     of a period bounds the seconds in a key. A match is written by the batch that brings its second half.
     """
-    period = times.period_number("event_second", max_wait_seconds)
+    if max_wait_seconds < 1:
+        raise ValueError(f"the longest wait must be at least one second, not {max_wait_seconds}")
+    matches = _new_matches(_arrivals_by_period(raw, max_wait_seconds), max_wait_seconds)
+    return _matches(raw.sparkSession, folder).fill(matches, pace)
+
+
+def _arrivals_by_period(raw: DataFrame, period_seconds: int) -> DataFrame:
+    """The `carts` and `purchases` of each user, product and period: their seconds, stamped with their batch."""
+    period = times.period_number("event_second", period_seconds)
     periods = F.when(shop.is_type(CART), F.array(period, period + 1)).otherwise(F.array(period))
 
     def arrivals(event_type: str) -> Column:
         return F.collect_set(F.when(shop.is_type(event_type), F.struct("event_second", "stamp")))
 
-    def known_before(kind: str) -> Column:
-        return F.filter(kind, lambda arrival: arrival["stamp"] != F.col("stamp"))["event_second"]
-
-    carted, purchased = F.col("carted"), F.col("purchased")
-    in_time = F.filter("purchases.event_second", lambda second: second.between(carted, carted + max_wait_seconds))
-    matches = (
+    return (
         usable_events(raw.where(shop.is_product_event(CART, PURCHASE)))
         .select("user_id", "product_id", "event_type", "event_second", batch_stamp())
         .withColumn("period", F.explode(periods))
         .groupBy("user_id", "product_id", "period")
         .agg(arrivals(CART).alias("carts"), arrivals(PURCHASE).alias("purchases"))
-        .select("*", batch_stamp())
-        .withColumns({"old_carts": known_before("carts"), "old_purchases": known_before("purchases")})
+    )
+
+
+def _new_matches(periods: DataFrame, max_wait_seconds: int) -> DataFrame:
+    """Match a new cart with all purchases of its period, and a cart known before only with the new purchases."""
+
+    def known_before(arrivals: str) -> Column:
+        return F.filter(arrivals, lambda arrival: arrival["stamp"] != F.col("stamp"))["event_second"]
+
+    carted = F.col("carted")
+    unmatched = F.when(F.array_contains("old_carts", carted), F.col("new_purchases")).otherwise(F.col("all_purchases"))
+    in_time = F.filter(unmatched, lambda second: second.between(carted, carted + max_wait_seconds))
+    return (
+        periods.select("*", batch_stamp())
+        .withColumns(
+            {
+                "old_carts": known_before("carts"),
+                "all_purchases": F.array_distinct("purchases.event_second"),
+                "new_purchases": F.array_except("purchases.event_second", known_before("purchases")),
+            }
+        )
         .withColumn("carted", F.explode(F.array_distinct("carts.event_second")))
-        .withColumn("purchased", F.explode(F.array_distinct(in_time)))
-        .where(~(F.array_contains("old_carts", carted) & F.array_contains("old_purchases", purchased)))
+        .withColumn("purchased", F.explode(in_time))
         .select(
             "user_id",
             "product_id",
             times.wall_clock(carted).alias("carted_at_utc"),
-            times.wall_clock(purchased).alias("purchased_at_utc"),
-            (purchased - carted).alias("wait_seconds"),
+            times.wall_clock("purchased").alias("purchased_at_utc"),
+            (F.col("purchased") - carted).alias("wait_seconds"),
         )
     )
-    return _matches(raw.sparkSession, folder).fill(matches, pace)
 
 
 def read_conversions(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,8 +34,8 @@ def start_new_rows(raw: DataFrame, known: DataFrame, folder: str, pace: Pace = P
     first_arrivals = (
         raw.select(*SOURCE_COLUMNS, batch_stamp())
         .groupBy(*SOURCE_COLUMNS)
-        .agg(F.min("stamp").alias("first_stamp"))
-        .where(arrived_now("first_stamp"))
+        .agg(arrived_now().alias("first_arrival"))
+        .where("first_arrival")
     )
     return _new_rows(raw.sparkSession, folder).fill(
         first_arrivals, pace, lambda rows, batch: unseen_rows(rows, known, SOURCE_COLUMNS, rows.count())

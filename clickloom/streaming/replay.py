@@ -20,7 +20,10 @@ StartJob = Callable[..., StreamingQuery]
 
 
 def replay(table: DataFrame, arrival: Column, *start_jobs: StartJob) -> None:
-    """Deliver the rows of `table` to the jobs, in one batch for each value of the whole number `arrival`."""
+    """Deliver the rows of `table` to the jobs, in one batch for each value of the whole number `arrival`.
+
+    The rows are copied to an inbox first, so pass only the columns that the jobs read.
+    """
     spark = table.sparkSession
     work = SharedPath(spark, work_folder(spark, "replay"))
     waiting, inbox = work / "waiting", work / "inbox"

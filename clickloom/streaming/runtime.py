@@ -58,12 +58,14 @@ def batch_stamp() -> Column:
     return F.current_timestamp().alias("stamp")
 
 
-def arrived_now(first_stamp: str) -> Column:
-    """Whether a key, for which the stream keeps the least `batch_stamp`, was first seen in this batch.
+def arrived_now(condition: Column | None = None) -> Column:
+    """An aggregate over `batch_stamp`: whether a key's rows, or those that meet `condition`, all came in this batch.
 
     This does the work of `dropDuplicates` as an aggregation, which combines copies before the shuffle.
+    Stamps are only compared for equality, so a clock that steps back after a restart does no harm.
     """
-    return F.col(first_stamp) == batch_stamp()
+    stamp = F.col("stamp") if condition is None else F.when(condition, F.col("stamp"))
+    return (F.min(stamp) == F.current_timestamp()) & (F.max(stamp) == F.current_timestamp())
 
 
 class BatchTable:
