@@ -11,21 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.operators.coverage import backfill_ranges, lineage
 from clickloom.operators.quality import audit_sessions
 from clickloom.operators.runs import current_states, overlaps, reliability, repairs
-from clickloom.parameters import DEFAULT_GAP_MINUTES, DayRange, gap_seconds
+from clickloom.parameters import DEFAULT_GAP_MINUTES, DayRange
 from clickloom.plans.deliveries import merge_delivery
 from clickloom.plans.load import Load, quarantine, run_load
 from clickloom.plans.maintenance import ROWS_PER_FILE, compact, resessionize, restore_catalog
 from clickloom.plans.report import load_then_report, preview, run_report
-from clickloom.queries.index import all_queries
+from clickloom.queries.index import all_queries, describe_queries
 from clickloom.session import build_session
 from clickloom.sources.catalog import DEFAULT_DATABASE, DEFAULT_TABLE, CatalogTable
 from clickloom.sources.day_folder import read_days
-from clickloom.sources.exports import read_csv_events, read_parquet_events
+from clickloom.sources.exports import read_csv_events, read_parquet_events, stream_csv_events
 from clickloom.sources.ledger import RunLedger
 from clickloom.sources.lines import read_lines
+from clickloom.sources.markers import markers_as_ledger, read_marker_files
+from clickloom.streaming import active_users, conversions, ingest, sessions
+from clickloom.streaming.runtime import Pace
 
 # A command checks its arguments and returns the job, so bad arguments are refused before Spark starts.
 Job = Callable[[SparkSession], object]
+Command = Callable[[argparse.Namespace], Job]
+Option = Callable[[argparse.ArgumentParser], object]
+
+COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
 
 READERS = {"csv": read_csv_events, "parquet": read_parquet_events}
 
@@ -38,29 +45,62 @@ LEDGER_REPORTS = {
     "repairs": repairs,
 }
 
-OPTIONS = {
-    "--input": {"nargs": "+", "required": True, "metavar": "PATH", "help": "export files, folders or globs"},
-    "--format": {"choices": list(READERS), "default": "csv", "help": "the format of the input"},
-    "--table-path": {"required": True, "help": "the folder of the session table"},
-    "--ledger-path": {"help": "the folder below which the ledger is kept (default: that of the table)"},
-    "--database": {"default": DEFAULT_DATABASE, "help": "the table's database in the catalog"},
-    "--table": {"default": DEFAULT_TABLE, "help": "the table's name in the catalog"},
-    "--first-day": {"required": True, "metavar": "YYYY-MM-DD", "help": "the first Seoul day"},
-    "--last-day": {"required": True, "metavar": "YYYY-MM-DD", "help": "the last Seoul day, which is included"},
-    "--gap-minutes": {"type": int, "default": DEFAULT_GAP_MINUTES, "help": "the shortest pause that ends a session"},
-    "--no-repair": {"action": "store_true", "help": "do not register new days in the catalog"},
-    "--strict": {"action": "store_true", "help": "fail on an event time that is not valid"},
-    "--continue-sessions": {"action": "store_true", "help": "carry on the stored sessions of the day before"},
-    "--report": {"action": "store_true", "help": "print the weekly report once the load has succeeded"},
-    "--rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "how many rows a file should hold"},
-    "--show": {"choices": list(LEDGER_REPORTS), "default": "states", "help": "what to tell about the runs"},
-    "--quarantine-path": {"required": True, "help": "a new folder for the faulty lines"},
-    "--data-dir": {"required": True, "help": "the folder of the shop's Parquet tables"},
-    "--output": {"help": "a new folder for the whole result (default: print its first rows)"},
-    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+# How to start each streaming job, and how to read what it has kept.
+STREAMS = {
+    "events": (ingest.start_event_folder, ingest.read_event_folder),
+    "sessions": (sessions.start_sessions, sessions.read_sessions),
+    "weekly-users": (active_users.start_weekly_users, active_users.read_weekly_users),
+    "conversions": (conversions.start_conversions, conversions.read_conversions),
 }
 
 
+def _option(name: str, purpose: str, **details: object) -> Option:
+    return lambda parser: parser.add_argument(name, help=purpose, **details)
+
+
+def _command(name: str, *options: Option) -> Callable[[Command], Command]:
+    def register(command: Command) -> Command:
+        COMMANDS[name] = command, options
+        return command
+
+    return register
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise argparse.ArgumentTypeError(f"must be a whole number above 0, not {text!r}")
+    return int(text)
+
+
+INPUT = _option("--input", "export files, folders or globs", nargs="+", required=True, metavar="PATH")
+FORMAT = _option("--format", "the format of the input", choices=list(READERS), default="csv")
+TABLE_PATH = _option("--table-path", "the folder of the session table", required=True)
+LEDGER_PATH = _option("--ledger-path", "the folder below which the ledger is kept", required=True)
+GAP = _option("--gap-minutes", "the shortest pause that ends a session", type=_positive, default=DEFAULT_GAP_MINUTES)
+TABLE_NAME = (
+    _option("--database", "the table's database in the catalog", default=DEFAULT_DATABASE),
+    _option("--table", "the table's name in the catalog", default=DEFAULT_TABLE),
+)
+DAYS = (
+    _option("--first-day", "the first Seoul day", required=True, metavar="YYYY-MM-DD"),
+    _option("--last-day", "the last Seoul day, which is included", required=True, metavar="YYYY-MM-DD"),
+)
+
+
+@_command(
+    "load",
+    INPUT,
+    FORMAT,
+    TABLE_PATH,
+    *TABLE_NAME,
+    *DAYS,
+    GAP,
+    _option("--ledger-path", "the folder below which the ledger is kept (default: that of the table)"),
+    _option("--no-repair", "do not register new days in the catalog", action="store_true"),
+    _option("--strict", "fail on an event time that is not valid", action="store_true"),
+    _option("--continue-sessions", "carry on the stored sessions of the day before", action="store_true"),
+    _option("--report", "print the weekly report once the load has succeeded", action="store_true"),
+)
 def _load(args: argparse.Namespace) -> Job:
     """Load exports into the session table, replacing the days that get rows."""
     load = Load(
@@ -77,94 +117,134 @@ def _load(args: argparse.Namespace) -> Job:
     return partial(load_then_report if args.report else run_load, load=load, read=READERS[args.format])
 
 
+@_command("report", *TABLE_NAME, *DAYS, _option("--table-path", "the table's folder, if the catalog does not know it"))
 def _report(args: argparse.Namespace) -> Job:
     """Print the weekly active users and sessions of a catalog table."""
-    table = CatalogTable(args.database, args.table)
-    return partial(run_report, table=table, days=DayRange(args.first_day, args.last_day))
+    table, days = CatalogTable(args.database, args.table), DayRange(args.first_day, args.last_day)
+
+    def report(spark: SparkSession) -> None:
+        if args.table_path:
+            restore_catalog(spark, table, args.table_path)
+        run_report(spark, table, days)
 
+    return report
 
+
+@_command("restore", TABLE_PATH, *TABLE_NAME)
 def _restore(args: argparse.Namespace) -> Job:
     """Enter a table and all its days in the catalog, from its files alone."""
     return partial(restore_catalog, table=CatalogTable(args.database, args.table), table_path=args.table_path)
 
 
+@_command("merge", INPUT, FORMAT, TABLE_PATH, GAP)
 def _merge(args: argparse.Namespace) -> Job:
     """Merge a late delivery into the table, skipping resent rows and correcting the sessions that it joins."""
-    gap_seconds(args.gap_minutes)
     return lambda spark: merge_delivery(READERS[args.format](spark, args.input), args.table_path, args.gap_minutes)
 
 
+@_command("resessionize", TABLE_PATH, GAP)
 def _resessionize(args: argparse.Namespace) -> Job:
     """Form the table's sessions anew under another gap."""
-    gap_seconds(args.gap_minutes)
     return partial(resessionize, table_path=args.table_path, gap_minutes=args.gap_minutes)
 
 
+@_command("compact", TABLE_PATH, _option("--rows-per-file", "the size of a file", type=_positive, default=ROWS_PER_FILE))
 def _compact(args: argparse.Namespace) -> Job:
     """Rewrite the days that have more files than their rows need."""
     return partial(compact, table_path=args.table_path, rows_per_file=args.rows_per_file)
 
 
+@_command("audit", TABLE_PATH, GAP)
 def _audit(args: argparse.Namespace) -> Job:
     """Print how many of each day's rows carry a session id that a load of all days at once would not give."""
-    gap_seconds(args.gap_minutes)
 
     def audit(spark: SparkSession) -> DataFrame:
         return audit_sessions(read_days(spark, args.table_path), args.gap_minutes).orderBy("event_date")
 
-    return _presenting("audit", audit)
+    return _printing("audit", audit)
 
 
+@_command("quarantine", INPUT, _option("--output", "a new folder for the faulty lines", required=True))
 def _quarantine(args: argparse.Namespace) -> Job:
     """Set aside the CSV lines that a load would drop or damage, each with its file, line and reason."""
-    return _presenting("faulty lines", lambda spark: quarantine(read_lines(spark, args.input), args.quarantine_path))
+    return _printing("faulty lines", lambda spark: quarantine(read_lines(spark, args.input), args.output))
 
 
+@_command("runs", LEDGER_PATH, _option("--show", "what to tell", choices=list(LEDGER_REPORTS), default="states"))
 def _runs(args: argparse.Namespace) -> Job:
-    """Print what the ledger says about the loads of a table."""
-    folder = args.ledger_path or args.table_path
-    return _presenting(args.show, lambda spark: LEDGER_REPORTS[args.show](RunLedger(spark, folder).rows()))
+    """Print what the ledger says about runs and the days that they loaded."""
+    return _printing(args.show, lambda spark: LEDGER_REPORTS[args.show](RunLedger(spark, args.ledger_path).rows()))
+
+
+@_command("recover", LEDGER_PATH)
+def _recover(args: argparse.Namespace) -> Job:
+    """Mark every run that is still open as crashed, and print the loads to repeat."""
+    return _printing("recovered runs", lambda spark: RunLedger(spark, args.ledger_path).recover())
+
+
+@_command("import-markers", _option("--warehouses", "a folder or glob with markers", required=True), LEDGER_PATH)
+def _import_markers(args: argparse.Namespace) -> Job:
+    """Add a run history that is kept as JSON marker files to a ledger."""
 
+    def import_markers(spark: SparkSession) -> None:
+        RunLedger(spark, args.ledger_path).append(markers_as_ledger(read_marker_files(spark, args.warehouses)))
 
+    return import_markers
+
+
+@_command(
+    "stream",
+    _option("job", "what to keep current", choices=list(STREAMS)),
+    _option("--inbox", "the folder in which CSV files land", required=True),
+    _option("--folder", "where the job keeps its results and its checkpoint", required=True),
+    _option("--every", "keep running at this pace, such as '1 minute' (default: catch up, print and stop)"),
+)
+def _stream(args: argparse.Namespace) -> Job:
+    """Follow an inbox of CSV files, resuming where the last run stopped."""
+    start, read = STREAMS[args.job]
+
+    def follow(spark: SparkSession) -> DataFrame:
+        start(stream_csv_events(spark, args.inbox), args.folder, pace=Pace(args.every)).awaitTermination()
+        return read(spark, args.folder)
+
+    return _printing(args.job, follow)
+
+
+@_command(
+    "query",
+    _option("name", "one of those that `clickloom --queries` lists", choices=list(all_queries()), metavar="NAME"),
+    _option("--data-dir", "the folder of the shop's Parquet tables", required=True),
+    _option("--output", "a new folder for the whole result (default: print its first rows)"),
+)
 def _query(args: argparse.Namespace) -> Job:
     """Run one of the ready-made queries over a folder of tables."""
-    return _presenting(args.name, lambda spark: all_queries()[args.name](spark, args.data_dir), args.output)
+    result = partial(all_queries()[args.name], data_dir=args.data_dir)
+    if args.output:
+        return lambda spark: result(spark).write.parquet(args.output)
+    return _printing(args.name, result)
 
 
-def _presenting(title: str, result: Callable[[SparkSession], DataFrame], output: str | None = None) -> Job:
-    if output:
-        return lambda spark: result(spark).write.parquet(output)
+def _printing(title: str, result: Callable[[SparkSession], DataFrame]) -> Job:
     return lambda spark: preview(title, result(spark))
 
 
-COMMANDS = {
-    "load": (
-        _load,
-        "--input --format --table-path --ledger-path --database --table --first-day --last-day "
-        "--gap-minutes --no-repair --strict --continue-sessions --report",
-    ),
-    "report": (_report, "--database --table --first-day --last-day"),
-    "restore": (_restore, "--table-path --database --table"),
-    "merge": (_merge, "--input --format --table-path --gap-minutes"),
-    "resessionize": (_resessionize, "--table-path --gap-minutes"),
-    "compact": (_compact, "--table-path --rows-per-file"),
-    "audit": (_audit, "--table-path --gap-minutes"),
-    "quarantine": (_quarantine, "--input --quarantine-path"),
-    "runs": (_runs, "--table-path --ledger-path --show"),
-    "query": (_query, "name --data-dir --output"),
-}
+class _ListQueries(argparse.Action):
+    def __call__(self, parser: argparse.ArgumentParser, *_: object) -> None:
+        print(describe_queries())
+        parser.exit()
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickloom", description="Clickstream sessions on PySpark.")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    commands = parser.add_subparsers(dest="command", required=True)
+    parser.add_argument("--queries", action=_ListQueries, nargs=0, help="list the ready-made queries and exit")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (command, options) in COMMANDS.items():
         purpose = inspect.getdoc(command)
         own_parser = commands.add_parser(name, help=purpose, description=purpose, allow_abbrev=False)
         own_parser.set_defaults(make_job=command)
-        for option in options.split():
-            own_parser.add_argument(option, **OPTIONS[option])
+        for add_option in options:
+            add_option(own_parser)
     return parser
 
 

@@ -25,3 +25,10 @@ def all_queries() -> dict[str, Query]:
 def defining_sql(query: Query) -> str | None:
     """The DuckDB statement that stands beside `query`, if SQL can state its result."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+
+
+def describe_queries() -> str:
+    """One line per query with its name and what it does."""
+    queries = all_queries()
+    width = max(map(len, queries))
+    return "\n".join(f"{name:{width}}  {inspect.getdoc(query).splitlines()[0]}" for name, query in queries.items())
