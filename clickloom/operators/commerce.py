@@ -100,44 +100,10 @@ def attribution(
     Purchases are never paired with views. Time is cut into periods as long as the lookback, so a
     lookback is the head of one period plus the tail of the one before, and both are running aggregates.
     """
-    purchase = ["user_id", "product_id", "purchased", "purchase_session"]
-    second, bought = F.col("event_second"), F.col("bought")
-
-    def point(at: Column, role: str, applies: Column) -> Column:
-        return F.when(applies, F.struct(at.alias("at"), F.lit(role).alias("role")))
-
-    points = (
-        attach_sessions(events.where(shop.is_product_event(VIEW, PURCHASE)), events, gap_minutes)
-        .groupBy(*SESSION, "product_id", second)
-        .agg(F.count_if(shop.is_type(VIEW)).alias("views"), F.max(shop.is_type(PURCHASE)).alias("bought"))
-        .select(
-            "*",
-            F.inline(F.array(point(second, "event", F.lit(True)), point(second - lookback_seconds, "tail", bought))),
-        )
-        .where(F.col("role").isNotNull())
-    )
-    is_event = F.col("role") == "event"
-    views = F.when(is_event, F.col("views")).otherwise(0)
-    view_session = F.when(views > 0, F.col("session_start"))
-    period = Window.partitionBy("user_id", "product_id", times.period_number("at", lookback_seconds))
-
-    def in_own_part(aggregate: Column) -> Column:
-        head, tail = aggregate.over(period.orderBy("at")), aggregate.over(period.orderBy(F.desc("at")))
-        return F.when(is_event, head).otherwise(tail)
-
+    seconds = _seconds_of_bought_products(events, gap_minutes)
     return (
-        points.select(
-            "user_id",
-            "product_id",
-            bought,
-            second.alias("purchased"),
-            F.col("session_start").alias("purchase_session"),
-            in_own_part(F.sum(views)).alias("views"),
-            in_own_part(F.min(view_session)).alias("first_session"),
-            in_own_part(F.max(view_session)).alias("last_session"),
-        )
-        .where(bought)
-        .groupBy(*purchase)
+        _lookback_parts(seconds, lookback_seconds)
+        .groupBy(*SESSION, "product_id", "event_second")
         .agg(
             F.sum("views").alias("view_count"),
             F.min("first_session").alias("first_session"),
@@ -146,10 +112,54 @@ def attribution(
         .select(
             "user_id",
             "product_id",
-            times.wall_clock("purchased").alias("purchased_at_utc"),
-            shop.session_key("purchase_session").alias("session_id"),
+            times.wall_clock("event_second").alias("purchased_at_utc"),
+            shop.session_key().alias("session_id"),
             "view_count",
             shop.session_key("first_session").alias("first_session_id"),
             shop.session_key("last_session").alias("last_session_id"),
         )
     )
+
+
+def _seconds_of_bought_products(events: DataFrame, gap_minutes: int) -> DataFrame:
+    """For the products that a user ever bought: each second's `views`, whether they `bought` then, and its session."""
+    ever_bought = events.where(shop.is_product_event(PURCHASE)).select("user_id", "product_id").distinct()
+    seconds = (
+        events.where(shop.is_product_event(VIEW, PURCHASE))
+        .join(ever_bought, ["user_id", "product_id"], "left_semi")
+        .groupBy("user_id", "product_id", "event_second")
+        .agg(F.count_if(shop.is_type(VIEW)).alias("views"), F.max(shop.is_type(PURCHASE)).alias("bought"))
+    )
+    return attach_sessions(seconds, events, gap_minutes)
+
+
+def _lookback_parts(seconds: DataFrame, lookback_seconds: int) -> DataFrame:
+    """Two rows per purchase: the `views`, `first_session` and `last_session` of its head and of its tail.
+
+    The head runs from the start of the purchase's period up to the purchase. The tail runs from a
+    mark, set one lookback before the purchase, to the end of that earlier period.
+    """
+    is_mark = F.col("is_mark")
+    at = F.col("event_second") - F.when(is_mark, lookback_seconds).otherwise(0)
+    period = Window.partitionBy("user_id", "product_id", "period")
+    views = F.when(is_mark, 0).otherwise(F.col("views"))
+    view_session = F.when(views > 0, F.col("session_start"))
+
+    def over_own_part(aggregate: Column) -> Column:
+        head, tail = aggregate.over(period.orderBy("at")), aggregate.over(period.orderBy(F.desc("at")))
+        return F.when(is_mark, tail).otherwise(head)
+
+    return (
+        seconds.withColumn("is_mark", F.explode(F.array_distinct(F.array(F.lit(False), "bought"))))
+        .withColumns({"at": at, "period": times.period_number(at, lookback_seconds)})
+        .select(
+            *SESSION,
+            "product_id",
+            "event_second",
+            "bought",
+            over_own_part(F.sum(views)).alias("views"),
+            over_own_part(F.min(view_session)).alias("first_session"),
+            over_own_part(F.max(view_session)).alias("last_session"),
+        )
+        .where("bought")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import times
-from clickloom.operators.sessions import SLOT, opens_session, session_spans, slot_spans, with_slot
+from clickloom.operators.sessions import SLOT, link_spans, opens_session, session_spans, slot_spans, with_slot
 from clickloom.operators.skew import ROWS_PER_BLOCK, repeat_rows
 from clickloom.parameters import DEFAULT_GAP_MINUTES
 
@@ -17,29 +17,25 @@ def find_pauses(events: DataFrame) -> DataFrame:
     """All pauses, as `user_id`, the later event's `event_date`, the pause's `seconds` and a number of `pauses`.
 
     A row stands for several pauses only where these are 0, from events that share a second. A user's
-    day is folded into its distinct seconds, of which there are at most 86,400; only each day's two
-    ends then meet the user's other days.
+    hour is folded into its distinct seconds, of which there are at most 3,600; only each hour's two
+    ends then meet the user's other hours.
     """
-    user_days = events.groupBy("user_id", "event_date")
-    # The day's first second has no pause within the day, so its row carries the day's ties instead.
-    pauses = F.when(F.col("place") == 0, F.col("ties")).otherwise(1)
-    within_day = (
-        user_days.agg(F.sort_array(F.collect_set("event_second")).alias("active"), F.count("*").alias("events"))
-        .withColumn("ties", F.col("events") - F.size("active"))
-        .select("user_id", "event_date", "ties", F.posexplode(_differences("active")).alias("place", "seconds"))
-        .select("user_id", "event_date", "seconds", pauses.alias("pauses"))
+    hours = slot_spans(events, 60, by=["event_date"], active=F.sort_array(F.collect_set("event_second")))
+    steps = F.expr("transform(slice(active, 2, size(active)), (second, before) -> second - active[before])")
+    within_hours = hours.where(F.col("events") > 1).select(
+        "user_id", "event_date", F.explode(steps).alias("seconds"), F.lit(1).alias("pauses")
     )
-    previous_end = F.lag("last_second").over(Window.partitionBy("user_id").orderBy("event_date"))
-    overnight = (
-        user_days.agg(F.min("event_second").alias("first_second"), F.max("event_second").alias("last_second"))
-        .select("user_id", "event_date", (F.col("first_second") - previous_end).alias("seconds"))
-        .withColumn("pauses", F.lit(1))
+    # Taking the ends from `active` too lets both halves share one scan and one shuffle.
+    ends = hours.select(
+        "user_id",
+        "event_date",
+        F.array_min("active").alias("first_second"),
+        F.array_max("active").alias("last_second"),
+        (F.col("events") - F.size("active")).alias("ties"),
     )
-    return within_day.where(F.col("pauses") > 0).unionByName(overnight.dropna())
-
-
-def _differences(ascending: str) -> Column:
-    return F.transform(ascending, lambda value, place: value - F.nvl(F.get(ascending, place - 1), value))
+    lead_in_and_ties = F.expr("stack(2, pause_before, 1L, 0L, ties) AS (seconds, pauses)")
+    others = link_spans(ends).select("user_id", "event_date", lead_in_and_ties)
+    return within_hours.unionByName(others.where("seconds IS NOT NULL AND pauses > 0"))
 
 
 def histogram(events: DataFrame) -> DataFrame:

@@ -119,21 +119,7 @@ def overlaps(ledger: DataFrame) -> DataFrame:
     start, a run overlaps exactly the next ranks, up to the last that started before its end. So the
     work grows with the overlaps found, however many runs a warehouse has.
     """
-    lasting = (
-        run_records(ledger)
-        .select(*RUN, "started_at", F.least("success_at", "failed_at").alias("ended_at"), "start_date", "end_date")
-        .where(F.col("ended_at") > F.col("started_at"))
-    )
-    moments = lasting.select(
-        "warehouse",
-        F.struct("run_id", "started_at", "ended_at", "start_date", "end_date").alias("run"),
-        F.posexplode(F.array("ended_at", "started_at")).alias("starts", "moment"),
-    )
-    ranked = (
-        running_total(moments, "rank", F.col("starts"), ["warehouse"], _minute("moment"), ["moment", "starts", "run"])
-        .groupBy("warehouse", "run")
-        .agg(F.min("rank").alias("rank"), F.max("rank").alias("rank_at_end"))
-    )
+    ranked = _ranked_by_start(run_records(ledger))
 
     def block(rank: str) -> Column:
         return F.floor(F.col(rank) / RANKS_PER_BLOCK)
@@ -144,8 +130,6 @@ def overlaps(ledger: DataFrame) -> DataFrame:
     later = ranked.select(
         "warehouse", block("rank").alias("block"), F.col("rank").alias("later_rank"), F.col("run").alias("later")
     )
-    dates = [F.col(f"{run}.{day}") for run in ("run", "later") for day in ("start_date", "end_date")]
-    shared = F.datediff(F.least("run.end_date", "later.end_date"), F.greatest("run.start_date", "later.start_date")) + 1
     return (
         earlier.join(later, ["warehouse", "block"])
         .where(F.col("later_rank").between(F.col("rank") + 1, F.col("rank_at_end")))
@@ -155,14 +139,33 @@ def overlaps(ledger: DataFrame) -> DataFrame:
             F.greatest("run.run_id", "later.run_id").alias("run_b"),
             F.col("later.started_at").alias("overlap_start"),
             F.least("run.ended_at", "later.ended_at").alias("overlap_end"),
-            F.when(F.forall(F.array(*dates), F.isnotnull) & (shared > 0), shared)
-            .otherwise(0)
-            .cast("long")
-            .alias("shared_days"),
+            _shared_days(F.col("run"), F.col("later")).alias("shared_days"),
         )
     )
 
 
+def _ranked_by_start(records: DataFrame) -> DataFrame:
+    """Each `run` that lasted a while, its `rank` by start in its warehouse, and the latest rank when it ended."""
+    lasting = records.withColumn("ended_at", F.least("success_at", "failed_at")).where("ended_at > started_at")
+    moments = lasting.select(
+        "warehouse",
+        F.struct("run_id", "started_at", "ended_at", "start_date", "end_date").alias("run"),
+        F.posexplode(F.array("ended_at", "started_at")).alias("starts", "moment"),
+    )
+    return (
+        running_total(moments, "rank", F.col("starts"), ["warehouse"], _minute("moment"), ["moment", "starts", "run"])
+        .groupBy("warehouse", "run")
+        .agg(F.min("rank").alias("rank"), F.max("rank").alias("rank_at_end"))
+    )
+
+
+def _shared_days(one: Column, other: Column) -> Column:
+    """How many days lie in the ranges of both runs; 0 if either lacks a date."""
+    starts, ends = ([run[day] for run in (one, other)] for day in ("start_date", "end_date"))
+    shared = F.datediff(F.least(*ends), F.greatest(*starts)) + 1
+    return F.when(F.forall(F.array(*starts, *ends), F.isnotnull) & (shared > 0), shared).otherwise(0).cast("long")
+
+
 def repairs(ledger: DataFrame) -> DataFrame:
     """For each failed or crashed run, the first later successful run whose days contain its own.
 

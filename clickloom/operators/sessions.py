@@ -62,13 +62,14 @@ def opens_session(pause: Column, gap_minutes: int = DEFAULT_GAP_MINUTES) -> Colu
     return pause.isNull() | (pause >= gap_seconds(gap_minutes))
 
 
-def link_spans(spans: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
+def link_spans(spans: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, within: Sequence[str] = ()) -> DataFrame:
     """Add to each span the `pause_before` it and the `session_start` of the session that holds it.
 
     A span is any stretch from `first_second` to `last_second` known to lie within one session of
     its user. Spans may overlap, so whole sessions can be linked with the slots of late events.
+    `within` names periods, such as a week, at whose edges sessions are cut.
     """
-    in_order = Window.partitionBy("user_id").orderBy("first_second")
+    in_order = Window.partitionBy("user_id", *within).orderBy("first_second")
     reached = F.max("last_second").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     start = F.when(opens_session(F.col("pause_before"), gap_minutes), F.col("first_second"))
     paused = spans.withColumn("pause_before", F.col("first_second") - reached)
@@ -84,9 +85,7 @@ def session_spans(
 
 def merge_linked_spans(spans: DataFrame) -> DataFrame:
     """One row per session of linked spans: `user_id`, `session_start`, `session_end` and `events`."""
-    return spans.groupBy(*SESSION).agg(
-        F.max("last_second").alias("session_end"), F.sum("events").alias("events")
-    )
+    return spans.groupBy(*SESSION).agg(F.max("last_second").alias("session_end"), F.sum("events").alias("events"))
 
 
 def find_sessions(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:

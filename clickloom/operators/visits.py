@@ -129,29 +129,34 @@ def token_agreement(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -
     A session has 'no_token', 'several_tokens', one 'shared_token' that another session of the user
     has too, or is the 'same' as its token.
     """
-    per_session = (
-        attach_sessions(events, events, gap_minutes)
-        .groupBy(*SESSION, shop.source_token().alias("token"))
-        .agg(F.count("*").alias("events"))
-        .withColumn("holders", F.count("*").over(Window.partitionBy("user_id", "token")))
+    tokens = events.withColumn("token", shop.source_token())
+    sessions = (
+        session_spans(tokens, gap_minutes, token=F.min("token"), greatest_token=F.max("token"))
         .groupBy(*SESSION)
-        .agg(F.count("token").alias("tokens"), F.sum("events").alias("events"), _token_holders().alias("holders"))
+        .agg(
+            F.min("token").alias("token"),
+            F.max("greatest_token").alias("greatest_token"),
+            F.max("last_second").alias("session_end"),
+            F.sum("events").alias("events"),
+        )
     )
+    uses = tokens.groupBy("user_id", "token").agg(
+        F.min("event_second").alias("first_use"), F.max("event_second").alias("last_use")
+    )
+    used_elsewhere = (F.col("first_use") < F.col("session_start")) | (F.col("last_use") > F.col("session_end"))
     agreement = (
-        F.when(F.col("tokens") == 0, "no_token")
-        .when(F.col("tokens") > 1, "several_tokens")
-        .when(F.col("holders") > 1, "shared_token")
+        F.when(F.col("token").isNull(), "no_token")
+        .when(F.col("token") != F.col("greatest_token"), "several_tokens")
+        .when(used_elsewhere, "shared_token")
         .otherwise("same")
     )
-    return per_session.groupBy(times.week_label(starting_week()), agreement.alias("agreement")).agg(
-        F.count("*").alias("sessions"), F.sum("events").alias("events")
+    return (
+        sessions.join(uses, ["user_id", "token"], "left")
+        .groupBy(times.week_label(starting_week()), agreement.alias("agreement"))
+        .agg(F.count("*").alias("sessions"), F.sum("events").alias("events"))
     )
 
 
-def _token_holders() -> Column:
-    return F.max(F.when(F.col("token").isNotNull(), F.col("holders")))
-
-
 def _session_days(events: DataFrame, gap_minutes: int) -> DataFrame:
     """One row per session and day with its `events` and the session's `age` on that day, in days."""
     return (

@@ -4,16 +4,19 @@ Weeks start on Monday in Seoul. An event belongs to its own day, so a session th
 edge counts in both weeks, and the first and last week of a range may be partial.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import shop, times
 from clickloom.operators.events import within_days
-from clickloom.operators.sessions import SESSION, attach_sessions, session_spans
+from clickloom.operators.sessions import link_spans, session_spans, slot_spans
 from clickloom.parameters import DEFAULT_GAP_MINUTES, DayRange
 
 ROBOT_SESSION_SECONDS = 4 * times.HOUR
 
+SEGMENT = ("department", "event_type")
+BREAKDOWNS = {"both": SEGMENT, "department": ("department",), "event_type": ("event_type",), "total": ()}
+
 
 def with_week(rows: DataFrame) -> DataFrame:
     """Add `week`, the Monday of each row's `event_date`."""
@@ -95,43 +98,22 @@ def weekly_activity_by_segment(events: DataFrame, gap_minutes: int = DEFAULT_GAP
 
     Subtotals are distinct counts, not sums. A column that a `breakdown` does not group by holds 'all'.
     """
-    segmented = with_week(events).select(
-        "user_id",
-        "event_second",
-        "week",
-        shop.department().alias("department"),
-        F.coalesce("event_type", F.lit(shop.UNKNOWN)).alias("event_type"),
-    )
-    visit = ["week", *SESSION]
-    segment = ["week", "department", "event_type"]
-    visits = (
-        attach_sessions(segmented, events, gap_minutes)
-        .groupingSets(
-            [[*visit, "department", "event_type"], [*visit, "department"], [*visit, "event_type"], visit],
-            *visit,
-            "department",
-            "event_type",
-        )
-        .count()
+    segmented = with_week(events).withColumns(
+        {"department": shop.department(), "event_type": F.coalesce("event_type", F.lit(shop.UNKNOWN))}
     )
-    counts = (
-        visits.groupBy(*segment, "user_id")
-        .agg(F.count("*").alias("sessions"))
-        .groupBy(*segment)
+
+    def group(breakdown: str) -> Column:
+        values = ((F.col(name) if name in BREAKDOWNS[breakdown] else F.lit("all")).alias(name) for name in SEGMENT)
+        return F.struct(F.lit(breakdown).alias("breakdown"), *values)
+
+    # Cutting sessions at a week's edge changes no weekly count. It leaves a task only one week of a user's spans,
+    # and all that follows up to the last sum stays in that task.
+    spans = link_spans(slot_spans(segmented, gap_minutes, by=["week", *SEGMENT]), gap_minutes, within=["week"])
+    return (
+        spans.select("user_id", "week", "session_start", F.inline(F.array(*map(group, BREAKDOWNS))))
+        .groupBy("user_id", "week", "breakdown", *SEGMENT)
+        .agg(F.count_distinct("session_start").alias("sessions"))
+        .groupBy("week", "breakdown", *SEGMENT)
         .agg(F.count("*").alias("wau_users"), F.sum("sessions").alias("wau_sessions"))
-    )
-    by_department, by_type = F.col("department").isNotNull(), F.col("event_type").isNotNull()
-    breakdown = (
-        F.when(by_department & by_type, "both")
-        .when(by_department, "department")
-        .when(by_type, "event_type")
-        .otherwise("total")
-    )
-    return counts.select(
-        times.week_label(),
-        breakdown.alias("breakdown"),
-        F.coalesce("department", F.lit("all")).alias("department"),
-        F.coalesce("event_type", F.lit("all")).alias("event_type"),
-        "wau_users",
-        "wau_sessions",
+        .select(times.week_label(), "breakdown", *SEGMENT, "wau_users", "wau_sessions")
     )
