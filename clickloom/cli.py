@@ -12,6 +12,7 @@ from clickloom.operators.coverage import backfill_ranges, lineage
 from clickloom.operators.quality import audit_sessions
 from clickloom.operators.runs import current_states, overlaps, reliability, repairs
 from clickloom.parameters import DEFAULT_GAP_MINUTES, DayRange
+from clickloom.plans.backfill import run_backfill
 from clickloom.plans.deliveries import merge_delivery
 from clickloom.plans.load import Load, quarantine, run_load
 from clickloom.plans.maintenance import ROWS_PER_FILE, compact, resessionize, restore_catalog
@@ -76,6 +77,9 @@ INPUT = _option("--input", "export files, folders or globs", nargs="+", required
 FORMAT = _option("--format", "the format of the input", choices=list(READERS), default="csv")
 TABLE_PATH = _option("--table-path", "the folder of the session table", required=True)
 LEDGER_PATH = _option("--ledger-path", "the folder below which the ledger is kept", required=True)
+OWN_LEDGER_PATH = _option("--ledger-path", "the folder below which the ledger is kept (default: that of the table)")
+STRICT = _option("--strict", "fail on an event time that is not valid", action="store_true")
+CONTINUE = _option("--continue-sessions", "carry on the stored sessions of the day before", action="store_true")
 GAP = _option("--gap-minutes", "the shortest pause that ends a session", type=_positive, default=DEFAULT_GAP_MINUTES)
 TABLE_NAME = (
     _option("--database", "the table's database in the catalog", default=DEFAULT_DATABASE),
@@ -95,10 +99,10 @@ DAYS = (
     *TABLE_NAME,
     *DAYS,
     GAP,
-    _option("--ledger-path", "the folder below which the ledger is kept (default: that of the table)"),
+    OWN_LEDGER_PATH,
+    STRICT,
+    CONTINUE,
     _option("--no-repair", "do not register new days in the catalog", action="store_true"),
-    _option("--strict", "fail on an event time that is not valid", action="store_true"),
-    _option("--continue-sessions", "carry on the stored sessions of the day before", action="store_true"),
     _option("--report", "print the weekly report once the load has succeeded", action="store_true"),
 )
 def _load(args: argparse.Namespace) -> Job:
@@ -117,6 +121,20 @@ def _load(args: argparse.Namespace) -> Job:
     return partial(load_then_report if args.report else run_load, load=load, read=READERS[args.format])
 
 
+@_command("backfill", FORMAT, TABLE_PATH, *TABLE_NAME, OWN_LEDGER_PATH, STRICT, CONTINUE)
+def _backfill(args: argparse.Namespace) -> Job:
+    """Load again the days that failed and crashed runs left undone, with the inputs that the ledger records."""
+    return partial(
+        run_backfill,
+        table_path=args.table_path,
+        ledger_path=args.ledger_path or args.table_path,
+        read=READERS[args.format],
+        table=CatalogTable(args.database, args.table),
+        strict=args.strict,
+        continue_sessions=args.continue_sessions,
+    )
+
+
 @_command("report", *TABLE_NAME, *DAYS, _option("--table-path", "the table's folder, if the catalog does not know it"))
 def _report(args: argparse.Namespace) -> Job:
     """Print the weekly active users and sessions of a catalog table."""
@@ -148,7 +166,7 @@ def _resessionize(args: argparse.Namespace) -> Job:
     return partial(resessionize, table_path=args.table_path, gap_minutes=args.gap_minutes)
 
 
-@_command("compact", TABLE_PATH, _option("--rows-per-file", "the size of a file", type=_positive, default=ROWS_PER_FILE))
+@_command("compact", TABLE_PATH, _option("--rows-per-file", "rows to aim for", type=_positive, default=ROWS_PER_FILE))
 def _compact(args: argparse.Namespace) -> Job:
     """Rewrite the days that have more files than their rows need."""
     return partial(compact, table_path=args.table_path, rows_per_file=args.rows_per_file)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import shop
-from clickloom.operators.sessions import SESSION, attach_sessions
+from clickloom.operators.sessions import SESSION, detailed_spans
 from clickloom.operators.skew import spread
 from clickloom.parameters import DEFAULT_GAP_MINUTES
 from clickloom.sources.scratch import materialize
@@ -48,7 +48,7 @@ def carted_together(
 def _basket_items(events: DataFrame, gap_minutes: int) -> DataFrame:
     """Each `product_id` carted or purchased in a session, with its `basket`: a key that sorts by size."""
     chosen = events.where(shop.is_product_event(shop.CART, shop.PURCHASE))
-    items = attach_sessions(chosen, events, gap_minutes).select(*SESSION, "product_id").distinct()
+    items = detailed_spans(chosen, events, gap_minutes, by=["product_id"]).select(*SESSION, "product_id").distinct()
     sizes = items.groupBy(*SESSION).agg(F.count("*").alias("size"))
     return items.join(sizes, list(SESSION)).select(F.struct("size", *SESSION).alias("basket"), "product_id")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import shop, times
 from clickloom.functions.shop import CART, PURCHASE, REMOVE_FROM_CART, VIEW, second_if
-from clickloom.operators.sessions import SESSION, attach_sessions, link_spans, slot_spans
+from clickloom.operators.sessions import SESSION, detailed_spans, link_spans, slot_spans
 from clickloom.operators.skew import top_per_group
 from clickloom.operators.visits import starting_week
 from clickloom.operators.weekly import in_week_order, with_week
@@ -67,17 +67,20 @@ def abandoned(
     events: DataFrame, follow_up_seconds: int = times.WEEK, gap_minutes: int = DEFAULT_GAP_MINUTES
 ) -> DataFrame:
     """Products still in the cart when a session ended, and when the user bought them, if that was soon after."""
-    handled = (
-        attach_sessions(events.where(shop.is_product_event(CART, PURCHASE, REMOVE_FROM_CART)), events, gap_minutes)
-        .groupBy(*SESSION, "product_id")
-        .agg(
-            F.max(second_if(CART)).alias("carted"),
-            F.max(second_if(PURCHASE, REMOVE_FROM_CART)).alias("cleared"),
-            F.min(second_if(PURCHASE)).alias("first_purchase"),
-        )
+    spans = detailed_spans(
+        events.where(shop.is_product_event(CART, PURCHASE, REMOVE_FROM_CART)),
+        events,
+        gap_minutes,
+        by=["product_id"],
+        carted=F.max(second_if(CART)),
+        cleared=F.max(second_if(PURCHASE, REMOVE_FROM_CART)),
+        purchased=F.min(second_if(PURCHASE)),
+    )
+    handled = spans.groupBy(*SESSION, "product_id").agg(
+        F.max("carted").alias("carted"), F.max("cleared").alias("cleared"), F.min("purchased").alias("purchased")
     )
     latest_first = Window.partitionBy("user_id", "product_id").orderBy(F.desc("session_start"))
-    bought = F.min("first_purchase").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    bought = F.min("purchased").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
     in_time = F.col("bought") - F.col("carted") <= follow_up_seconds
     return (
         handled.withColumn("bought", bought)
@@ -124,13 +127,9 @@ def attribution(
 def _seconds_of_bought_products(events: DataFrame, gap_minutes: int) -> DataFrame:
     """For the products that a user ever bought: each second's `views`, whether they `bought` then, and its session."""
     ever_bought = events.where(shop.is_product_event(PURCHASE)).select("user_id", "product_id").distinct()
-    seconds = (
-        events.where(shop.is_product_event(VIEW, PURCHASE))
-        .join(ever_bought, ["user_id", "product_id"], "left_semi")
-        .groupBy("user_id", "product_id", "event_second")
-        .agg(F.count_if(shop.is_type(VIEW)).alias("views"), F.max(shop.is_type(PURCHASE)).alias("bought"))
-    )
-    return attach_sessions(seconds, events, gap_minutes)
+    rows = events.where(shop.is_product_event(VIEW, PURCHASE)).join(ever_bought, ["user_id", "product_id"], "left_semi")
+    measures = {"views": F.count_if(shop.is_type(VIEW)), "bought": F.max(shop.is_type(PURCHASE))}
+    return detailed_spans(rows, events, gap_minutes, by=["product_id", "event_second"], **measures)
 
 
 def _lookback_parts(seconds: DataFrame, lookback_seconds: int) -> DataFrame:

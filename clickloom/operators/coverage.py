@@ -47,6 +47,26 @@ def backfill_ranges(ledger: DataFrame) -> DataFrame:
     )
 
 
+def unfinished_loads(ledger: DataFrame) -> DataFrame:
+    """What is left to do of each run that did not succeed: its stretches of days that no later run took on.
+
+    Each stretch comes with the run's gap and inputs, which is all that is needed to load it again.
+    """
+    run = F.struct("started_at", "run_id", "state", "session_gap_minutes", "inputs")
+    place = F.row_number().over(Window.partitionBy("warehouse", "run").orderBy("day"))
+    return (
+        _latest_run_per_day(run_records(ledger), run)
+        .where(F.col("run.state") != SUCCESS)
+        .withColumn("stretch", F.col("day") - place)
+        .groupBy("warehouse", "run", "stretch")
+        .agg(
+            F.date_from_unix_date(F.min("day")).alias("first_date"),
+            F.date_from_unix_date(F.max("day")).alias("last_date"),
+        )
+        .select("warehouse", "first_date", "last_date", "run.*")
+    )
+
+
 def lineage(ledger: DataFrame) -> DataFrame:
     """For every loaded day, the run that succeeded last, and whether its gap differs from the day before."""
     days = _latest_run_per_day(

@@ -89,7 +89,7 @@ def audit_sessions(table: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) ->
     events = timestamped_events(table.select("user_id", "event_time_utc", "session_id"), "event_time_utc")
     stale_id = F.when(F.col("session_id") != session_key(), F.col("session_id"))
     return (
-        attach_sessions(events, events, gap_minutes)
+        attach_sessions(events, gap_minutes)
         .groupBy("event_date")
         .agg(
             F.count("*").alias("events"),

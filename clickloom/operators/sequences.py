@@ -63,8 +63,9 @@ def _visits_of_roaming_sessions(events: DataFrame, gap_minutes: int) -> tuple[Da
         "spans",
         sessions=F.count(F.when(F.col("opens"), 1)),
     )
-    visits = with_slot(placed.dropna(subset="department"), gap_minutes).join(spans.where("roams"), list(SLOT))
-    return materialize(visits.select(*SESSION, "department", "event_second").distinct(), "visits"), found["sessions"]
+    stops = placed.select("user_id", "department", "event_second").dropna().distinct()
+    visits = with_slot(stops, gap_minutes).join(spans.where("roams"), list(SLOT))
+    return materialize(visits.select(*SESSION, "department", "event_second"), "visits"), found["sessions"]
 
 
 def _steps(visits: DataFrame, needed: int) -> DataFrame:

@@ -8,8 +8,8 @@ and a user has at most 288 of them a day at a 5-minute gap, however many events
 spans pass through the per-user window.
 
 Reports hang their measures on the spans and never see single events again. Jobs that need a session
-on every event join the spans back on (user, slot), which spreads a busy user over all slots. Should
-one slot be huge, adaptive execution splits that join partition, as it could not do for a window.
+on every event join the spans back on (user, slot), which spreads a busy user over all slots. A slot
+that is huge by itself, such as one with a mass of copies, is salted.
 """
 
 from collections.abc import Sequence
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from clickloom.functions import times
 from clickloom.functions.shop import session_key
 from clickloom.operators.events import published_columns, stored_events, usable_events
+from clickloom.operators.skew import for_every_salt, salted
 from clickloom.parameters import DEFAULT_GAP_MINUTES, gap_seconds
 
 SESSION = ("user_id", "session_start")
@@ -93,18 +94,31 @@ def find_sessions(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) ->
     return merge_linked_spans(session_spans(events, gap_minutes))
 
 
+def detailed_spans(
+    rows: DataFrame, events: DataFrame, gap_minutes: int, by: Sequence[str], **measures: Column
+) -> DataFrame:
+    """`session_spans` of `rows`, which are some of `events`, for a `by` that may have any number of values.
+
+    These spans stay out of the per-user window. They look their session up among the slots of all events.
+    """
+    starts = session_spans(events, gap_minutes).select(*SLOT, "session_start")
+    return slot_spans(rows, gap_minutes, by, **measures).join(starts, list(SLOT))
+
+
 def attach_sessions(
-    rows: DataFrame, events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, earlier: DataFrame | None = None
+    events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, earlier: DataFrame | None = None
 ) -> DataFrame:
-    """Add `session_start` to `rows`, which are some or all of `events`. Sessions come from all events.
+    """Give every event its `session_start`, in place of any that it had.
 
     `earlier` are events that already have a `session_start`. Sessions that carry on from those keep it.
     """
-    spans = slot_spans(events, gap_minutes)
+    slots = slot_spans(events, gap_minutes)
+    spans = slots
     if earlier is not None:
-        spans = spans.unionByName(known_spans(earlier).drop("session_start"), allowMissingColumns=True)
-    starts = link_spans(spans, gap_minutes).select(*SLOT, "session_start")
-    return with_slot(rows.drop("session_start"), gap_minutes).join(starts, list(SLOT), "left").drop("slot")
+        spans = slots.unionByName(known_spans(earlier).drop("session_start"), allowMissingColumns=True)
+    starts = for_every_salt(link_spans(spans, gap_minutes), F.col("events")).select(*SLOT, "salt", "session_start")
+    rows = salted(with_slot(events.drop("session_start"), gap_minutes), SLOT, slots, F.col("events"))
+    return rows.join(starts, [*SLOT, "salt"], "left").drop("slot", "salt")
 
 
 def as_table_rows(events: DataFrame) -> DataFrame:
@@ -128,4 +142,4 @@ def sessionize(
     """
     events = usable_events(raw, strict)
     known = None if earlier is None else stored_events(earlier)
-    return as_table_rows(attach_sessions(events, events, gap_minutes, known))
+    return as_table_rows(attach_sessions(events, gap_minutes, known))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 ROWS_PER_BLOCK = 50_000
 
+# At most this many hot keys are broadcast.
+MAX_HOT_KEYS = 100_000
+
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by `keys` ahead of a step that multiplies the rows.
@@ -24,6 +27,29 @@ def repeat_rows(rows: DataFrame, times: Column, number: str, block_rows: int = R
     return spread(blocks, *blocks.columns).withColumn(number, F.explode(numbers)).drop("_from")
 
 
+def salted(rows: DataFrame, keys: Sequence[str], sizes: DataFrame, row_count: Column) -> DataFrame:
+    """Add a `salt` that cuts each hot key into pieces, ahead of a join with `for_every_salt`.
+
+    `sizes` has one row per key with its `row_count`. Keys beyond the `MAX_HOT_KEYS` largest keep
+    salt 0 and join just the same; each has too small a share to matter. Copies differ only in where
+    they lie, so the salt comes from the input partition, which is the same when a task is run again.
+    """
+    # Ordering by all columns settles ties, and lets Spark reuse the shuffle of `sizes` that the lookup needs anyway.
+    largest = sizes.where(row_count > ROWS_PER_BLOCK).orderBy(row_count.desc(), *sizes.columns).limit(MAX_HOT_KEYS)
+    hot = F.broadcast(largest.select(*keys, _pieces(row_count).alias("_pieces")))
+    salt = F.spark_partition_id() % F.nvl("_pieces", F.lit(1))
+    return rows.join(hot, list(keys), "left").withColumn("salt", salt).drop("_pieces")
+
+
+def for_every_salt(lookup: DataFrame, row_count: Column) -> DataFrame:
+    """Each key's row once for every `salt` that `salted` may give to `row_count` rows."""
+    return lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), _pieces(row_count) - 1)))
+
+
+def _pieces(row_count: Column) -> Column:
+    return F.ceil(row_count / ROWS_PER_BLOCK).cast("int")
+
+
 def running_total(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], chunk: Column, order: Sequence[Column | str]
 ) -> DataFrame:

@@ -42,7 +42,7 @@ def summarize_sessions(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES
         "purchase_events": F.count_if(shop.is_type(shop.PURCHASE)),
     }
     per_product = (
-        attach_sessions(events, events, gap_minutes)
+        attach_sessions(events, gap_minutes)
         .groupBy(*SESSION, "product_id")
         .agg(
             F.min("event_second").alias("first_second"),

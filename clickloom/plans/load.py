@@ -68,9 +68,14 @@ def store_sessions(
     return write_days(within_days(sessionize(raw, gap_minutes), days), table_path)
 
 
+def warehouse_name(spark: SparkSession, table_path: str) -> str:
+    """What the ledger calls a table: its absolute path, however that was spelled."""
+    return str(SharedPath(spark, table_path))
+
+
 def run_load(spark: SparkSession, load: Load, read: Reader = read_csv_events) -> LoadResult:
     """Carry out `load` under the ledger. After a failure or a crash, simply run the same load again."""
-    warehouse = str(SharedPath(spark, load.table_path))
+    warehouse = warehouse_name(spark, load.table_path)
     with RunLedger(spark, load.ledger_path).run(warehouse, load.days, load.gap_minutes, load.inputs) as run_id:
         load.table.create_if_missing(spark, load.table_path)
         earlier = _rows_just_before(spark, load) if load.continue_sessions else None

@@ -27,7 +27,7 @@ def resessionize(spark: SparkSession, table_path: str, gap_minutes: int) -> None
     gap_seconds(gap_minutes)
     finish_rewrites(spark, table_path)
     events = stored_events(read_days(spark, table_path))
-    rewrite_days(as_table_rows(attach_sessions(events, events, gap_minutes)), table_path)
+    rewrite_days(as_table_rows(attach_sessions(events, gap_minutes)), table_path)
 
 
 def day_files(spark: SparkSession, table_path: str) -> DataFrame:

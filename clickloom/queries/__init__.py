@@ -4,4 +4,8 @@ Each is a function of `(spark, data_dir)` that returns a DataFrame. Those that s
 in a new folder below `spark.checkpoint.dir`. Where plain SQL can state a result, that DuckDB
 statement stands beside the function as `<NAME>_SQL`: the slow and obvious definition, which the
 tests hold the function to.
+
+Throughout, an event is a row with a user and a valid time, and repeated rows count. Sessions split a
+user's events at pauses of five minutes or more. Days are those of Seoul and weeks start on Monday.
+A department is a category path up to its first dot. `dataset` describes the tables and the report days.
 """

@@ -8,7 +8,11 @@ from clickloom.queries.dataset import REPORT_DAYS, read_events
 
 
 def wau_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of users active in each week of the report days."""
+    """The exact number of users active in each week of the report days.
+
+    Any event makes a user active. Weeks start on Monday in Seoul and come in ascending order; the first
+    and last may be partial.
+    """
     return weekly.weekly_users(read_events(spark, data_dir), REPORT_DAYS)
 
 
@@ -18,7 +22,11 @@ FROM usable WHERE {sql.IN_REPORT_DAYS} GROUP BY ALL ORDER BY 1"""
 
 
 def wau_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of sessions active in each week of the report days."""
+    """The exact number of sessions active in each week of the report days.
+
+    This counts visits where `wau_by_user` counts visitors. A session that crosses a week's edge counts
+    in both weeks.
+    """
     return weekly.weekly_activity(read_events(spark, data_dir), REPORT_DAYS).drop("wau_users")
 
 
@@ -28,7 +36,10 @@ FROM clicks WHERE {sql.IN_REPORT_DAYS} GROUP BY ALL ORDER BY 1"""
 
 
 def weekly_sessions_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly users and sessions, and the average number of visits of an active user."""
+    """Weekly users and sessions, and the average number of visits of an active user.
+
+    The ratio tells whether traffic grows through more users or through users who come more often.
+    """
     return weekly.with_sessions_per_user(weekly.weekly_activity(read_events(spark, data_dir), REPORT_DAYS))
 
 
@@ -39,7 +50,11 @@ FROM clicks WHERE {sql.IN_REPORT_DAYS} GROUP BY week_start_kst ORDER BY 1"""
 
 
 def wau_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly users and sessions by department and event type, with subtotals that count each once."""
+    """Weekly users and sessions by department and event type, with subtotals that count each once.
+
+    Distinct counts cannot be added up afterwards, so each week comes in four `breakdown`s: 'both',
+    'department', 'event_type' and 'total'. A column that is not grouped by holds 'all'.
+    """
     return weekly.weekly_activity_by_segment(read_events(spark, data_dir))
 
 
@@ -53,7 +68,11 @@ GROUP BY week_start_kst, CUBE (aisle, kind)"""
 
 
 def wau_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly users and sessions without the accounts that ever stay four hours, and those accounts' traffic."""
+    """Weekly users and sessions without the accounts that ever stay four hours, and those accounts' traffic.
+
+    No person clicks for four hours without a five-minute pause, so one such session marks a robot in
+    all weeks.
+    """
     return weekly.weekly_activity_without_robots(read_events(spark, data_dir))
 
 
@@ -65,7 +84,11 @@ FROM (SELECT *, user_id IN (SELECT user_id FROM visits WHERE seconds >= 14400) A
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each report day's users over the last 1, 7 and 28 days, with stickiness."""
+    """Each report day's users over the last 1, 7 and 28 days, with stickiness.
+
+    These exact counts move daily, where calendar weeks jump. `stickiness` is the share of the last 28
+    days' users who came on the day. Days without events have a row too.
+    """
     return engagement.rolling_users(read_events(spark, data_dir), REPORT_DAYS)
 
 
@@ -79,7 +102,11 @@ FROM days LEFT JOIN active ON active_on BETWEEN day - 27 AND day GROUP BY day"""
 
 
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each week's new users are active in later weeks."""
+    """How many of each week's new users are active in later weeks.
+
+    A user's cohort is the week of their first event. One row per cohort and number of `weeks_since` in
+    which a member came, whether or not they came in between.
+    """
     return engagement.retention(read_events(spark, data_dir))
 
 
@@ -92,7 +119,11 @@ FROM usable JOIN members USING (user_id) JOIN cohorts USING (cohort_week) GROUP
 
 
 def weekly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's change in users, explained by new, retained, returned and lost users."""
+    """Each week's change in users, explained by new, retained, returned and lost users.
+
+    Retained and lost users were active the week before; returned ones only earlier. A week's users are
+    those of the week before, plus the new and the returned, minus the lost.
+    """
     return engagement.growth_accounting(read_events(spark, data_dir))
 
 
@@ -108,7 +139,11 @@ FROM now FULL JOIN before USING (user_id, week) GROUP BY ALL"""
 
 
 def weekly_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's users by the number of days on which they came."""
+    """Each week's users by the number of days on which they came.
+
+    This tells habit from a single visit, which the weekly count treats alike. A week's shares add up to
+    1.
+    """
     return engagement.active_days_per_week(read_events(spark, data_dir))
 
 
@@ -120,7 +155,11 @@ GROUP BY 1, 2"""
 
 
 def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's runs of consecutive active days, and the breaks between them."""
+    """Each user's runs of consecutive active days, and the breaks between them.
+
+    One row per streak, single days included, for finding habits and lapses. `idle_days_before` is null
+    for a user's first.
+    """
     return engagement.streaks(read_events(spark, data_dir))
 
 
@@ -135,7 +174,11 @@ GROUP BY user_id, breaks"""
 
 
 def hourly_traffic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's users against what is usual for its weekday and hour, to spot outages and surges."""
+    """Each hour's users against what is usual for its weekday and hour, to spot outages and surges.
+
+    Usual is the median. Where that is at least 5, more than twice as many users is a 'spike' and fewer
+    than a quarter a 'drop'. Empty hours have a row too.
+    """
     return engagement.traffic_alerts(read_events(spark, data_dir), REPORT_DAYS)
 
 

@@ -1,4 +1,13 @@
-"""The shop's tables, each at `<data_dir>/<name>.parquet`, and the period that they cover."""
+"""The shop's tables, each at `<data_dir>/<name>.parquet`, and the period that they cover.
+
+shop_events: the main export, with one row per click.
+late_events: clicks that came in later deliveries. Many are copies of known rows.
+event_csv_lines: an archive of CSV export files, with one row per line.
+run_ledger: one row for each change of a load run's state.
+run_markers: an archive of the JSON marker files of other loaders, with one row per file.
+load_requests: the parameters of loads, as an operator gave them.
+events: the events of another application, which has its own schema.
+"""
 
 import uuid
 

@@ -10,23 +10,38 @@ from clickloom.sources.scratch import materialize
 
 
 def approx_weekly_active(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A cheap estimate of each week's users and sessions."""
+    """A cheap estimate of each week's users and sessions.
+
+    It needs no sort and forms no session. Users come from a sketch, which is within about two percent;
+    sessions are counted by their first events.
+    """
     return estimates.weekly_activity_estimate(read_events(spark, data_dir))
 
 
 def approx_users_from_daily_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one small sketch of each day's users, and estimate every day, week and month from those alone."""
+    """Store one small sketch of each day's users, and estimate every day, week and month from those alone.
+
+    Sketches can be merged where distinct counts cannot be added, so a new period costs no scan of
+    events. One more row covers all days. Estimates are within about two percent.
+    """
     stored = materialize(estimates.sketch_users(read_events(spark, data_dir), "event_date"), "daily-sketches")
     return estimates.users_per_period(stored)
 
 
 def approx_pause_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's estimated quantiles of the pauses between events, to watch whether the gap still fits."""
+    """Each week's estimated quantiles of the pauses between events, to watch whether the gap still fits.
+
+    One row per week and `percent_point` 25, 50, 75, 90 and 99. A pause belongs to the week of its later
+    event.
+    """
     return estimates.pause_quantiles(read_events(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users and products with at least a thousandth of the raw rows, such as robots and best sellers."""
+    """The users and products with at least a thousandth of the raw rows, such as robots and best sellers.
+
+    Run it before a load to learn how lopsided the input is. All rows take part, whatever their time.
+    """
     return estimates.heavy_keys(read_table(spark, data_dir, "shop_events"))
 
 
@@ -37,11 +52,19 @@ WHERE key_id IS NOT NULL GROUP BY 1, 2 QUALIFY count(*) * 1000 >= sum(count(*))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users every two departments have between them and in common, estimated."""
+    """How many users every two departments have between them and in common, estimated.
+
+    This shows which audiences a campaign would reach twice. Both figures are within about two percent
+    of the users in either.
+    """
     return estimates.audience_overlap(read_events(spark, data_dir))
 
 
 def sample_whole_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sessions of a repeatable tenth of the users."""
+    """All sessions of a repeatable tenth of the users.
+
+    Sampling events would tear sessions apart. Here the choice depends on the user id alone, so reruns
+    and added rows keep it.
+    """
     sessions = find_sessions(estimates.sample_users(read_events(spark, data_dir), fraction=0.1))
     return sessions.select(*session_columns(), "events").drop("session_end_kst")

@@ -14,40 +14,72 @@ FORECAST_LEARNING_DAYS = DayRange("2019-10-01", "2019-11-23")
 
 
 def predict_session_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At the start of each session from November 18 on, the chance that it will include a purchase."""
+    """At the start of each session from November 18 on, the chance that it will include a purchase.
+
+    It could steer an offer while the visit is still going on. The model learns from earlier days, and
+    sees only the session's first second and the user's past.
+    """
     return propensity.session_purchase(read_events(spark, data_dir), CUTOFF)
 
 
 def predict_weekly_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each known user, the chance of being active in the week of November 18."""
+    """For each known user, the chance of being active in the week of November 18.
+
+    Users with a low `probability` are those to win back. Nothing from that week on is used to predict
+    it.
+    """
     return propensity.weekly_return(read_events(spark, data_dir), CUTOFF)
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users in five segments, by how often they visit, browse and buy."""
+    """Users in five segments, by how often they visit, browse and buy.
+
+    The counts are clustered on a log scale, so that a few heavy users do not take up the segments.
+    Their numbers carry no meaning.
+    """
     return segments.segment_users(read_events(spark, data_dir))
 
 
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unseen products for each user, from what everyone browsed before November 18."""
+    """Ten unseen products for each user, from what everyone browsed before November 18.
+
+    Products are scored by their popularity in the categories where the user browses, with the shop's
+    best sellers to fill up.
+    """
     return recommendations.recommend(read_events(spark, data_dir).where(F.col("event_date") < CUTOFF))
 
 
 def learn_session_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the data itself puts the line between visits, as a check on the five-minute rule."""
+    """Where the data itself puts the line between visits, as a check on the five-minute rule.
+
+    One row describes the short and the long pauses as two normal distributions of log seconds.
+    exp(`boundary`), where both are equally likely, is the suggested gap. Under 100 pauses give no row.
+    """
     return session_gap.fit_session_gap(read_events(spark, data_dir))
 
 
 def forecast_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each department's daily users in the last week of November, forecast from the days before."""
+    """Each department's daily users in the last week of November, forecast from the days before.
+
+    The forecast is a recent level times a weekday factor, and stands beside the `actual_users` so that
+    it can be judged.
+    """
     return forecast.forecast_department_users(read_events(spark, data_dir), FORECAST_LEARNING_DAYS)
 
 
 def product_vectors_from_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector for each viewed product, for finding similar ones."""
+    """A vector for each viewed product, for finding similar ones.
+
+    Products that are viewed next to the same others lie close together. Vectors have length 1, so their
+    dot product is their similarity.
+    """
     return product_vectors.learn_product_vectors(read_events(spark, data_dir))
 
 
 def robot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How machine-like each user's pace, stamina, hours and browsing are."""
+    """How machine-like each user's pace, stamina, hours and browsing are.
+
+    One row per user with those four traits and a `robot_score` from 0 up to 1. It needs no labels, and
+    also finds robots that pause often enough to escape the four-hour rule.
+    """
     return robots.score_robots(read_events(spark, data_dir))

@@ -28,7 +28,11 @@ FROM {sql.sessionized("usable")} WHERE {sql.IN_REPORT_DAYS} GROUP BY ALL"""
 
 
 def read_event_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV export in the source schema, with damaged fields as nulls."""
+    """The CSV export in the source schema, with damaged fields as nulls.
+
+    One row per data line, repeats included. A bad field never fails the read or costs the row its other
+    fields, so one damaged export cannot hold up a load.
+    """
     _, folders = unpack_export(spark, data_dir)
     return read_csv_events(spark, folders)
 
@@ -37,7 +41,11 @@ READ_EVENT_CSV_SQL = f"{sql.WITH_CSV_ROWS} SELECT {sql.SOURCE} FROM csv_rows"
 
 
 def ingest_csv_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV export into a new catalog table under the ledger, and return that table."""
+    """Load the CSV export into a new catalog table under the ledger, and return that table.
+
+    This is the main job. The table has one row per event of the report days; sessions are formed over
+    the whole export before those days are picked out.
+    """
     _, folders = unpack_export(spark, data_dir)
     load = first_load(spark, folders)
     run_load(spark, load)
@@ -49,7 +57,10 @@ SELECT {sql.TABLE_ROW} FROM {sql.sessionized("usable")} WHERE {sql.IN_REPORT_DAY
 
 
 def ingest_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From end to end: load the CSV export, then report weekly users and sessions from the catalog table."""
+    """From end to end: load the CSV export, then report weekly users and sessions from the catalog table.
+
+    The report starts only once the load has succeeded, so it never describes a half-written table.
+    """
     _, folders = unpack_export(spark, data_dir)
     return load_then_report(spark, first_load(spark, folders))
 
@@ -58,7 +69,11 @@ INGEST_THEN_REPORT_SQL = sql.WITH_CSV_ROWS + _WEEKLY_COUNTS
 
 
 def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every day of the main export as a catalog table, then print and return the weekly report."""
+    """Store every day of the main export as a catalog table, then print and return the weekly report.
+
+    One row per week with its distinct users and sessions. Only the files of the report days are read,
+    so the first and last week may be partial.
+    """
     folder, table = new_table(spark)
     store_sessions(read_table(spark, data_dir, "shop_events"), folder)
     restore_catalog(spark, table, folder)
@@ -69,7 +84,12 @@ WEEKLY_REPORT_SQL = sql.WITH_EVENTS + _WEEKLY_COUNTS
 
 
 def daily_activity_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every day of the main export, and count each day's activity from the folder, without a catalog."""
+    """Store every day of the main export, and count each day's activity from the folder, without a catalog.
+
+    This serves readers who have the files but no metastore; a ledger in `_jobs` below the folder is not
+    taken for data. `sessions` are those active on the day and `started_sessions` those that began on
+    it.
+    """
     folder, table = new_table(spark)
     store_sessions(read_table(spark, data_dir, "shop_events"), folder)
     return daily_activity(view_days(spark, folder, view_name=table.table))
@@ -82,7 +102,11 @@ FROM clicks GROUP BY ALL"""
 
 
 def reload_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the main export, then reload two weeks with the late deliveries added. Doing that twice is harmless."""
+    """Load the main export, then reload two weeks with the late deliveries added. Doing that twice is harmless.
+
+    Only the reloaded days are replaced, and the files of all others stay untouched. The result counts
+    the stored rows of each day and session.
+    """
     export, late = (table_path(data_dir, name) for name in ("shop_events", "late_events"))
     folder = work_folder(spark, "table")
     store_sessions(read_parquet_events(spark, export), folder, REPORT_DAYS)
@@ -111,7 +135,11 @@ def _load_by_month(spark: SparkSession, load: Load, october_until: int, november
 
 
 def load_next_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load October, then add November from input that starts a day early, so sessions at the edge keep their id."""
+    """Load October, then add November from input that starts a day early, so sessions at the edge keep their id.
+
+    A session that began before even that extra day still gets a new id. The result counts the catalog
+    table's rows of each day and session.
+    """
     load = first_load(spark, [table_path(data_dir, "shop_events")])
     november = int(datetime(2019, 11, 1, tzinfo=UTC).timestamp())
     return _load_by_month(spark, load, october_until=november, november_from=november - times.DAY)
@@ -127,7 +155,11 @@ GROUP BY ALL"""
 
 
 def load_continuing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load October, then November from its own input alone. Open sessions carry on from the stored table."""
+    """Load October, then November from its own input alone. Open sessions carry on from the stored table.
+
+    No input is read twice, and sessions of any length keep their id, so the table equals that of one
+    load of both months. The result counts its rows of each day and session.
+    """
     load = replace(first_load(spark, [table_path(data_dir, "shop_events")]), continue_sessions=True)
     november = times.seoul_midnight(MONTHS["2019-11"].first)
     return _load_by_month(spark, load, october_until=november, november_from=november)
@@ -138,7 +170,11 @@ SELECT event_date, session_id, count(*) AS events FROM clicks WHERE {sql.IN_REPO
 
 
 def run_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the operator's load requests to one new table, and tell how each ended."""
+    """Apply the operator's load requests to one new table, and tell how each ended.
+
+    One row per request: whether it was rejected for bad parameters, failed or succeeded, the rows that
+    it wrote, and the days, rows and sessions that readers of the catalog saw afterwards.
+    """
     root, _ = unpack_export(spark, data_dir)
     folder, table = new_table(spark)
     requests = read_table(spark, data_dir, "load_requests")
@@ -173,7 +209,12 @@ GROUP BY r.request_id, r.outcome"""
 
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the CSV lines that a load would drop or damage, each with its file, line and reason."""
+    """Set aside the CSV lines that a load would drop or damage, each with its file, line and reason.
+
+    A load passes over these in silence, so this is what to send back to the source. The reason is the
+    first of 'bad_time', 'no_user', 'field_count' and 'bad_number' that applies; lines with the first
+    two are `dropped`.
+    """
     return quarantine(read_table(spark, data_dir, "event_csv_lines"), f"{work_folder(spark, 'quarantine')}/lines")
 
 
@@ -189,7 +230,11 @@ FROM csv_rows WHERE reason IS NOT NULL"""
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the main export, and account for each day's input rows: stored, or lost for which reason."""
+    """Load the main export, and account for each day's input rows: stored, or lost for which reason.
+
+    `stored_rows` is counted in the written table, so a day whose counts do not add up to `input_rows`
+    reveals a loss. Rows without a valid time come under a null day.
+    """
     raw, folder = read_table(spark, data_dir, "shop_events"), work_folder(spark, "table")
     store_sessions(raw, folder, REPORT_DAYS)
     return reconcile(raw, read_days(spark, folder), REPORT_DAYS)

@@ -14,7 +14,11 @@ covered AS (SELECT *, start_date + unnest(range(end_date - start_date + 1))::INT
 
 
 def run_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current state of every load run, with its parameters and error."""
+    """The current state of every load run, with its parameters and error.
+
+    A logged failure always counts. Otherwise the earlier of success and recovery does, and a run with
+    neither is still 'started'.
+    """
     return runs.current_states(read_table(spark, data_dir, "run_ledger"))
 
 
@@ -26,7 +30,11 @@ FROM runs"""
 
 
 def recover_crashed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark the runs that never ended as recovered, in a stored copy of the ledger, and list the loads to repeat."""
+    """Mark the runs that never ended as recovered, in a stored copy of the ledger, and list the loads to repeat.
+
+    Each gains one ledger row and earlier rows stay as they are, so a second recovery finds nothing.
+    Every open run is taken to be dead, so no load may be under way.
+    """
     ledger = RunLedger(spark, work_folder(spark, "ledger"))
     ledger.append(read_table(spark, data_dir, "run_ledger"))
     return ledger.recover().drop("ended_at", "inputs", "error_text")
@@ -38,7 +46,11 @@ FROM runs WHERE runs.state = 'started'"""
 
 
 def read_run_markers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON marker files as a typed table."""
+    """The JSON marker files as a typed table.
+
+    One row per marker. The state comes from its path, since that in its body is stale. A body that is
+    empty or cut off is not `readable` and gives nulls.
+    """
     return parse_markers(read_table(spark, data_dir, "run_markers"))
 
 
@@ -58,7 +70,10 @@ FROM markers WHERE path.w <> ''"""
 
 
 def import_run_markers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move a history of marker files into a new ledger, and count each warehouse's runs by state from that."""
+    """Move a history of marker files into a new ledger, and count each warehouse's runs by state from that.
+
+    After such an import, the ledger's reports cover the runs from before the ledger was kept.
+    """
     ledger = RunLedger(spark, work_folder(spark, "ledger"))
     ledger.append(markers_as_ledger(read_table(spark, data_dir, "run_markers")))
     return runs.runs_by_state(ledger.rows())
@@ -73,7 +88,11 @@ WHERE state IS NOT NULL GROUP BY ALL"""
 
 
 def days_to_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of days that each warehouse must load again."""
+    """The ranges of days that each warehouse must load again.
+
+    A day needs it if no run covers it, or if the last run started for it did not succeed. Only days
+    between a warehouse's first and last covered day are looked at.
+    """
     return coverage.backfill_ranges(read_table(spark, data_dir, "run_ledger"))
 
 
@@ -86,8 +105,30 @@ FROM (SELECT *, day - (row_number() OVER (PARTITION BY warehouse ORDER BY day)):
 GROUP BY warehouse, stretch"""
 
 
+def loads_to_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each failed, crashed or open run has left undone, with the gap and inputs to load it again.
+
+    One row per run and stretch of its days that no later run has taken on. The backfill job works
+    through these.
+    """
+    return coverage.unfinished_loads(read_table(spark, data_dir, "run_ledger"))
+
+
+LOADS_TO_REPEAT_SQL = f"""{_WITH_COVERED_DAYS},
+latest AS (
+    FROM covered QUALIFY row_number() OVER (PARTITION BY warehouse, day ORDER BY started_at DESC, run_id DESC) = 1)
+SELECT warehouse, min(day) AS first_date, max(day) AS last_date, started_at, run_id, state, session_gap_minutes, inputs
+FROM (SELECT *, day - (row_number() OVER (PARTITION BY warehouse, run_id ORDER BY day))::INT AS stretch
+      FROM latest WHERE state <> 'success')
+GROUP BY warehouse, started_at, run_id, state, session_gap_minutes, inputs, stretch"""
+
+
 def day_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which run last loaded each day and from which inputs, flagging changes of the session gap."""
+    """Which run last loaded each day and from which inputs, flagging changes of the session gap.
+
+    One row per warehouse and day, to trace a figure back to its source. Where `gap_changed`, session
+    counts cannot be compared with those of the day before.
+    """
     return coverage.lineage(read_table(spark, data_dir, "run_ledger"))
 
 
@@ -101,7 +142,11 @@ FROM latest d LEFT JOIN latest before ON before.warehouse = d.warehouse AND befo
 
 
 def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of runs that broke the one-writer rule."""
+    """The pairs of runs that broke the one-writer rule.
+
+    Each pair worked on one warehouse at the same time. With `shared_days` above 0, they may have
+    overwritten each other's days.
+    """
     return runs.overlaps(read_table(spark, data_dir, "run_ledger"))
 
 
@@ -117,7 +162,11 @@ ON a.warehouse = b.warehouse AND a.run_id < b.run_id AND a.started_at < b.ended_
 
 
 def run_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each warehouse's runs by state, and its typical load time."""
+    """Each warehouse's runs by state, and its typical load time.
+
+    This shows which tables need attention. `median_seconds` is exact, and is taken over the successful
+    runs.
+    """
     return runs.reliability(read_table(spark, data_dir, "run_ledger"))
 
 
@@ -130,7 +179,11 @@ FROM runs GROUP BY ALL"""
 
 
 def time_to_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each failed or crashed run with the rerun that made good its days."""
+    """Each failed or crashed run with the rerun that made good its days.
+
+    That is the first later success whose days contain its own. `repair_seconds` is how long the days
+    were in doubt; it is null while they still are.
+    """
     return runs.repairs(read_table(spark, data_dir, "run_ledger"))
 
 

@@ -11,7 +11,10 @@ from clickloom.queries.dataset import read_events, read_table
 
 
 def normalize_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable rows of the main export with their UTC and Seoul times and day. It needs no shuffle."""
+    """The usable rows of the main export with their UTC and Seoul times and day. It needs no shuffle.
+
+    This is the session table without its two session columns, for readers who need none.
+    """
     return read_events(spark, data_dir).select(*published_columns(), "event_date")
 
 
@@ -19,7 +22,11 @@ NORMALIZE_EVENT_TIMES_SQL = f"{sql.WITH_EVENTS} SELECT {sql.EVENT_ROW}, event_da
 
 
 def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable row of the main export with its times, its Seoul day and its session."""
+    """Every usable row of the main export with its times, its Seoul day and its session.
+
+    A pause of five minutes or more starts a new session. Its id is the user and its first epoch second,
+    such as 1_1569888000, so a rerun gives the same ids.
+    """
     return sessionize(read_table(spark, data_dir, "shop_events"))
 
 
@@ -27,9 +34,13 @@ SESSIONIZE_EVENTS_SQL = f"{sql.WITH_SESSIONS} SELECT {sql.TABLE_ROW} FROM clicks
 
 
 def sessionize_other_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions with a 12-hour gap for the `events` table, which has its own schema."""
+    """Sessions with a 12-hour gap for the `events` table, which has its own schema.
+
+    Any table with a user and a timestamp can be sessionized in this way. Times are cut to whole
+    seconds, and rows that lack either value are dropped.
+    """
     events = timestamped_events(read_table(spark, data_dir, "events"), "ts")
-    return attach_sessions(events, events, gap_minutes=720).select(
+    return attach_sessions(events, gap_minutes=720).select(
         "event_id",
         "user_id",
         times.wall_clock("event_second").alias("event_time_utc"),
@@ -46,7 +57,11 @@ FROM {sql.sessionized("usable", 43200)}"""
 
 
 def event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why sessions split: each event's pause, its new-session flag and its session's number."""
+    """Why sessions split: each event's pause, its new-session flag and its session's number.
+
+    `gap_seconds` is null for a user's first event. Of the events in one second, one carries the pause
+    and the others have 0. Each user's sessions are numbered from 1.
+    """
     return pauses.explain_gaps(read_events(spark, data_dir))
 
 
@@ -57,7 +72,11 @@ FROM clicks"""
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per session with its length, activity, revenue and first and last product."""
+    """One row per session with its length, activity, revenue and first and last product.
+
+    Most questions about visits can be answered from this far smaller table. `revenue` sums the finite
+    prices of purchases; products in the same second are ordered by id.
+    """
     return visits.summarize_sessions(read_events(spark, data_dir))
 
 
@@ -73,7 +92,11 @@ FROM clicks GROUP BY ALL"""
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per user with sessions, active days, time spent and spending."""
+    """One row per user with sessions, active days, time spent and spending.
+
+    This is the basis for segmenting and valuing users. Time spent is the sum of the sessions' lengths,
+    from first to last event.
+    """
     return visits.profile_users(read_events(spark, data_dir))
 
 
@@ -86,7 +109,11 @@ FROM clicks GROUP BY user_id"""
 
 
 def weekly_session_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's bounce rate and exact percentiles of session length."""
+    """Each week's bounce rate and exact percentiles of session length.
+
+    A session counts in the week of its start, and has bounced if it has a single event. Robots pull the
+    mean far up, so the percentiles tell more about people.
+    """
     return visits.session_lengths(read_events(spark, data_dir))
 
 
@@ -99,7 +126,10 @@ FROM visits GROUP BY week_start_kst"""
 
 
 def session_gap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Session counts and lengths under gaps from one minute to twelve hours."""
+    """Session counts and lengths under gaps from one minute to twelve hours.
+
+    One row per gap, to see how much the reports depend on that choice before making it.
+    """
     return pauses.gap_sweep(read_events(spark, data_dir))
 
 
@@ -113,7 +143,11 @@ GROUP BY ALL"""
 
 
 def pause_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long users pause between events, in buckets that double."""
+    """How long users pause between events, in buckets that double.
+
+    A good session gap lies in the valley between pauses within visits and pauses between them.
+    `bucket_seconds` is a bucket's lower end: 0, or a power of two.
+    """
     return pauses.histogram(read_events(spark, data_dir))
 
 
@@ -125,7 +159,12 @@ FROM clicks JOIN buckets ON pause >= bucket_seconds AND pause < greatest(2 * buc
 
 
 def source_session_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the derived sessions of each week agree with the source's own session tokens."""
+    """How the derived sessions of each week agree with the source's own session tokens.
+
+    This shows how far the tokens could be trusted in place of the gap rule. A session has 'no_token',
+    'several_tokens', a 'shared_token' that the user has in another session too, or is the 'same' as its
+    token.
+    """
     return visits.token_agreement(read_events(spark, data_dir))
 
 
@@ -144,7 +183,11 @@ GROUP BY ALL"""
 
 
 def sessions_across_midnight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions that lie in several days, and so count more than once in reports."""
+    """The sessions that lie in several days, and so count more than once in reports.
+
+    They explain why daily or weekly session counts add up to more than the number of sessions.
+    `later_events` are those after the session's first day.
+    """
     return visits.multi_day_sessions(read_events(spark, data_dir))
 
 
@@ -156,7 +199,11 @@ FROM clicks GROUP BY ALL HAVING day_count > 1"""
 
 
 def daily_load_edge_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many session ids a day-by-day load gets wrong, with and without the previous day's input."""
+    """How many session ids a day-by-day load gets wrong, with and without the previous day's input.
+
+    A load cannot know of a session that began before its input, and names it anew. One row per day and
+    `lookback_days` 0 or 1 tells whether feeding in the day before is worth its cost.
+    """
     return visits.edge_errors(read_events(spark, data_dir))
 
 
@@ -171,7 +218,11 @@ FROM {sql.sessionized("seen", user="load_day, lookback_days, user_id")} WHERE ev
 
 
 def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many sessions were open at once in each hour."""
+    """How many sessions were open at once in each hour.
+
+    This is the load to plan capacity for. A session is open from its first through its last event;
+    `peak_at_kst` is the first second in which the hour's peak was reached.
+    """
     return visits.concurrency(read_events(spark, data_dir))
 
 

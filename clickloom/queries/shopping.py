@@ -16,7 +16,10 @@ links AS (
 
 
 def weekly_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products of each week and department that reached the most users."""
+    """The ten products of each week and department that reached the most users.
+
+    Ranking by users keeps one robot's clicks from making a best seller. Ties go to the smaller id.
+    """
     return commerce.top_products(read_events(spark, data_dir))
 
 
@@ -31,7 +34,11 @@ QUALIFY place <= 10"""
 
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly funnel from view to cart to purchase within sessions."""
+    """The weekly funnel from view to cart to purchase within sessions.
+
+    It shows at which step visits are lost. A session counts in the week of its start and must take the
+    steps in order, though not with the same product. `conversion` is purchased over viewed.
+    """
     return commerce.funnel(read_events(spark, data_dir))
 
 
@@ -50,7 +57,11 @@ GROUP BY week_start_kst"""
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products left in the cart at a session's end, and whether the user bought them within a week."""
+    """Products left in the cart at a session's end, and whether the user bought them within a week.
+
+    One row per session and product whose last cart event no purchase or removal followed. Those without
+    a `bought_at_utc` are the candidates for a reminder.
+    """
     return commerce.abandoned(read_events(spark, data_dir))
 
 
@@ -67,7 +78,11 @@ WHERE NOT EXISTS (FROM clicks WHERE session_id = c.session_id AND product_id = c
 
 
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each purchase with the sessions in which the product was first and last viewed in the week before."""
+    """Each purchase with the sessions in which the product was first and last viewed in the week before.
+
+    These are its first and last touch: the visits that earn the credit. Both are null for a purchase
+    without a view.
+    """
     return commerce.attribution(read_events(spark, data_dir))
 
 
@@ -83,7 +98,11 @@ GROUP BY ALL"""
 
 
 def top_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifty most common sequences of actions in a session."""
+    """The fifty most common sequences of actions in a session.
+
+    A path such as view>cart>purchase covers the whole session, with repeats of an action collapsed, so
+    the list shows how the shop is really used.
+    """
     return journeys.common_paths(read_events(spark, data_dir))
 
 
@@ -100,7 +119,11 @@ FROM paths GROUP BY session_path QUALIFY place <= 50"""
 
 
 def products_viewed_next(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product, the five that shoppers most often view straight after it."""
+    """For each product, the five that shoppers most often view straight after it.
+
+    These are the products that it is compared with. Only moves within a session and to another product
+    count; `move_share` is out of all such moves from the product.
+    """
     return journeys.viewed_next(read_events(spark, data_dir))
 
 
@@ -111,7 +134,11 @@ FROM links QUALIFY place <= 5"""
 
 
 def products_carted_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of products that share at least two baskets, with their lift."""
+    """The pairs of products that share at least two baskets, with their lift.
+
+    A basket is what one session carted or bought. A `lift` above 1 means that the two meet more often
+    than their popularity explains, which makes them a bundle to offer.
+    """
     return baskets.carted_together(read_events(spark, data_dir))
 
 
@@ -127,7 +154,11 @@ GROUP BY 1, 2, 4, 5 HAVING count(*) >= 2"""
 
 
 def frequent_department_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders of two to four departments that at least one session in a thousand passes through."""
+    """The orders of two to four departments that at least one session in a thousand passes through.
+
+    These routes suggest which departments to link. Other events may lie between the steps, and a
+    pattern needs at least ten sessions.
+    """
     return sequences.department_sequences(read_events(spark, data_dir))
 
 
@@ -144,7 +175,11 @@ GROUP BY ALL HAVING count(*) >= 10 AND count(*) * 1000 >= (SELECT count(*) FROM
 
 
 def product_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is in the paths that shoppers take."""
+    """How central each product is in the paths that shoppers take.
+
+    The `score` is the PageRank after 20 iterations over the moves from one viewed product to the next.
+    Scores add up to 1.
+    """
     return walks.browse_rank(read_events(spark, data_dir))
 
 
@@ -162,7 +197,11 @@ SELECT product_id, score FROM scores WHERE step = 20"""
 
 
 def purchase_chance_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that browsing on from each product ends in a purchase."""
+    """The chance that browsing on from each product ends in a purchase.
+
+    A walk follows shoppers' observed moves for up to 20 steps, until it buys or leaves. This credits
+    products that lead to a sale of something else too.
+    """
     return walks.purchase_chance(read_events(spark, data_dir))
 
 
@@ -182,7 +221,11 @@ SELECT * EXCLUDE (step) FROM chances WHERE step = 20"""
 
 
 def linked_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of user ids that shared session tokens connect, which shows how far users are overcounted."""
+    """The groups of user ids that shared session tokens connect, which shows how far users are overcounted.
+
+    One row per user. Chains of any length count; `group_id` is the smallest id in the group, and an
+    unlinked user is a group of one.
+    """
     return identity.link_users(read_table(spark, data_dir, "shop_events"))
 
 

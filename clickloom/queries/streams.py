@@ -16,7 +16,11 @@ from clickloom.streaming.replay import deliver, replay, replay_in_any_order
 
 
 def stream_csv_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick up the CSV export folder by folder, and append its usable events to day folders exactly once."""
+    """Pick up the CSV export folder by folder, and append its usable events to day folders exactly once.
+
+    This makes events available as soon as their file lands, ahead of the next load. None is dropped for
+    its age. The result is the folder's contents.
+    """
     _, months = unpack_export(spark, data_dir)
     inbox, folder = work_folder(spark, "inbox"), work_folder(spark, "events")
     start_job = partial(ingest.start_event_folder, stream_csv_events(spark, inbox), folder)
@@ -28,7 +32,11 @@ STREAM_CSV_TO_FOLDER_SQL = f"{sql.WITH_CSV_ROWS} SELECT {sql.EVENT_ROW}, event_d
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of sessions after the main export has streamed in, out of order."""
+    """The table of sessions after the main export has streamed in, out of order.
+
+    A late event may extend a session, move its start or join two. The old rows are then taken back, so
+    the table equals that of a batch job at all times.
+    """
     folder = work_folder(spark, "sessions")
     clicks = read_table(spark, data_dir, "shop_events").select("event_time", "user_id")
     replay_in_any_order(clicks, partial(sessions.start_sessions, folder=folder))
@@ -40,7 +48,10 @@ SELECT session_id, user_id, session_start_kst, session_end_kst, events FROM visi
 
 
 def stream_weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly user counts after the main export has streamed in, out of order."""
+    """The weekly user counts after the main export has streamed in, out of order.
+
+    The counts are exact after every batch: a user counts once a week, and late events count too.
+    """
     folder = work_folder(spark, "weekly-users")
     clicks = read_table(spark, data_dir, "shop_events").select("event_time", "user_id")
     replay_in_any_order(clicks, partial(active_users.start_weekly_users, folder=folder))
@@ -52,7 +63,11 @@ SELECT week_start_kst, count(DISTINCT user_id) AS wau_users, count(*) AS events
 
 
 def stream_sliding_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users of the last hour, every quarter hour, from each day's deliveries. Untimely events are set aside."""
+    """The users of the last hour, every quarter hour, from each day's deliveries. Untimely events are set aside.
+
+    An event is timely if it happened in the 48 hours up to its delivery. That keeps stragglers and
+    wrong clocks out of a live view, and lets the job forget old windows.
+    """
     folder = work_folder(spark, "sliding-users")
     replay(
         read_table(spark, data_dir, "late_events"),
@@ -72,7 +87,11 @@ GROUP BY window_start"""
 
 
 def stream_new_rows_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered rows that neither the main export nor an earlier delivery had."""
+    """The delivered rows that neither the main export nor an earlier delivery had.
+
+    This shields later steps from resent rows, however long after the original a copy comes. Rows pass
+    unchanged, usable or not.
+    """
     folder = work_folder(spark, "new-rows")
     start_job = partial(ingest.start_new_rows, known=read_table(spark, data_dir, "shop_events"), folder=folder)
     replay(read_table(spark, data_dir, "late_events"), F.col("delivery_no"), start_job)
@@ -83,7 +102,11 @@ STREAM_NEW_ROWS_ONLY_SQL = f"SELECT {sql.SOURCE} FROM late_events EXCEPT SELECT
 
 
 def stream_cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases matched with the carts of the half hour before, after the main export has streamed in."""
+    """Purchases matched with the carts of the half hour before, after the main export has streamed in.
+
+    One row per cart and purchase of the same user and product, with the wait between them. Either may
+    arrive first, and however late.
+    """
     folder = work_folder(spark, "conversions")
     clicks = read_table(spark, data_dir, "shop_events").select("event_time", "event_type", "product_id", "user_id")
     replay_in_any_order(clicks, partial(conversions.start_conversions, folder=folder))
@@ -98,7 +121,11 @@ WHERE c.event_type = 'cart' AND p.event_type = 'purchase' AND p.t - c.t BETWEEN
 
 
 def stream_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts for failed, crashed and stalled runs after the ledger has streamed in, out of order."""
+    """The alerts for failed, crashed and stalled runs after the ledger has streamed in, out of order.
+
+    A run has stalled if it logged no end within an hour and the ledger has since moved on. That catches
+    a crash long before the next run would.
+    """
     folder = work_folder(spark, "alerts")
     replay_in_any_order(read_table(spark, data_dir, "run_ledger"), partial(alerts.start_run_alerts, folder=folder))
     return alerts.read_run_alerts(spark, folder)

@@ -29,7 +29,11 @@ _IDENTITY = f"t, event_time_utc, event_time_kst, event_date, {sql.CARRIED}, user
 
 
 def rebuild_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a table, drop it from the catalog, restore it from its files, and count each day through it."""
+    """Load a table, drop it from the catalog, restore it from its files, and count each day through it.
+
+    The table is external, so a lost catalog entry costs no reload, and restoring it a second time
+    changes nothing. One row per registered day with its events, users and sessions.
+    """
     load = first_load(spark, [table_path(data_dir, "shop_events")])
     run_load(spark, load, read_parquet_events)
     load.table.drop(spark)
@@ -44,7 +48,11 @@ FROM clicks WHERE {sql.IN_REPORT_DAYS} GROUP BY ALL"""
 
 
 def resessionize_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the main export with 5-minute sessions, then change it to 30-minute sessions from its own rows."""
+    """Store the main export with 5-minute sessions, then change it to 30-minute sessions from its own rows.
+
+    This is the way to change the gap once the raw files are gone. Only `session_id` and
+    `session_start_kst` change; the result is the rewritten table.
+    """
     folder = work_folder(spark, "table")
     store_sessions(read_table(spark, data_dir, "shop_events"), folder, REPORT_DAYS)
     resessionize(spark, folder, gap_minutes=30)
@@ -56,7 +64,11 @@ SELECT {sql.TABLE_ROW} FROM {sql.sessionized(f"usable WHERE {sql.IN_REPORT_DAYS}
 
 
 def audit_stored_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV export one monthly folder at a time, and find the stored session ids that this cuts."""
+    """Load the CSV export one monthly folder at a time, and find the stored session ids that this cuts.
+
+    One row per stored day, with the events and ids that one load of all days would have named
+    otherwise. Days that have any are the ones to reload.
+    """
     root, folders = unpack_export(spark, data_dir)
     table_folder = work_folder(spark, "table")
     for month, days in MONTHS.items():
@@ -76,7 +88,11 @@ FROM {sql.sessionized("stored")} GROUP BY ALL"""
 
 
 def upsert_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the main export, merge the late deliveries into it one by one, and return the table."""
+    """Store the main export, merge the late deliveries into it one by one, and return the table.
+
+    A delivered event is added once, unless the table already has it. Sessions that it joins or moves
+    are renamed, so the table ends up as if everything had come on time, without a full reload.
+    """
     folder = work_folder(spark, "table")
     store_sessions(read_table(spark, data_dir, "shop_events"), folder)
     merge_deliveries(read_table(spark, data_dir, "late_events"), folder)
@@ -91,7 +107,11 @@ SELECT {sql.TABLE_ROW} FROM {sql.sessionized("stored")}"""
 
 
 def late_session_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published session ids that the late deliveries merge, move or extend."""
+    """The published session ids that the late deliveries merge, move or extend.
+
+    Whoever keeps session ids needs this to follow them. One row per changed session with its id as it
+    is now: 'merged' with another, else 'moved' to an earlier start, else 'extended' at its end.
+    """
     return late.session_changes(read_events(spark, data_dir), read_events(spark, data_dir, "late_events"))
 
 
@@ -106,7 +126,11 @@ WHERE was.start_t <> now.start_t OR was.end_t <> now.end_t"""
 
 
 def restate_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly users and sessions after each late delivery, and by how much it moved them."""
+    """The weekly users and sessions after each late delivery, and by how much it moved them.
+
+    One row per delivery and week, which shows how long a published figure takes to settle. Users only
+    rise; sessions may fall, since a late event can join two.
+    """
     return late.restatements(read_table(spark, data_dir, "shop_events"), read_table(spark, data_dir, "late_events"))
 
 
@@ -125,7 +149,12 @@ FROM counts WINDOW w AS (PARTITION BY week_start_kst ORDER BY version NULLS FIRS
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which days each late delivery touches, how much of it is new, and how late it is."""
+    """Which days each late delivery touches, how much of it is new, and how late it is.
+
+    One row per delivery and day, to choose the range to reload. An event is new if neither the main
+    export nor an earlier delivery had it. `max_late_seconds` is negative for events dated in the
+    future.
+    """
     return late.lateness(read_table(spark, data_dir, "shop_events"), read_table(spark, data_dir, "late_events"))
 
 
@@ -140,7 +169,11 @@ FROM delivered d GROUP BY delivery_no, event_date"""
 
 
 def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct source rows of the main export and the late deliveries, with their numbers of copies."""
+    """The distinct source rows of the main export and the late deliveries, with their numbers of copies.
+
+    This measures how much the source resends. Unusable rows take part too; text compares exactly, and
+    nulls equal nulls.
+    """
     return count_copies(read_table(spark, data_dir, "shop_events"), read_table(spark, data_dir, "late_events"))
 
 

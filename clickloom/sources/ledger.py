@@ -34,11 +34,12 @@ class RunLedger:
         self._spark = spark
         self._path = SharedPath(spark, folder) / LEDGER_FOLDER
 
-    def rows(self) -> DataFrame:
-        """All rows logged so far."""
+    def rows(self, warehouse: str | None = None) -> DataFrame:
+        """The rows logged so far for `warehouse`, or for all warehouses."""
         if not self._path.exists():
             return self._complete(self._spark.range(0))
-        return self._spark.read.schema(LEDGER_SCHEMA).parquet(str(self._path), recursiveFileLookup=True)
+        rows = self._spark.read.schema(LEDGER_SCHEMA).parquet(str(self._path), recursiveFileLookup=True)
+        return rows if warehouse is None else rows.where(F.col("warehouse") == warehouse)
 
     def states(self) -> DataFrame:
         """The current state of every run."""
@@ -93,8 +94,7 @@ class RunLedger:
     def _mark_recovered(self, warehouse: str | None, now: Column) -> None:
         if not self._path.exists():
             return
-        rows = self.rows() if warehouse is None else self.rows().where(F.col("warehouse") == warehouse)
-        crashed = runs_in_state(rows, STARTED).select(*RUN)
+        crashed = runs_in_state(self.rows(warehouse), STARTED).select(*RUN)
         if count := crashed.count():
             log.warning("%d run(s) never ended and are now marked recovered; load their days again", count)
             self.append(crashed.withColumns({"state": F.lit(RECOVERED), "logged_at": now}))

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from clickloom.operators.quality import audit_sessions, reconcile
 from clickloom.operators.sessions import sessionize
 from clickloom.parameters import DayRange
+from clickloom.plans.backfill import run_backfill
 from clickloom.plans.load import Load, run_load, store_sessions
 from clickloom.plans.report import load_then_report, run_report
 from clickloom.plans.requests import run_requests
@@ -104,6 +105,21 @@ def test_a_restart_recovers_the_dead_run_and_completes_the_table(spark, load, mo
     assert values(load.table.read(spark), "event_date") == [october(1), october(2), october(3)]
 
 
+def test_a_backfill_repeats_only_the_days_that_no_later_run_has_loaded(spark, load, tmp_path):
+    delayed = tmp_path / "delayed.csv"
+    with pytest.raises(AnalysisException):
+        run_load(spark, replace(load, inputs=[str(delayed)], gap_minutes=30))
+    run_load(spark, replace(load, days=one_day(2)))
+    write_csv(delayed, [click(second, user=2) for second in (0, 600, DAY, 2 * DAY)])
+
+    repeated = run_backfill(spark, load.table_path, load.ledger_path, table=load.table)
+
+    assert [result.written_rows for result in repeated] == [2, 1]
+    wanted = [session_id(DAY), session_id(0, 2), session_id(0, 2), session_id(2 * DAY, 2)]
+    assert values(load.table.read(spark), "session_id") == wanted
+    assert run_backfill(spark, load.table_path, load.ledger_path, table=load.table) == []
+
+
 def test_a_catalog_name_that_stands_for_another_folder_is_refused(spark, load, tmp_path):
     run_load(spark, load)
     with pytest.raises(ValueError, match="already stands for"):
