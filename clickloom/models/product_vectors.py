@@ -31,12 +31,10 @@ def learn_product_vectors(
         # Averaging draws all points towards their common centre, which says nothing about any product.
         points = points.selectExpr("product_id", *(f"{axis} - ({centre[axis] or 0.0:.17e}) AS {axis}" for axis in axes))
         placed = neighbours.join(points.withColumnRenamed("product_id", "neighbour"), "neighbour")
-    unit_vector = F.transform("point", lambda x: F.nvl(F.try_divide(x, "length"), F.lit(dimensions**-0.5)))
-    return (
-        points.select("product_id", F.array(*axes).alias("point"))
-        .withColumn("length", F.sqrt(similarity("point", "point")))
-        .select("product_id", unit_vector.alias("vector"))
-    )
+    # A product at the very centre has no direction, so it gets the diagonal.
+    unit_vector = F.array(*(F.nvl(F.try_divide(axis, "length"), F.lit(dimensions**-0.5)) for axis in axes))
+    measured = points.withColumn("length", F.sqrt(sum(F.col(axis) ** 2 for axis in axes)))
+    return measured.select("product_id", unit_vector.alias("vector"))
 
 
 def similarity(one: Column | str, another: Column | str) -> Column:

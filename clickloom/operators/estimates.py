@@ -87,7 +87,10 @@ def users_per_period(daily_sketches: DataFrame) -> DataFrame:
 
 
 def audience_overlap(events: DataFrame) -> DataFrame:
-    """For every two departments, the estimated users in either and in both. Only sketches are compared."""
+    """For every two departments, the estimated users in either and in both. Only sketches are compared.
+
+    The result has a row for every pair, so the list of departments is only its square root in size.
+    """
     audiences = materialize(sketch_users(events.withColumn("department", shop.department()), "department"), "audiences")
     names = audiences.agg(F.collect_list("department")).scalar()
     either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", SKETCH_SIZE_LOG2))

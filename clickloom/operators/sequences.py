@@ -2,14 +2,14 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import shop
-from clickloom.operators.sessions import SESSION, SLOT, session_spans, with_slot
+from clickloom.operators.sessions import SESSION, detailed_spans
 from clickloom.operators.skew import spread
 from clickloom.parameters import DEFAULT_GAP_MINUTES
-from clickloom.sources.scratch import materialize, materialize_and_measure
+from clickloom.sources.scratch import materialize
 
 
 def department_sequences(
@@ -22,25 +22,25 @@ def department_sequences(
 
     No session is ever gathered in one row. For each step a>b that a session makes, it is enough to
     know how soon the step can be complete and how late it can begin: a.b.c is held if a>b can end
-    no later than b>c can begin, and a.b.c.d if a>b can end before c>d can begin. Every step of a
-    frequent pattern is itself frequent, so only frequent steps are combined.
+    no later than b>c can begin, and a.b.c.d if a>b can end before c>d can begin. Every part of a
+    frequent pattern is itself frequent, so only frequent patterns are extended, and only by frequent steps.
     """
-    visits, sessions = _visits_of_roaming_sessions(events, gap_minutes)
+    spans = materialize(_department_spans(events, gap_minutes), "department-spans")
+    sessions = spans.select(*SESSION).distinct().count()
     needed = max(min_sessions, math.ceil(sessions / one_in))
-    steps = _only_frequent(materialize(_steps(visits, needed), "department-steps"), ["source", "target"], needed)
-
-    heads = steps.select(*SESSION, F.col("source").alias("a"), F.col("target").alias("b"), "soonest_end")
-    tails = steps.select(*SESSION, F.col("source").alias("c"), F.col("target").alias("d"), "latest_begin")
-    chained = F.col("b") == F.col("c")
-    longer = (
-        spread(heads, *SESSION)
-        .join(tails, list(SESSION))
-        .where(F.col("soonest_end") < F.col("latest_begin") + chained.cast("int"))
-        .select("a", "b", F.nullif("c", "b").alias("c"), "d")
-    )
+    steps = _only_frequent(materialize(_steps(spans, needed), "department-steps"), ["source", "target"], needed)
+
+    def extended(patterns: DataFrame, last: str, added: str, in_time: str) -> DataFrame:
+        onward = steps.drop("soonest_end").withColumnsRenamed({"source": last, "target": added})
+        return spread(patterns, *SESSION, last).join(onward, [*SESSION, last]).where(in_time).drop("latest_begin")
+
+    twos = steps.drop("latest_begin").withColumnsRenamed({"source": "a", "target": "b"})
+    threes = materialize(extended(twos, "b", "c", "soonest_end <= latest_begin"), "department-threes")
+    fours = extended(_only_frequent(threes, ["a", "b", "c"], needed), "c", "d", "soonest_end < latest_begin")
     departments = F.array_compact(F.array("a", "b", "c", "d"))
     return (
-        longer.unionByName(heads.select("a", "b"), allowMissingColumns=True)
+        fours.unionByName(threes, allowMissingColumns=True)
+        .unionByName(twos, allowMissingColumns=True)
         .groupBy("a", "b", "c", "d")
         .agg(F.count("*").alias("sessions"))
         .where(F.col("sessions") >= needed)
@@ -49,45 +49,37 @@ def department_sequences(
     )
 
 
-def _visits_of_roaming_sessions(events: DataFrame, gap_minutes: int) -> tuple[DataFrame, int]:
-    """The distinct departments and seconds of the sessions that see several departments; and all sessions' number."""
-    placed = events.withColumn("department", F.nullif(shop.department(), F.lit(shop.UNKNOWN)))
-    session = Window.partitionBy(*SESSION)
-    spans, found = materialize_and_measure(
-        session_spans(placed, gap_minutes, low=F.min("department"), high=F.max("department")).select(
-            *SLOT,
-            "session_start",
-            (F.col("first_second") == F.col("session_start")).alias("opens"),
-            (F.min("low").over(session) < F.max("high").over(session)).alias("roams"),
-        ),
-        "spans",
-        sessions=F.count(F.when(F.col("opens"), 1)),
-    )
-    stops = placed.select("user_id", "department", "event_second").dropna().distinct()
-    visits = with_slot(stops, gap_minutes).join(spans.where("roams"), list(SLOT))
-    return materialize(visits.select(*SESSION, "department", "event_second"), "visits"), found["sessions"]
+def _department_spans(events: DataFrame, gap_minutes: int) -> DataFrame:
+    """Per session, slot and `department`: the distinct `seconds`, of which a slot has only a few hundred."""
+    placed = events.withColumn("department", shop.department())
+    spans = detailed_spans(placed, events, gap_minutes, by=["department"], seconds=F.collect_set("event_second"))
+    return spans.select(*SESSION, "department", "seconds")
 
 
-def _steps(visits: DataFrame, needed: int) -> DataFrame:
+def _steps(spans: DataFrame, needed: int) -> DataFrame:
     """Each session's steps from a `source` to a later `target`, with their `soonest_end` and `latest_begin`."""
-    stays = visits.groupBy(*SESSION, F.col("department").alias("other")).agg(
-        F.min("event_second").alias("other_first"), F.max("event_second").alias("other_last")
+    known = spans.where(F.col("department") != shop.UNKNOWN)
+    stays = known.groupBy(*SESSION, F.col("department").alias("other")).agg(
+        F.min(F.array_min("seconds")).alias("other_first"), F.max(F.array_max("seconds")).alias("other_last")
     )
-    second, here, other = F.col("event_second"), F.col("department"), F.col("other")
+    arrival = F.array_min(F.filter("seconds", lambda second: second > F.col("other_first")))
+    departure = F.array_max(F.filter("seconds", lambda second: second < F.col("other_last")))
 
-    def step(source: Column, target: Column, end: Column | None, begin: Column | None) -> Column:
-        moments = (F.lit(end).cast("long").alias("end"), F.lit(begin).cast("long").alias("begin"))
-        return F.struct(source.alias("source"), target.alias("target"), *moments)
+    def step(source: str, target: str, end: Column, begin: Column) -> Column:
+        ends = (F.col(source).alias("source"), F.col(target).alias("target"))
+        return F.struct(*ends, end.alias("end"), begin.alias("begin"))
 
-    arriving = F.when(F.col("other_first") < second, step(other, here, end=second, begin=None))
-    leaving = F.when(second < F.col("other_last"), step(here, other, end=None, begin=second))
+    to_and_from = F.array(
+        step("other", "department", end=arrival, begin=F.lit(None)),
+        step("department", "other", end=F.lit(None), begin=departure),
+    )
     return (
-        visits.join(_only_frequent(stays, ["other"], needed), list(SESSION))
-        .where(here != other)
-        .select(*SESSION, F.inline(F.array(arriving, leaving)))
-        .dropna(subset="source")
+        known.join(_only_frequent(stays, ["other"], needed), list(SESSION))
+        .where(F.col("department") != F.col("other"))
+        .select(*SESSION, F.inline(to_and_from))
         .groupBy(*SESSION, "source", "target")
         .agg(F.min("end").alias("soonest_end"), F.max("begin").alias("latest_begin"))
+        .dropna()
     )
 
 

@@ -10,7 +10,7 @@ from clickloom.functions import times
 from clickloom.operators.engagement import daily_activity
 from clickloom.operators.quality import reconcile
 from clickloom.operators.visits import events_per_session_day
-from clickloom.parameters import DayRange
+from clickloom.parameters import DEFAULT_GAP_MINUTES, DayRange
 from clickloom.plans.load import Load, Reader, quarantine, run_load, store_sessions
 from clickloom.plans.maintenance import restore_catalog
 from clickloom.plans.report import load_then_report, run_report
@@ -19,6 +19,7 @@ from clickloom.queries import definitions as sql
 from clickloom.queries.dataset import MONTHS, REPORT_DAYS, first_load, new_table, read_table, table_path, unpack_export
 from clickloom.sources.day_folder import read_days, view_days
 from clickloom.sources.exports import read_csv_events, read_parquet_events
+from clickloom.sources.ledger import RunLedger
 from clickloom.sources.lines import unpacked_folder
 from clickloom.sources.scratch import work_folder
 
@@ -91,7 +92,9 @@ def daily_activity_from_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     it.
     """
     folder, table = new_table(spark)
-    store_sessions(read_table(spark, data_dir, "shop_events"), folder)
+    inputs = [table_path(data_dir, "shop_events")]
+    with RunLedger(spark, folder).run(folder, days=None, gap_minutes=DEFAULT_GAP_MINUTES, inputs=inputs):
+        store_sessions(read_parquet_events(spark, inputs), folder)
     return daily_activity(view_days(spark, folder, view_name=table.table))
 
 

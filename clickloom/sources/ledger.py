@@ -57,7 +57,7 @@ class RunLedger:
         self._mark_recovered(warehouse, now)
         return runs_in_state(self.rows(), RECOVERED).where(F.col("ended_at") == now)
 
-    def start(self, warehouse: str, days: DayRange, gap_minutes: int, inputs: Sequence[str]) -> str:
+    def start(self, warehouse: str, days: DayRange | None, gap_minutes: int, inputs: Sequence[str]) -> str:
         """Recover the warehouse's crashed runs, record a new run with its parameters, and return its id."""
         self._mark_recovered(warehouse, _now())
         run_id = f"{datetime.now(UTC).date()}_{secrets.token_hex(4)}"
@@ -65,8 +65,8 @@ class RunLedger:
             warehouse,
             run_id,
             STARTED,
-            start_date=days.first,
-            end_date=days.last,
+            start_date=days.first if days else None,
+            end_date=days.last if days else None,
             session_gap_minutes=gap_minutes,
             inputs=list(inputs),
         )
@@ -81,7 +81,7 @@ class RunLedger:
         self._record_end(warehouse, run_id, FAILED, error_text=str(error) or type(error).__name__)
 
     @contextmanager
-    def run(self, warehouse: str, days: DayRange, gap_minutes: int, inputs: Sequence[str]) -> Iterator[str]:
+    def run(self, warehouse: str, days: DayRange | None, gap_minutes: int, inputs: Sequence[str]) -> Iterator[str]:
         """Record the work of a `with` block as one run. Its error, if any, is raised unchanged."""
         run_id = self.start(warehouse, days, gap_minutes, inputs)
         try:

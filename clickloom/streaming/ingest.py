@@ -1,7 +1,6 @@
 """Streams that pass rows on: usable events into day folders, and delivered rows that are really new."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 

@@ -52,7 +52,8 @@ def test_every_period_is_answered_from_the_daily_sketches(spark, data_dir):
 def test_a_sketch_of_many_users_is_small_close_and_blind_to_repeats(spark):
     def sketched(copies: int, partitions: int) -> tuple[int, int]:
         rows = spark.range(500_000 * copies, numPartitions=partitions).selectExpr("1 AS day", "id % 500000 AS user_id")
-        return tuple(operators.sketch_users(rows, "day").select(F.theta_sketch_estimate("users"), F.length("users")).first())
+        sketch = operators.sketch_users(rows, "day")
+        return tuple(sketch.select(F.theta_sketch_estimate("users"), F.length("users")).first())
 
     estimate, size = sketched(copies=1, partitions=2)
     assert close(estimate, 500_000) and size < 129 * 1024
@@ -91,7 +92,8 @@ def test_heavy_keys_are_measured_against_the_rows_that_name_one(spark):
 
 
 def test_the_sample_holds_all_sessions_of_about_a_tenth_of_the_users(spark, data_dir):
-    sessions = sql_rows(data_dir, f"{sql.WITH_SESSIONS} SELECT session_id, user_id, session_start_kst, events FROM visits")
+    statement = "SELECT session_id, user_id, session_start_kst, events FROM visits"
+    sessions = sql_rows(data_dir, f"{sql.WITH_SESSIONS} {statement}")
     found = values(estimates.sample_whole_users(spark, data_dir))
     everyone, picked = ({row[1] for row in rows} for rows in (sessions, found))
     assert abs(len(picked) - 0.1 * len(everyone)) <= 1.2 * math.sqrt(len(everyone)) + 1

@@ -59,7 +59,8 @@ def test_trouble_with_the_ledger_does_not_fail_a_finished_run(ledger, monkeypatc
 def test_a_start_recovers_only_its_own_warehouse(spark, ledger):
     ledger.append(logged(spark, run("mine", started=0), run("theirs", warehouse="other", started=0)))
     new = ledger.start("w", *PARAMETERS)
-    assert dict(values(ledger.states(), "run_id", "state")) == {"mine": "recovered", "theirs": "started", new: "started"}
+    states = dict(values(ledger.states(), "run_id", "state"))
+    assert states == {"mine": "recovered", "theirs": "started", new: "started"}
 
 
 def test_recovery_adds_one_row_for_each_crashed_run_and_only_once(spark, ledger, caplog):
@@ -114,7 +115,10 @@ def test_runs_overlap_only_if_each_starts_before_the_other_ends(spark):
         run("never ended", started=0, recovered=500),
         run("elsewhere", warehouse="other", started=0, success=100),
     )
-    assert values(runs.overlaps(history)) == [("w", "a", "b", utc(50), utc(100), 2), ("w", "a", "c", utc(100), utc(150), 0)]
+    assert values(runs.overlaps(history)) == [
+        ("w", "a", "b", utc(50), utc(100), 2),
+        ("w", "a", "c", utc(100), utc(150), 0),
+    ]
 
 
 def test_a_long_run_overlaps_every_run_within_it(spark):
@@ -151,7 +155,12 @@ def test_broken_and_uncovered_days_form_one_stretch_to_backfill(spark):
         run("d", (8, 8), started=50),
         run("reversed", (30, 20), started=60, failed=70),
     )
-    assert values(coverage.backfill_ranges(history)) == [("w", october(3), october(6), 4), ("w", october(8), october(8), 1)]
+    assert values(coverage.backfill_ranges(history)) == [
+        ("w", october(3), october(6), 4),
+        ("w", october(8), october(8), 1),
+    ]
+    unfinished = values(coverage.unfinished_loads(history), "run_id", "first_date", "last_date")
+    assert unfinished == [("b", october(3), october(4)), ("d", october(8), october(8))]
 
 
 def test_lineage_names_the_last_success_and_flags_a_change_of_gap(spark):

@@ -49,8 +49,8 @@ def test_a_body_is_readable_only_as_one_whole_object(spark):
 
 
 def test_ill_typed_fields_are_null_and_spare_the_others(spark):
-    fields = {"timestamp": 5, "startDate": "2019-11-31", "endDate": "2019-10-02", "sessionGapMinutes": "5", "inputs": [1]}
-    found = parsed(spark, marker(json.dumps(fields)))
+    fields = {"timestamp": 5, "startDate": "2019-11-31", "endDate": "2019-10-02", "sessionGapMinutes": "5"}
+    found = parsed(spark, marker(json.dumps({**fields, "inputs": [1]})))
     assert values(found, "readable", *BODY_COLUMNS) == [(True, None, None, october(2), None, None, None)]
 
 

@@ -31,9 +31,12 @@ def area_under_curve(outcome: pd.Series, score: pd.Series) -> float:
 @pytest.mark.parametrize("tables", ["medium_data", "large_data"])
 @pytest.mark.parametrize(
     ("query", "outcome", "least_area", "most_bias"),
-    [(learning.predict_session_purchase, "purchased", 0.6, 0.05), (learning.predict_weekly_return, "returned", 0.75, 0.1)],
+    [
+        (learning.predict_session_purchase, "purchased", 0.6, 0.05),
+        (learning.predict_weekly_return, "returned", 0.75, 0.1),
+    ],
 )
-def test_predictions_rank_and_average_well_on_held_out_days(spark, request, tables, query, outcome, least_area, most_bias):
+def test_predictions_hold_on_unseen_days(spark, request, tables, query, outcome, least_area, most_bias):
     found = query(spark, request.getfixturevalue(tables)).toPandas()
     assert area_under_curve(found[outcome], found.probability) >= least_area
     assert abs(found.probability.mean() - found[outcome].mean()) <= most_bias
@@ -184,8 +187,8 @@ def test_products_browsed_together_get_close_vectors(spark):
 
 
 def test_a_lone_product_still_gets_a_unit_vector(spark):
-    ((_, vector),) = values(product_vectors.learn_product_vectors(events(spark, [click(0)]), dimensions=4, passes=1))
-    assert math.hypot(*vector) == pytest.approx(1)
+    found = product_vectors.learn_product_vectors(events(spark, [click(0)]), dimensions=4, passes=1)
+    assert values(found.withColumn("own", product_vectors.similarity("vector", "vector")), "own") == [1]
 
 
 def test_the_account_that_never_rests_scores_highest(spark, awkward_data):

@@ -60,7 +60,8 @@ def test_attribution_looks_back_exactly_one_week(spark):
 
 def test_a_path_covers_the_whole_session_without_repeats(spark):
     long_path = ["view", "cart"] * 150
-    rows = visit(1, "view", "other", "view", "cart") + visit(2, "view", "cart") + visit(3, *long_path) + visit(4, "other")
+    rows = visit(1, "view", "other", "view", "cart") + visit(2, "view", "cart")
+    rows += visit(3, *long_path) + visit(4, "other")
     assert values(journeys.common_paths(events(spark, rows))) == [
         (1, "view>cart", 2, 2 / 3),
         (2, ">".join(long_path), 1, 1 / 3),

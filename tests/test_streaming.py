@@ -3,6 +3,7 @@
 import json
 import shutil
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from clickloom.schemas import DELIVERY_SCHEMA, LEDGER_SCHEMA, SOURCE_SCHEMA
 from clickloom.sources.exports import stream_csv_events
 from clickloom.streaming import active_users, alerts, conversions, ingest, sessions
 from clickloom.streaming.runtime import CHECKPOINT_FOLDER, STATE_SETTINGS, BatchTable, Pace
-from tests.rows import DAY, HOUR, click, files_by_day, frame, kst, run, session_id, utc, values, write_csv, write_parquet
+from tests.rows import DAY, HOUR, click, frame, kst, run, session_id, utc, values, write_csv, write_parquet
 
 
 class Job:
@@ -21,7 +22,8 @@ class Job:
     def __init__(self, spark, scratch, start, schema=SOURCE_SCHEMA, **options):
         self.inbox, self.folder, self.schema = scratch / "inbox", str(scratch / "results"), schema
         self.inbox.mkdir()
-        self.start = lambda: start(spark.readStream.schema(schema).parquet(str(self.inbox)), folder=self.folder, **options)
+        stream = spark.readStream.schema(schema).parquet(str(self.inbox))
+        self.start = partial(start, stream, folder=self.folder, **options)
 
     def deliver(self, rows):
         write_parquet(self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet", rows, self.schema)
@@ -57,8 +59,9 @@ def test_csv_files_are_appended_once_to_their_days(spark, tmp_path):
         stream = stream_csv_events(spark, str(inbox), max_files_per_batch=1)
         ingest.start_event_folder(stream, folder).awaitTermination()
 
-    assert list(files_by_day(folder)) == ["2019-10-01", "2019-10-02"]
-    written = next(Path(folder).glob("event_date=*/*.snappy.parquet"))
+    days = sorted(Path(folder).glob("event_date=*"))
+    assert [day.name for day in days] == ["event_date=2019-10-01", "event_date=2019-10-02"]
+    written = next(days[0].glob("*.snappy.parquet"))
     shutil.copy(written, written.with_name("left-by-a-dead-task.parquet"))
     assert values(ingest.read_event_folder(spark, folder), "user_id") == [1, 1, 2, 3]
 
@@ -72,8 +75,8 @@ def test_a_late_event_merges_sessions_and_the_feed_takes_the_old_ones_back(spark
         (session_id(700), kst(700), 1),
         (session_id(0, user=2), kst(0), 1),
     ]
-    second_batch = sessions.read_session_changes(spark, job.folder).where("batch = 1")
-    assert values(second_batch, "weight", "session_id") == [(-1, session_id(0)), (-1, session_id(400)), (1, session_id(0))]
+    changes = values(sessions.read_session_changes(spark, job.folder).where("batch = 1"), "weight", "session_id")
+    assert changes == [(-1, session_id(0)), (-1, session_id(400)), (1, session_id(0))]
 
 
 def test_a_session_of_several_days_is_extended_at_its_far_end(spark, tmp_path):
