@@ -9,14 +9,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators.coverage import backfill_ranges, lineage
+from clickloom.operators.estimates import users_per_period
+from clickloom.operators.events import within_days
 from clickloom.operators.quality import audit_sessions
 from clickloom.operators.runs import current_states, overlaps, reliability, repairs
 from clickloom.parameters import DEFAULT_GAP_MINUTES, DayRange
+from clickloom.plans.analyses import ANALYSES, analyze
 from clickloom.plans.backfill import run_backfill
 from clickloom.plans.deliveries import merge_delivery
 from clickloom.plans.load import Load, quarantine, run_load
 from clickloom.plans.maintenance import ROWS_PER_FILE, compact, resessionize, restore_catalog
 from clickloom.plans.report import load_then_report, preview, run_report
+from clickloom.plans.sketches import read_daily_sketches, store_daily_sketches
 from clickloom.queries.index import all_queries, describe_queries
 from clickloom.session import build_session
 from clickloom.sources.catalog import DEFAULT_DATABASE, DEFAULT_TABLE, CatalogTable
@@ -25,7 +29,7 @@ from clickloom.sources.exports import read_csv_events, read_parquet_events, stre
 from clickloom.sources.ledger import RunLedger
 from clickloom.sources.lines import read_lines
 from clickloom.sources.markers import markers_as_ledger, read_marker_files
-from clickloom.streaming import active_users, conversions, ingest, sessions
+from clickloom.streaming import active_users, alerts, conversions, ingest, sessions
 from clickloom.streaming.runtime import Pace
 
 # A command checks its arguments and returns the job, so bad arguments are refused before Spark starts.
@@ -81,6 +85,11 @@ OWN_LEDGER_PATH = _option("--ledger-path", "the folder below which the ledger is
 STRICT = _option("--strict", "fail on an event time that is not valid", action="store_true")
 CONTINUE = _option("--continue-sessions", "carry on the stored sessions of the day before", action="store_true")
 GAP = _option("--gap-minutes", "the shortest pause that ends a session", type=_positive, default=DEFAULT_GAP_MINUTES)
+OUTPUT = _option("--output", "a new folder for the whole result (default: print its first rows)")
+STREAMING = (
+    _option("--folder", "where the job keeps its results and its checkpoint", required=True),
+    _option("--every", "keep running at this pace, such as '1 minute' (default: catch up, print and stop)"),
+)
 TABLE_NAME = (
     _option("--database", "the table's database in the catalog", default=DEFAULT_DATABASE),
     _option("--table", "the table's name in the catalog", default=DEFAULT_TABLE),
@@ -148,6 +157,27 @@ def _report(args: argparse.Namespace) -> Job:
     return report
 
 
+@_command(
+    "analyze", _option("name", "one of: %(choices)s", choices=ANALYSES, metavar="NAME"), TABLE_PATH, *DAYS, GAP, OUTPUT
+)
+def _analyze(args: argparse.Namespace) -> Job:
+    """Run an analysis, such as retention or the funnel, on some days of the table."""
+    analysis = partial(analyze, days=DayRange(args.first_day, args.last_day), gap_minutes=args.gap_minutes)
+    return _presenting(args.name, lambda spark: analysis(read_days(spark, args.table_path), args.name), args.output)
+
+
+@_command("sketch", TABLE_PATH, *DAYS, _option("--sketch-path", "the folder of the daily sketches", required=True))
+def _sketch(args: argparse.Namespace) -> Job:
+    """Store a sketch of these days' users, and print the estimated users of all periods sketched so far."""
+    days = DayRange(args.first_day, args.last_day)
+
+    def estimate(spark: SparkSession) -> DataFrame:
+        store_daily_sketches(within_days(read_days(spark, args.table_path), days), args.sketch_path)
+        return users_per_period(read_daily_sketches(spark, args.sketch_path)).orderBy("period_start", ascending=False)
+
+    return _presenting("estimated users", estimate)
+
+
 @_command("restore", TABLE_PATH, *TABLE_NAME)
 def _restore(args: argparse.Namespace) -> Job:
     """Enter a table and all its days in the catalog, from its files alone."""
@@ -179,25 +209,25 @@ def _audit(args: argparse.Namespace) -> Job:
     def audit(spark: SparkSession) -> DataFrame:
         return audit_sessions(read_days(spark, args.table_path), args.gap_minutes).orderBy("event_date")
 
-    return _printing("audit", audit)
+    return _presenting("audit", audit)
 
 
 @_command("quarantine", INPUT, _option("--output", "a new folder for the faulty lines", required=True))
 def _quarantine(args: argparse.Namespace) -> Job:
     """Set aside the CSV lines that a load would drop or damage, each with its file, line and reason."""
-    return _printing("faulty lines", lambda spark: quarantine(read_lines(spark, args.input), args.output))
+    return _presenting("faulty lines", lambda spark: quarantine(read_lines(spark, args.input), args.output))
 
 
 @_command("runs", LEDGER_PATH, _option("--show", "what to tell", choices=list(LEDGER_REPORTS), default="states"))
 def _runs(args: argparse.Namespace) -> Job:
     """Print what the ledger says about runs and the days that they loaded."""
-    return _printing(args.show, lambda spark: LEDGER_REPORTS[args.show](RunLedger(spark, args.ledger_path).rows()))
+    return _presenting(args.show, lambda spark: LEDGER_REPORTS[args.show](RunLedger(spark, args.ledger_path).rows()))
 
 
 @_command("recover", LEDGER_PATH)
 def _recover(args: argparse.Namespace) -> Job:
     """Mark every run that is still open as crashed, and print the loads to repeat."""
-    return _printing("recovered runs", lambda spark: RunLedger(spark, args.ledger_path).recover())
+    return _presenting("recovered runs", lambda spark: RunLedger(spark, args.ledger_path).recover())
 
 
 @_command("import-markers", _option("--warehouses", "a folder or glob with markers", required=True), LEDGER_PATH)
@@ -214,8 +244,7 @@ def _import_markers(args: argparse.Namespace) -> Job:
     "stream",
     _option("job", "what to keep current", choices=list(STREAMS)),
     _option("--inbox", "the folder in which CSV files land", required=True),
-    _option("--folder", "where the job keeps its results and its checkpoint", required=True),
-    _option("--every", "keep running at this pace, such as '1 minute' (default: catch up, print and stop)"),
+    *STREAMING,
 )
 def _stream(args: argparse.Namespace) -> Job:
     """Follow an inbox of CSV files, resuming where the last run stopped."""
@@ -225,24 +254,36 @@ def _stream(args: argparse.Namespace) -> Job:
         start(stream_csv_events(spark, args.inbox), args.folder, pace=Pace(args.every)).awaitTermination()
         return read(spark, args.folder)
 
-    return _printing(args.job, follow)
+    return _presenting(args.job, follow)
+
+
+@_command("alerts", LEDGER_PATH, *STREAMING)
+def _alerts(args: argparse.Namespace) -> Job:
+    """Follow a ledger, and raise an alert for each run that fails, crashes or stalls."""
+
+    def follow(spark: SparkSession) -> DataFrame:
+        ledger = RunLedger(spark, args.ledger_path).follow()
+        alerts.start_run_alerts(ledger, args.folder, pace=Pace(args.every)).awaitTermination()
+        return alerts.read_run_alerts(spark, args.folder)
+
+    return _presenting("alerts", follow)
 
 
 @_command(
     "query",
     _option("name", "one of those that `clickloom --queries` lists", choices=list(all_queries()), metavar="NAME"),
     _option("--data-dir", "the folder of the shop's Parquet tables", required=True),
-    _option("--output", "a new folder for the whole result (default: print its first rows)"),
+    OUTPUT,
 )
 def _query(args: argparse.Namespace) -> Job:
     """Run one of the ready-made queries over a folder of tables."""
-    result = partial(all_queries()[args.name], data_dir=args.data_dir)
-    if args.output:
-        return lambda spark: result(spark).write.parquet(args.output)
-    return _printing(args.name, result)
+    return _presenting(args.name, partial(all_queries()[args.name], data_dir=args.data_dir), args.output)
 
 
-def _printing(title: str, result: Callable[[SparkSession], DataFrame]) -> Job:
+def _presenting(title: str, result: Callable[[SparkSession], DataFrame], output: str | None = None) -> Job:
+    """A job that writes `result` to `output`, or prints its first rows if there is none."""
+    if output:
+        return lambda spark: result(spark).write.parquet(output)
     return lambda spark: preview(title, result(spark))
 
 

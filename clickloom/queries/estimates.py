@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.operators import estimates
 from clickloom.operators.sessions import find_sessions
 from clickloom.operators.visits import session_columns
+from clickloom.plans.sketches import read_daily_sketches, store_daily_sketches
 from clickloom.queries.dataset import read_events, read_table
-from clickloom.sources.scratch import materialize
+from clickloom.sources.scratch import work_folder
 
 
 def approx_weekly_active(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +25,9 @@ def approx_users_from_daily_summaries(spark: SparkSession, data_dir: str) -> Dat
     Sketches can be merged where distinct counts cannot be added, so a new period costs no scan of
     events. One more row covers all days. Estimates are within about two percent.
     """
-    stored = materialize(estimates.sketch_users(read_events(spark, data_dir), "event_date"), "daily-sketches")
-    return estimates.users_per_period(stored)
+    folder = work_folder(spark, "daily-sketches")
+    store_daily_sketches(read_events(spark, data_dir), folder)
+    return estimates.users_per_period(read_daily_sketches(spark, folder))
 
 
 def approx_pause_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,11 @@ class RunLedger:
         rows = self._spark.read.schema(LEDGER_SCHEMA).parquet(str(self._path), recursiveFileLookup=True)
         return rows if warehouse is None else rows.where(F.col("warehouse") == warehouse)
 
+    def follow(self) -> DataFrame:
+        """The rows logged so far and from now on, as a stream."""
+        self._path.make_folder()
+        return self._spark.readStream.schema(LEDGER_SCHEMA).parquet(str(self._path), recursiveFileLookup=True)
+
     def states(self) -> DataFrame:
         """The current state of every run."""
         return current_states(self.rows())

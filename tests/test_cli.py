@@ -1,10 +1,12 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 from clickloom.cli import main
+from clickloom.plans.load import store_sessions
 from clickloom.queries.index import all_queries
 from clickloom.sources.day_folder import read_days
 from clickloom.sources.ledger import RunLedger
-from tests.rows import DAY, click, session_id, values, write_csv
+from tests.rows import DAY, click, frame, session_id, values, write_csv
 
 OCTOBER = "--first-day 2019-10-01 --last-day 2019-10-31"
 
@@ -41,6 +43,28 @@ def test_a_table_is_loaded_kept_in_shape_and_reported_on(spark, clickloom, tmp_p
     assert clickloom(f"report --table-path {path} {name} {OCTOBER}").count("|2019-09-30|2|") == 2
 
 
+def test_a_failed_load_raises_an_alert_and_is_made_good_by_a_backfill(clickloom, tmp_path, catalog_table):
+    path, export = tmp_path / "table", tmp_path / "export.csv"
+    table = f"--table-path {path} --database {catalog_table.database}"
+    watch = f"alerts --ledger-path {path} --folder {tmp_path}/alerts"
+    assert "|failed|" not in clickloom(watch)
+    with pytest.raises(AnalysisException):
+        clickloom(f"load --input {export} {table} {OCTOBER}")
+    assert "|failed|" in clickloom(watch)
+
+    write_csv(export, [click(0), click(600, kind="cart")])
+    clickloom(f"backfill {table}")
+    assert "|2019-09-30|1|1|1|0|" in clickloom(f"analyze session_funnel --table-path {path} {OCTOBER} --gap-minutes 30")
+
+
+def test_sketches_add_up_over_runs_and_a_day_counts_once(spark, clickloom, tmp_path):
+    store_sessions(frame(spark, [click(0), click(DAY), click(DAY, user=2)]), f"{tmp_path}/table")
+    for day in ("2019-10-01", "2019-10-02", "2019-10-02"):
+        paths = f"--table-path {tmp_path}/table --sketch-path {tmp_path}/sketches"
+        printed = clickloom(f"sketch {paths} --first-day {day} --last-day {day}")
+    assert "|month|2019-10-01|2|2|" in printed
+
+
 def test_faulty_lines_are_printed_with_their_reason(clickloom, tmp_path):
     export = write_csv(tmp_path / "export.csv", [click(0), click(0, user=None)])
     assert "|no_user|true|" in clickloom(f"quarantine --input {export} --output {tmp_path}/faulty")
