@@ -1,7 +1,8 @@
 """Intermediate results, kept in the shared folder `spark.checkpoint.dir` so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,9 +27,18 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
+    return OwnFolder(SharedPath(spark, shared_root(spark)), f"clickloom-{label}")
+
+
+def _stored(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder below the shared root. It lasts until the application ends."""
-    folder = OwnFolder(SharedPath(spark, shared_root(spark)), f"clickloom-{label}")
+    folder = _own_folder(spark, label)
     folder.remove_at_exit()
     return str(folder)
 
@@ -41,9 +51,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a table. This cuts the lineage and gives later joins the true size."""
-    path = f"{work_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows.sparkSession, rows, work_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized_batch(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` the rows of a stream's batch into `spark`, for the length of a `with` block.
+
+    Every further use of a batch would update the stream's state again. Caching does not prevent
+    that, because Spark misses the cache when a stateful batch is joined with itself.
+    """
+    folder = _own_folder(spark, "batch")
+    try:
+        yield _stored(spark, rows, str(folder))
+    finally:
+        folder.remove()
 
 
 def materialize_and_measure(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict]:

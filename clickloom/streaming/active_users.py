@@ -29,13 +29,8 @@ def _start_counting(visits: DataFrame, table: BatchTable, pace: Pace) -> Streami
         .groupBy("period", "user_id")
         .agg((F.col("user_id").isNotNull() & arrived_now()).alias("new_user"), F.count("*").alias("events"))
     )
-
-    def per_period(rows: DataFrame, batch: int) -> DataFrame:
-        return rows.groupBy("period").agg(
-            F.count_if("new_user").alias("new_users"), F.max("events").alias("events_so_far")
-        )
-
-    return table.fill(updated, pace, per_period)
+    counts = (F.count_if("new_user").alias("new_users"), F.max("events").alias("events_so_far"))
+    return table.fill(updated, pace, lambda rows, batch: table.add(rows.groupBy("period").agg(*counts), batch))
 
 
 def _read_counts(table: BatchTable) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.operators.runs import FAILED, RECOVERED, RUN, STARTED, STATES, SUCCESS, state_times
+from clickloom.sources.scratch import materialized_batch
 from clickloom.streaming.runtime import BatchTable, Pace, arrived_now, batch_stamp
 
 STALLED = "stalled"
@@ -30,21 +31,27 @@ def start_run_alerts(ledger: DataFrame, folder: str, stall_minutes: int = 60, pa
     """
     table = _alerts(ledger.sparkSession, folder)
 
-    def changes_of(runs: DataFrame, batch: int) -> DataFrame:
-        ledger_time = runs.agg(F.max("last_logged_at")).scalar()
-        earlier = table.read().where(F.col("batch") < batch)
-        news = _news(runs.dropna(subset=RUN), stall_minutes)
-        in_time = news.where(F.col("status") == WITHDRAWN)
-        handed_on = earlier.where((F.col("batch") == batch - 1) & (F.col("status") == WAITING)).drop("batch")
-        raised = earlier.where((F.col("alert") == STALLED) & (F.col("status") == RAISED))
-        return (
-            news.where(F.col("status") != WITHDRAWN)
-            .unionByName(handed_on.join(in_time, list(ALERT), "left_anti"))
-            .withColumn("status", F.when(F.col("alert_at") < ledger_time, RAISED).otherwise(F.col("status")))
-            .unionByName(in_time.join(raised, list(ALERT), "left_semi"))
-        )
-
-    return table.fill(_run_progress(ledger), pace, changes_of)
+    def add_changes(rows: DataFrame, batch: int) -> None:
+        with materialized_batch(ledger.sparkSession, rows) as runs:
+            table.add(_changes(runs, table.read(), batch, stall_minutes), batch)
+
+    return table.fill(_run_progress(ledger), pace, add_changes)
+
+
+def _changes(runs: DataFrame, stored: DataFrame, batch: int, stall_minutes: int) -> DataFrame:
+    """The rows to store for a `batch` that touched `runs`: alerts raised or withdrawn, and stalls still waiting."""
+    status = F.col("status")
+    ledger_time = runs.agg(F.max("last_logged_at")).scalar()
+    news = _news(runs.dropna(subset=RUN), stall_minutes)
+    in_time = news.where(status == WITHDRAWN)
+    handed_on = stored.where((F.col("batch") == batch - 1) & (status == WAITING)).drop("batch")
+    raised = stored.where((F.col("batch") < batch) & (F.col("alert") == STALLED) & (status == RAISED))
+    return (
+        news.where(status != WITHDRAWN)
+        .unionByName(handed_on.join(in_time, list(ALERT), "left_anti"))
+        .withColumn("status", F.when(F.col("alert_at") < ledger_time, RAISED).otherwise(status))
+        .unionByName(in_time.join(raised, list(ALERT), "left_semi"))
+    )
 
 
 def _run_progress(ledger: DataFrame) -> DataFrame:

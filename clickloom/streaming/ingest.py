@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from clickloom.operators.copies import unseen_rows
 from clickloom.operators.events import published_columns, usable_events
 from clickloom.schemas import SOURCE_COLUMNS, SOURCE_SCHEMA, TABLE_SCHEMA
+from clickloom.sources.scratch import materialized_batch
 from clickloom.streaming.runtime import BatchTable, Pace, arrived_now, batch_stamp, start
 
 EVENT_FOLDER_SCHEMA = StructType([field for field in TABLE_SCHEMA if not field.name.startswith("session_")])
@@ -36,9 +37,13 @@ def start_new_rows(raw: DataFrame, known: DataFrame, folder: str, pace: Pace = P
         .agg(arrived_now().alias("first_arrival"))
         .where("first_arrival")
     )
-    return _new_rows(raw.sparkSession, folder).fill(
-        first_arrivals, pace, lambda rows, batch: unseen_rows(rows, known, SOURCE_COLUMNS, rows.count())
-    )
+    table = _new_rows(raw.sparkSession, folder)
+
+    def add_unseen(rows: DataFrame, batch: int) -> None:
+        with materialized_batch(raw.sparkSession, rows) as arrived:
+            table.add(unseen_rows(arrived, known, SOURCE_COLUMNS, arrived.count()), batch)
+
+    return table.fill(first_arrivals, pace, add_unseen)
 
 
 def read_new_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickloom.sources.filesystem import OwnFolder, SharedPath
 
+# Called with the rows and the number of a batch.
+AddBatch = Callable[[DataFrame, int], None]
+
 CHECKPOINT_FOLDER = "_checkpoint"
 
 # Events may be late without limit, so state only grows. RocksDB keeps it off the heap and saves only its changes.
@@ -97,23 +100,8 @@ class BatchTable:
         finally:
             stage.remove()
 
-    def fill(
-        self, stream: DataFrame, pace: Pace, rows_of: Callable[[DataFrame, int], DataFrame] | None = None
-    ) -> StreamingQuery:
-        """Start adding each batch's new or updated rows, or what `rows_of(rows, batch)` makes of them."""
-
-        def add_batch(rows: DataFrame, batch: int) -> None:
-            if rows_of is None:
-                self.add(rows, batch)
-                return
-            # Spark turns adaptive execution off for streams; a batch's own joins need it against skew.
-            rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
-            rows.persist()
-            try:
-                self.add(rows_of(rows, batch), batch)
-            finally:
-                rows.unpersist()
-
+    def fill(self, stream: DataFrame, pace: Pace, add_batch: AddBatch | None = None) -> StreamingQuery:
+        """Start handing each batch's new or updated rows to `add`, or to an `add_batch` that calls it."""
         self._folder.make_folder()
-        writer = stream.writeStream.outputMode("update").foreachBatch(add_batch)
+        writer = stream.writeStream.outputMode("update").foreachBatch(add_batch or self.add)
         return start(self._spark, writer, str(self._folder), pace)

@@ -14,6 +14,7 @@ from clickloom.operators.events import usable_events
 from clickloom.operators.sessions import link_spans, merge_linked_spans, slot_spans
 from clickloom.operators.visits import session_columns
 from clickloom.parameters import DEFAULT_GAP_MINUTES, gap_seconds
+from clickloom.sources.scratch import materialized_batch
 from clickloom.streaming.runtime import BatchTable, Pace
 
 VERSION = ("user_id", "session_start", "session_end", "events")
@@ -36,27 +37,34 @@ def start_sessions(
     reach = gap_seconds(gap_minutes) - 1
     table = _changes(raw.sparkSession, folder)
 
-    def changes_of(events: DataFrame, batch: int) -> DataFrame:
-        earlier = table.read().where(F.col("batch") < batch)
-        touched = _net(_near(earlier, events, reach).join(events.select("user_id").distinct(), "user_id", "left_semi"))
-        spans = slot_spans(events, gap_minutes).select(*SPAN).union(touched.select(*VERSION))
-        merged = merge_linked_spans(link_spans(spans, gap_minutes)).withColumn("weight", F.lit(1))
-        start_day, end_day = (times.period_number(edge, times.DAY) for edge in ("session_start", "session_end"))
-        return (
-            _net(merged.unionByName(touched.withColumn("weight", F.lit(-1))))
-            .withColumns({"start_day": start_day, "extra_days": end_day - start_day})
-            .sortWithinPartitions("start_day")
-        )
-
-    return table.fill(usable_events(raw).select("user_id", "event_second"), pace, changes_of)
-
-
-def _near(changes: DataFrame, events: DataFrame, reach: int) -> DataFrame:
-    """The changes to sessions that may lie within `reach` seconds of an event. Parquet statistics skip the rest."""
-    first, last = (times.period_number(F.col("event_second") + shift, times.DAY) for shift in (-reach, reach))
-    day_ranges = events.select(first, last).distinct().collect()
+    def add_changes(events: DataFrame, batch: int) -> None:
+        with materialized_batch(raw.sparkSession, slot_spans(events, gap_minutes).select(*SPAN)) as spans:
+            nearby = _net(_near(table.read().where(F.col("batch") < batch), spans, reach))
+            table.add(_revisions(nearby, spans, gap_minutes), batch)
+
+    return table.fill(usable_events(raw).select("user_id", "event_second"), pace, add_changes)
+
+
+def _near(changes: DataFrame, spans: DataFrame, reach: int) -> DataFrame:
+    """The changes to sessions that may lie within `reach` seconds of a span. Parquet statistics skip other days."""
+    edges = (F.col("first_second") - reach, F.col("last_second") + reach)
+    day_ranges = spans.select(*(times.period_number(edge, times.DAY) for edge in edges)).distinct().collect()
     start_days = sorted({day for first_day, last_day in day_ranges for day in range(first_day - 1, last_day + 1)})
-    return changes.where(F.col("start_day").isin(start_days) | (F.col("extra_days") > 1))
+    on_those_days = changes.where(F.col("start_day").isin(start_days) | (F.col("extra_days") > 1))
+    return on_those_days.join(spans, "user_id", "left_semi")
+
+
+def _revisions(sessions: DataFrame, spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """The changes that new `spans` make to `sessions`. A session that stays as it was cancels out."""
+    linked = link_spans(spans.union(sessions.select(*VERSION)), gap_minutes)
+    made = merge_linked_spans(linked).withColumn("weight", F.lit(1))
+    taken_back = sessions.withColumn("weight", F.lit(-1))
+    start_day, end_day = (times.period_number(edge, times.DAY) for edge in ("session_start", "session_end"))
+    return (
+        _net(made.unionByName(taken_back))
+        .withColumns({"start_day": start_day, "extra_days": end_day - start_day})
+        .sortWithinPartitions("start_day")
+    )
 
 
 def read_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from clickloom.schemas import DELIVERY_SCHEMA, LEDGER_SCHEMA, SOURCE_SCHEMA
 from clickloom.sources.exports import stream_csv_events
+from clickloom.sources.scratch import CHECKPOINT_SETTING
 from clickloom.streaming import active_users, alerts, conversions, ingest, sessions
 from clickloom.streaming.runtime import CHECKPOINT_FOLDER, STATE_SETTINGS, BatchTable, Pace
 from tests.rows import DAY, HOUR, click, frame, kst, run, session_id, utc, values, write_csv, write_parquet
@@ -168,6 +169,16 @@ def test_a_stall_is_raised_when_the_ledger_moves_on_and_withdrawn_by_a_late_end(
     assert raised() == lasting
 
 
+def test_a_batch_updates_the_state_once_and_leaves_no_scratch_behind(spark, tmp_path):
+    job = Job(spark, tmp_path, alerts.start_run_alerts, LEDGER_SCHEMA)
+    job.deliver(run("a", started=0, failed=5))
+    query = job.start()
+    query.awaitTermination()
+    # One key for the run, and one for the whole ledger.
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 2
+    assert list(Path(spark.conf.get(CHECKPOINT_SETTING)).glob("clickloom-batch-*")) == []
+
+
 def test_a_job_that_keeps_running_leaves_the_settings_of_the_session_alone(spark, tmp_path):
     names = [*STATE_SETTINGS, "spark.sql.shuffle.partitions"]
     before = [spark.conf.get(name, None) for name in names]
