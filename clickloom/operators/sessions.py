@@ -112,7 +112,8 @@ def attach_sessions(
 
     `earlier` are events that already have a `session_start`. Sessions that carry on from those keep it.
     """
-    slots = slot_spans(events, gap_minutes)
+    # The join would push this filter into only one of the two uses of the slots, which would cost another scan.
+    slots = slot_spans(events.where(F.col("user_id").isNotNull()), gap_minutes)
     spans = slots
     if earlier is not None:
         spans = slots.unionByName(known_spans(earlier).drop("session_start"), allowMissingColumns=True)

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators import commerce, engagement, pauses, skew, visits, weekly
-from clickloom.operators.sessions import attach_sessions
-from clickloom.queries.dataset import read_events
+from clickloom.operators.events import stored_events, timestamped_events, within_days
+from clickloom.operators.sessions import attach_sessions, sessionize
+from clickloom.parameters import DayRange
+from clickloom.queries.dataset import read_events, read_table
+from clickloom.sources.day_folder import read_days
 from clickloom.sources.scratch import CHECKPOINT_SETTING, materialize
 from tests.rows import values
 
@@ -59,9 +62,20 @@ def test_a_report_scans_once_and_only_its_columns(cluster, small_data, capsys, o
     assert plan.count("- Exchange hashpartitioning") == shuffles
 
 
-def test_finding_hot_slots_costs_no_further_scan(cluster, small_data, capsys):
-    plan = plan_of(attach_sessions(read_events(cluster, small_data)), capsys)
-    assert plan.count("FileScan") == 2 and plan.count("ReusedExchange") == 1
+def test_finding_hot_slots_costs_no_further_scan(cluster, small_data, tmp_path, capsys):
+    for events in (
+        read_events(cluster, small_data),
+        timestamped_events(read_table(cluster, small_data, "events"), "ts"),
+        stored_events(read_days(cluster, str(tmp_path))),
+    ):
+        plan = plan_of(attach_sessions(events), capsys)
+        assert plan.count("FileScan") == 2 and plan.count("ReusedExchange") == 1
+
+
+def test_rows_outside_the_days_of_a_load_are_dropped_before_they_are_shuffled(cluster, small_data, capsys):
+    rows = within_days(sessionize(read_table(cluster, small_data, "shop_events")), DayRange("2019-11-11", "2019-11-24"))
+    plan = plan_of(rows, capsys)
+    assert plan.index("Exchange hashpartitioning") < plan.index("2019-11-11")
 
 
 def test_a_mass_of_copies_gets_its_session_in_many_tasks(cluster):

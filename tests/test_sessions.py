@@ -4,10 +4,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from clickloom.operators.events import within_days
+from clickloom.operators.events import timestamped_events, within_days
 from clickloom.operators.sessions import find_sessions, sessionize, slot_spans
 from clickloom.parameters import DayRange
+from clickloom.queries.dataset import read_table
 from clickloom.schemas import TABLE_SCHEMA
 from tests.rows import DAY, MIDNIGHT, START_SECOND, click, events, frame, kst, october, session_id, utc, values
 
@@ -80,6 +82,15 @@ def test_a_user_has_a_bounded_number_of_spans_however_busy(spark):
     assert values(find_sessions(busy)) == [(1, START_SECOND, START_SECOND + DAY - 1, 3 * DAY)]
 
 
+@pytest.mark.parametrize(("gap", "sessions"), [(5, 9919), (60, 9147), (720, 3292)])
+def test_session_counts_agree_with_session_windows_one_second_shorter(spark, medium_data, gap, sessions):
+    # Spark's session windows merge events that are exactly the gap apart.
+    app_events = timestamped_events(read_table(spark, medium_data, "events"), "ts")
+    timed = app_events.withColumn("time", F.timestamp_seconds("event_second"))
+    windows = timed.groupBy("user_id", F.session_window("time", f"{60 * gap - 1} seconds")).count()
+    assert find_sessions(app_events, gap).count() == windows.count() == sessions
+
+
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)
 @given(
     moments=st.lists(st.tuples(st.integers(-1, 1), st.integers(-40, 40), st.sampled_from([0, 0, 1, 59])), min_size=20),
