@@ -295,6 +295,7 @@ class _ListQueries(argparse.Action):
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickloom", description="Clickstream sessions on PySpark.")
+    parser.add_argument("--master", help="where to run, such as local[8] (default: as spark-submit says)")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--queries", action=_ListQueries, nargs=0, help="list the ready-made queries and exit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -317,7 +318,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("clickloom").setLevel(logging.INFO)
     settings = {key: value for key, _, value in (setting.partition("=") for setting in args.conf)}
-    job(build_session(f"clickloom {args.command}", settings=settings))
+    job(build_session(f"clickloom {args.command}", args.master, settings))
 
 
 if __name__ == "__main__":

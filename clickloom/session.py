@@ -15,8 +15,24 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# On one machine, short tasks spend much of their time on clearing large memory pages and on compiling code again.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.files.openCostInBytes": "512KB",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
+}
+
 
 def build_session(app_name: str, master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without `master`, that and all else not set here come from spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder if master is None else builder.master(master)).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
+    if master is not None:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=settings or {}).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether `master` runs all tasks in the application's own process."""
+    return master.partition("[")[0] == "local"
