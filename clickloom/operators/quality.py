@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.functions import times
 from clickloom.functions.shop import session_key
 from clickloom.operators.events import timestamped_events
-from clickloom.operators.sessions import attach_sessions
+from clickloom.operators.sessions import detailed_spans
 from clickloom.parameters import DEFAULT_GAP_MINUTES, DayRange
 from clickloom.schemas import CSV_FIELD_OPTIONS, SOURCE_COLUMNS, SOURCE_SCHEMA
 
@@ -87,13 +87,13 @@ def audit_sessions(table: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) ->
     that began before the table's first day shows up as well, since its first events are not stored.
     """
     events = timestamped_events(table.select("user_id", "event_time_utc", "session_id"), "event_time_utc")
-    stale_id = F.when(F.col("session_id") != session_key(), F.col("session_id"))
+    stale = F.col("session_id") != session_key()
     return (
-        attach_sessions(events, gap_minutes)
+        detailed_spans(events, events, gap_minutes, by=["event_date", "session_id"])
         .groupBy("event_date")
         .agg(
-            F.count("*").alias("events"),
-            F.count(stale_id).alias("stale_events"),
-            F.count_distinct(stale_id).alias("stale_sessions"),
+            F.sum("events").alias("events"),
+            F.sum(F.when(stale, F.col("events")).otherwise(0)).alias("stale_events"),
+            F.count_distinct(F.when(stale, F.col("session_id"))).alias("stale_sessions"),
         )
     )

@@ -27,17 +27,27 @@ def repeat_rows(rows: DataFrame, times: Column, number: str, block_rows: int = R
     return spread(blocks, *blocks.columns).withColumn(number, F.explode(numbers)).drop("_from")
 
 
+def with_row_index(parquet_rows: DataFrame) -> DataFrame:
+    """Add each row's `row_index` in its Parquet file, by which `salted` can tell copies apart.
+
+    A mass of copies takes next to no room in Parquet, so all of it may lie in one input partition.
+    """
+    return parquet_rows.withColumn("row_index", F.col("_metadata.row_index"))
+
+
 def salted(rows: DataFrame, keys: Sequence[str], sizes: DataFrame, row_count: Column) -> DataFrame:
     """Add a `salt` that cuts each hot key into pieces, ahead of a join with `for_every_salt`.
 
     `sizes` has one row per key with its `row_count`. Keys beyond the `MAX_HOT_KEYS` largest keep
     salt 0 and join just the same; each has too small a share to matter. Copies differ only in where
-    they lie, so the salt comes from the input partition, which is the same when a task is run again.
+    they lie, so the salt comes from the input partition and from any `row_index`. Unlike a random
+    number, both are the same when a task is run again.
     """
     # Ordering by all columns settles ties, and lets Spark reuse the shuffle of `sizes` that the lookup needs anyway.
     largest = sizes.where(row_count > ROWS_PER_BLOCK).orderBy(row_count.desc(), *sizes.columns).limit(MAX_HOT_KEYS)
     hot = F.broadcast(largest.select(*keys, _pieces(row_count).alias("_pieces")))
-    salt = F.spark_partition_id() % F.nvl("_pieces", F.lit(1))
+    place = F.spark_partition_id() + (F.col("row_index") if "row_index" in rows.columns else 0)
+    salt = F.nvl(F.pmod(place, "_pieces").cast("int"), F.lit(0))
     return rows.join(hot, list(keys), "left").withColumn("salt", salt).drop("_pieces")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.events import stored_events
 from clickloom.operators.sessions import as_table_rows, attach_sessions
+from clickloom.operators.skew import with_row_index
 from clickloom.parameters import gap_seconds
 from clickloom.sources.catalog import CatalogTable
 from clickloom.sources.day_folder import finish_rewrites, on_days, read_days, rewrite_days
@@ -26,7 +27,7 @@ def resessionize(spark: SparkSession, table_path: str, gap_minutes: int) -> None
     """Form the table's sessions anew under another gap, from its own rows. A stop midway loses none."""
     gap_seconds(gap_minutes)
     finish_rewrites(spark, table_path)
-    events = stored_events(read_days(spark, table_path))
+    events = with_row_index(stored_events(read_days(spark, table_path)))
     rewrite_days(as_table_rows(attach_sessions(events, gap_minutes)), table_path)
 
 

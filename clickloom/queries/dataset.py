@@ -18,6 +18,7 @@ from clickloom.operators.events import usable_events
 from clickloom.parameters import DayRange
 from clickloom.plans.load import Load
 from clickloom.sources.catalog import CatalogTable
+from clickloom.sources.exports import read_parquet_events
 from clickloom.sources.lines import unpack_lines
 from clickloom.sources.scratch import work_folder
 
@@ -43,6 +44,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main export, read as a load reads it."""
+    return read_parquet_events(spark, table_path(data_dir, "shop_events"))
+
+
 def read_events(spark: SparkSession, data_dir: str, name: str = "shop_events") -> DataFrame:
     """The usable events of the main export, or of another table with the source columns."""
     return usable_events(read_table(spark, data_dir, name))

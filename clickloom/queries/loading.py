@@ -16,7 +16,16 @@ from clickloom.plans.maintenance import restore_catalog
 from clickloom.plans.report import load_then_report, run_report
 from clickloom.plans.requests import run_requests
 from clickloom.queries import definitions as sql
-from clickloom.queries.dataset import MONTHS, REPORT_DAYS, first_load, new_table, read_table, table_path, unpack_export
+from clickloom.queries.dataset import (
+    MONTHS,
+    REPORT_DAYS,
+    first_load,
+    new_table,
+    read_export,
+    read_table,
+    table_path,
+    unpack_export,
+)
 from clickloom.sources.day_folder import read_days, view_days
 from clickloom.sources.exports import read_csv_events, read_parquet_events
 from clickloom.sources.ledger import RunLedger
@@ -76,7 +85,7 @@ def weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     so the first and last week may be partial.
     """
     folder, table = new_table(spark)
-    store_sessions(read_table(spark, data_dir, "shop_events"), folder)
+    store_sessions(read_export(spark, data_dir), folder)
     restore_catalog(spark, table, folder)
     return run_report(spark, table, REPORT_DAYS)
 
@@ -238,7 +247,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     `stored_rows` is counted in the written table, so a day whose counts do not add up to `input_rows`
     reveals a loss. Rows without a valid time come under a null day.
     """
-    raw, folder = read_table(spark, data_dir, "shop_events"), work_folder(spark, "table")
+    raw, folder = read_export(spark, data_dir), work_folder(spark, "table")
     store_sessions(raw, folder, REPORT_DAYS)
     return reconcile(raw, read_days(spark, folder), REPORT_DAYS)
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions import shop, times
 from clickloom.operators import pauses, visits
-from clickloom.operators.events import published_columns, timestamped_events
+from clickloom.operators.events import published_columns, timestamped_events, usable_events
 from clickloom.operators.sessions import attach_sessions, sessionize
 from clickloom.queries import definitions as sql
-from clickloom.queries.dataset import read_events, read_table
+from clickloom.queries.dataset import read_events, read_export, read_table
 
 
 def normalize_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def sessionize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     A pause of five minutes or more starts a new session. Its id is the user and its first epoch second,
     such as 1_1569888000, so a rerun gives the same ids.
     """
-    return sessionize(read_table(spark, data_dir, "shop_events"))
+    return sessionize(read_export(spark, data_dir))
 
 
 SESSIONIZE_EVENTS_SQL = f"{sql.WITH_SESSIONS} SELECT {sql.TABLE_ROW} FROM clicks"
@@ -77,7 +77,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Most questions about visits can be answered from this far smaller table. `revenue` sums the finite
     prices of purchases; products in the same second are ordered by id.
     """
-    return visits.summarize_sessions(read_events(spark, data_dir))
+    return visits.summarize_sessions(usable_events(read_export(spark, data_dir)))
 
 
 SESSION_SUMMARY_SQL = f"""{sql.WITH_SESSIONS}

@@ -15,6 +15,7 @@ from clickloom.queries.dataset import (
     REPORT_DAYS,
     first_load,
     read_events,
+    read_export,
     read_table,
     table_path,
     unpack_export,
@@ -54,7 +55,7 @@ def resessionize_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     `session_start_kst` change; the result is the rewritten table.
     """
     folder = work_folder(spark, "table")
-    store_sessions(read_table(spark, data_dir, "shop_events"), folder, REPORT_DAYS)
+    store_sessions(read_export(spark, data_dir), folder, REPORT_DAYS)
     resessionize(spark, folder, gap_minutes=30)
     return read_days(spark, folder)
 
@@ -94,7 +95,7 @@ def upsert_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     are renamed, so the table ends up as if everything had come on time, without a full reload.
     """
     folder = work_folder(spark, "table")
-    store_sessions(read_table(spark, data_dir, "shop_events"), folder)
+    store_sessions(read_export(spark, data_dir), folder)
     merge_deliveries(read_table(spark, data_dir, "late_events"), folder)
     return read_days(spark, folder)
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.operators.skew import with_row_index
 from clickloom.parameters import input_paths
 from clickloom.schemas import CSV_FIELD_OPTIONS, SOURCE_SCHEMA
 
@@ -21,9 +22,9 @@ def read_csv_events(spark: SparkSession, paths: str | Sequence[str]) -> DataFram
 
 
 def read_parquet_events(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The nine source columns of all Parquet files at `paths`."""
+    """The nine source columns of all Parquet files at `paths`, and each row's `row_index` in its file."""
     reader = spark.read.schema(SOURCE_SCHEMA).option("recursiveFileLookup", "true")
-    return reader.parquet(*input_paths(paths))
+    return with_row_index(reader.parquet(*input_paths(paths)))
 
 
 def stream_csv_events(spark: SparkSession, inbox: str, max_files_per_batch: int | None = None) -> DataFrame:

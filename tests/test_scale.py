@@ -13,8 +13,9 @@ from clickloom.operators.sessions import attach_sessions, sessionize
 from clickloom.parameters import DayRange
 from clickloom.queries.dataset import read_events, read_table
 from clickloom.sources.day_folder import read_days
+from clickloom.sources.exports import read_parquet_events
 from clickloom.sources.scratch import CHECKPOINT_SETTING, materialize
-from tests.rows import values
+from tests.rows import click, session_id, values, write_parquet
 
 COPIES = 8 * skew.ROWS_PER_BLOCK
 
@@ -84,6 +85,12 @@ def test_a_mass_of_copies_gets_its_session_in_many_tasks(cluster):
     assert largest_task(found) <= COPIES / 4
 
 
+def test_a_mass_of_copies_in_one_small_file_is_spread_too(cluster, tmp_path):
+    found = sessionize(read_parquet_events(cluster, write_parquet(tmp_path / "copies.parquet", [click(0)] * COPIES)))
+    assert values(found.groupBy("session_id").count()) == [(session_id(0), COPIES)]
+    assert largest_task(found) <= COPIES / 4
+
+
 def test_hot_slots_beyond_those_that_are_broadcast_lose_no_rows(cluster, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     found = attach_sessions(copies_of_one_event(cluster, users=2))
