@@ -112,14 +112,19 @@ def attach_sessions(
 
     `earlier` are events that already have a `session_start`. Sessions that carry on from those keep it.
     """
+    return _join_sessions(events, events, gap_minutes, earlier)
+
+
+def _join_sessions(rows: DataFrame, events: DataFrame, gap_minutes: int, earlier: DataFrame | None) -> DataFrame:
+    """Find the sessions of `events` and join them to `rows`, which are a second reading of the same events."""
     # The join would push this filter into only one of the two uses of the slots, which would cost another scan.
     slots = slot_spans(events.where(F.col("user_id").isNotNull()), gap_minutes)
     spans = slots
     if earlier is not None:
         spans = slots.unionByName(known_spans(earlier).drop("session_start"), allowMissingColumns=True)
     starts = for_every_salt(link_spans(spans, gap_minutes), F.col("events")).select(*SLOT, "salt", "session_start")
-    rows = salted(with_slot(events.drop("session_start"), gap_minutes), SLOT, slots, F.col("events"))
-    return rows.join(starts, [*SLOT, "salt"], "left").drop("slot", "salt")
+    placed = salted(with_slot(rows.drop("session_start"), gap_minutes), SLOT, slots, F.col("events"))
+    return placed.join(starts, [*SLOT, "salt"], "left").drop("slot", "salt")
 
 
 def as_table_rows(events: DataFrame) -> DataFrame:
@@ -141,6 +146,6 @@ def sessionize(
     session's first second, so the same input always gives the same ids. With `strict`, a time that
     is not valid fails the job. `earlier` are rows of the session table whose sessions may carry on.
     """
-    events = usable_events(raw, strict)
     known = None if earlier is None else stored_events(earlier)
-    return as_table_rows(attach_sessions(events, gap_minutes, known))
+    # Only the rows are read strictly. The slots have two consumers, so Spark would bury their error in a general one.
+    return as_table_rows(_join_sessions(usable_events(raw, strict), usable_events(raw), gap_minutes, known))
