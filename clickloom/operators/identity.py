@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.shop import source_token
-from clickloom.sources.scratch import materialize
+from clickloom.operators.skew import skew_join
+from clickloom.sources.scratch import Scratch
 
 
 def link_users(raw: DataFrame) -> DataFrame:
@@ -12,10 +13,10 @@ def link_users(raw: DataFrame) -> DataFrame:
     holders = raw.select(source_token().alias("token"), "user_id").dropna().distinct()
     shared = holders.groupBy("token").agg(F.min("user_id").alias("low"), F.count("*").alias("holders"))
     # Tying each holder to the token's smallest user connects them all with one link each.
-    links = holders.join(shared.where(F.col("holders") > 1), "token").select(F.col("user_id").alias("high"), "low")
-    members = connect(links).toDF("user_id", "group_id")
+    tied = skew_join(holders, shared.where(F.col("holders") > 1), "token")
+    members = connect(tied.select(F.col("user_id").alias("high"), "low")).toDF("user_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    grouped = members.join(sizes, "group_id").unionByName(sizes.withColumn("user_id", F.col("group_id")))
+    grouped = skew_join(members, sizes, "group_id").unionByName(sizes.withColumn("user_id", F.col("group_id")))
     return (
         raw.select("user_id")
         .dropna()
@@ -32,10 +33,12 @@ def connect(links: DataFrame) -> DataFrame:
     and a chain of n ids takes about log n passes. A pass is only minima and joins, so an id with a
     huge number of links is combined map-side and split by adaptive execution.
     """
-    links = materialize(_proper(links), "links")
-    while not _are_stars(links):
-        links = materialize(_proper(_small_star(_large_star(links).distinct())), "links")
-    return links
+    with Scratch(links.sparkSession, "links") as scratch:
+        links = scratch.store(_proper(links))
+        while not _are_stars(links):
+            earlier, links = links, scratch.store(_proper(_small_star(_large_star(links))))
+            scratch.free(earlier)
+        return scratch.keep(links)
 
 
 def _proper(links: DataFrame) -> DataFrame:
@@ -49,13 +52,13 @@ def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each id's higher neighbours on to its lowest neighbour."""
-    handed = links.join(_lowest_neighbours(links, "low"), "low", "left")
+    handed = skew_join(links, _lowest_neighbours(links, "low"), "low", "left")
     return handed.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each id and all its lower neighbours to the lowest of them."""
-    tied = links.join(_lowest_neighbours(links, "high"), "high")
+    tied = skew_join(links, _lowest_neighbours(links, "high"), "high")
     return tied.select(F.explode(F.array("high", "low")).alias("high"), F.col("lowest").alias("low"))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BLOCK = 50_000
@@ -11,13 +11,30 @@ ROWS_PER_BLOCK = 50_000
 MAX_HOT_KEYS = 100_000
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition by `keys` ahead of a step that multiplies the rows.
 
     The partition count is explicit, because adaptive execution sees only how small the rows are
     now and would merge them into a few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def skew_join(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A join on `keys` in which adaptive execution can always split a hot key.
+
+    It splits only a join that reads both sides straight from a shuffle and whose partitioning no
+    later step relies on. A side that was just grouped by the keys is not shuffled again, so that
+    join would stay whole. Here the keys are computed anew before and after, to the same values,
+    which hides from the planner how the rows are partitioned.
+    """
+    names = [keys] if isinstance(keys, str) else list(keys)
+    anew = {name: F.greatest(name, name) for name in names}
+    return rows.withColumns(anew).join(lookup.withColumns(anew), names, how).withColumns(anew)
 
 
 def repeat_rows(rows: DataFrame, times: Column, number: str, block_rows: int = ROWS_PER_BLOCK) -> DataFrame:

@@ -43,6 +43,13 @@ class SharedPath:
     def touch(self) -> None:
         self._system.create(self._path).close()
 
+    def write(self, content: bytes) -> None:
+        stream = self._system.create(self._path)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: "SharedPath") -> None:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")

@@ -3,9 +3,11 @@
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,6 +15,7 @@ from clickloom.session import is_local
 from clickloom.sources.filesystem import OwnFolder, SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,8 +35,8 @@ def _own_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(SharedPath(spark, shared_root(spark)), f"clickloom-{label}")
 
 
-def _stored(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _stored(spark: SparkSession, rows: DataFrame, folder: str, **write_options: str) -> DataFrame:
+    rows.write.options(**write_options).parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
@@ -76,6 +79,56 @@ def materialize_and_measure(rows: DataFrame, label: str, /, **measures: Column)
     return stored, seen.get
 
 
+class Scratch:
+    """The intermediate tables of one job. Each goes when it is freed, and all that are not kept when the block ends.
+
+    A stored table no longer depends on the shuffles that led to it, so their files are dropped at once.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, **write_options: str):
+        self._spark, self._label, self._write_options = spark, label, write_options
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.free(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once into a table, which cuts the lineage."""
+        folder = _own_folder(self._spark, self._label)
+        folder.remove_at_exit()
+        before = self._spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            table = _stored(self._spark, rows, str(folder), **self._write_options)
+        finally:
+            self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        self._folders[table] = folder
+        return table
+
+    def store_and_measure(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+        """`store`, and the values of some small aggregates of the rows, taken in the same pass."""
+        seen = Observation()
+        table = self.store(rows.observe(seen, *(value.alias(name) for name, value in measures.items())))
+        return table, seen.get
+
+    def store_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        table, measured = self.store_and_measure(rows, rows=F.count("*"))
+        return table, measured["rows"]
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table last until the application ends."""
+        del self._folders[table]
+        return table
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A few result rows as a DataFrame. They travel as Arrow, so reading them starts no Python workers."""
     schema = StructType.fromDDL(columns)
