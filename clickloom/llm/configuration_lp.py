@@ -8,7 +8,7 @@ little, and the lengths that it covers become cheaper.
 """
 
 import math
-from bisect import bisect_right
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Mapping
 
@@ -18,9 +18,13 @@ import numpy as np
 LENGTH_CLASSES = 128
 
 # The solver covers every class this many times over and takes the average. Each cover lowers a price by this factor.
-COVERS = 40
+COVERS = 24
 PRICE_DECAY = 0.9
 
+# The ways of rounding that are tried: what share of the solution to follow, and whether two pieces may close a gap.
+# Classes overstate lengths a little, so where short pieces abound it pays to leave some of them free as fillers.
+ROUNDINGS = ((1.0, False), (0.75, True), (0.75, False), (0.5, True), (0.5, False))
+
 Layout = tuple[Counter[int], int]
 
 
@@ -33,7 +37,17 @@ def plan_layouts(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
     _, firsts = np.unique((lengths - 1) // width, return_index=True)
     sizes = np.maximum.reduceat(lengths, firsts)
     demand = np.add.reduceat(np.array([histogram[length] for length in lengths], float), firsts)
-    return _rounded(solve_relaxation(sizes, demand, capacity), sizes.tolist(), histogram, capacity)
+    uses, plans = solve_relaxation(sizes, demand, capacity), []
+    tokens = sum(length * count for length, count in histogram.items())
+    for share, fills_by_pairs in ROUNDINGS:
+        plans.append(_rounded(uses, share, sizes.tolist(), _Stock(histogram, capacity, fills_by_pairs), capacity))
+        if (sequence_count(plans[-1]) - 1) * capacity < tokens:
+            break
+    return min(plans, key=sequence_count)
+
+
+def sequence_count(layouts: list[Layout]) -> int:
+    return sum(times for _, times in layouts)
 
 
 def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> dict[tuple[int, ...], float]:
@@ -69,9 +83,9 @@ def best_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int) ->
 
 
 def _rounded(
-    uses: Mapping[tuple[int, ...], float], sizes: list[int], histogram: Mapping[int, int], capacity: int
+    uses: Mapping[tuple[int, ...], float], share: float, sizes: list[int], stock: "_Stock", capacity: int
 ) -> list[Layout]:
-    """Turn the fractional solution into whole sequences of real lengths.
+    """Turn a `share` of the fractional solution into whole sequences of real lengths.
 
     The longest piece left opens a sequence and takes, of the configurations that its class heads,
     the one with most uses left. Its places are filled with the longest pieces that they allow. The last
@@ -80,49 +94,55 @@ def _rounded(
     """
     quotas: dict[int, dict[tuple[int, ...], float]] = defaultdict(dict)
     for configuration, times in uses.items():
-        quotas[configuration[0]][configuration] = times
-    stock, layouts = _Stock(histogram), []
-    while stock.lengths:
-        options = quotas[sizes[bisect_right(sizes, stock.lengths[-1] - 1)]]
+        quotas[configuration[0]][configuration] = share * times
+    layouts = []
+    while longest := stock.longest(capacity):
+        options = quotas[sizes[bisect_left(sizes, longest)]]
         configuration = max(options, key=options.get, default=())
-        layout = stock.fill(configuration[:-1], capacity)
-        times = stock.repeats_of(layout)
-        if configuration:
-            times = min(times, max(round(options[configuration]), 1))
+        layout = stock.take_sequence((longest, *configuration[1:-1]), capacity)
+        times = 1 + stock.take_repeats(layout, max(round(options[configuration]) - 1, 0) if options else math.inf)
+        layouts.append((layout, times))
+        if options:
             options[configuration] -= times
             if options[configuration] < 0.5:
                 del options[configuration]
-        stock.remove(layout, times)
-        layouts.append((layout, times))
     return layouts
 
 
 class _Stock:
-    """The pieces that have no sequence yet."""
+    """The pieces that have no sequence yet, counted by length."""
+
+    def __init__(self, histogram: Mapping[int, int], capacity: int, fills_by_pairs: bool):
+        self._fills_by_pairs = fills_by_pairs
+        self._left = np.zeros(capacity + 1, np.int64)
+        self._left[list(histogram)] = list(histogram.values())
 
-    def __init__(self, histogram: Mapping[int, int]):
-        self._left = dict(histogram)
-        self.lengths = sorted(histogram)
+    def longest(self, limit: int) -> int:
+        """The length of the longest piece up to `limit`, or 0 if there is none."""
+        return max((self._left[: limit + 1] > 0).tobytes().rfind(1), 0)
 
-    def fill(self, places: tuple[int, ...], room: int) -> Counter[int]:
-        """The longest pieces that fit `places`, and then the longest that fit the rest of the room."""
+    def take_sequence(self, places: tuple[int, ...], room: int) -> Counter[int]:
+        """Take the longest pieces that fit `places`, and then those that best fill the rest of the room."""
         layout, limits = Counter(), list(places[::-1])
-        while True:
-            is_place = bool(limits)
-            at = bisect_right(self.lengths, min(limits.pop(), room) if is_place else room) - 1
-            while at >= 0 and layout[self.lengths[at]] == self._left[self.lengths[at]]:
-                at -= 1
-            if at >= 0:
-                layout[self.lengths[at]] += 1
-                room -= self.lengths[at]
-            elif not is_place:
-                return layout
-
-    def repeats_of(self, layout: Counter[int]) -> int:
-        return min(self._left[length] // count for length, count in layout.items())
-
-    def remove(self, layout: Counter[int], times: int) -> None:
+        while limits or self.longest(room):
+            length = self.longest(min(limits.pop(), room)) if limits else self._best_filler(room)
+            if length:
+                layout[length] += 1
+                self._left[length] -= 1
+                room -= length
+        return layout
+
+    def take_repeats(self, layout: Counter[int], most: float) -> int:
+        """Take the pieces for as many more sequences like `layout` as there are, up to `most`."""
+        times = min(most, *(int(self._left[length]) // count for length, count in layout.items()))
         for length, count in layout.items():
             self._left[length] -= count * times
-            if not self._left[length]:
-                self.lengths.remove(length)
+        return times
+
+    def _best_filler(self, room: int) -> int:
+        """A piece that fills the room exactly, alone or with one of a similar length; else the longest that fits."""
+        if self._left[room] or not self._fills_by_pairs:
+            return self.longest(room)
+        longer = np.arange((room + 1) // 2, room)
+        pairs = longer[(self._left[longer] > (2 * longer == room)) & (self._left[room - longer] > 0)]
+        return int(pairs[0]) if len(pairs) else self.longest(room)
