@@ -27,13 +27,18 @@ from clickloom.operators.skew import top_per_group
 from clickloom.sources.scratch import Scratch
 
 PIVOTS = 1_024
-NEAREST_PIVOTS = 96
+NEAREST_PIVOTS = 128
 SHARD_VECTORS = 8_192
 BLOCK_QUERIES = 1_024
 
-# In each shard a query reranks this share of the vectors, and at least this many for each neighbour wanted.
-RERANK_SHARE = 0.04
-RERANK_PER_NEIGHBOUR = 12
+# In each shard a query first reranks this many vectors for each neighbour wanted. It goes on until the newer half
+# of those reranked holds at most this share of the nearest, which is judged on no fewer than this many.
+FIRST_RERANKED_PER_NEIGHBOUR = 8
+SETTLED_SHARE = 0.05
+TELLING_NEIGHBOURS = 20
+
+# Of sampled directions with a greater cosine than this, only the first becomes a pivot.
+ALIKE_PIVOTS = 0.8
 
 _GROUPS_PER_TASK = 16
 
@@ -49,7 +54,10 @@ class PermutationIndex:
 
 
 def build_index(
-    embeddings: DataFrame, pivots: int = PIVOTS, nearest_pivots: int = NEAREST_PIVOTS, shard_vectors: int = SHARD_VECTORS
+    embeddings: DataFrame,
+    pivots: int = PIVOTS,
+    nearest_pivots: int = NEAREST_PIVOTS,
+    shard_vectors: int = SHARD_VECTORS,
 ) -> PermutationIndex:
     """Index every usable row (`vec_id`, `embedding`). Only the pivots come from a sample, of `pivots` rows.
 
@@ -65,13 +73,9 @@ def build_index(
     vectors = vectors.where(F.size("vector") == dimensions)
     sample = vectors.orderBy(F.xxhash64("id"), "id", "vector").limit(pivots).toArrow()
     directions = _pivots(_matrix(sample, dimensions), pivots)
-
-    def post(rows: pa.Table) -> Columns:
-        ids, matrix, orders = _represent(rows, directions, nearest_pivots)
-        return rows["part"][:1].to_pylist(), [pack(ids, matrix.ravel(), *_inverted_files(orders))]
-
+    shard_count = max(math.ceil(count / shard_vectors), 1)
+    shards = _posted(vectors, shard_count, directions, nearest_pivots).toDF("shard", "postings")
     with Scratch(embeddings.sparkSession, "permutation-index", **PACKED_ROWS) as scratch:
-        shards, shard_count = _in_parts(vectors, count, shard_vectors, post, "shard long, postings binary")
         return PermutationIndex(directions, nearest_pivots, scratch.keep(scratch.store(shards)), shard_count)
 
 
@@ -79,7 +83,6 @@ def search(
     index: PermutationIndex,
     queries: DataFrame,
     neighbours: int,
-    rerank_share: float = RERANK_SHARE,
     skip_own_id: bool = True,
     block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
@@ -88,22 +91,17 @@ def search(
     The score is the exact inner product in double precision, and ties go to the smaller `vec_id`.
     Queries that repeat an id share one list. With `skip_own_id`, no row is a neighbour of a query with its id.
     """
-    spark, (pivots, depth) = queries.sparkSession, (index.pivots, index.nearest_pivots)
-    dimensions = pivots.shape[1]
-    vectors = _usable(queries).where(F.size("vector") == dimensions)
-
-    def describe(rows: pa.Table) -> Columns:
-        ids, matrix, orders = _represent(rows, pivots, depth)
-        return rows["part"][:1].to_pylist(), [pack(ids, matrix.ravel(), *_inverted_files(orders))]
+    spark, pivots, depth = queries.sparkSession, index.pivots, index.nearest_pivots
+    vectors = _usable(queries).where(F.size("vector") == pivots.shape[1])
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for block, shard in zip(batch["queries"], batch["postings"]):
                 asked, posted = _Part(block.as_buffer(), pivots), _Part(shard.as_buffer(), pivots)
-                shortlist = max(math.ceil(rerank_share * len(posted.ids)), RERANK_PER_NEIGHBOUR * neighbours)
-                yield _reranked(asked, posted, _promise(asked, posted, depth), shortlist, neighbours, skip_own_id)
+                yield _reranked(asked, posted, depth, neighbours, skip_own_id)
 
-    blocks, block_count = _in_parts(vectors, vectors.count(), block_queries, describe, "block long, queries binary")
+    block_count = max(math.ceil(vectors.count() / block_queries), 1)
+    blocks = _posted(vectors, block_count, pivots, depth).toDF("block", "queries")
     tasks = task_count(spark, block_count * index.shard_count, _GROUPS_PER_TASK)
     tiles = _for_each(blocks, "shard", index.shard_count, tasks).join(
         _for_each(index.shards, "block", block_count, tasks).hint("merge"), ["block", "shard"]
@@ -130,11 +128,18 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return embeddings.where(is_usable).select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"))
 
 
-def _in_parts(vectors: DataFrame, count: int, size: int, work, schema: str) -> tuple[DataFrame, int]:
-    """Deal `count` vectors by id into parts of about `size`, and apply `work` to each. Returns their number too."""
-    parts = max(math.ceil(count / size), 1)
+def _posted(vectors: DataFrame, parts: int, pivots: np.ndarray, depth: int) -> DataFrame:
+    """Deal the vectors by id into `parts`, and pack each part with its inverted files, as `_Part` reads them."""
+
+    def post(rows: pa.Table) -> Columns:
+        rows = rows.sort_by("id")
+        matrix = _matrix(rows, pivots.shape[1])
+        files = _inverted_files(_pivot_orders(matrix, pivots, depth))
+        return [rows["part"][0].as_py()], [pack(rows["id"].to_numpy(), matrix.ravel(), *files)]
+
     dealt = vectors.distinct().withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)))
-    return map_groups(dealt, ["part"], work, schema, task_count(vectors.sparkSession, parts, _GROUPS_PER_TASK)), parts
+    tasks = task_count(vectors.sparkSession, parts, _GROUPS_PER_TASK)
+    return map_groups(dealt, ["part"], post, "part long, data binary", tasks)
 
 
 def _for_each(parts: DataFrame, name: str, count: int, tasks: int) -> DataFrame:
@@ -153,26 +158,29 @@ def _lengths(matrix: np.ndarray) -> np.ndarray:
 
 
 def _pivots(sample: np.ndarray, count: int) -> np.ndarray:
-    """The distinct directions of the sample as seen from its centre, and random ones if those are too few.
+    """The different directions of the sample as seen from its centre, and random ones if those are too few.
 
     Seen from the origin, the vectors of a narrow cone would all put the pivots in much the same order.
     """
-    units = np.unique(sample / _lengths(sample)[:, None], axis=0)
-    units = units - units.mean(axis=0) if len(units) > 1 else units
-    units = units[units.any(axis=1)]
-    chosen = np.vstack([units, np.random.default_rng(0).normal(size=(count - len(units), sample.shape[1]))])
-    return chosen / _lengths(chosen)[:, None]
+    units = _units(sample)
+    units = units - units.mean(axis=0) if len(units) else units
+    units = _units(units[units.any(axis=1)])
+    units = units[~(np.tril(units @ units.T, -1) > ALIKE_PIVOTS).any(axis=1)]
+    return np.vstack([units, _units(np.random.default_rng(0).normal(size=(count - len(units), sample.shape[1])))])
 
 
-def _represent(rows: pa.Table, pivots: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows' ids in ascending order, their vectors, and each one's `depth` nearest pivots, nearest first."""
-    rows = rows.sort_by("id")
-    matrix, orders = _matrix(rows, pivots.shape[1]), []
+def _units(matrix: np.ndarray) -> np.ndarray:
+    return matrix / _lengths(matrix)[:, None]
+
+
+def _pivot_orders(matrix: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:
+    """Each vector's `depth` nearest pivots, nearest first."""
+    orders = []
     for some in np.array_split(matrix, math.ceil(len(matrix) / 1024)):
         distances = -(some @ pivots.T)
         nearest = np.argpartition(distances, depth - 1, axis=1)[:, :depth]
         orders.append(np.take_along_axis(nearest, np.argsort(np.take_along_axis(distances, nearest, 1), axis=1), 1))
-    return rows["id"].to_numpy(), matrix, np.vstack(orders)
+    return np.vstack(orders)
 
 
 def _inverted_files(orders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -201,16 +209,12 @@ def _promise(asked: _Part, posted: _Part, depth: int) -> Iterator[np.ndarray]:
         yield (unrelated - footrule) * lengths
 
 
-def _reranked(
-    asked: _Part, posted: _Part, promises: Iterator[np.ndarray], shortlist: int, neighbours: int, skip_own_id: bool
-) -> Columns:
-    """Each query's nearest among the `shortlist` most promising vectors and all that tie with those."""
-    cut, found = max(len(posted.ids) - shortlist - 1, 0), {}
-    for query_id, query, promise in zip(asked.ids.tolist(), asked.vectors, promises):
-        rows = np.flatnonzero(promise >= np.partition(promise, cut)[cut])
-        rows = rows[posted.ids[rows] != query_id] if skip_own_id else rows
-        # Unlike a matrix product, this sums every row in the same order, so that equal vectors tie exactly.
-        ids, scores = posted.ids[rows], (posted.vectors[rows] * query).sum(axis=1)
+def _reranked(asked: _Part, posted: _Part, depth: int, neighbours: int, skip_own_id: bool) -> Columns:
+    """Each query id's nearest distinct ids in the shard, with their scores."""
+    found = {}
+    for query_id, query, promise in zip(asked.ids.tolist(), asked.vectors, _promise(asked, posted, depth)):
+        rows = np.flatnonzero((posted.ids != query_id) | (not skip_own_id))
+        ids, scores = _exact_scores(posted, rows, promise[rows], query, neighbours)
         if query_id in found:
             ids, scores = np.append(ids, found[query_id][0]), np.append(scores, found[query_id][1])
         order = np.lexsort((ids, -scores))
@@ -218,3 +222,25 @@ def _reranked(
         found[query_id] = ids[best], scores[best]
     ids, scores = zip(*found.values())
     return np.repeat(list(found), list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)
+
+
+def _exact_scores(
+    posted: _Part, rows: np.ndarray, promise: np.ndarray, query: np.ndarray, neighbours: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and inner products of the most promising `rows`, and of all that tie with those.
+
+    The shortlist is doubled for as long as its newer half holds several of the nearest. Where the
+    footrule says little, as within a tight cluster, it therefore grows until the search is exact.
+    """
+    ids, scores = np.empty(0, np.int64), np.empty(0)
+    while len(rows):
+        older = len(ids)
+        cut = max(len(rows) - (older or FIRST_RERANKED_PER_NEIGHBOUR * max(neighbours, TELLING_NEIGHBOURS)), 0)
+        is_due = ~(promise < np.partition(promise, cut)[cut])
+        # Unlike a matrix product, this sums every row in the same order, so that equal vectors tie exactly.
+        scores = np.append(scores, (posted.vectors[rows[is_due]] * query).sum(axis=1))
+        ids, rows, promise = np.append(ids, posted.ids[rows[is_due]]), rows[~is_due], promise[~is_due]
+        nearest = np.argsort(-scores, kind="stable")[: max(neighbours, TELLING_NEIGHBOURS)]
+        if np.mean(nearest >= older) <= SETTLED_SHARE:
+            break
+    return ids, scores
