@@ -32,15 +32,47 @@ def is_run_start(values: np.ndarray) -> np.ndarray:
     return first
 
 
-def row_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """One number for each row of some non-negative columns, which compares as the rows do."""
-    keys = np.zeros(len(columns[0]), np.int64)
-    for column in columns:
-        span = int(column.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * span >= 2**63:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * span + column
-    return keys
+def sort_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the rows of some non-negative columns, and in that order, whether each row is a new one.
+
+    NumPy sorts plain numbers many times faster than it finds an order. So each row's place rides in the
+    low bits of its key, and keys that are too wide for that are sorted in passes, lowest digits first.
+    """
+    count = len(columns[0])
+    places, place_bits = np.arange(count, dtype=np.uint64), count.bit_length()
+    digits, order = _digits(columns, 64 - place_bits), slice(None)
+    for number, digit in enumerate(digits):
+        keys = digit[order] << place_bits | places
+        keys.sort()
+        moves = (keys & ((1 << place_bits) - 1)).view(np.int64)
+        order = order[moves] if number else moves
+    is_new = is_run_start(keys >> place_bits)
+    for digit in digits[:-1]:
+        is_new |= is_run_start(digit[order])
+    return order, is_new
+
+
+def _digits(columns: Sequence[np.ndarray], digit_bits: int) -> list[np.ndarray]:
+    """Each row as one long number, cut into digits, lowest first."""
+    digits, used = [np.zeros(len(columns[0]), np.uint64)], 0
+    for column in reversed(columns):
+        values, bits = column.astype(np.uint64, copy=False), int(column.max(initial=0)).bit_length()
+        while used + bits > digit_bits:
+            room = digit_bits - used
+            digits[-1] |= (values & ((1 << room) - 1)) << used
+            digits.append(np.zeros(len(values), np.uint64))
+            values, bits, used = values >> room, bits - room, 0
+        digits[-1] |= values << used
+        used += bits
+    return digits
+
+
+def rank_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The index of one of each distinct row, in sorted order, and every row's rank among those."""
+    order, is_new = sort_rows(columns)
+    ranks = np.empty(len(order), np.int32)
+    ranks[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return order[is_new], ranks
 
 
 def binary_column(values: np.ndarray, lengths: np.ndarray) -> pa.Array:

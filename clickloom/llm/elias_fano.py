@@ -23,9 +23,7 @@ def encode(values: np.ndarray) -> np.ndarray:
     width = max((last // max(count, 1)).bit_length() - 1, 0)
     high = np.zeros((count + (last >> width) + 3 + 63) // 64 * 64, bool)
     high[(values >> width) + np.arange(1, count + 1)] = True
-    low = np.empty((count, width), np.uint8)
-    for bit in range(width):
-        low[:, bit] = values >> bit & 1
+    low = np.unpackbits(values.astype("<i8").view(np.uint8).reshape(count, 8), axis=1, count=width, bitorder="little")
     header = np.array([count, last, width, len(high) // 8], np.int64).view(np.uint8)
     packed = [np.packbits(bits, bitorder="little") for bits in (high, low.ravel())]
     return np.concatenate([header, *packed, np.zeros(8, np.uint8)])
@@ -50,17 +48,17 @@ class EliasFano:
         """For each target, the index of the first value that is not below it, and whether that value equals it."""
         targets = np.minimum(targets, self._last + 1)
         high, low = targets >> self._width, targets & ((1 << self._width) - 1)
-        first = self._select(high, ones=False) - high
-        end = self._select(high + 1, ones=False) - high - 1
+        first, end = self._select(np.append(high, high + 1), ones=False).reshape(2, -1) - (high, high + 1)
         is_equal = np.zeros(len(targets), bool)
         searching = np.flatnonzero(first < end)
+        begin, end, low = first[searching], end[searching], low[searching]
         while len(searching):
-            middle = (first[searching] + end[searching]) >> 1
-            excess = self._low(middle) - low[searching]
-            first[searching] = np.where(excess < 0, middle + 1, first[searching])
-            end[searching] = np.where(excess < 0, end[searching], middle)
-            is_equal[searching[excess == 0]] = True
-            searching = searching[first[searching] < end[searching]]
+            middle = (begin + end) >> 1
+            excess = self._low(middle) - low
+            begin, end = np.where(excess < 0, middle + 1, begin), np.where(excess < 0, end, middle)
+            first[searching], is_equal[searching[excess == 0]] = begin, True
+            undecided = np.flatnonzero(begin < end)
+            searching, begin, end, low = searching[undecided], begin[undecided], end[undecided], low[undecided]
         return first, is_equal
 
     def _low(self, indexes: np.ndarray) -> np.ndarray:
@@ -77,6 +75,10 @@ class EliasFano:
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """The places, in the high bits, of the ones or the zeros with these ranks."""
+        if len(ranks) > 4 * len(self._high):
+            # With several ranks to every word of bits, one pass over the bits is cheaper than finding each.
+            bits = np.unpackbits((self._high if ones else ~self._high).view(np.uint8), bitorder="little")
+            return np.flatnonzero(bits.view(bool))[ranks]
         before = self._ones_before if ones else self._zeros_before
         word = np.searchsorted(before, ranks, "right") - 1
         bits = self._high[word] if ones else ~self._high[word]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from clickloom.llm.array_files import map_arrays, write_arrays
-from clickloom.llm.arrays import gaps_of, is_run_start, offsets_of, pack, row_keys
+from clickloom.llm.arrays import gaps_of, is_run_start, offsets_of, pack, rank_rows, sort_rows
 from clickloom.llm.ngram_trie import CERTAIN, IMPOSSIBLE, NO_WORD, PROBABILITY_OF_CODE, NgramTrie, build_trie, quantise
 from clickloom.llm.tasks import Columns, task_count
 from clickloom.llm.word_blocks import (
@@ -31,6 +31,7 @@ from clickloom.llm.word_blocks import (
     PACKED_ROWS,
     Arrays,
     WordBlock,
+    answer_together,
     at_shards,
     by_shard,
     gather,
@@ -47,11 +48,12 @@ ORDER = 3
 DISCOUNT = 0.9
 
 # Training tokens for each shard of the trie and of the words. They bound the memory of a task.
-TOKENS_PER_TRIE = 1_200_000
+TOKENS_PER_TRIE = 1_000_000
 TOKENS_PER_WORD_SHARD = 16_000_000
 
 # A shard sums the counts that it has received whenever this many new ones are waiting.
 WAITING_COUNTS = 2_000_000
+NGRAMS_PER_SEARCH = 300_000
 
 # The end token is the empty word, which no text can hold.
 _END_HASH = np.uint64(xxh3_64_intdigest(b""))
@@ -155,8 +157,8 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def answer(shard: int, messages: Iterator[tuple[int, Arrays]]) -> Iterator[Columns]:
         trie = NgramTrie(map_arrays(f"{model.folder}/trie-{shard}"))
-        for block, (gaps, *later) in messages:
-            yield message_rows(block, [(shard, trie.look_up([np.cumsum(gaps), *later]))])
+        asked = ((block, [np.cumsum(gaps), *later]) for block, (gaps, *later) in messages)
+        return answer_together(shard, asked, trie.look_up, NGRAMS_PER_SEARCH)
 
     def encode(block: int, arrays: Arrays, known: Arrays) -> Columns:
         return [block], [pack(*_TokenBlock.of(WordBlock(*arrays), *known))]
@@ -176,7 +178,7 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def _scores(block: _TokenBlock, codes: Arrays, model: LanguageModel) -> Columns:
     """Interpolate each token's probability from the lowest order up, and sum by document."""
     places, columns = block.ngrams(model.order, model.trie_shards)
-    asked_as = np.unique(row_keys(columns), return_inverse=True)[1]
+    asked_as = rank_rows(columns)[1]
     contexts, counts, replies = block.tokens[:-1], block.counts[block.tokens[1:]], iter(codes)
 
     def next_reply(level: int, otherwise: int) -> np.ndarray:
@@ -280,9 +282,8 @@ def _trie_messages(shards: np.ndarray, columns: Arrays) -> Iterator[tuple[int, A
 
 def _distinct(columns: Arrays, counts: np.ndarray | None = None, keys: int | None = None) -> tuple[Arrays, np.ndarray]:
     """The rows that differ in their first `keys` columns, sorted, and how often each occurs or the sum of its `counts`."""
-    key = columns[0] if len(columns[:keys]) == 1 else row_keys(columns[:keys])
-    order = np.argsort(key)
-    bounds = np.append(np.flatnonzero(is_run_start(key[order])), len(key))
+    order, is_new = sort_rows(columns[:keys])
+    bounds = np.append(np.flatnonzero(is_new), len(order))
     rows = order[bounds[:-1]]
     return [column[rows] for column in columns], np.diff(bounds if counts is None else offsets_of(counts[order])[bounds])
 

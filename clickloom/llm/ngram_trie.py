@@ -98,7 +98,7 @@ class NgramTrie:
         pointers, values = self._sequences[f"pointers{level}"], self._sequences[f"words{level}"]
         is_first = is_run_start(parents)
         contexts, context_of = parents[is_first], np.cumsum(is_first) - 1
-        begin, end = pointers[contexts], pointers[contexts + 1]
+        begin, end = pointers[np.append(contexts, contexts + 1)].reshape(2, -1)
         base = np.zeros(len(contexts), np.int64)
         base[begin > 0] = values[begin[begin > 0] - 1]
         nodes, is_equal = values.successor(base[context_of] + words)

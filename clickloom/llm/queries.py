@@ -35,6 +35,12 @@ TOKEN_LIMIT = 512
 
 TOXIC_FROM = 0.3
 
+_WITH_TEXTS = r"""WITH RECURSIVE texts AS (
+    SELECT doc_id, source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered,
+           regexp_extract_all(lowered, '[^\x20\x09-\x0D]+') AS words
+    FROM documents)"""
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -55,6 +61,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
+# All columns but the model's own score. It needs a function crc32(text), which DuckDB lacks.
+UNIGRAM_SCORES_SQL = f"""{_WITH_TEXTS},
+folds AS MATERIALIZED (SELECT *, crc32(doc_id::VARCHAR) % 5 = 1 AS held_out FROM texts),
+tokens AS (SELECT doc_id, held_out, unnest(list_append(words, '')) AS token FROM folds),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+       sum(log10((coalesce(c, 0) + 0.5) / (n + 0.5 * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL"""
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens: one row per piece, with its sequence and offset."""
     return packing_manifest(read_corpus(spark, data_dir))
@@ -65,6 +82,12 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_copies(read_corpus(spark, data_dir))
 
 
+EXACT_DUPLICATES_SQL = f"""{_WITH_TEXTS}
+SELECT doc_id, max(doc_id) OVER alike AS keep_id, count(*) OVER alike AS group_size, doc_id = keep_id AS kept,
+       sha256(lowered) AS text_sha256
+FROM texts WINDOW alike AS (PARTITION BY lowered)"""
+
+
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix takes, and at which positions, as sources drift to weights 1, 2 and 3."""
     sizes = curriculum.document_sizes(read_corpus(spark, data_dir))
@@ -108,3 +131,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's component, where those link whose 4-word shingles have a Jaccard similarity of 0.85."""
     return jaccard_join.similar_components(read_corpus(spark, data_dir), shingle_words=4, threshold=0.85)
+
+
+NEAR_DUPLICATES_SQL = f"""{_WITH_TEXTS},
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(words[i + 1:i + 4], ' ') FOR i IN range(greatest(len(words) - 3, 1))]) AS s
+    FROM texts WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(s) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (s)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))),
+reached AS (SELECT doc_id, doc_id AS root FROM texts UNION SELECT other, root FROM reached JOIN links USING (doc_id))
+SELECT doc_id, n AS n_shingles, min(root) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""

@@ -3,6 +3,7 @@
 Words lie between ASCII white space and have A-Z in lower case. A shingle is known by a 64-bit hash.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -10,11 +11,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickloom.llm.arrays import binary_column, gaps_of, is_run_start, list_column, offsets_of, owners_of, ragged_range
+from clickloom.llm.arrays import (
+    binary_column,
+    gaps_of,
+    is_run_start,
+    list_column,
+    offsets_of,
+    owners_of,
+    ragged_range,
+    rank_rows,
+)
 from clickloom.llm.tasks import Columns, task_count
 from clickloom.llm.word_blocks import (
     Arrays,
     WordBlock,
+    answer_together,
     at_shards,
     by_shard,
     gather,
@@ -77,18 +88,19 @@ def _shingles(block: WordBlock, shingle_words: int) -> tuple[np.ndarray, np.ndar
 
 def _tell_commonness(shard: int, messages: Iterator[tuple[int, Arrays]]) -> Iterator[Columns]:
     """Answer each block with a byte for each of its shingles that grows with the total count, and is 0 for 1."""
-    asked = [(block, np.cumsum(gaps), counts) for block, (gaps, counts) in messages]
-    if asked:
-        blocks, keys, counts = zip(*asked)
-        which = np.unique(np.concatenate(keys), return_inverse=True)[1]
-        commonness = np.ceil(4 * np.log2(np.bincount(which, np.concatenate(counts)))).astype(np.uint8)[which]
-        for block, reply in zip(blocks, np.split(commonness, np.cumsum(list(map(len, keys))))):
-            yield message_rows(block, [(shard, [reply])])
+
+    def commonness(asked: Arrays) -> Arrays:
+        keys, counts = asked
+        which = rank_rows([keys - keys.min()])[1]
+        return [np.ceil(4 * np.log2(np.bincount(which, counts))).astype(np.uint8)[which]]
+
+    asked = ((block, [np.cumsum(gaps), counts]) for block, (gaps, counts) in messages)
+    return answer_together(shard, asked, commonness, math.inf)
 
 
 def _ordered_sets(block: WordBlock, commonness: np.ndarray, shingle_words: int, threshold: Fraction) -> Columns:
     hashes, counts = _shingles(block, shingle_words)
-    distinct, which = np.unique(hashes, return_inverse=True)
+    firsts, which = rank_rows([hashes])
     # One sort orders each document's shingles by commonness, and those that are equally common by hash.
     keys = np.sort(owners_of(counts) << 40 | commonness[which].astype(np.int64) << 32 | which)
     keys = keys[is_run_start(keys)]
@@ -100,7 +112,7 @@ def _ordered_sets(block: WordBlock, commonness: np.ndarray, shingle_words: int,
     prefix_sizes = np.clip(shared_sizes - least_overlap + 1, 0, shared_sizes)
     is_open = prefix_sizes > 0
     shared_sizes *= is_open
-    shared = distinct.view(np.int64)[keys[ragged_range(first_shared, shared_sizes)] & 0xFFFFFFFF]
+    shared = hashes.view(np.int64)[firsts[keys[ragged_range(first_shared, shared_sizes)] & 0xFFFFFFFF]]
     starts, anchors = offsets_of(shared_sizes)[:-1], np.zeros(len(sizes), np.int64)
     anchors[is_open] = np.minimum.reduceat(shared, starts[is_open])
     prefixes = list_column(shared[ragged_range(starts, prefix_sizes)], prefix_sizes)

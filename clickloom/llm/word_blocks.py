@@ -120,6 +120,23 @@ def at_shards(
     return map_partitions(addressed.repartitionById(shards, "shard"), run, schema)
 
 
+def answer_together(
+    shard: int, messages: Iterator[tuple[int, Arrays]], answer: Callable[[Arrays], Arrays], keys_at_once: float
+) -> Iterator[Columns]:
+    """Join messages until they hold `keys_at_once` keys, `answer` those key for key, and cut that into replies."""
+    while True:
+        blocks, asked, ends = [], [], [0]
+        while ends[-1] < keys_at_once and (message := next(messages, None)):
+            blocks.append(message[0])
+            asked.append(message[1])
+            ends.append(ends[-1] + len(message[1][0]))
+        if not blocks:
+            return
+        asked = [np.concatenate(parts) for parts in zip(*asked)]
+        answers = answer(asked)
+        yield blocks, [shard] * len(blocks), [pack(*(part[a:b] for part in answers)) for a, b in pairwise(ends)]
+
+
 def gather(blocks: DataFrame, replies: DataFrame, finish: Callable[[int, Arrays, Arrays], Columns], schema: str) -> DataFrame:
     """Call `finish` with each block's number, its arrays and its replies, which are joined in the order of the shards.
 
