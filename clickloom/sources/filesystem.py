@@ -1,6 +1,10 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +28,10 @@ class SharedPath:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def parent(self) -> "SharedPath":
+        return SharedPath(self._spark, self._path.getParent().toString())
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -31,10 +39,34 @@ class SharedPath:
         """Whether this is a file, or a folder with a file at any depth."""
         return self.exists() and self._system.getContentSummary(self._path).getFileCount() > 0
 
-    def children(self) -> list["SharedPath"]:
-        """The entries of this folder in name order; none if it does not exist."""
+    def names(self) -> list[str]:
+        """The names of this folder's entries, in order; none if it does not exist."""
         entries = self._system.listStatus(self._path) if self.exists() else []
-        return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def children(self) -> list["SharedPath"]:
+        return [self / name for name in self.names()]
+
+    def partition_values(self, column: str) -> list[str]:
+        """The values of the entries that are named `column=value`, in the order of their text."""
+        return [name.removeprefix(f"{column}=") for name in self.names() if name.startswith(f"{column}=")]
+
+    def glob(self, pattern: str) -> list["SharedPath"]:
+        """The entries below this folder that match `pattern`, in name order."""
+        literal = re.sub(r"([][{}*?\\])", r"\\\1", str(self))
+        found = self._system.globStatus(SharedPath(self._spark, f"{literal}/{pattern}")._path) or []
+        return [SharedPath(self._spark, entry.getPath().toString()) for entry in found]
+
+    def modified_at(self) -> datetime:
+        """The UTC wall clock of the last change."""
+        return datetime(1970, 1, 1) + timedelta(milliseconds=self._system.getFileStatus(self._path).getModificationTime())
+
+    def read(self) -> bytes:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
 
     def make_folder(self) -> None:
         if not self._system.mkdirs(self._path):
@@ -65,5 +97,27 @@ class OwnFolder(SharedPath):
     def remove(self) -> None:
         self._system.delete(self._path, True)
 
+    def remove_parts(self, parts: list[SharedPath]) -> None:
+        """Remove some of what this process has put into the folder. Any path outside it is refused."""
+        if outside := [str(part) for part in parts if not str(part).startswith(f"{self}/")]:
+            raise ValueError(f"{outside} do not lie in {self}")
+        for part in parts:
+            self._system.delete(part._path, True)
+
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)
+
+
+@contextmanager
+def whole_or_nothing(target: SharedPath) -> Iterator[SharedPath]:
+    """A hidden draft to write to, which becomes `target` if the block ends well and `target` does not exist yet.
+
+    This needs a file system that renames folders atomically, as Spark's checkpoints do too.
+    """
+    stage = OwnFolder(target.parent, "_draft")
+    try:
+        yield stage / "rows"
+        if not target.exists():
+            (stage / "rows").move_to(target)
+    finally:
+        stage.remove()

@@ -25,7 +25,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not is_local(context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="clickloom-")
+        own_root = OwnFolder(SharedPath(spark, f"file:{tempfile.gettempdir()}"), "clickloom")
+        own_root.remove_at_exit()
+        root = str(own_root)
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root
@@ -40,11 +42,16 @@ def _stored(spark: SparkSession, rows: DataFrame, folder: str, **write_options:
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def work_folder(spark: SparkSession, label: str) -> str:
+def lasting_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new, empty folder below the shared root. It lasts until the application ends."""
     folder = _own_folder(spark, label)
     folder.remove_at_exit()
-    return str(folder)
+    return folder
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """The path of a `lasting_folder`."""
+    return str(lasting_folder(spark, label))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -95,10 +102,9 @@ class Scratch:
     def __exit__(self, *_error: object) -> None:
         self.free(*self._folders)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once into a table, which cuts the lineage."""
-        folder = _own_folder(self._spark, self._label)
-        folder.remove_at_exit()
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Compute `rows` once into a table, which cuts the lineage, and then free the table that it is `replacing`."""
+        folder = lasting_folder(self._spark, self._label)
         before = self._spark.conf.get(SHUFFLE_CLEANUP_SETTING)
         self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
         try:
@@ -106,12 +112,16 @@ class Scratch:
         finally:
             self._spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
         self._folders[table] = folder
+        if replacing is not None:
+            self.free(replacing)
         return table
 
-    def store_and_measure(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+    def store_and_measure(
+        self, rows: DataFrame, replacing: DataFrame | None = None, /, **measures: Column
+    ) -> tuple[DataFrame, dict]:
         """`store`, and the values of some small aggregates of the rows, taken in the same pass."""
         seen = Observation()
-        table = self.store(rows.observe(seen, *(value.alias(name) for name, value in measures.items())))
+        table = self.store(rows.observe(seen, *(value.alias(name) for name, value in measures.items())), replacing)
         return table, seen.get
 
     def store_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
