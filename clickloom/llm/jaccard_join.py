@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import is_run_start, owners_of, ragged_range
+from clickloom.llm.components import store_roots
 from clickloom.llm.shingles import store_shingle_sets
 from clickloom.llm.tasks import Columns, map_groups
 from clickloom.llm.word_blocks import PACKED_ROWS
-from clickloom.operators.identity import connect
 from clickloom.operators.skew import shuffle_partitions, skew_join
 from clickloom.sources.scratch import Scratch
 
@@ -88,18 +88,19 @@ def _components(scratch: Scratch, members: DataFrame, overlap: Fraction) -> Data
     alone = members.withColumn("component", F.col("doc_id"))
     tiles = alone.withColumns({name: F.col("block") for name in _TILE})
     if not entry_count:
-        return connect(_verified(tiles, overlap))
+        return store_roots(scratch, _verified(tiles, overlap))
 
     is_first = F.col("block") == F.col("first_block")
     invited = _invitations(entries.where(is_first), entries.where(~is_first), overlap)
-    roots = connect(_verified(tiles.unionByName(skew_join(invited, alone, _GROUP)), overlap))
+    roots = store_roots(scratch, _verified(tiles.unionByName(skew_join(invited, alone, _GROUP)), overlap))
 
     labelled = _with_component(members, roots)
     later = scratch.store(_with_settled(entries.where(~is_first), labelled))
     invited, invited_count = scratch.store_and_count(_invitations(later.where(~F.col("settled")), later, overlap))
     if not invited_count:
         return roots
-    return connect(roots.unionByName(_verified(_with_component(skew_join(invited, members, _GROUP), roots), overlap)))
+    tiles = skew_join(invited, labelled, _GROUP)
+    return store_roots(scratch, roots.unionByName(_verified(tiles, overlap)))
 
 
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
