@@ -28,16 +28,20 @@ from clickloom.sources.scratch import Scratch
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 4_096
 NEIGHBOURS = 15
-STEM_LETTERS = 4
+STEM_LETTERS = (4, 6)
+
+# A term rides along with a stronger one that accounts for this share of its toxic examples.
+RIDING_SHARE = 0.8
 
 # So many of the examples are held out in turn to map votes to probabilities.
 CALIBRATION_EXAMPLES = 5_000
 
 # Every vote starts with this weight for "not toxic", so that a few distant neighbours decide little.
-DOUBT = 0.25
+DOUBT = 2.0
 
-# The shape of a score: logistic(slope * vote + intercept). Without toxic examples, every score is 0.
-_NEVER = (0.0, -math.inf)
+# The weight of a dimension that a text has to itself, and that stands for all its other words. It is about that of
+# two or three terms. Without it, a text with one stray term would be as near to toxic examples as one full of them.
+OTHER_WORDS_WEIGHT = 12.0
 
 # Bytes with ASCII punctuation turned into spaces, and the other punctuation that is trimmed from a word.
 _BLANKED = np.array([0x20 if chr(byte) in string.punctuation else byte for byte in range(256)], np.uint8)
@@ -54,7 +58,7 @@ class ToxicityModel:
     example_labels: np.ndarray
     index: BlockMaxIndex
     neighbours: int
-    calibration: tuple[float, float]
+    calibration: tuple[np.ndarray, np.ndarray]
 
 
 def fit(
@@ -110,7 +114,7 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         nearest = np.concatenate(nearest)
         fields = [model.example_ids[nearest], model.example_labels[nearest], np.concatenate(cosines)]
         evidence = list_column(pa.StructArray.from_arrays(fields, ["doc_id", "toxic", "cosine"]), found)
-        return batch["doc_id"], _logistic(votes, *model.calibration), list_column(vocabulary.take(terms), sizes), evidence
+        return batch["doc_id"], np.interp(votes, *model.calibration), list_column(vocabulary.take(terms), sizes), evidence
 
     evidence = "array<struct<doc_id:long,toxic:boolean,cosine:double>>"
     return map_texts(id_and_text(documents), vote, f"doc_id long, score double, terms array<string>, evidence {evidence}")
@@ -128,8 +132,10 @@ def _terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
     coded = pc.dictionary_encode(pieces.values)
     words = pc.utf8_trim(pc.utf8_lower(coded.dictionary.cast(pa.string())), _TRIMMED)
     letters = pc.utf8_length(words)
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), "*", "")
-    forms = [pc.if_else(pc.greater_equal(letters, least), form, None) for form, least in ((words, 1), (stems, STEM_LETTERS))]
+    forms = [pc.if_else(pc.greater(letters, 0), words, None)]
+    for length in STEM_LETTERS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+        forms.append(pc.if_else(pc.greater_equal(letters, length), stems, None))
     return pieces.value_lengths().to_numpy(), coded.indices.to_numpy(), forms
 
 
@@ -209,29 +215,32 @@ def _model(examples: pa.Table, names: list[str], idf: np.ndarray, neighbours: in
             nearest, cosines = index.nearest(terms[first:last], weights[first:last], neighbours + 1)
             others = np.flatnonzero(nearest != place[row])[:neighbours]
             votes[row] = _vote(labels[indexed[nearest[others]]], cosines[others])
-    calibration = _calibration(votes, labels[: len(votes)]) if labels.any() else _NEVER
+    calibration = _calibration(votes, labels[: len(votes)])
     return ToxicityModel(names, idf, ids[indexed], labels[indexed], index, neighbours, calibration)
 
 
 def _stands_alone(owners: np.ndarray, terms: np.ndarray, labels: np.ndarray, term_count: int) -> np.ndarray:
-    """Whether each term still points to toxicity in the examples that hold no stronger term, if there are such.
+    """Whether each term is more than a companion of one stronger term, as are the words of a much-copied toxic text.
 
-    This removes harmless words that merely ride along, such as those of one much-copied toxic text.
+    A companion still stands if it is the surer sign of the two, or if it points to toxicity in the
+    examples that hold no stronger term.
     """
     order = np.argsort(terms, kind="stable")
-    is_explained, is_kept = np.zeros(len(labels), bool), np.zeros(term_count, bool)
+    sureness = np.bincount(terms, labels[owners], term_count) / np.maximum(np.bincount(terms, minlength=term_count), 1)
+    strongest, is_kept = np.full(len(labels), term_count), np.zeros(term_count, bool)
     for term, (first, last) in enumerate(pairwise(np.searchsorted(terms[order], np.arange(term_count + 1)))):
         holders = owners[order[first:last]]
-        alone = labels[holders[~is_explained[holders]]]
-        if not len(alone) or alone.mean() > labels.mean():
-            is_kept[term] = is_explained[holders] = True
+        toxic, alone = holders[labels[holders]], labels[holders[strongest[holders] > term]]
+        is_carrier = np.bincount(strongest[toxic], minlength=term)[:term] >= RIDING_SHARE * len(toxic)
+        if (sureness[:term][is_carrier] < sureness[term]).all() or alone.sum() > labels.mean() * len(alone):
+            is_kept[term], strongest[holders] = True, np.minimum(strongest[holders], term)
     return is_kept
 
 
 def _unit_weights(sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """TF-IDF weights with logarithmic term frequency, scaled so that each text's vector has length 1."""
     weights, owners = (1 + np.log(counts)) * idf[terms], owners_of(sizes)
-    return weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+    return weights / np.sqrt(np.bincount(owners, weights**2) + OTHER_WORDS_WEIGHT**2)[owners]
 
 
 def _vote(labels: np.ndarray, cosines: np.ndarray) -> float:
@@ -240,16 +249,19 @@ def _vote(labels: np.ndarray, cosines: np.ndarray) -> float:
     return weights[labels].sum() / (weights.sum() + DOUBT)
 
 
-def _logistic(votes: np.ndarray, slope: float, intercept: float) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -(slope * votes + intercept)))
-
+def _calibration(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rising votes and the chance of toxicity at each, by isotonic regression. Without toxic examples it is 0.
 
-def _calibration(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Fit the logistic curve to held-out votes by Newton's method, with softened labels (Platt, 1999)."""
+    Labels are softened as by Platt (1999), so that few examples never give certainty.
+    """
+    if not labels.any():
+        return np.zeros(1), np.zeros(1)
     targets = np.where(labels, 1 - 1 / (labels.sum() + 2), 1 / ((~labels).sum() + 2))
-    features, shape, ridge = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2), 1e-3
-    for _ in range(50):
-        chances = _logistic(votes, *shape)
-        curvature = (features.T * chances * (1 - chances)) @ features + ridge * np.eye(2)
-        shape -= np.linalg.solve(curvature, features.T @ (chances - targets) + ridge * shape)
-    return float(shape[0]), float(shape[1])
+    levels, which, counts = np.unique(votes.round(2), return_inverse=True, return_counts=True)
+    pools: list[np.ndarray] = []
+    for pool in np.column_stack([levels * counts, np.bincount(which, targets), counts]):
+        while pools and pools[-1][1] / pools[-1][2] > pool[1] / pool[2] + 1e-9:
+            pool = pool + pools.pop()
+        pools.append(pool)
+    vote_sums, toxic, sizes = np.array(pools).T
+    return vote_sums / sizes, toxic / sizes
