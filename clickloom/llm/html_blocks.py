@@ -36,6 +36,7 @@ LAYOUT_WORDS = frozenset("has no with without".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{64,};?")
 _CUT_OFF_TAG = re.compile(r"</?[A-Za-z!]")
 
 
@@ -60,9 +61,10 @@ class Block:
 def split_blocks(html: str) -> list[Block]:
     """The blocks of a page that hold text, in page order, with references decoded and white space collapsed."""
     cut_off = _CUT_OFF_TAG.search(html, html.rfind(">") + 1)
+    html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html[: cut_off.start()] if cut_off else html)
     splitter = _BlockSplitter()
     # Browsers read a marked section as a comment, whereas the parser gives up on one that it does not know.
-    splitter.feed((html[: cut_off.start()] if cut_off else html).replace("<![", "<! ["))
+    splitter.feed(html.replace("<![", "<! ["))
     splitter.close()
     splitter.end_block()
     return splitter.blocks

@@ -115,6 +115,17 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.rotate_perspectives(read_corpus(spark, data_dir, "conversations"))
 
 
+# The texts of the query, for conversations that are short enough to come in one part.
+WHOLE_DIALOGUES_SQL = """
+SELECT conv_id, perspective, count(*) AS n_turns,
+       string_agg('<|im_start|>' || CASE role WHEN perspective THEN 'assistant' WHEN 'system' THEN role
+                                              ELSE 'user name=' || role END
+                  || chr(10) || text || '<|im_end|>' || chr(10), '' ORDER BY turn) AS text
+FROM conversations
+JOIN (SELECT DISTINCT conv_id, role AS perspective FROM conversations WHERE role <> 'system') USING (conv_id)
+GROUP BY ALL"""
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vector whose id is a multiple of 20, the 20 others with the greatest inner product."""
     embeddings = read_corpus(spark, data_dir, "embeddings")

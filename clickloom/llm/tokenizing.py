@@ -19,7 +19,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 MEMORY_BYTES = 48 << 20
 
 # Cutting must not change the tokens of this text, or the tokenizer is given whole texts.
-_PROBE = "It's  a\ttest,\n\n of  \n the 12 345 cuts.\r\nÉté  é ́ 'll ΟΔΟΣ 한국 !\n\n- in the end \n"
+_PROBE = "It's  a\ttest,\n\n of  \n the 12 345 cuts.\r\nÉté\xa0 é \u0301 'll ΟΔΟΣ 한국 !\n\n- in the end \n"
 
 _IDS = pa.large_list(pa.uint32())
 
@@ -49,7 +49,7 @@ def encoder_for(definition: str) -> "WordEncoder":
 class WordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens, truncation or padding.
 
-    Most tokenizers never join a visible character with the white space after it. Texts are cut at
+    Most pre-tokenizers never join a visible character with the white space after it. Texts are cut at
     those places, and only the words not met before are encoded.
     """
 
@@ -59,7 +59,8 @@ class WordEncoder:
         self.tokenizer, self._memory_bytes = tokenizer, memory_bytes
         self._known = pa.table({"word": pa.array([], pa.large_string()), "ids": pa.array([], _IDS)})
         probe = pa.array([_PROBE])
-        self._cuts_words = self._encode_each(_cut_words(probe)[0]).flatten().equals(self._encode_each(probe).flatten())
+        by_words, as_whole = (self._encode_each(texts).flatten() for texts in (_cut_words(probe)[0], probe))
+        self._cuts_words = tokenizer.pre_tokenizer is not None and by_words.equals(as_whole)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
