@@ -4,7 +4,7 @@ Operators carry a time as its epoch second, a plain bigint that is cheap to shuf
 It becomes a `timestamp_ntz` wall clock only in results.
 """
 
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -32,6 +32,15 @@ def parse_event_time(text: Column | str) -> Column:
     return F.when(_column(text).rlike(EVENT_TIME_SHAPE), epoch_second(clock))
 
 
+def may_fall_on(text: Column | str, first: date, last: date) -> Column:
+    """A filter that a scan can apply, and that every valid event time on the Seoul days `first` to `last` passes.
+
+    Valid times sort as text, and Seoul is less than twelve hours ahead of UTC.
+    """
+    earliest = f"{first - timedelta(days=1)} 12" if first > date.min else ""
+    return (_column(text) >= earliest) & (_column(text) < f"{last} 24")
+
+
 def epoch_second(clock: Column | str) -> Column:
     """The epoch second of a `timestamp_ntz` that holds UTC in whole seconds."""
     return F.unix_timestamp(clock)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import shop, times
-from clickloom.operators.sessions import session_spans
+from clickloom.operators.sessions import session_spans, slot_minutes
 from clickloom.parameters import DEFAULT_GAP_MINUTES
 from clickloom.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def _traits(events: DataFrame, gap_minutes: int) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.sum("events").alias("events"),
-            (F.max("events") / gap_minutes).alias("peak_events_per_minute"),
+            (F.max("events") / slot_minutes(gap_minutes)).alias("peak_events_per_minute"),
             F.max(F.col("last_second") - F.col("session_start")).alias("longest_session_seconds"),
             F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), hour_of_day))).alias("clock_hours"),
             F.count_distinct("event_date").alias("active_days"),

@@ -38,6 +38,11 @@ def daily_activity(table: DataFrame) -> DataFrame:
     )
 
 
+def trailing_reach(days: DayRange) -> DayRange:
+    """The days whose events `rolling_users` needs."""
+    return DayRange(days.first - timedelta(days=max(TRAILING_DAYS) - 1), days.last)
+
+
 def rolling_users(events: DataFrame, days: DayRange) -> DataFrame:
     """For every one of `days`, the exact users of the last 1, 7 and 28 days, and the first over the last.
 
@@ -45,10 +50,9 @@ def rolling_users(events: DataFrame, days: DayRange) -> DataFrame:
     long they stand, and only those counts, not the users, are copied to the following days.
     """
     longest = max(TRAILING_DAYS)
-    reach = DayRange(days.first - timedelta(days=longest - 1), days.last)
     next_active = F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
     standing = (
-        within_days(events.select("user_id", "event_date").distinct(), reach)
+        within_days(events.select("user_id", "event_date").distinct(), trailing_reach(days))
         .withColumn("stands_days", F.least(F.datediff(next_active, "event_date"), F.lit(longest)))
         .groupBy("event_date", "stands_days")
         .agg(F.count("*").alias("users"))

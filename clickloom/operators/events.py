@@ -12,18 +12,22 @@ from clickloom.schemas import CARRIED_COLUMNS
 EVENT_IDENTITY = ("event_second", *CARRIED_COLUMNS, "user_session")
 
 
-def usable_events(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """The source rows that have a user and a valid `event_time`.
+def usable_events(raw: DataFrame, strict: bool = False, days: DayRange | None = None) -> DataFrame:
+    """The source rows that have a user and a valid `event_time`, on `days` or else on any day.
 
-    With `strict`, a time that is present but not valid fails the job instead of dropping the row.
+    With `strict`, a time that is present but not valid fails the job instead of dropping the row,
+    whatever its day. Otherwise the scan skips the files and row groups that lie outside `days`.
     """
     second = times.parse_event_time("event_time")
     has_user = F.col("user_id").isNotNull()
     if strict:
         complaint = F.raise_error(F.format_string("event_time is not valid: '%s'", "event_time"))
         has_user = F.when(F.col("event_time").isNotNull() & second.isNull(), complaint).otherwise(has_user)
+    elif days is not None:
+        raw = raw.where(times.may_fall_on("event_time", days.first, days.last))
     # As a generator the parse runs once per row. As a plain column Spark would repeat it in every filter on time.
-    return _at_second(raw.where(has_user), F.explode(F.array(second))).where("event_second IS NOT NULL")
+    events = _at_second(raw.where(has_user), F.explode(F.array(second))).where("event_second IS NOT NULL")
+    return within_days(events, days)
 
 
 def timestamped_events(rows: DataFrame, time_column: str) -> DataFrame:

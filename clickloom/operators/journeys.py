@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import shop
-from clickloom.operators.sessions import SESSION, SLOT, link_spans, slot_spans, with_slot
+from clickloom.operators.sessions import AS_STORED, SESSION, SLOT, link_spans, slot_spans, span_edges, with_slot
 from clickloom.operators.skew import top_per_group
 from clickloom.parameters import DEFAULT_GAP_MINUTES
 
@@ -20,14 +20,14 @@ def successive_steps(events: DataFrame, step: Column, gap_minutes: int = DEFAULT
     first and last step go on to meet the user's other slots.
     """
     in_slot = Window.partitionBy(*SLOT).orderBy(F.col("step").isNull(), "event_second", "step")
-    distinct_steps = events.select("user_id", "event_second", step.alias("step")).distinct()
+    session = SESSION if gap_minutes is AS_STORED else ["user_id"]
+    distinct_steps = events.select(*session, "event_second", step.alias("step")).distinct()
     steps = with_slot(distinct_steps, gap_minutes).repartition(*SLOT)
     within_slots = steps.select("step", F.lead("step").over(in_slot).alias("next_step")).dropna()
 
     timed_step = F.when(F.col("step").isNotNull(), F.struct("event_second", "step"))
     spans = steps.groupBy(*SLOT).agg(
-        F.min("event_second").alias("first_second"),
-        F.max("event_second").alias("last_second"),
+        *span_edges(gap_minutes),
         F.min(timed_step)["step"].alias("first_step"),
         F.max(timed_step)["step"].alias("step"),
     )

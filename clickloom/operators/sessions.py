@@ -10,6 +10,8 @@ spans pass through the per-user window.
 Reports hang their measures on the spans and never see single events again. Jobs that need a session
 on every event join the spans back on (user, slot), which spreads a busy user over all slots. A slot
 that is huge by itself, such as one with a mass of copies, is salted.
+
+With the gap `AS_STORED`, events keep the `session_start` that they have and no sessions are formed.
 """
 
 from collections.abc import Sequence
@@ -21,19 +23,32 @@ from clickloom.functions import times
 from clickloom.functions.shop import session_key
 from clickloom.operators.events import published_columns, stored_events, usable_events
 from clickloom.operators.skew import for_every_salt, salted
-from clickloom.parameters import DEFAULT_GAP_MINUTES, gap_seconds
+from clickloom.parameters import DEFAULT_GAP_MINUTES, DayRange, gap_seconds
 
 SESSION = ("user_id", "session_start")
 SLOT = ("user_id", "slot")
 
+AS_STORED = None
+
+
+def slot_minutes(gap_minutes: int | None) -> int:
+    """The length of a slot. One minute is short enough for whatever gap stored sessions have."""
+    return 1 if gap_minutes is AS_STORED else gap_minutes
 
-def with_slot(rows: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
+
+def with_slot(rows: DataFrame, gap_minutes: int | None = DEFAULT_GAP_MINUTES) -> DataFrame:
     """Add the `slot` in which each row's `event_second` lies."""
-    return rows.withColumn("slot", times.period_number("event_second", gap_seconds(gap_minutes)))
+    return rows.withColumn("slot", times.period_number("event_second", gap_seconds(slot_minutes(gap_minutes))))
+
+
+def span_edges(gap_minutes: int | None) -> list[Column]:
+    """The aggregates over a slot's events that `link_spans` needs."""
+    edges = [F.min("event_second").alias("first_second"), F.max("event_second").alias("last_second")]
+    return [*edges, F.min("session_start").alias("session_start")] if gap_minutes is AS_STORED else edges
 
 
 def slot_spans(
-    events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, by: Sequence[str] = (), **measures: Column
+    events: DataFrame, gap_minutes: int | None = DEFAULT_GAP_MINUTES, by: Sequence[str] = (), **measures: Column
 ) -> DataFrame:
     """One row per user and slot with `first_second`, `last_second`, `events` and the named aggregates.
 
@@ -43,8 +58,7 @@ def slot_spans(
         with_slot(events, gap_minutes)
         .groupBy(*SLOT, *by)
         .agg(
-            F.min("event_second").alias("first_second"),
-            F.max("event_second").alias("last_second"),
+            *span_edges(gap_minutes),
             F.count("*").alias("events"),
             *(measure.alias(name) for name, measure in measures.items()),
         )
@@ -63,7 +77,9 @@ def opens_session(pause: Column, gap_minutes: int = DEFAULT_GAP_MINUTES) -> Colu
     return pause.isNull() | (pause >= gap_seconds(gap_minutes))
 
 
-def link_spans(spans: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, within: Sequence[str] = ()) -> DataFrame:
+def link_spans(
+    spans: DataFrame, gap_minutes: int | None = DEFAULT_GAP_MINUTES, within: Sequence[str] = ()
+) -> DataFrame:
     """Add to each span the `pause_before` it and the `session_start` of the session that holds it.
 
     A span is any stretch from `first_second` to `last_second` known to lie within one session of
@@ -72,13 +88,15 @@ def link_spans(spans: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, within:
     """
     in_order = Window.partitionBy("user_id", *within).orderBy("first_second")
     reached = F.max("last_second").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    start = F.when(opens_session(F.col("pause_before"), gap_minutes), F.col("first_second"))
     paused = spans.withColumn("pause_before", F.col("first_second") - reached)
+    if gap_minutes is AS_STORED:
+        return paused
+    start = F.when(opens_session(F.col("pause_before"), gap_minutes), F.col("first_second"))
     return paused.withColumn("session_start", F.max(start).over(in_order))
 
 
 def session_spans(
-    events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, by: Sequence[str] = (), **measures: Column
+    events: DataFrame, gap_minutes: int | None = DEFAULT_GAP_MINUTES, by: Sequence[str] = (), **measures: Column
 ) -> DataFrame:
     """`slot_spans` with their sessions. Grouping them by user, or by session, needs no further shuffle."""
     return link_spans(slot_spans(events, gap_minutes, by, **measures), gap_minutes)
@@ -89,30 +107,32 @@ def merge_linked_spans(spans: DataFrame) -> DataFrame:
     return spans.groupBy(*SESSION).agg(F.max("last_second").alias("session_end"), F.sum("events").alias("events"))
 
 
-def find_sessions(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
+def find_sessions(events: DataFrame, gap_minutes: int | None = DEFAULT_GAP_MINUTES) -> DataFrame:
     """One row per session: `user_id`, `session_start` and `session_end` as epoch seconds, and `events`."""
     return merge_linked_spans(session_spans(events, gap_minutes))
 
 
 def detailed_spans(
-    rows: DataFrame, events: DataFrame, gap_minutes: int, by: Sequence[str], **measures: Column
+    rows: DataFrame, events: DataFrame, gap_minutes: int | None, by: Sequence[str], **measures: Column
 ) -> DataFrame:
     """`session_spans` of `rows`, which are some of `events`, for a `by` that may have any number of values.
 
     These spans stay out of the per-user window. They look their session up among the slots of all events.
     """
+    if gap_minutes is AS_STORED:
+        return slot_spans(rows, gap_minutes, by, **measures)
     starts = session_spans(events, gap_minutes).select(*SLOT, "session_start")
     return slot_spans(rows, gap_minutes, by, **measures).join(starts, list(SLOT))
 
 
 def attach_sessions(
-    events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, earlier: DataFrame | None = None
+    events: DataFrame, gap_minutes: int | None = DEFAULT_GAP_MINUTES, earlier: DataFrame | None = None
 ) -> DataFrame:
     """Give every event its `session_start`, in place of any that it had.
 
     `earlier` are events that already have a `session_start`. Sessions that carry on from those keep it.
     """
-    return _join_sessions(events, events, gap_minutes, earlier)
+    return events if gap_minutes is AS_STORED else _join_sessions(events, events, gap_minutes, earlier)
 
 
 def _join_sessions(rows: DataFrame, events: DataFrame, gap_minutes: int, earlier: DataFrame | None) -> DataFrame:
@@ -138,14 +158,20 @@ def as_table_rows(events: DataFrame) -> DataFrame:
 
 
 def sessionize(
-    raw: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, strict: bool = False, earlier: DataFrame | None = None
+    raw: DataFrame,
+    gap_minutes: int = DEFAULT_GAP_MINUTES,
+    strict: bool = False,
+    earlier: DataFrame | None = None,
+    days: DayRange | None = None,
 ) -> DataFrame:
     """Give every usable source row its UTC and Seoul times, its Seoul day and its session.
 
     A pause of exactly the gap starts a new session. The id depends only on the user and the
     session's first second, so the same input always gives the same ids. With `strict`, a time that
     is not valid fails the job. `earlier` are rows of the session table whose sessions may carry on.
+    With `days`, only the rows of those days are returned, but sessions are still formed over all rows.
     """
+    gap_seconds(gap_minutes)
     known = None if earlier is None else stored_events(earlier)
     # Only the rows are read strictly. The slots have two consumers, so Spark would bury their error in a general one.
-    return as_table_rows(_join_sessions(usable_events(raw, strict), usable_events(raw), gap_minutes, known))
+    return as_table_rows(_join_sessions(usable_events(raw, strict, days), usable_events(raw), gap_minutes, known))

@@ -43,18 +43,20 @@ def weekly_sessions(table: DataFrame, days: DayRange | None = None) -> DataFrame
 
 def weekly_activity_of_table(table: DataFrame, days: DayRange | None = None) -> DataFrame:
     """`wau_users` and `wau_sessions` per week, in one scan of the session table."""
-    weeks = with_week(within_days(table, days)).groupBy("week")
-    return in_week_order(
-        weeks.agg(F.count_distinct("user_id").alias("wau_users"), F.count_distinct("session_id").alias("wau_sessions"))
-    )
+    return _users_and_sessions(within_days(table, days), "session_id")
 
 
 def weekly_activity(
     events: DataFrame, days: DayRange | None = None, gap_minutes: int = DEFAULT_GAP_MINUTES
 ) -> DataFrame:
     """`wau_users` and `wau_sessions` per week, straight from events. `days` applies after forming sessions."""
-    spans = with_week(within_days(session_spans(events, gap_minutes, by=["event_date"]), days))
-    user_weeks = spans.groupBy("user_id", "week").agg(F.count_distinct("session_start").alias("sessions"))
+    spans = within_days(session_spans(events, gap_minutes, by=["event_date"]), days)
+    return _users_and_sessions(spans, "session_start")
+
+
+def _users_and_sessions(rows: DataFrame, session: str) -> DataFrame:
+    """A session has one user, so counting by user first gives both distinct counts without copying any row."""
+    user_weeks = with_week(rows).groupBy("user_id", "week").agg(F.count_distinct(session).alias("sessions"))
     return in_week_order(
         user_weeks.groupBy("week").agg(F.count("*").alias("wau_users"), F.sum("sessions").alias("wau_sessions"))
     )

@@ -13,7 +13,7 @@ def wau_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     Any event makes a user active. Weeks start on Monday in Seoul and come in ascending order; the first
     and last may be partial.
     """
-    return weekly.weekly_users(read_events(spark, data_dir), REPORT_DAYS)
+    return weekly.weekly_users(read_events(spark, data_dir, days=REPORT_DAYS))
 
 
 WAU_BY_USER_SQL = f"""{sql.WITH_EVENTS}
@@ -89,7 +89,8 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     These exact counts move daily, where calendar weeks jump. `stickiness` is the share of the last 28
     days' users who came on the day. Days without events have a row too.
     """
-    return engagement.rolling_users(read_events(spark, data_dir), REPORT_DAYS)
+    events = read_events(spark, data_dir, days=engagement.trailing_reach(REPORT_DAYS))
+    return engagement.rolling_users(events, REPORT_DAYS)
 
 
 ROLLING_ACTIVE_USERS_SQL = f"""{sql.WITH_EVENTS},
@@ -179,7 +180,7 @@ def hourly_traffic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     Usual is the median. Where that is at least 5, more than twice as many users is a 'spike' and fewer
     than a quarter a 'drop'. Empty hours have a row too.
     """
-    return engagement.traffic_alerts(read_events(spark, data_dir), REPORT_DAYS)
+    return engagement.traffic_alerts(read_events(spark, data_dir, days=REPORT_DAYS), REPORT_DAYS)
 
 
 HOURLY_TRAFFIC_ALERTS_SQL = f"""{sql.WITH_EVENTS},

@@ -2,19 +2,21 @@
 
 import re
 from itertools import accumulate
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators import commerce, engagement, pauses, skew, visits, weekly
+from clickloom.operators import commerce, engagement, pauses, skew, visits, walks, weekly
 from clickloom.operators.events import stored_events, timestamped_events, within_days
 from clickloom.operators.sessions import attach_sessions, sessionize
 from clickloom.parameters import DayRange
+from clickloom.queries import audience
 from clickloom.queries.dataset import read_events, read_table
 from clickloom.sources.day_folder import read_days
 from clickloom.sources.exports import read_parquet_events
-from clickloom.sources.scratch import CHECKPOINT_SETTING, materialize
+from clickloom.sources.scratch import CHECKPOINT_SETTING, Scratch, materialize
 from tests.rows import click, session_id, values, write_parquet
 
 COPIES = 8 * skew.ROWS_PER_BLOCK
@@ -79,6 +81,24 @@ def test_rows_outside_the_days_of_a_load_are_dropped_before_they_are_shuffled(cl
     assert plan.index("Exchange hashpartitioning") < plan.index("2019-11-11")
 
 
+def test_a_range_of_days_reaches_the_scan_unless_the_load_is_strict(cluster, small_data, capsys):
+    cluster.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    raw, days = read_table(cluster, small_data, "shop_events"), DayRange("2019-11-11", "2019-11-24")
+
+    def bounded_scans(result: DataFrame) -> list[bool]:
+        scans = re.findall(r"PushedFilters: \[(.*?)\]", plan_of(result, capsys))
+        return ["GreaterThanOrEqual(event_time" in scan and "LessThan(event_time" in scan for scan in scans]
+
+    assert bounded_scans(sessionize(raw, days=days)) == [True, False]
+    assert bounded_scans(sessionize(raw, strict=True, days=days)) == [False, False]
+    for query in (audience.wau_by_user, audience.rolling_active_users, audience.hourly_traffic_alerts):
+        assert bounded_scans(query(cluster, small_data)) == [True]
+
+
+def test_the_weekly_report_copies_no_row(cluster, tmp_path, capsys):
+    assert "Expand" not in plan_of(weekly.weekly_activity_of_table(read_days(cluster, str(tmp_path))), capsys)
+
+
 def test_a_mass_of_copies_gets_its_session_in_many_tasks(cluster):
     found = attach_sessions(copies_of_one_event(cluster))
     assert values(found.groupBy("session_start").count()) == [(0, COPIES)]
@@ -128,3 +148,18 @@ def test_rows_are_repeated_across_blocks(spark):
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
+
+
+def test_scratch_tables_go_when_they_are_replaced_or_their_job_ends(spark):
+    def folders(label: str) -> int:
+        return len(list(Path(spark.conf.get(CHECKPOINT_SETTING)).glob(f"clickloom-{label}-*")))
+
+    with Scratch(spark, "steps-of-a-test") as scratch:
+        kept = scratch.keep(scratch.store(spark.range(2), replacing=scratch.store(spark.range(1))))
+        scratch.store(spark.range(3))
+        assert folders("steps-of-a-test") == 2
+    assert (folders("steps-of-a-test"), kept.count()) == (1, 2)
+
+    before, one = folders("walk"), spark.sql("SELECT 1 AS node, 1D AS value")
+    assert values(walks.propagate(spark.sql("SELECT 1 AS source, 1 AS target, 1D AS weight"), one, one, 3)) == [(1, 4)]
+    assert folders("walk") == before + 1
