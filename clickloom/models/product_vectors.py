@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.journeys import product_moves
+from clickloom.operators.skew import skew_join
 from clickloom.parameters import DEFAULT_GAP_MINUTES
-from clickloom.sources.scratch import materialize, materialize_and_measure
+from clickloom.sources.scratch import Scratch
 
 
 def learn_product_vectors(
@@ -20,17 +21,20 @@ def learn_product_vectors(
     if dimensions < 1 or passes < 1:
         raise ValueError(f"dimensions and passes must be at least 1, not {dimensions} and {passes}")
     axes = [f"x{axis}" for axis in range(dimensions)]
-    neighbours = materialize(_neighbours(product_moves(events, gap_minutes)), "neighbours")
     random_start = [f"signum(xxhash64(neighbour, '{axis}') | 1) AS {axis}" for axis in axes]
     weighted_means = [F.expr(f"sum(weight * {axis}) / sum(weight) AS {axis}") for axis in axes]
     overall_means = {axis: F.avg(axis) for axis in axes}
-    placed = neighbours.selectExpr("*", *random_start)
-    for _ in range(passes):
-        moved = placed.groupBy("product_id").agg(*weighted_means)
-        points, centre = materialize_and_measure(moved, "vectors", **overall_means)
-        # Averaging draws all points towards their common centre, which says nothing about any product.
-        points = points.selectExpr("product_id", *(f"{axis} - ({centre[axis] or 0.0:.17e}) AS {axis}" for axis in axes))
-        placed = neighbours.join(points.withColumnRenamed("product_id", "neighbour"), "neighbour")
+    with Scratch(events.sparkSession, "vectors") as scratch:
+        neighbours = scratch.store(_neighbours(product_moves(events, gap_minutes)))
+        placed, stored = neighbours.selectExpr("*", *random_start), None
+        for _ in range(passes):
+            moved = placed.groupBy("product_id").agg(*weighted_means)
+            stored, centre = scratch.store_and_measure(moved, stored, **overall_means)
+            # Averaging draws all points towards their common centre, which says nothing about any product.
+            centred = (f"{axis} - ({centre[axis] or 0.0:.17e}) AS {axis}" for axis in axes)
+            points = stored.selectExpr("product_id", *centred)
+            placed = skew_join(neighbours, points.withColumnRenamed("product_id", "neighbour"), "neighbour")
+        scratch.keep(stored)
     # A product at the very centre has no direction, so it gets the diagonal.
     unit_vector = F.array(*(F.nvl(F.try_divide(axis, "length"), F.lit(dimensions**-0.5)) for axis in axes))
     measured = points.withColumn("length", F.sqrt(sum(F.col(axis) ** 2 for axis in axes)))
@@ -53,4 +57,4 @@ def _neighbours(moves: DataFrame) -> DataFrame:
     links = both_ways.groupBy("product_id", "neighbour").agg(F.sum("moves").alias("moves"))
     traffic = links.groupBy("neighbour").agg(F.sum("moves").alias("traffic"))
     weight = F.when(F.col("product_id") == F.col("neighbour"), 1).otherwise(F.col("moves")) / F.sqrt("traffic")
-    return links.join(traffic, "neighbour").select("product_id", "neighbour", weight.alias("weight"))
+    return skew_join(links, traffic, "neighbour").select("product_id", "neighbour", weight.alias("weight"))

@@ -88,12 +88,12 @@ def _sessions_with_past(events: DataFrame, gap_minutes: int) -> DataFrame:
     return sessions.select(*SESSION, "first_purchase", features.alias("features"))
 
 
-def weekly_return(events: DataFrame, cutoff: date) -> DataFrame:
+def weekly_return(events: DataFrame, cutoff: date, training_weeks: int = TRAINING_WEEKS) -> DataFrame:
     """For each user known before Seoul day `cutoff`: whether they `returned` within seven days, and the `probability`.
 
-    The model learns by asking the same question one to four weeks earlier, where the answer lies before `cutoff`.
+    The model learns by asking the same question 1 to `training_weeks` weeks earlier, where the answer is known.
     """
-    asking_days = [cutoff - timedelta(weeks=back) for back in range(TRAINING_WEEKS + 1)]
+    asking_days = [cutoff - timedelta(weeks=back) for back in range(training_weeks + 1)]
     days_ago = F.datediff("asked_on", "event_date")
     past_day = F.when(days_ago > 0, days_ago)
     questions = materialize(

@@ -11,7 +11,7 @@ the same as scoring every user against the whole catalogue.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.skew import repeat_rows, running_total, top_per_group
+from clickloom.operators.skew import repeat_rows, running_total, skew_join, top_per_group
 from clickloom.sources.scratch import materialize, materialize_and_measure
 
 WHOLE_SHOP = "shop"
@@ -33,13 +33,14 @@ def recommend(history: DataFrame, places: int = 10) -> DataFrame:
         pairs.agg(F.min("category_id").alias("category")), "history", rows=F.count(F.lit(1))
     )
     shelves = materialize(_ranked_shelves(seen), "shelves")
-    interests = seen.join(shelves, "product_id").groupBy("user_id", "shelf").agg(F.count("*").alias("seen_there"))
+    shelved = skew_join(seen, shelves, "product_id")
+    interests = shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("seen_there"))
 
     own_weight = F.when(F.col("shelf") == WHOLE_SHOP, 0).otherwise(F.col("seen_there") / F.col("shelf_users"))
     score = F.col("users") * (own_weight + SHOP_WEIGHT / max(found["rows"], 1))
     unseen = (
         repeat_rows(interests, F.col("seen_there") + places, "rank")
-        .join(shelves, ["shelf", "rank"])
+        .transform(skew_join, shelves, ["shelf", "rank"])
         .select("user_id", "product_id", score.alias("score"))
         .unionByName(seen.drop("category"), allowMissingColumns=True)
         .groupBy("user_id", "product_id")
@@ -60,4 +61,4 @@ def _ranked_shelves(seen: DataFrame) -> DataFrame:
     )
     by_popularity = F.struct(-F.col("users"), F.pmod(F.xxhash64("product_id"), TIE_CHUNKS))
     ranked = running_total(shelved, "rank", F.lit(1), ["shelf"], by_popularity, ["product_id"])
-    return ranked.join(shelved.groupBy("shelf").agg(F.sum("users").alias("shelf_users")), "shelf")
+    return skew_join(ranked, shelved.groupBy("shelf").agg(F.sum("users").alias("shelf_users")), "shelf")

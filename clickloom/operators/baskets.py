@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import shop
 from clickloom.operators.sessions import SESSION, detailed_spans
-from clickloom.operators.skew import spread
+from clickloom.operators.skew import skew_join, spread
 from clickloom.parameters import DEFAULT_GAP_MINUTES
 from clickloom.sources.scratch import materialize
 
@@ -24,7 +24,7 @@ def carted_together(
     """
     items = materialize(_basket_items(events, gap_minutes), "baskets")
     products = items.groupBy("product_id").agg(F.count("*").alias("baskets"), F.max("basket").alias("largest"))
-    candidates = items.join(products, "product_id").where(F.col("basket") < F.col("largest"))
+    candidates = skew_join(items, products, "product_id").where(F.col("basket") < F.col("largest"))
 
     def about(side: str) -> DataFrame:
         return products.toDF(f"product_{side}", f"baskets_{side}", f"largest_{side}")
@@ -34,8 +34,8 @@ def carted_together(
     all_baskets = items.agg(F.count_distinct("basket")).scalar()
     return (
         _count_pairs(candidates.select("basket", "product_id"), products_per_block)
-        .join(about("a"), "product_a")
-        .join(about("b"), "product_b")
+        .transform(skew_join, about("a"), "product_a")
+        .transform(skew_join, about("b"), "product_b")
         .withColumns({"basket": F.least("largest_a", "largest_b"), "product_id": other})
         .join(items.withColumn("restored", F.lit(1)), ["basket", "product_id"], "left")
         .withColumn("baskets", F.col("count") + F.nvl("restored", F.lit(0)))
@@ -50,7 +50,7 @@ def _basket_items(events: DataFrame, gap_minutes: int) -> DataFrame:
     chosen = events.where(shop.is_product_event(shop.CART, shop.PURCHASE))
     items = detailed_spans(chosen, events, gap_minutes, by=["product_id"]).select(*SESSION, "product_id").distinct()
     sizes = items.groupBy(*SESSION).agg(F.count("*").alias("size"))
-    return items.join(sizes, list(SESSION)).select(F.struct("size", *SESSION).alias("basket"), "product_id")
+    return skew_join(items, sizes, SESSION).select(F.struct("size", *SESSION).alias("basket"), "product_id")
 
 
 def _count_pairs(items: DataFrame, products_per_block: int) -> DataFrame:

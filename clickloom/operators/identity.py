@@ -36,8 +36,7 @@ def connect(links: DataFrame) -> DataFrame:
     with Scratch(links.sparkSession, "links") as scratch:
         links = scratch.store(_proper(links))
         while not _are_stars(links):
-            earlier, links = links, scratch.store(_proper(_small_star(_large_star(links))))
-            scratch.free(earlier)
+            links = scratch.store(_proper(_small_star(_large_star(links))), replacing=links)
         return scratch.keep(links)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import shop
 from clickloom.operators.sessions import SESSION, detailed_spans
-from clickloom.operators.skew import spread
+from clickloom.operators.skew import skew_join, spread
 from clickloom.parameters import DEFAULT_GAP_MINUTES
 from clickloom.sources.scratch import materialize
 
@@ -74,7 +74,7 @@ def _steps(spans: DataFrame, needed: int) -> DataFrame:
         step("department", "other", end=F.lit(None), begin=departure),
     )
     return (
-        known.join(_only_frequent(stays, ["other"], needed), list(SESSION))
+        skew_join(known, _only_frequent(stays, ["other"], needed), SESSION)
         .where(F.col("department") != F.col("other"))
         .select(*SESSION, F.inline(to_and_from))
         .groupBy(*SESSION, "source", "target")
@@ -85,4 +85,4 @@ def _steps(spans: DataFrame, needed: int) -> DataFrame:
 
 def _only_frequent(per_session: DataFrame, keys: list[str], needed: int) -> DataFrame:
     frequent = per_session.groupBy(*keys).count().where(F.col("count") >= needed)
-    return per_session.join(frequent, keys, "left_semi")
+    return skew_join(per_session, frequent, keys, "left_semi")

@@ -5,27 +5,29 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import shop
 from clickloom.operators.journeys import product_moves, successive_steps
+from clickloom.operators.skew import skew_join
 from clickloom.parameters import DEFAULT_GAP_MINUTES
-from clickloom.sources.scratch import materialize, materialize_and_measure
+from clickloom.sources.scratch import Scratch, materialize, materialize_and_measure
 
-STEPS_PER_TABLE = 5
 
-
-def propagate(edges: DataFrame, start: DataFrame, bias: DataFrame, steps: int) -> DataFrame:
+def propagate(edges: DataFrame, start: DataFrame, bias: DataFrame, steps: int, total: float | None = None) -> DataFrame:
     """Repeat `steps` times: a node's value becomes its bias plus what flows in along the edges.
 
     `edges` has `source`, `target` and `weight`; `start`, `bias` and the result have `node` and `value`.
-    Null is a node like any other. The values are stored every few steps, which keeps the plan short
-    and bounds the work that a lost executor can undo.
+    With a `total`, whatever the values lack of it after a step is shared evenly among the nodes.
+    Each step is stored in place of the one before, which bounds the work that a lost executor can undo.
     """
-    values = start
-    for step in range(1, steps + 1):
-        inflow = edges.join(values, F.col("source").eqNullSafe(F.col("node"))).select(
-            F.col("target").alias("node"), (F.col("weight") * F.col("value")).alias("value")
-        )
-        values = inflow.unionByName(bias).groupBy("node").agg(F.sum("value").alias("value"))
-        if step % STEPS_PER_TABLE == 0 and step < steps:
-            values = materialize(values, "walk")
+    values, stored = start, None
+    with Scratch(edges.sparkSession, "walk") as scratch:
+        for _ in range(steps):
+            flowing = skew_join(edges, values.withColumnRenamed("node", "source"), "source")
+            inflow = flowing.select(F.col("target").alias("node"), (F.col("weight") * F.col("value")).alias("value"))
+            summed = inflow.unionByName(bias).groupBy("node").agg(F.sum("value").alias("value"))
+            stored, seen = scratch.store_and_measure(summed, stored, nodes=F.count("*"), held=F.sum("value"))
+            share = (total - seen["held"]) / seen["nodes"] if total is not None and seen["nodes"] else 0.0
+            values = stored.withColumn("value", F.col("value") + share)
+        if stored is not None:
+            scratch.keep(stored)
     return values
 
 
@@ -34,31 +36,20 @@ def browse_rank(
 ) -> DataFrame:
     """The PageRank `score` of every viewed product, with moves as weighted links. Scores add up to 1.
 
-    A product without moves gives its score to all products evenly. The null node serves as the pool
-    of such scores: it gets a copy of whatever those products get, and has a link to every product.
+    A product without moves gives its score to all products evenly, as does the damping. Both together
+    are just what a step's flow along the links falls short of 1, which is one sum.
     """
     moves = materialize(product_moves(events, gap_minutes), "moves")
     onward = F.sum(F.when(F.col("next_product_id").isNotNull(), F.col("moves")))
     products, found = materialize_and_measure(
         moves.groupBy("product_id").agg(onward.alias("onward")), "products", count=F.count(F.lit(1))
     )
-    even_share = 1 / max(found["count"], 1)
-    nodes = F.nvl2("onward", F.array("product_id"), F.array("product_id", F.lit(None)))
-    receivers = products.select(F.col("product_id").alias("next_product_id"), F.explode(nodes).alias("node"))
-
-    links = moves.join(products, "product_id").select(
-        F.col("product_id").alias("source"), "next_product_id", (F.col("moves") / F.col("onward")).alias("share")
-    )
-    from_pool = products.select(F.lit(None), "product_id", F.lit(even_share))
-    edges = (
-        links.union(from_pool)
-        .join(receivers, "next_product_id")
-        .select("source", F.col("node").alias("target"), (damping * F.col("share")).alias("weight"))
-    )
-    start = receivers.select("node", F.lit(even_share).alias("value"))
-    restart = start.withColumn("value", (1 - damping) * F.col("value"))
-    scores = propagate(materialize(edges, "edges"), start, restart, iterations)
-    return scores.dropna(subset="node").toDF("product_id", "score")
+    links = skew_join(moves.dropna(), products, "product_id")
+    edges = links.select("product_id", "next_product_id", damping * F.col("moves") / F.col("onward"))
+    nodes = products.select(F.col("product_id").alias("node"))
+    start, no_bias = (nodes.withColumn("value", F.lit(value)) for value in (1 / max(found["count"], 1), 0.0))
+    edges = materialize(edges.toDF("source", "target", "weight"), "edges")
+    return propagate(edges, start, no_bias, iterations, total=1.0).toDF("product_id", "score")
 
 
 def purchase_chance(events: DataFrame, steps: int = 20, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
@@ -85,8 +76,7 @@ def purchase_chance(events: DataFrame, steps: int = 20, gap_minutes: int = DEFAU
     repeats = products.select("product_id", "product_id", (F.col("view_count") - F.col("taken")) / F.col("view_count"))
     # Chances flow backwards, from the next product to the one before it.
     edges = (
-        taken.dropna()
-        .join(products.select("product_id", "view_count"), "product_id")
+        skew_join(taken.dropna(), products.select("product_id", "view_count"), "product_id")
         .select("next_product_id", "product_id", F.col("taken") / F.col("view_count"))
         .union(repeats)
         .toDF("source", "target", "weight")
