@@ -4,6 +4,7 @@ Audiences are theta sketches. They are exact up to 16,384 users and off by about
 never exceed 128 KiB, and depend only on the set of users, not on repeats or row order.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from clickloom.functions import shop, times
 from clickloom.operators.pauses import find_pauses
 from clickloom.operators.sessions import opens_session, with_slot
-from clickloom.operators.skew import repeat_rows
+from clickloom.operators.skew import repeat_rows, spread
 from clickloom.operators.weekly import with_week
 from clickloom.parameters import DEFAULT_GAP_MINUTES
-from clickloom.sources.scratch import materialize
+from clickloom.sources.scratch import materialize_and_measure
 
 SKETCH_SIZE_LOG2 = 14
 MERGE_SHARDS = 64
+DEPARTMENTS_PER_BLOCK = 32
 
 PAUSE_PERCENT_POINTS = (25, 50, 75, 90, 99)
 QUANTILE_ACCURACY = 2_000
@@ -86,22 +88,41 @@ def users_per_period(daily_sketches: DataFrame) -> DataFrame:
     )
 
 
-def audience_overlap(events: DataFrame) -> DataFrame:
+def audience_overlap(events: DataFrame, departments_per_block: int = DEPARTMENTS_PER_BLOCK) -> DataFrame:
     """For every two departments, the estimated users in either and in both. Only sketches are compared.
 
-    The result has a row for every pair, so the list of departments is only its square root in size.
+    Departments are dealt into blocks, and each pair of blocks is a tile that some task works on alone.
+    A sketch thus travels once to each of its tiles, and never with a pair.
     """
-    audiences = materialize(sketch_users(events.withColumn("department", shop.department()), "department"), "audiences")
-    names = audiences.agg(F.collect_list("department")).scalar()
-    either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", SKETCH_SIZE_LOG2))
-    both = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))
+    sketches = sketch_users(events.withColumn("department", shop.department()), "department")
+    audiences, found = materialize_and_measure(sketches, "audiences", departments=F.count("*"))
+    blocks = max(math.ceil(found["departments"] / departments_per_block), 1)
+    placed = (
+        audiences.withColumn("block", F.pmod(F.xxhash64("department"), F.lit(blocks)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    )
+
+    def side(name: str) -> Column:
+        return F.collect_list(F.when(F.col("block") == F.col(name), F.struct("department", "users"))).alias(f"{name}s")
+
+    def compared(one: Column, other: Column) -> Column:
+        return F.struct(
+            F.least(one.department, other.department).alias("department_a"),
+            F.greatest(one.department, other.department).alias("department_b"),
+            F.theta_sketch_estimate(F.theta_union(one.users, other.users, SKETCH_SIZE_LOG2)).alias("approx_either"),
+            F.theta_sketch_estimate(F.theta_intersection(one.users, other.users)).alias("approx_both"),
+        )
+
+    def pairs_of(one: Column) -> Column:
+        others = F.filter("highs", lambda other: (F.col("low") < F.col("high")) | (one.department < other.department))
+        return F.transform(others, lambda other: compared(one, other))
+
     return (
-        audiences.select(F.col("department").alias("department_a"), names.alias("names"))
-        .select("department_a", F.explode("names").alias("department_b"))
-        .where(F.col("department_a") < F.col("department_b"))
-        .join(audiences.toDF("department_a", "users_a"), "department_a")
-        .join(audiences.toDF("department_b", "users_b"), "department_b")
-        .select("department_a", "department_b", either.alias("approx_either"), both.alias("approx_both"))
+        spread(placed, "low", "high")
+        .groupBy("low", "high")
+        .agg(side("low"), side("high"))
+        .select(F.inline(F.flatten(F.transform("lows", pairs_of))))
         .withColumn("approx_both", F.least("approx_both", "approx_either"))
     )
 
@@ -126,13 +147,16 @@ def heavy_keys(raw: DataFrame, one_in: int = 1000) -> DataFrame:
 
     The counts are in fact exact: after the map-side combine they cost no more than a sketch would.
     """
-
-    def heavy(kind: str, column: str) -> DataFrame:
-        counts = raw.dropna(subset=column).groupBy(F.col(column).alias("key_id")).agg(F.count("*").alias("approx_rows"))
-        frequent = counts.where(F.col("approx_rows") * one_in >= raw.agg(F.count(column)).scalar())
-        return frequent.select(F.lit(kind).alias("key_kind"), "key_id", "approx_rows")
-
-    return heavy("user", "user_id").union(heavy("product", "product_id"))
+    keys = F.create_map(F.lit("user"), "user_id", F.lit("product"), "product_id")
+    named = raw.select(F.explode(keys).alias("key_kind", "key_id")).dropna()
+    is_user, rows = F.col("key_kind") == "user", F.col("approx_rows")
+    counts, totals = materialize_and_measure(
+        named.groupBy("key_kind", "key_id").agg(F.count("*").alias("approx_rows")),
+        "key-counts",
+        users=F.sum(F.when(is_user, rows)),
+        products=F.sum(F.when(~is_user, rows)),
+    )
+    return counts.where(rows * one_in >= F.when(is_user, totals["users"] or 0).otherwise(totals["products"] or 0))
 
 
 def sample_users(rows: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from clickloom.operators import estimates as operators
 from clickloom.queries import definitions as sql
 from clickloom.queries import estimates
+from clickloom.sources.scratch import materialize_and_measure
 from tests.compare import sql_rows
-from tests.rows import click, frame, values
+from tests.rows import click, events, frame, values
 
 
 @pytest.fixture(params=["awkward_data", "medium_data"])
@@ -72,6 +73,13 @@ def test_overlaps_are_close_for_every_two_departments(spark, data_dir):
         assert 0 <= both <= either and close(either, union) and close(both, shared, scale=union)
 
 
+def test_every_two_departments_meet_in_exactly_one_tile(spark):
+    rows = [click(0, user, category_code=name) for first, name in enumerate("abcdefg") for user in (first, first + 1)]
+    shared = {(one, other): int(ord(other) - ord(one) == 1) for one, other in combinations("abcdefg", 2)}
+    found = operators.audience_overlap(events(spark, rows), departments_per_block=2)
+    assert values(found) == [(*pair, 4 - both, both) for pair, both in shared.items()]
+
+
 def test_each_quantile_is_a_pause_near_its_rank(spark, data_dir):
     statement = "SELECT week_start_kst, list(pause ORDER BY pause) FROM clicks WHERE pause IS NOT NULL GROUP BY 1"
     weeks = dict(sql_rows(data_dir, f"{sql.WITH_SESSIONS} {statement}"))
@@ -86,6 +94,16 @@ def test_each_quantile_is_a_pause_near_its_rank(spark, data_dir):
         assert first_rank - slack <= count * point / 100 <= last_rank + slack
 
 
+def test_heavy_keys_are_found_in_one_scan(spark, small_data, monkeypatch, capsys):
+    def explaining(rows, *label, **measures):
+        rows.explain()
+        return materialize_and_measure(rows, *label, **measures)
+
+    monkeypatch.setattr(operators, "materialize_and_measure", explaining)
+    found = estimates.approx_heavy_keys(spark, small_data)
+    assert capsys.readouterr().out.count("FileScan") == 1 and "shop_events" not in str(found.inputFiles())
+
+
 def test_heavy_keys_are_measured_against_the_rows_that_name_one(spark):
     rows = [click(None, user, product=None) for user in (1, 1, 2, 3, 4, 5, None, None)] + [click(0, None, product=7)]
     assert values(operators.heavy_keys(frame(spark, rows), one_in=3)) == [("product", 7, 1), ("user", 1, 2)]
