@@ -66,13 +66,13 @@ def stream_sliding_active_users(spark: SparkSession, data_dir: str) -> DataFrame
     """The users of the last hour, every quarter hour, from each day's deliveries. Untimely events are set aside.
 
     An event is timely if it happened in the 48 hours up to its delivery. That keeps stragglers and
-    wrong clocks out of a live view, and lets the job forget old windows.
+    wrong clocks out of a live view. Every event is either counted or set aside.
     """
     folder = work_folder(spark, "sliding-users")
     replay(
         read_table(spark, data_dir, "late_events"),
         times.period_number(times.epoch_second_floor("delivered_at"), times.DAY),
-        partial(active_users.start_sliding_users, folder=f"{folder}/windows", disorder_hours=24),
+        partial(active_users.start_sliding_users, folder=f"{folder}/windows"),
         partial(active_users.start_untimely_events, folder=f"{folder}/untimely"),
     )
     return active_users.read_sliding_users(spark, f"{folder}/windows")

@@ -55,14 +55,10 @@ def _is_timely() -> Column:
     return age.between(0, TIMELY_SECONDS * 1_000_000)
 
 
-def start_sliding_users(
-    deliveries: DataFrame, folder: str, disorder_hours: int | None = None, pace: Pace = Pace()
-) -> StreamingQuery:
+def start_sliding_users(deliveries: DataFrame, folder: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the users and timely events of the last hour, for every quarter hour, in `folder`.
 
-    `disorder_hours` promises that no row arrives after one whose `delivered_at` is more than that
-    much later. The job then forgets the users of windows that no timely event can reach any more.
-    Without the promise it keeps them, and rows may come in any order.
+    There is no watermark, so a timely event counts whenever and in whatever order its row arrives.
     """
     last_start = F.col("event_second") - F.pmod("event_second", SLIDE_SECONDS)
     starts = F.sequence(last_start - (WINDOW_SECONDS - SLIDE_SECONDS), last_start, F.lit(SLIDE_SECONDS))
@@ -72,9 +68,6 @@ def start_sliding_users(
         .select(F.explode(starts).alias("start"), "user_id")
         .select(F.timestamp_seconds("start").alias("period"), "user_id")
     )
-    if disorder_hours is not None:
-        patience = TIMELY_SECONDS + WINDOW_SECONDS + disorder_hours * times.HOUR
-        visits = visits.withWatermark("period", f"{patience} seconds")
     return _start_counting(visits, _count_table(deliveries.sparkSession, folder, "timestamp_ltz"), pace)
 
 

@@ -1,17 +1,21 @@
 """Streams that pass rows on: usable events into day folders, and delivered rows that are really new."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from clickloom.operators.copies import unseen_rows
 from clickloom.operators.events import published_columns, usable_events
 from clickloom.schemas import SOURCE_COLUMNS, SOURCE_SCHEMA, TABLE_SCHEMA
+from clickloom.sources.filesystem import SharedPath, whole_or_nothing
 from clickloom.sources.scratch import materialized_batch
 from clickloom.streaming.runtime import BatchTable, Pace, arrived_now, batch_stamp, start
 
 EVENT_FOLDER_SCHEMA = StructType([field for field in TABLE_SCHEMA if not field.name.startswith("session_")])
 
+KNOWN_FOLDER = "_known"
+
 
 def start_event_folder(raw: DataFrame, folder: str, pace: Pace = Pace()) -> StreamingQuery:
     """Append every usable event, however old, to Snappy Parquet partitioned by its Seoul day."""
@@ -29,8 +33,27 @@ def _new_rows(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, folder, SOURCE_SCHEMA.toDDL())
 
 
+def _named_day() -> Column:
+    """The number of the day with which a row's `event_time` begins, or 0. Copies agree in it, usable or not."""
+    return F.nvl(F.unix_date(F.substring("event_time", 1, len("yyyy-MM-dd")).try_cast("date")), F.lit(0)).alias("day")
+
+
+def _known_by_day(known: DataFrame, folder: str) -> DataFrame:
+    """`known`, partitioned by `_named_day`. It is stored when the job first starts."""
+    spark, rows = known.sparkSession, known.select(*SOURCE_COLUMNS, _named_day())
+    target = SharedPath(spark, folder) / KNOWN_FOLDER / "rows"
+    if not target.exists():
+        with whole_or_nothing(target) as draft:
+            rows.hint("rebalance", "day").write.parquet(str(draft), partitionBy="day")
+    return spark.read.schema(rows.schema).parquet(str(target))
+
+
 def start_new_rows(raw: DataFrame, known: DataFrame, folder: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Append each source row the first time that it arrives, unless the static table `known` has it."""
+    """Append each source row the first time that it arrives, unless the static table `known` has it.
+
+    `known` is read once in the life of the job. A batch then reads only the days that its rows name.
+    """
+    known = _known_by_day(known, folder)
     first_arrivals = (
         raw.select(*SOURCE_COLUMNS, batch_stamp())
         .groupBy(*SOURCE_COLUMNS)
@@ -41,7 +64,8 @@ def start_new_rows(raw: DataFrame, known: DataFrame, folder: str, pace: Pace = P
 
     def add_unseen(rows: DataFrame, batch: int) -> None:
         with materialized_batch(raw.sparkSession, rows) as arrived:
-            table.add(unseen_rows(arrived, known, SOURCE_COLUMNS, arrived.count()), batch)
+            count, days = arrived.agg(F.count("*"), F.collect_set(_named_day())).first()
+            table.add(unseen_rows(arrived, known.where(F.col("day").isin(days)), SOURCE_COLUMNS, count), batch)
 
     return table.fill(first_arrivals, pace, add_unseen)
 

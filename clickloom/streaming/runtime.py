@@ -1,13 +1,13 @@
 """What the streaming jobs share: how they start, how they tell new keys, and how they store their batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickloom.sources.filesystem import OwnFolder, SharedPath
+from clickloom.sources.filesystem import SharedPath, whole_or_nothing
 
 # Called with the rows and the number of a batch.
 AddBatch = Callable[[DataFrame, int], None]
@@ -72,33 +72,26 @@ def arrived_now(condition: Column | None = None) -> Column:
 
 
 class BatchTable:
-    """A Parquet table to which each batch adds one `batch=N` folder, whole or not at all.
+    """A Parquet table to which each batch adds one `batch=N` folder, whole or not at all."""
 
-    A batch is written under a hidden name and then renamed, which needs a file system that renames
-    folders atomically, as Spark's checkpoints do too.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, columns: str):
+    def __init__(self, spark: SparkSession, folder: str, columns: str, partitions: Sequence[str] = ()):
         self._spark = spark
         self._folder = SharedPath(spark, folder)
-        self._schema = f"{columns}, batch bigint"
+        self._schema, self._partitions = f"{columns}, batch bigint", list(partitions)
 
     def read(self) -> DataFrame:
         """All stored rows, each with the number of its `batch`."""
         return self._spark.read.schema(self._schema).parquet(str(self._folder))
 
-    def add(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows of a batch, unless an attempt before a restart did.
+    def add(self, rows: DataFrame, batch: int, complete: Callable[[SharedPath], None] | None = None) -> None:
+        """Store the rows of a batch, unless an attempt before a restart did. `complete` may add to their folder.
 
         They are computed either way, since that is what brings the stream's state up to date.
         """
-        stage = OwnFolder(self._folder, "_batch")
-        try:
-            rows.write.parquet(str(stage / "rows"))
-            if not (self._folder / f"batch={batch}").exists():
-                (stage / "rows").move_to(self._folder / f"batch={batch}")
-        finally:
-            stage.remove()
+        with whole_or_nothing(self._folder / f"batch={batch}") as draft:
+            rows.write.parquet(str(draft), partitionBy=self._partitions or None)
+            if complete:
+                complete(draft)
 
     def fill(self, stream: DataFrame, pace: Pace, add_batch: AddBatch | None = None) -> StreamingQuery:
         """Start handing each batch's new or updated rows to `add`, or to an `add_batch` that calls it."""

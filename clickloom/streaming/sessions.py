@@ -3,6 +3,9 @@
 The table is stored as its changes. A batch adds the sessions that it makes with weight 1, and takes
 back those that it extends, renames or merges with weight -1. So a batch writes only what it touches,
 and readers of the change feed learn which published ids no longer hold.
+
+The table has a part for each week in which sessions start, and one for the few that last over a day.
+A batch reads only the parts near its events.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +18,14 @@ from clickloom.operators.sessions import link_spans, merge_linked_spans, slot_sp
 from clickloom.operators.visits import session_columns
 from clickloom.parameters import DEFAULT_GAP_MINUTES, gap_seconds
 from clickloom.sources.scratch import materialized_batch
-from clickloom.streaming.runtime import BatchTable, Pace
+from clickloom.streaming.change_table import ChangeTable
+from clickloom.streaming.runtime import Pace
 
 VERSION = ("user_id", "session_start", "session_end", "events")
 SPAN = ("user_id", "first_second", "last_second", "events")
 
-
-def _changes(spark: SparkSession, folder: str) -> BatchTable:
-    columns = ", ".join(f"{name} bigint" for name in VERSION)
-    return BatchTable(spark, folder, f"{columns}, weight bigint, start_day bigint, extra_days bigint")
-
-
-def _net(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*VERSION).agg(F.sum("weight").alias("weight")).where(F.col("weight") != 0)
+PART_SECONDS = times.WEEK
+LONG_SECONDS, LONG_PART = times.DAY, "long"
 
 
 def start_sessions(
@@ -35,43 +33,38 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep the sessions of the source rows `raw` in `folder`."""
     reach = gap_seconds(gap_minutes) - 1
-    table = _changes(raw.sparkSession, folder)
+    table = ChangeTable(raw.sparkSession, folder, VERSION)
 
     def add_changes(events: DataFrame, batch: int) -> None:
         with materialized_batch(raw.sparkSession, slot_spans(events, gap_minutes).select(*SPAN)) as spans:
-            nearby = _net(_near(table.read().where(F.col("batch") < batch), spans, reach))
-            table.add(_revisions(nearby, spans, gap_minutes), batch)
+            manifest = table.manifest_before(batch)
+            parts = _parts_near(spans, reach) if manifest else []
+            known = table.net(table.changes_in(manifest, parts).join(spans, "user_id", "left_semi"))
+            table.add_changes(table.net(_revisions(known, spans, gap_minutes)), batch, manifest, parts)
 
     return table.fill(usable_events(raw).select("user_id", "event_second"), pace, add_changes)
 
 
-def _near(changes: DataFrame, spans: DataFrame, reach: int) -> DataFrame:
-    """The changes to sessions that may lie within `reach` seconds of a span. Parquet statistics skip other days."""
-    edges = (F.col("first_second") - reach, F.col("last_second") + reach)
-    day_ranges = spans.select(*(times.period_number(edge, times.DAY) for edge in edges)).distinct().collect()
-    start_days = sorted({day for first_day, last_day in day_ranges for day in range(first_day - 1, last_day + 1)})
-    on_those_days = changes.where(F.col("start_day").isin(start_days) | (F.col("extra_days") > 1))
-    return on_those_days.join(spans, "user_id", "left_semi")
+def _parts_near(spans: DataFrame, reach: int) -> list[str]:
+    """The parts that may hold a session within `reach` seconds of a span."""
+    edges = (F.col("first_second") - reach - LONG_SECONDS, F.col("last_second") + reach)
+    ranges = spans.select(*(times.period_number(edge, PART_SECONDS) for edge in edges)).distinct().collect()
+    return [LONG_PART, *{str(part) for first, last in ranges for part in range(first, last + 1)}]
 
 
 def _revisions(sessions: DataFrame, spans: DataFrame, gap_minutes: int) -> DataFrame:
-    """The changes that new `spans` make to `sessions`. A session that stays as it was cancels out."""
-    linked = link_spans(spans.union(sessions.select(*VERSION)), gap_minutes)
-    made = merge_linked_spans(linked).withColumn("weight", F.lit(1))
-    taken_back = sessions.withColumn("weight", F.lit(-1))
-    start_day, end_day = (times.period_number(edge, times.DAY) for edge in ("session_start", "session_end"))
-    return (
-        _net(made.unionByName(taken_back))
-        .withColumns({"start_day": start_day, "extra_days": end_day - start_day})
-        .sortWithinPartitions("start_day")
-    )
+    """`sessions` taken back, and those that they and the new `spans` make together."""
+    is_long = F.col("session_end") - F.col("session_start") > LONG_SECONDS
+    part = F.when(is_long, LONG_PART).otherwise(times.period_number("session_start", PART_SECONDS).cast("string"))
+    made = merge_linked_spans(link_spans(spans.union(sessions.select(*VERSION)), gap_minutes))
+    return made.withColumns({"part": part, "weight": F.lit(1)}).unionByName(sessions.withColumn("weight", F.lit(-1)))
 
 
 def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The sessions as they stand, open ones included."""
-    return _net(_changes(spark, folder).read()).select(*session_columns(), "events")
+    return ChangeTable(spark, folder, VERSION).current().select(*session_columns(), "events")
 
 
 def read_session_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The change feed: each `batch`'s new sessions with `weight` 1, and those that it took back with -1."""
-    return _changes(spark, folder).read().select("batch", "weight", *session_columns(), "events")
+    return ChangeTable(spark, folder, VERSION).feed().select("batch", "weight", *session_columns(), "events")

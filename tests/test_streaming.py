@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from clickloom.schemas import DELIVERY_SCHEMA, LEDGER_SCHEMA, SOURCE_SCHEMA
 from clickloom.sources.exports import stream_csv_events
 from clickloom.sources.scratch import CHECKPOINT_SETTING
-from clickloom.streaming import active_users, alerts, conversions, ingest, sessions
+from clickloom.streaming import active_users, alerts, change_table, conversions, ingest, sessions
 from clickloom.streaming.runtime import CHECKPOINT_FOLDER, STATE_SETTINGS, BatchTable, Pace
 from tests.rows import DAY, HOUR, click, frame, kst, run, session_id, utc, values, write_csv, write_parquet
 
@@ -95,6 +95,47 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, tmp_path, mon
     assert values(active_users.read_weekly_users(spark, job.folder)) == [("2019-09-30", 2, 4), ("2035-12-31", 1, 1)]
 
 
+@pytest.mark.parametrize("after_storing", [False, True])
+def test_sessions_survive_a_crash_in_mid_batch(spark, tmp_path, monkeypatch, after_storing):
+    job = Job(spark, tmp_path, sessions.start_sessions)
+    job.run([click(0), click(400)])
+    job.crash_in([click(200)], monkeypatch, after_storing)
+    job.run([click(600)])
+    assert values(sessions.read_sessions(spark, job.folder), "session_id", "events") == [(session_id(0), 4)]
+
+
+def test_the_files_that_a_batch_of_sessions_reads_do_not_grow_with_the_history(spark, tmp_path, monkeypatch):
+    changes_in, files_read = change_table.ChangeTable.changes_in, []
+
+    def counting(*arguments):
+        files_read.append(len((rows := changes_in(*arguments)).inputFiles()))
+        return rows
+
+    job = Job(spark, tmp_path, sessions.start_sessions)
+    with monkeypatch.context() as patched:
+        patched.setattr(change_table, "FOLDERS_PER_PART", 2)
+        patched.setattr(change_table.ChangeTable, "changes_in", counting)
+        job.run([click(week * 7 * DAY) for week in range(6)], *([click(second)] for second in (100, 200, 300, 400)))
+
+    assert max(files_read) == 2
+    assert values(sessions.read_sessions(spark, job.folder), "events") == [1] * 5 + [5]
+    assert sum(values(sessions.read_session_changes(spark, job.folder), "weight")) == 6
+
+
+@pytest.mark.parametrize("after_storing", [False, True])
+def test_new_rows_survive_a_crash_and_are_checked_against_their_own_days_only(
+    spark, tmp_path, monkeypatch, after_storing
+):
+    export = Path(write_parquet(tmp_path / "export.parquet", [click(0), click(DAY)]))
+    job = Job(spark, tmp_path, ingest.start_new_rows, known=spark.read.parquet(str(export)))
+    job.crash_in([click(0), click(5)], monkeypatch, after_storing)
+    # Damage that is made up for the test: reading either file again would fail.
+    for unneeded in (export, next(max(Path(job.folder, ingest.KNOWN_FOLDER).glob("*/day=*")).glob("*.parquet"))):
+        unneeded.write_bytes(b"not Parquet")
+    job.run([click(0), click(5), click(9)])
+    assert values(ingest.read_new_rows(spark, job.folder), "event_time") == [f"{utc(5)} UTC", f"{utc(9)} UTC"]
+
+
 def test_a_clock_that_steps_back_does_not_make_known_users_new(spark, tmp_path, monkeypatch):
     job = Job(spark, tmp_path, active_users.start_weekly_users)
     job.run([click(0)])
@@ -114,9 +155,16 @@ def delivered(time, at, user=1):
     return {"delivery_no": 1, "delivered_at": utc(at), **click(time, user)}
 
 
-@pytest.mark.parametrize("disorder_hours", [None, 1])
-def test_a_timely_event_lies_in_four_windows(spark, tmp_path, disorder_hours):
-    job = Job(spark, tmp_path, active_users.start_sliding_users, DELIVERY_SCHEMA, disorder_hours=disorder_hours)
+@pytest.mark.parametrize("days", [(90, 30, 0), (30, 90, 0)])
+def test_timely_events_count_in_whatever_order_they_are_delivered(spark, tmp_path, days):
+    job = Job(spark, tmp_path, active_users.start_sliding_users, DELIVERY_SCHEMA)
+    job.run(*([delivered(day * DAY, at=day * DAY)] for day in days))
+    starts = [kst(day * DAY - back) for day in sorted(days) for back in (2700, 1800, 900, 0)]
+    assert values(active_users.read_sliding_users(spark, job.folder)) == [(start, 1, 1) for start in starts]
+
+
+def test_a_timely_event_lies_in_four_windows(spark, tmp_path):
+    job = Job(spark, tmp_path, active_users.start_sliding_users, DELIVERY_SCHEMA)
     job.run([delivered(0, at=0), delivered(99 * DAY, at=0)], [delivered(900, at=900 + 2 * DAY)])
     assert values(active_users.read_sliding_users(spark, job.folder)) == [
         (kst(start), 1, events) for start, events in zip(range(-2700, 1800, 900), [1, 2, 2, 2, 1], strict=True)
