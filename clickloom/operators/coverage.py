@@ -3,30 +3,36 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.operators.runs import SUCCESS, run_records
+from clickloom.operators.runs import EXPIRE, LOAD, MERGE, RESESSIONIZE, SUCCESS, run_records
 
 
-def _latest_run_per_day(runs: DataFrame, run: Column) -> DataFrame:
-    """Per warehouse and covered `day` number: how many `loads` cover it and the greatest `run` of those.
+def _latest_per_day(runs: DataFrame, **latest: Column) -> DataFrame:
+    """Per warehouse and covered `day` number: how many `loads` cover it, and the greatest of each of `latest`.
 
-    Runs with the same range are merged first, so an hourly reload of a month is expanded only once.
+    Runs with the same days are merged first, so an hourly reload of a month is expanded only once.
     """
+    in_range = F.when(F.col("start_date") <= F.col("end_date"), F.sequence(*map(F.unix_date, ("start_date", "end_date"))))
     return (
-        runs.where(F.col("start_date") <= F.col("end_date"))
-        .groupBy("warehouse", "start_date", "end_date")
-        .agg(F.count("*").alias("loads"), F.max(run).alias("run"))
-        .withColumn("day", F.explode(F.sequence(F.unix_date("start_date"), F.unix_date("end_date"))))
+        runs.groupBy("warehouse", "start_date", "end_date", "days")
+        .agg(F.count_if(F.col("job") == LOAD).alias("loads"), *(F.max(run).alias(name) for name, run in latest.items()))
+        .withColumn("day", F.explode(F.coalesce(F.transform("days", lambda day: F.unix_date(day)), in_range)))
         .groupBy("warehouse", "day")
-        .agg(F.sum("loads").alias("loads"), F.max("run").alias("run"))
+        .agg(F.sum("loads").alias("loads"), *(F.max(name).alias(name) for name in latest))
     )
 
 
+def _loads_and_expiries(ledger: DataFrame) -> DataFrame:
+    """The runs that decide whether a day needs loading. Once its expiry has begun, a day counts as done."""
+    state = F.when(F.col("job") == EXPIRE, SUCCESS).otherwise(F.col("state"))
+    return run_records(ledger).where(F.col("job").isin(LOAD, EXPIRE)).withColumn("state", state)
+
+
 def backfill_ranges(ledger: DataFrame) -> DataFrame:
-    """The stretches of days that no run covers, or whose last-started run did not succeed.
+    """The stretches of days that no load covers, or whose last-started load did not succeed.
 
     Only days between a warehouse's first and last covered day are looked at.
     """
-    days = _latest_run_per_day(run_records(ledger), F.struct("started_at", "run_id", "state"))
+    days = _latest_per_day(_loads_and_expiries(ledger), run=F.struct("started_at", "run_id", "state"))
     by_day = Window.partitionBy("warehouse").orderBy("day")
     good = (F.col("run.state") == SUCCESS).cast("int")
     # Each covered day answers for itself and the uncovered days after it; a good day starts a new stretch.
@@ -48,14 +54,14 @@ def backfill_ranges(ledger: DataFrame) -> DataFrame:
 
 
 def unfinished_loads(ledger: DataFrame) -> DataFrame:
-    """What is left to do of each run that did not succeed: its stretches of days that no later run took on.
+    """What is left to do of each load that did not succeed: its stretches of days that no later load took on.
 
-    Each stretch comes with the run's gap and inputs, which is all that is needed to load it again.
+    Each stretch comes with the run's gap, inputs and options, which is all that is needed to load it again.
     """
-    run = F.struct("started_at", "run_id", "state", "session_gap_minutes", "inputs")
+    run = F.struct("started_at", "run_id", "state", "session_gap_minutes", "inputs", "options")
     place = F.row_number().over(Window.partitionBy("warehouse", "run").orderBy("day"))
     return (
-        _latest_run_per_day(run_records(ledger), run)
+        _latest_per_day(_loads_and_expiries(ledger), run=run)
         .where(F.col("run.state") != SUCCESS)
         .withColumn("stretch", F.col("day") - place)
         .groupBy("warehouse", "run", "stretch")
@@ -68,20 +74,26 @@ def unfinished_loads(ledger: DataFrame) -> DataFrame:
 
 
 def lineage(ledger: DataFrame) -> DataFrame:
-    """For every loaded day, the run that succeeded last, and whether its gap differs from the day before."""
-    days = _latest_run_per_day(
-        run_records(ledger).where(F.col("state") == SUCCESS),
-        F.struct("success_at", "run_id", "session_gap_minutes", "inputs"),
-    )
+    """For every loaded day, the load that succeeded last, the gap now in force, and whether the day before has another.
+
+    A day that only merges have filled names the last of those. Expired days are left out.
+    """
+    job = F.col("job")
+    days = _latest_per_day(
+        run_records(ledger).where((F.col("state") == SUCCESS) & job.isin(LOAD, MERGE, RESESSIONIZE, EXPIRE)),
+        run=F.struct(job == LOAD, job == MERGE, "success_at", "run_id", "inputs"),
+        rule=F.struct("success_at", "run_id", "session_gap_minutes"),
+        expired=job == EXPIRE,
+    ).where(~F.col("expired"))
     by_day = Window.partitionBy("warehouse").orderBy("day")
-    gap = F.col("run.session_gap_minutes")
+    gap = F.col("rule.session_gap_minutes")
     changed = (F.lag("day").over(by_day) == F.col("day") - 1) & (F.lag(gap).over(by_day) != gap)
     return days.select(
         "warehouse",
         F.date_from_unix_date("day").alias("event_date"),
         "loads",
         "run.run_id",
-        "run.session_gap_minutes",
+        gap,
         "run.inputs",
         F.coalesce(changed, F.lit(False)).alias("gap_changed"),
     )

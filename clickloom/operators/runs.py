@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions import times
-from clickloom.operators.skew import running_min, running_total
+from clickloom.operators.skew import running_min, running_total, skew_join
 
 STARTED, SUCCESS, FAILED, RECOVERED = STATES = ("started", "success", "failed", "recovered")
 
+LOAD, MERGE, RESESSIONIZE, COMPACT, EXPIRE, ERASE = "load", "merge", "resessionize", "compact", "expire", "erase"
+
 RUN = ("warehouse", "run_id")
 PARAMETERS = ("start_date", "end_date", "session_gap_minutes", "inputs")
 
@@ -28,10 +30,11 @@ def state_times() -> list[Column]:
 
 
 def run_records(ledger: DataFrame) -> DataFrame:
-    """One row per run with its `state_times`, its parameters, its `error_text` and its current `state`.
+    """One row per run with its `job`, `state_times`, parameters, `error_text` and current `state`.
 
     A failure always counts. A success counts unless the run had been given up as crashed before,
-    because another run may have written the same days since.
+    because another run may have written the same days since. `finished_at` is the time of the
+    success, unless that is unknown.
     """
     state = (
         F.when(F.col("failed_at").isNotNull(), FAILED)
@@ -44,18 +47,20 @@ def run_records(ledger: DataFrame) -> DataFrame:
         .groupBy(*RUN)
         .agg(
             *state_times(),
-            *(_logged(STARTED, name).alias(name) for name in PARAMETERS),
+            *(_logged(STARTED, name).alias(name) for name in (*PARAMETERS, "days", "options")),
+            F.coalesce(_logged(STARTED, "job"), F.lit(LOAD)).alias("job"),
             _logged(FAILED, "error_text").alias("error_text"),
+            F.when(~_logged(SUCCESS, "time_unknown").eqNullSafe(True), _logged(SUCCESS)).alias("finished_at"),
         )
         .withColumn("state", state)
     )
 
 
 def current_states(ledger: DataFrame) -> DataFrame:
-    """Every run's state, when it started and ended, what it was asked to load, and its error."""
+    """Every run's state, when it started and ended, what it was asked to load, its error and its job."""
     ended_at = F.coalesce("failed_at", F.least("success_at", "recovered_at"))
     return run_records(ledger).select(
-        *RUN, "state", "started_at", ended_at.alias("ended_at"), *PARAMETERS, "error_text"
+        *RUN, "state", "started_at", ended_at.alias("ended_at"), *PARAMETERS, "error_text", "job"
     )
 
 
@@ -84,12 +89,12 @@ def _minute(clock: str) -> Column:
 
 
 def reliability(ledger: DataFrame) -> DataFrame:
-    """Each warehouse's runs by state, and the exact median of the seconds that its successful runs took.
+    """Each warehouse's runs by state, and the exact median of the seconds that its successful loads took.
 
     Spark's own median would gather a warehouse's durations in one buffer. Here they are ranked in
     chunks of one second, and only the middle ones are kept.
     """
-    took = F.when(F.col("state") == SUCCESS, _micros_between("started_at", "success_at"))
+    took = F.when((F.col("state") == SUCCESS) & (F.col("job") == LOAD), _micros_between("started_at", "finished_at"))
     outcomes = run_records(ledger).groupBy("warehouse", "state", took.alias("took")).agg(F.count("*").alias("alike"))
 
     def runs_where(condition: Column) -> Column:
@@ -106,7 +111,7 @@ def reliability(ledger: DataFrame) -> DataFrame:
     ranked = running_total(outcomes, "rank", timed, ["warehouse"], whole_seconds, ["took"])
     in_the_middle = F.col("timed").between(2 * (F.col("rank") - F.col("alike")), 2 * F.col("rank"))
     return (
-        ranked.join(counts, "warehouse")
+        skew_join(ranked, counts, "warehouse")
         .groupBy("warehouse", "runs", *names.values())
         .agg((F.avg(F.when(in_the_middle, F.col("took"))) / MICROS).alias("median_seconds"))
     )
@@ -167,18 +172,18 @@ def _shared_days(one: Column, other: Column) -> Column:
 
 
 def repairs(ledger: DataFrame) -> DataFrame:
-    """For each failed or crashed run, the first later successful run whose days contain its own.
+    """For each failed or crashed load, the first later successful load whose days contain its own.
 
     Runs are many, but their day ranges are few. Containment is settled between distinct ranges;
     then, for each broken range, one backward pass over time carries the next success along.
     """
-    started = run_records(ledger).where(F.col("started_at").isNotNull())
+    started = run_records(ledger).where(F.col("started_at").isNotNull() & (F.col("job") == LOAD))
     broken = started.where(F.col("state").isin(FAILED, RECOVERED)).select(
         *RUN, "state", "started_at", F.struct("start_date", "end_date").alias("broken_range")
     )
     successes = started.where(F.col("state") == SUCCESS)
     candidates = successes.join(_containing_ranges(broken, successes), ["warehouse", "start_date", "end_date"]).select(
-        "warehouse", "broken_range", "started_at", F.struct("started_at", "run_id", "success_at").alias("candidate")
+        "warehouse", "broken_range", "started_at", F.struct("started_at", "run_id", "finished_at").alias("candidate")
     )
     # A broken run comes before the successes that started at the same moment, which are not later than it.
     latest_first = [F.desc("started_at"), F.col("candidate").isNotNull()]
@@ -194,7 +199,7 @@ def repairs(ledger: DataFrame) -> DataFrame:
         *RUN,
         "state",
         F.col("repair.run_id").alias("repair_run_id"),
-        (_micros_between("started_at", "repair.success_at") / MICROS).alias("repair_seconds"),
+        (_micros_between("started_at", "repair.finished_at") / MICROS).alias("repair_seconds"),
     )
 
 

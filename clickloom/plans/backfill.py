@@ -1,33 +1,53 @@
-"""The backfill: load again the days that failed and crashed runs left undone, as the ledger records them."""
+"""The backfill: load again the days that failed and crashed loads left undone, as the ledger records them."""
 
-from pyspark.sql import SparkSession
+import logging
+from dataclasses import dataclass, field
+
+from pyspark.sql import Row, SparkSession
 
 from clickloom.operators.coverage import unfinished_loads
 from clickloom.parameters import DayRange
-from clickloom.plans.load import Load, LoadResult, Reader, run_load, warehouse_name
-from clickloom.sources.exports import read_csv_events
+from clickloom.plans.load import Load, LoadResult, run_load, warehouse_name
+from clickloom.sources.catalog import CatalogTable
 from clickloom.sources.ledger import RunLedger
 
+log = logging.getLogger(__name__)
+
+
+@dataclass
+class BackfillResult:
+    """The repeats that succeeded, and the error of each stretch of days that is still to be loaded."""
+
+    loaded: list[LoadResult] = field(default_factory=list)
+    still_to_load: dict[DayRange, Exception] = field(default_factory=dict)
+
 
 def run_backfill(
-    spark: SparkSession, table_path: str, ledger_path: str, read: Reader = read_csv_events, **options: object
-) -> list[LoadResult]:
-    """Repeat the table's unfinished loads with their own inputs and gap, earliest days first.
+    spark: SparkSession, table_path: str, ledger_path: str | None = None, **unrecorded: object
+) -> BackfillResult:
+    """Repeat each of the table's unfinished loads once, as a run of its own and just as it was, earliest days first.
 
-    Days that a later run has loaded are left alone. `options` are the fields of `Load` that the
-    ledger does not record, such as `table`. The first load that fails stops the backfill.
+    Days that a later load has taken on, or that have expired, are left alone. A repeat that fails
+    does not stop the others. `unrecorded` are fields of `Load` for runs whose options the ledger lacks,
+    such as imported ones. The input's format is never guessed: without one, a stretch stays to be loaded.
     """
+    ledger_path, result = ledger_path or table_path, BackfillResult()
     history = RunLedger(spark, ledger_path).rows(warehouse_name(spark, table_path))
     # The stretches of one table never overlap, so there are at most as many as days.
-    loads = [
-        Load(
-            inputs=stretch.inputs,
-            table_path=table_path,
-            ledger_path=ledger_path,
-            days=DayRange(stretch.first_date, stretch.last_date),
-            gap_minutes=stretch.session_gap_minutes,
-            **options,
-        )
-        for stretch in unfinished_loads(history).orderBy("first_date").collect()
-    ]
-    return [run_load(spark, load, read) for load in loads]
+    for stretch in unfinished_loads(history).orderBy("first_date").collect():
+        days = DayRange(stretch.first_date, stretch.last_date)
+        options = {"input_format": None, "gap_minutes": stretch.session_gap_minutes, **unrecorded}
+        try:
+            load = Load(stretch.inputs, table_path, ledger_path, days, **options | _recorded(stretch.options))
+            result.loaded.append(run_load(spark, load))
+        except Exception as error:
+            log.error("the days from %s to %s are still to be loaded: %s", days.first, days.last, error)
+            result.still_to_load[days] = error
+    return result
+
+
+def _recorded(options: Row | None) -> dict[str, object]:
+    if options is None:
+        return {}
+    known = {name: value for name, value in options.asDict().items() if value is not None}
+    return {"table": CatalogTable(known.pop("database"), known.pop("table")), **known}

@@ -1,24 +1,25 @@
 """The load: export files become days of the session table, and the run is recorded in the ledger."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions import times
-from clickloom.operators.events import within_days
 from clickloom.operators.quality import faulty_lines
 from clickloom.operators.sessions import sessionize
 from clickloom.parameters import DEFAULT_GAP_MINUTES, DayRange, gap_seconds, input_paths, required_text
 from clickloom.sources.catalog import CatalogTable
 from clickloom.sources.day_folder import finish_rewrites, read_days, write_days
-from clickloom.sources.exports import read_csv_events
+from clickloom.sources.exports import read_csv_events, read_parquet_events
 from clickloom.sources.filesystem import SharedPath
 from clickloom.sources.ledger import RunLedger
 
 Reader = Callable[[SparkSession, Sequence[str]], DataFrame]
 
+READERS: dict[str, Reader] = {"csv": read_csv_events, "parquet": read_parquet_events}
+
 
 @dataclass(frozen=True)
 class Load:
@@ -34,6 +35,7 @@ class Load:
     strict: whether an event time that is not valid fails the load, rather than dropping the row.
     continue_sessions: whether sessions that are open in the table when `days` begin carry on. Without
         it, `inputs` must include the days before, or those sessions get a new id at midnight.
+    input_format: "csv" or "parquet".
     """
 
     inputs: Sequence[str]
@@ -45,6 +47,7 @@ class Load:
     repair_partitions: bool = True
     strict: bool = False
     continue_sessions: bool = False
+    input_format: str = "csv"
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "inputs", tuple(input_paths(self.inputs)))
@@ -53,6 +56,14 @@ class Load:
         if not isinstance(self.days, DayRange):
             raise ValueError(f"the range of days is required, but got {self.days!r}")
         gap_seconds(self.gap_minutes)
+        if self.input_format not in READERS:
+            raise ValueError(f"the input format must be one of {list(READERS)}, not {self.input_format!r}")
+
+    @property
+    def options(self) -> dict[str, object]:
+        """What the ledger records of the load besides its days, gap and inputs."""
+        switches = ("input_format", "strict", "continue_sessions", "repair_partitions")
+        return {name: getattr(self, name) for name in switches} | asdict(self.table)
 
 
 @dataclass(frozen=True)
@@ -65,7 +76,7 @@ def store_sessions(
     raw: DataFrame, table_path: str, days: DayRange | None = None, gap_minutes: int = DEFAULT_GAP_MINUTES
 ) -> int:
     """A load without ledger or catalog: form sessions over all of `raw`, store `days`, and return the row count."""
-    return write_days(within_days(sessionize(raw, gap_minutes), days), table_path)
+    return write_days(sessionize(raw, gap_minutes, days=days), table_path)
 
 
 def warehouse_name(spark: SparkSession, table_path: str) -> str:
@@ -73,16 +84,21 @@ def warehouse_name(spark: SparkSession, table_path: str) -> str:
     return str(SharedPath(spark, table_path))
 
 
-def run_load(spark: SparkSession, load: Load, read: Reader = read_csv_events) -> LoadResult:
-    """Carry out `load` under the ledger. After a failure or a crash, simply run the same load again."""
-    warehouse = warehouse_name(spark, load.table_path)
-    with RunLedger(spark, load.ledger_path).run(warehouse, load.days, load.gap_minutes, load.inputs) as run_id:
+def run_load(spark: SparkSession, load: Load, read: Reader | None = None) -> LoadResult:
+    """Carry out `load` under the ledger. After a failure or a crash, run the same load again, or a backfill.
+
+    `read` replaces the reader of the load's format. A backfill cannot repeat a reader that is not in `READERS`.
+    """
+    read = read or READERS[load.input_format]
+    options = load.options | {"input_format": {reader: name for name, reader in READERS.items()}.get(read)}
+    ledger, warehouse = RunLedger(spark, load.ledger_path), warehouse_name(spark, load.table_path)
+    with ledger.run(warehouse, load.days, load.gap_minutes, load.inputs, options=options) as run_id:
         load.table.create_if_missing(spark, load.table_path)
         earlier = _rows_just_before(spark, load) if load.continue_sessions else None
-        rows = sessionize(read(spark, load.inputs), load.gap_minutes, load.strict, earlier)
-        written = write_days(within_days(rows, load.days), load.table_path)
+        rows = sessionize(read(spark, load.inputs), load.gap_minutes, load.strict, earlier, load.days)
+        written = write_days(rows, load.table_path)
         if load.repair_partitions:
-            load.table.register_partitions(spark)
+            load.table.register_partitions(spark, load.table_path)
         else:
             load.table.refresh(spark)
     return LoadResult(run_id, written)

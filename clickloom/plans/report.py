@@ -6,7 +6,6 @@ from clickloom.operators.weekly import weekly_activity_of_table
 from clickloom.parameters import DayRange
 from clickloom.plans.load import Load, Reader, run_load
 from clickloom.sources.catalog import CatalogTable
-from clickloom.sources.exports import read_csv_events
 from clickloom.sources.scratch import checkpoint
 
 PREVIEW_ROWS = 200
@@ -30,7 +29,7 @@ def preview(title: str, report: DataFrame) -> None:
     report.show(PREVIEW_ROWS, truncate=False)
 
 
-def load_then_report(spark: SparkSession, load: Load, read: Reader = read_csv_events, show: bool = True) -> DataFrame:
+def load_then_report(spark: SparkSession, load: Load, read: Reader | None = None, show: bool = True) -> DataFrame:
     """Run `load` and, only if it succeeds, report on the days that it loaded."""
     run_load(spark, load, read)
     return run_report(spark, load.table, load.days, show)

@@ -49,9 +49,11 @@ def read_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet_events(spark, table_path(data_dir, "shop_events"))
 
 
-def read_events(spark: SparkSession, data_dir: str, name: str = "shop_events") -> DataFrame:
+def read_events(
+    spark: SparkSession, data_dir: str, name: str = "shop_events", days: DayRange | None = None
+) -> DataFrame:
     """The usable events of the main export, or of another table with the source columns."""
-    return usable_events(read_table(spark, data_dir, name))
+    return usable_events(read_table(spark, data_dir, name), days=days)
 
 
 def unpack_export(spark: SparkSession, data_dir: str) -> tuple[str, list[str]]:
@@ -60,12 +62,21 @@ def unpack_export(spark: SparkSession, data_dir: str) -> tuple[str, list[str]]:
     return root, unpack_lines(read_table(spark, data_dir, "event_csv_lines"), root)
 
 
+def unused_name() -> CatalogTable:
+    return CatalogTable(table=f"session_events_{uuid.uuid4().hex}")
+
+
 def new_table(spark: SparkSession) -> tuple[str, CatalogTable]:
     """An empty folder and an unused catalog name for a session table."""
-    return work_folder(spark, "table"), CatalogTable(table=f"session_events_{uuid.uuid4().hex}")
+    return work_folder(spark, "table"), unused_name()
 
 
-def first_load(spark: SparkSession, inputs: list[str]) -> Load:
+def first_load(spark: SparkSession, inputs: list[str], input_format: str = "csv") -> Load:
     """A load of the report days into a new table, which keeps its ledger in its own folder."""
     folder, table = new_table(spark)
-    return Load(inputs, table_path=folder, ledger_path=folder, days=REPORT_DAYS, table=table)
+    return Load(inputs, table_path=folder, ledger_path=folder, days=REPORT_DAYS, table=table, input_format=input_format)
+
+
+def first_load_of_export(spark: SparkSession, data_dir: str) -> Load:
+    """`first_load` of the main export."""
+    return first_load(spark, [table_path(data_dir, "shop_events")], "parquet")

@@ -20,6 +20,7 @@ from clickloom.queries.dataset import (
     MONTHS,
     REPORT_DAYS,
     first_load,
+    first_load_of_export,
     new_table,
     read_export,
     read_table,
@@ -152,7 +153,7 @@ def load_next_period(spark: SparkSession, data_dir: str) -> DataFrame:
     A session that began before even that extra day still gets a new id. The result counts the catalog
     table's rows of each day and session.
     """
-    load = first_load(spark, [table_path(data_dir, "shop_events")])
+    load = first_load_of_export(spark, data_dir)
     november = int(datetime(2019, 11, 1, tzinfo=UTC).timestamp())
     return _load_by_month(spark, load, october_until=november, november_from=november - times.DAY)
 
@@ -172,7 +173,7 @@ def load_continuing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     No input is read twice, and sessions of any length keep their id, so the table equals that of one
     load of both months. The result counts its rows of each day and session.
     """
-    load = replace(first_load(spark, [table_path(data_dir, "shop_events")]), continue_sessions=True)
+    load = replace(first_load_of_export(spark, data_dir), continue_sessions=True)
     november = times.seoul_midnight(MONTHS["2019-11"].first)
     return _load_by_month(spark, load, october_until=november, november_from=november)
 

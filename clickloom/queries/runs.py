@@ -19,7 +19,7 @@ def run_states(spark: SparkSession, data_dir: str) -> DataFrame:
     A logged failure always counts. Otherwise the earlier of success and recovery does, and a run with
     neither is still 'started'.
     """
-    return runs.current_states(read_table(spark, data_dir, "run_ledger"))
+    return runs.current_states(read_table(spark, data_dir, "run_ledger")).drop("job")
 
 
 RUN_STATES_SQL = f"""{sql.WITH_RUNS}
@@ -37,7 +37,7 @@ def recover_crashed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ledger = RunLedger(spark, work_folder(spark, "ledger"))
     ledger.append(read_table(spark, data_dir, "run_ledger"))
-    return ledger.recover().drop("ended_at", "inputs", "error_text")
+    return ledger.recover().drop("ended_at", "inputs", "error_text", "job")
 
 
 RECOVER_CRASHED_RUNS_SQL = f"""{sql.WITH_RUNS}
@@ -83,8 +83,8 @@ IMPORT_RUN_MARKERS_SQL = f"""
 SELECT warehouse, state, count(*) AS runs, min(start_date) AS first_date, max(end_date) AS last_date
 FROM (SELECT warehouse, run_id, min(start_date) AS start_date, max(end_date) AS end_date,
              arg_min(state, list_position(['failed', 'success', 'recovered', 'started'], state)) AS state
-      FROM ({READ_RUN_MARKERS_SQL}) GROUP BY ALL)
-WHERE state IS NOT NULL GROUP BY ALL"""
+      FROM ({READ_RUN_MARKERS_SQL}) m WHERE m.state IN ('started', 'success', 'failed', 'recovered') GROUP BY ALL)
+GROUP BY ALL"""
 
 
 def days_to_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def loads_to_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per run and stretch of its days that no later run has taken on. The backfill job works
     through these.
     """
-    return coverage.unfinished_loads(read_table(spark, data_dir, "run_ledger"))
+    return coverage.unfinished_loads(read_table(spark, data_dir, "run_ledger")).drop("options")
 
 
 LOADS_TO_REPEAT_SQL = f"""{_WITH_COVERED_DAYS},

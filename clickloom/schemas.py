@@ -51,7 +51,17 @@ APP_EVENT_SCHEMA = _schema(event_id=T.LongType(), ts=T.TimestampNTZType(), user_
 # One line of an export file.
 LINE_SCHEMA = _schema(file_path=T.StringType(), line_no=T.LongType(), line_text=T.StringType())
 
-# One change of state of a load run.
+# How a load reads and registers its data. With its days, gap and inputs, this is all that is needed to repeat it.
+LOAD_OPTIONS_SCHEMA = _schema(
+    input_format=T.StringType(),
+    strict=T.BooleanType(),
+    continue_sessions=T.BooleanType(),
+    repair_partitions=T.BooleanType(),
+    database=T.StringType(),
+    table=T.StringType(),
+)
+
+# One change of state of a run. Ledgers of other loaders end with error_text; the later columns then read as null.
 LEDGER_SCHEMA = _schema(
     run_id=T.StringType(),
     warehouse=T.StringType(),
@@ -62,6 +72,13 @@ LEDGER_SCHEMA = _schema(
     session_gap_minutes=T.IntegerType(),
     inputs=T.ArrayType(T.StringType()),
     error_text=T.StringType(),
+    # What the run does. Null stands for a load.
+    job=T.StringType(),
+    # The days that an upkeep job works on, in place of a range.
+    days=T.ArrayType(T.DateType()),
+    options=LOAD_OPTIONS_SCHEMA,
+    # Whether logged_at only stands in for a time that was never recorded.
+    time_unknown=T.BooleanType(),
 )
 
 # One JSON marker file of a load run.

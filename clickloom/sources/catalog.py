@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.parameters import required_text
 from clickloom.schemas import TABLE_SCHEMA
+from clickloom.sources.day_folder import retired_days
 from clickloom.sources.filesystem import SharedPath
 
 DEFAULT_DATABASE = "default"
@@ -56,9 +57,12 @@ class CatalogTable:
         description = json.loads(spark.sql(f"DESCRIBE EXTENDED {self.sql_name} AS JSON").first()[0])
         return str(SharedPath(spark, description["location"]))
 
-    def register_partitions(self, spark: SparkSession) -> None:
-        """Enter every day folder in the catalog, without reading or writing any data."""
+    def register_partitions(self, spark: SparkSession, path: str | None = None) -> None:
+        """Enter every day folder in the catalog and take the retired ones out, without reading or writing any data."""
         spark.catalog.recoverPartitions(self.sql_name)
+        if retired := retired_days(spark, path or self.location(spark)):
+            partitions = ", ".join(f"PARTITION (event_date = '{day}')" for day in retired)
+            spark.sql(f"ALTER TABLE {self.sql_name} DROP IF EXISTS {partitions}")
 
     def refresh(self, spark: SparkSession) -> None:
         """Forget the cached file lists, after the files of registered days have been replaced."""

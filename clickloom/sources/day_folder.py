@@ -2,10 +2,14 @@
 
 A table has one writer at a time. Folders whose names begin with an underscore, such as the
 ledger's `_jobs`, may lie beside the days; Spark does not take them for data.
+
+The library never deletes from a table that it was handed. A day that has expired or lost all its
+rows is *retired* instead: it is no longer read, and `leftovers` lists its folder for removal.
 """
 
 import logging
 from collections.abc import Collection, Mapping
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,11 +22,57 @@ log = logging.getLogger(__name__)
 
 REWRITES_FOLDER = "_rewrites"
 STAGED_ROWS, READY_MARK, DONE_MARK = "rows", "READY", "DONE"
+RETIRED_MARK = "_RETIRED"
+
+# Holds what is known of expired days, in a folder that is named for the first day that was kept.
+EXPIRED_FOLDER = "_expired"
 
 
 def read_days(spark: SparkSession, path: str) -> DataFrame:
     """The table at `path`, without a catalog. A filter on `event_date` skips the other days' files."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(path)
+    rows, retired = spark.read.schema(TABLE_SCHEMA).parquet(path), retired_days(spark, path)
+    return rows.where(~F.col("event_date").isin(retired)) if retired else rows
+
+
+def stored_days(spark: SparkSession, path: str) -> list[date]:
+    """The days that have rows, in order."""
+    days = map(date.fromisoformat, SharedPath(spark, path).partition_values("event_date"))
+    return sorted(set(days) - set(retired_days(spark, path)))
+
+
+def retired_days(spark: SparkSession, path: str) -> list[date]:
+    marks = SharedPath(spark, path).glob(f"event_date=*/{RETIRED_MARK}")
+    return [date.fromisoformat(mark.parent.name.removeprefix("event_date=")) for mark in marks]
+
+
+def retire_days(spark: SparkSession, path: str, days: Collection[date]) -> None:
+    """Take stored days out of the table. The mark goes with the folder if such a day is written again."""
+    folder = SharedPath(spark, path)
+    for day in days:
+        (folder / f"event_date={day}/{RETIRED_MARK}").touch()
+
+
+def first_kept_day(spark: SparkSession, path: str) -> date | None:
+    """The day before which all days have expired, or None if none has."""
+    cuts = (SharedPath(spark, path) / EXPIRED_FOLDER).partition_values("before")
+    return date.fromisoformat(cuts[-1]) if cuts else None
+
+
+def unexpired(rows: DataFrame, path: str) -> DataFrame:
+    """The `rows` whose day has not expired in the table at `path`."""
+    first = first_kept_day(rows.sparkSession, path)
+    return rows if first is None else rows.where(F.col("event_date") >= first)
+
+
+def leftovers(spark: SparkSession, path: str) -> list[SharedPath]:
+    """The folders that the table no longer needs: retired days, copies of past rewrites and outdated summaries.
+
+    They may be removed whenever no job is writing to the table.
+    """
+    folder = SharedPath(spark, path)
+    days = [folder / f"event_date={day}" for day in retired_days(spark, path)]
+    copies = [stage for stage in (folder / REWRITES_FOLDER).children() if not (stage / READY_MARK).exists()]
+    return days + copies + (folder / EXPIRED_FOLDER).glob("before=*")[:-1]
 
 
 def view_days(spark: SparkSession, path: str, view_name: str) -> DataFrame:
@@ -39,11 +89,12 @@ def on_days(table: DataFrame, day_numbers: Collection[int]) -> DataFrame:
 def write_days(rows: DataFrame, path: str) -> int:
     """Replace the stored days for which `rows` has any, leave all others, and return the row count.
 
-    Writing the same rows again changes nothing. A day that gets no rows keeps what it had.
+    Writing the same rows again changes nothing. A day that gets no rows keeps what it had, and rows
+    of days that have expired are not stored.
     """
     finish_rewrites(rows.sparkSession, path)
     written = Observation()
-    _overwrite_days(_by_day(rows).observe(written, F.count(F.lit(1)).alias("rows")), path)
+    _overwrite_days(_by_day(unexpired(rows, path)).observe(written, F.count(F.lit(1)).alias("rows")), path)
     return written.get["rows"]
 
 
@@ -57,7 +108,11 @@ def rewrite_days(rows: DataFrame, path: str, files_per_day: Mapping[int, int] |
     `files_per_day` maps the number of each day in `rows` to the most files that it may have.
     """
     stage = OwnFolder(SharedPath(rows.sparkSession, path) / REWRITES_FOLDER, "rewrite")
-    rows.write.parquet(str(stage / STAGED_ROWS))
+    try:
+        rows.write.parquet(str(stage / STAGED_ROWS))
+    except BaseException:
+        stage.remove()
+        raise
     (stage / READY_MARK).touch()
     _publish(rows.sparkSession, stage, path, files_per_day)
     stage.remove()

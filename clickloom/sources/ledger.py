@@ -2,16 +2,16 @@
 
 import logging
 import secrets
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.operators.runs import FAILED, RECOVERED, RUN, STARTED, SUCCESS, current_states, runs_in_state
+from clickloom.operators.runs import FAILED, LOAD, RECOVERED, RUN, STARTED, SUCCESS, current_states, runs_in_state
 from clickloom.parameters import DayRange
-from clickloom.schemas import LEDGER_SCHEMA
+from clickloom.schemas import LEDGER_SCHEMA, LOAD_OPTIONS_SCHEMA
 from clickloom.sources.filesystem import SharedPath
 
 log = logging.getLogger(__name__)
@@ -20,6 +20,21 @@ log = logging.getLogger(__name__)
 LEDGER_FOLDER = "_jobs/ledger"
 
 
+# The days of a run: a range, a list, or None if it names none.
+Days = DayRange | Sequence[date] | None
+
+
+def as_ledger_rows(rows: DataFrame) -> DataFrame:
+    """`rows` in exactly the ledger's columns. Those that they lack are null."""
+    given = set(rows.columns)
+    return rows.selectExpr(
+        *(
+            f"CAST({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in LEDGER_SCHEMA
+        )
+    )
+
+
 def _now() -> Column:
     return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
@@ -37,7 +52,7 @@ class RunLedger:
     def rows(self, warehouse: str | None = None) -> DataFrame:
         """The rows logged so far for `warehouse`, or for all warehouses."""
         if not self._path.exists():
-            return self._complete(self._spark.range(0))
+            return as_ledger_rows(self._spark.range(0))
         rows = self._spark.read.schema(LEDGER_SCHEMA).parquet(str(self._path), recursiveFileLookup=True)
         return rows if warehouse is None else rows.where(F.col("warehouse") == warehouse)
 
@@ -54,7 +69,7 @@ class RunLedger:
         """Add `rows`; ledger columns that they lack are null. Earlier rows are never changed."""
         # Writers of one folder share Spark's staging area, so every append gets a folder of its own.
         entry = self._path / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{secrets.token_hex(8)}"
-        self._complete(rows).write.parquet(str(entry))
+        as_ledger_rows(rows).write.parquet(str(entry))
 
     def recover(self, warehouse: str | None = None) -> DataFrame:
         """Mark the open runs of `warehouse`, or of all warehouses, as recovered, and return their new states."""
@@ -62,19 +77,26 @@ class RunLedger:
         self._mark_recovered(warehouse, now)
         return runs_in_state(self.rows(), RECOVERED).where(F.col("ended_at") == now)
 
-    def start(self, warehouse: str, days: DayRange | None, gap_minutes: int, inputs: Sequence[str]) -> str:
+    def start(
+        self,
+        warehouse: str,
+        days: Days,
+        gap_minutes: int | None,
+        inputs: Sequence[str],
+        job: str = LOAD,
+        options: Mapping[str, object] | None = None,
+    ) -> str:
         """Recover the warehouse's crashed runs, record a new run with its parameters, and return its id."""
         self._mark_recovered(warehouse, _now())
         run_id = f"{datetime.now(UTC).date()}_{secrets.token_hex(4)}"
-        self._record(
-            warehouse,
-            run_id,
-            STARTED,
-            start_date=days.first if days else None,
-            end_date=days.last if days else None,
-            session_gap_minutes=gap_minutes,
-            inputs=list(inputs),
-        )
+        details = {"job": job, "session_gap_minutes": gap_minutes, "inputs": list(inputs)}
+        if isinstance(days, DayRange):
+            details |= {"start_date": days.first, "end_date": days.last}
+        elif days:
+            details["days"] = F.split(F.lit(",".join(map(str, days))), ",")
+        if options:
+            details["options"] = F.struct(*(F.lit(options[name]) for name in LOAD_OPTIONS_SCHEMA.names))
+        self._record(warehouse, run_id, STARTED, **details)
         return run_id
 
     def succeed(self, warehouse: str, run_id: str) -> None:
@@ -86,9 +108,17 @@ class RunLedger:
         self._record_end(warehouse, run_id, FAILED, error_text=str(error) or type(error).__name__)
 
     @contextmanager
-    def run(self, warehouse: str, days: DayRange | None, gap_minutes: int, inputs: Sequence[str]) -> Iterator[str]:
+    def run(
+        self,
+        warehouse: str,
+        days: Days,
+        gap_minutes: int | None,
+        inputs: Sequence[str],
+        job: str = LOAD,
+        options: Mapping[str, object] | None = None,
+    ) -> Iterator[str]:
         """Record the work of a `with` block as one run. Its error, if any, is raised unchanged."""
-        run_id = self.start(warehouse, days, gap_minutes, inputs)
+        run_id = self.start(warehouse, days, gap_minutes, inputs, job, options)
         try:
             yield run_id
         except BaseException as error:
@@ -115,13 +145,3 @@ class RunLedger:
         one_row = self._spark.range(1, numPartitions=1)
         self.append(one_row.select(*(F.lit(value).alias(name) for name, value in values.items())))
         log.info("run %s of %s: %s", run_id, warehouse, state)
-
-    @staticmethod
-    def _complete(rows: DataFrame) -> DataFrame:
-        given = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) {field.name}"
-                for field in LEDGER_SCHEMA
-            )
-        )

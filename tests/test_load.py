@@ -9,15 +9,15 @@ from pyspark.errors import AnalysisException, PySparkException
 from clickloom.operators.quality import audit_sessions, reconcile
 from clickloom.operators.sessions import sessionize
 from clickloom.parameters import DayRange
-from clickloom.plans.backfill import run_backfill
-from clickloom.plans.load import Load, run_load, store_sessions
+from clickloom.plans.backfill import BackfillResult, run_backfill
+from clickloom.plans.load import Load, run_load, store_sessions, warehouse_name
 from clickloom.plans.report import load_then_report, run_report
 from clickloom.plans.requests import run_requests
 from clickloom.schemas import REQUEST_SCHEMA, TABLE_SCHEMA
 from clickloom.sources.catalog import CatalogTable
 from clickloom.sources.day_folder import read_days, view_days
 from clickloom.sources.ledger import RunLedger
-from tests.rows import DAY, MIDNIGHT, click, files_by_day, frame, october, session_id, values, write_csv
+from tests.rows import DAY, MIDNIGHT, click, files_by_day, frame, october, session_id, values, write_csv, write_parquet
 
 OCTOBER = DayRange("2019-10-01", "2019-10-31")
 
@@ -112,12 +112,35 @@ def test_a_backfill_repeats_only_the_days_that_no_later_run_has_loaded(spark, lo
     run_load(spark, replace(load, days=one_day(2)))
     write_csv(delayed, [click(second, user=2) for second in (0, 600, DAY, 2 * DAY)])
 
-    repeated = run_backfill(spark, load.table_path, load.ledger_path, table=load.table)
+    repeated = run_backfill(spark, load.table_path, load.ledger_path)
 
-    assert [result.written_rows for result in repeated] == [2, 1]
+    assert [result.written_rows for result in repeated.loaded] == [2, 1]
     wanted = [session_id(DAY), session_id(0, 2), session_id(0, 2), session_id(2 * DAY, 2)]
     assert values(load.table.read(spark), "session_id") == wanted
-    assert run_backfill(spark, load.table_path, load.ledger_path, table=load.table) == []
+    assert run_backfill(spark, load.table_path) == BackfillResult()
+
+
+def test_a_backfill_takes_all_options_from_the_ledger_and_goes_on_past_a_failure(spark, load, tmp_path):
+    def day_load(day, rows, **options):
+        export = write_parquet(tmp_path / f"{day}.parquet", rows)
+        return replace(load, inputs=[export], days=one_day(day), input_format="parquet", **options)
+
+    run_load(spark, day_load(2, [click(MIDNIGHT + DAY - 1)]))
+    ledger = RunLedger(spark, load.ledger_path)
+    for dead in (day_load(1, [click("noon")], strict=True), day_load(3, [click(MIDNIGHT + DAY)], continue_sessions=True)):
+        ledger.start(warehouse_name(spark, dead.table_path), dead.days, 5, dead.inputs, options=dead.options)
+
+    repeated = run_backfill(spark, load.table_path)
+
+    assert list(repeated.still_to_load) == [one_day(1)] and "not valid" in str(repeated.still_to_load[one_day(1)])
+    assert values(load.table.read(spark), "session_id") == [session_id(MIDNIGHT + DAY - 1)] * 2
+    assert values(ledger.states(), "state") == ["failed", "recovered", "recovered", "success", "success"]
+
+
+def test_a_backfill_never_guesses_the_format_of_the_input(spark, load):
+    RunLedger(spark, load.ledger_path).start(warehouse_name(spark, load.table_path), load.days, 5, load.inputs)
+    assert list(run_backfill(spark, load.table_path).still_to_load) == [load.days]
+    assert run_backfill(spark, load.table_path, input_format="csv", table=load.table).loaded[0].written_rows == 3
 
 
 def test_a_catalog_name_that_stands_for_another_folder_is_refused(spark, load, tmp_path):
