@@ -4,11 +4,17 @@ Loaders that keep such markers move a run's folder when its state changes, witho
 body. So the path tells the state, and the body tells only the parameters or the error.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions import times
-from clickloom.operators.runs import FAILED, PARAMETERS, RUN, STARTED
+from clickloom.operators.runs import FAILED, PARAMETERS, RUN, STARTED, STATES
+from clickloom.schemas import MARKER_SCHEMA
+from clickloom.sources.filesystem import SharedPath
+from clickloom.sources.ledger import as_ledger_rows
+from clickloom.sources.scratch import small_table
 
 MARKER_GLOB = "_jobs/state=*/*/marker.json"
 MARKER_PATH = r"(?s)\A(.+)/_jobs/state=([^/]+)/([^/]+)/marker\.json\z"
@@ -23,14 +29,16 @@ INSTANT_SHAPE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 def read_marker_files(spark: SparkSession, warehouses: str) -> DataFrame:
     """`marker_path`, `modified_at` and `body` of the markers below `warehouses`, a folder or a glob.
 
-    Spark passes over files of length zero.
+    Spark lists files of length zero but gives no row for them. Such a marker is what a run leaves if
+    it crashes while writing it, so those few are looked up and added with an empty body.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{warehouses}/{MARKER_GLOB}")
-    return files.select(
-        F.col("path").alias("marker_path"),
-        times.utc_clock("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
-    )
+    listed = small_table(spark, [(uri.replace(":///", ":/", 1),) for uri in files.inputFiles()], "uri string")
+    unread = listed.subtract(files.select(F.regexp_replace("_metadata.file_path", r"\A(\w+):///", "$1:/")))
+    empty = [SharedPath(spark, unquote(row.uri)) for row in unread.collect()]
+    written = files.select("path", times.utc_clock("modificationTime"), F.col("content").cast("string"))
+    blank = small_table(spark, [(str(path), path.modified_at(), "") for path in empty], MARKER_SCHEMA.toDDL())
+    return blank.union(written)
 
 
 def parse_markers(markers: DataFrame) -> DataFrame:
@@ -42,9 +50,11 @@ def markers_as_ledger(markers: DataFrame) -> DataFrame:
     """The markers as rows for `RunLedger.append`, so that the ledger reports cover their runs too.
 
     A move leaves no trace of its time, so a success or recovery is logged at the time of the run's
-    start. A failed marker was rewritten and has lost the start; it gives only the failed row.
+    start and marked `time_unknown`, which keeps it out of all durations. A failed marker was rewritten
+    and has lost the start; it gives only the failed row. Markers of unknown states are ignored.
     """
-    runs = _parsed(markers).withColumn("logged_at", F.coalesce("marked_at", "modified_at"))
+    runs = _parsed(markers).where(F.col("state").isin(*STATES))
+    runs = runs.withColumn("logged_at", F.coalesce("marked_at", "modified_at"))
     starts = (
         runs.where(F.col("state") != FAILED)
         .groupBy(*RUN)
@@ -53,7 +63,8 @@ def markers_as_ledger(markers: DataFrame) -> DataFrame:
         .drop("readable")
     )
     ends = runs.where(F.col("state") != STARTED).select(*RUN, "state", "logged_at", "error_text")
-    return starts.unionByName(ends, allowMissingColumns=True)
+    ends = ends.withColumn("time_unknown", F.col("state") != FAILED)
+    return as_ledger_rows(starts.unionByName(ends, allowMissingColumns=True))
 
 
 def _parsed(markers: DataFrame) -> DataFrame:

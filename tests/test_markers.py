@@ -3,10 +3,10 @@
 import json
 from datetime import datetime
 
-from clickloom.operators.runs import current_states
-from clickloom.schemas import MARKER_SCHEMA
+from clickloom.operators.runs import current_states, reliability, repairs
+from clickloom.schemas import LEDGER_SCHEMA, MARKER_SCHEMA
 from clickloom.sources.markers import markers_as_ledger, parse_markers, read_marker_files
-from tests.rows import frame, october, utc, values
+from tests.rows import frame, october, run, utc, values
 
 STARTED_BODY = json.dumps(
     {
@@ -79,3 +79,22 @@ def test_marker_files_are_found_below_their_warehouses(spark, tmp_path):
         (f"file:{tmp_path}/east", "success", october(1)),
         (f"file:{tmp_path}/west", "started", october(1)),
     ]
+
+
+def test_imported_runs_change_no_duration_and_unknown_states_are_ignored(spark):
+    markers = frame(spark, [marker(STARTED_BODY), marker(STARTED_BODY, "archived", "old")], MARKER_SCHEMA)
+    own = run("timed", warehouse="lake/w", started=0, success=60) + run("broken", (1, 2), "lake/w", started=0, failed=9)
+    ledger = markers_as_ledger(markers).union(frame(spark, own, LEDGER_SCHEMA))
+    assert values(reliability(ledger), "runs", "open_runs", "median_seconds") == [(3, 0, 60.0)]
+    assert values(repairs(ledger), "repair_run_id", "repair_seconds") == [("r", None)]
+
+
+def test_an_empty_marker_file_comes_in_as_an_open_run(spark, tmp_path):
+    for run_id, body in (("cut short", ""), ("100% whole", STARTED_BODY)):
+        folder = tmp_path / "_jobs" / "state=started" / run_id
+        folder.mkdir(parents=True)
+        (folder / "marker.json").write_text(body)
+    states = current_states(markers_as_ledger(read_marker_files(spark, str(tmp_path))))
+    assert values(states, "warehouse", "run_id", "state") == [
+        (f"file:{tmp_path}", run_id, "started") for run_id in ("100% whole", "cut short")
+    ]
