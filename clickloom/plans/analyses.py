@@ -1,7 +1,19 @@
-"""Run an analysis on the stored session table. Each has the name of the ready-made query that describes it."""
+"""Run an analysis on some days of the stored table. Each has the name of the ready-made query that describes it.
 
-from pyspark.sql import DataFrame
+Cutting the table down to the days first would make old users look new and cut sessions in two. So each
+analysis says which events it *reads*, and which rows of its result it then *keeps*. Those that look at
+history give the rows that the whole table would give; the others take the range's events or whole sessions.
+"""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clickloom.functions import times
 from clickloom.models import product_vectors, recommendations, robots, segments, session_gap
 from clickloom.operators import (
     baskets,
@@ -15,59 +27,119 @@ from clickloom.operators import (
     walks,
     weekly,
 )
-from clickloom.operators.events import stored_events, within_days
-from clickloom.parameters import DEFAULT_GAP_MINUTES, DayRange
-
-BY_EVENTS = {
-    "activity_streaks": engagement.streaks,
-    "approx_audience_overlap": estimates.audience_overlap,
-    "approx_pause_quantiles": estimates.pause_quantiles,
-    "learn_session_gap": session_gap.fit_session_gap,
-    "pause_histogram": pauses.histogram,
-    "recommend_products": recommendations.recommend,
-    "session_gap_sweep": pauses.gap_sweep,
-    "weekly_active_days": engagement.active_days_per_week,
-    "weekly_growth_accounting": engagement.growth_accounting,
-    "weekly_retention": engagement.retention,
-    "weekly_top_products": commerce.top_products,
-}
+from clickloom.operators.events import stored_events
+from clickloom.operators.sessions import AS_STORED, attach_sessions
+from clickloom.operators.skew import with_row_index
+from clickloom.parameters import DayRange
+
+Condition = Callable[[DayRange], Column]
+
+
+def _all(_: DayRange) -> Column:
+    return F.lit(True)
+
+
+def _on_the_days(days: DayRange, day: str = "event_date") -> Column:
+    return F.col(day).cast("date").between(days.first, days.last)
+
+
+def _with_the_week_before(days: DayRange) -> Column:
+    # One day more allows for a change of the clocks within that week.
+    return F.col("event_date").between(days.first - timedelta(days=8), days.last)
+
+
+def _from_the_first_day(days: DayRange) -> Column:
+    return F.col("event_date") >= days.first
+
+
+def _through_the_last_week(days: DayRange) -> Column:
+    return times.week_start("event_date") <= days.last
 
-BY_SESSIONS = {
-    "abandoned_carts": commerce.abandoned,
-    "frequent_department_sequences": sequences.department_sequences,
-    "peak_concurrent_sessions": visits.concurrency,
-    "product_browse_rank": walks.browse_rank,
-    "product_vectors_from_sessions": product_vectors.learn_product_vectors,
-    "products_carted_together": baskets.carted_together,
-    "products_viewed_next": journeys.viewed_next,
-    "purchase_attribution": commerce.attribution,
-    "purchase_chance_by_product": walks.purchase_chance,
-    "robot_scores": robots.score_robots,
-    "session_funnel": commerce.funnel,
-    "session_summary": visits.summarize_sessions,
-    "sessions_across_midnight": visits.multi_day_sessions,
-    "source_session_agreement": visits.token_agreement,
-    "top_session_paths": journeys.common_paths,
-    "user_profiles": visits.profile_users,
-    "user_segments": segments.segment_users,
-    "wau_by_segment": weekly.weekly_activity_by_segment,
-    "wau_without_robots": weekly.weekly_activity_without_robots,
-    "weekly_session_lengths": visits.session_lengths,
+
+def _of_sessions_that_start(days: DayRange) -> Column:
+    return _from_the_first_day(days) & times.seoul_date("session_start").between(days.first, days.last)
+
+
+def _in_the_weeks(days: DayRange, week: str = "week_start_kst") -> Column:
+    return F.col(week).cast("date").between(days.first - timedelta(days=days.first.weekday()), days.last)
+
+
+def _at_the_utc_time(days: DayRange, clock: str) -> Column:
+    return times.seoul_date(times.epoch_second(clock)).between(days.first, days.last)
+
+
+def _overlapping(days: DayRange) -> Column:
+    return (F.col("first_date") <= days.last) & (F.col("last_date") >= days.first)
+
+
+@dataclass(frozen=True)
+class Analysis:
+    compute: Callable[[DataFrame], DataFrame]
+    reads: Condition = _on_the_days
+    keeps: Condition = _all
+
+
+def _of_sessions(
+    compute: Callable[..., DataFrame], reads: Condition = _of_sessions_that_start, keeps: Condition = _all
+) -> Analysis:
+    return Analysis(partial(compute, gap_minutes=AS_STORED), reads, keeps)
+
+
+BY_RANGE = {
+    "abandoned_carts": _of_sessions(
+        commerce.abandoned, _from_the_first_day, partial(_at_the_utc_time, clock="carted_at_utc")
+    ),
+    "activity_streaks": Analysis(engagement.streaks, _all, _overlapping),
+    "approx_audience_overlap": Analysis(estimates.audience_overlap),
+    "approx_pause_quantiles": Analysis(estimates.pause_quantiles, _through_the_last_week, _in_the_weeks),
+    "frequent_department_sequences": _of_sessions(sequences.department_sequences),
+    "learn_session_gap": Analysis(session_gap.fit_session_gap),
+    "pause_histogram": Analysis(pauses.histogram),
+    "peak_concurrent_sessions": _of_sessions(visits.concurrency, _all, partial(_on_the_days, day="hour_kst")),
+    "product_browse_rank": _of_sessions(walks.browse_rank),
+    "product_vectors_from_sessions": _of_sessions(product_vectors.learn_product_vectors),
+    "products_carted_together": _of_sessions(baskets.carted_together),
+    "products_viewed_next": _of_sessions(journeys.viewed_next),
+    "purchase_attribution": _of_sessions(
+        commerce.attribution, _with_the_week_before, partial(_at_the_utc_time, clock="purchased_at_utc")
+    ),
+    "purchase_chance_by_product": _of_sessions(walks.purchase_chance),
+    "recommend_products": Analysis(recommendations.recommend),
+    "robot_scores": _of_sessions(robots.score_robots),
+    "session_funnel": _of_sessions(commerce.funnel),
+    "session_gap_sweep": Analysis(pauses.gap_sweep),
+    "session_summary": _of_sessions(visits.summarize_sessions),
+    "sessions_across_midnight": _of_sessions(visits.multi_day_sessions),
+    "source_session_agreement": _of_sessions(visits.token_agreement, _all, _in_the_weeks),
+    "top_session_paths": _of_sessions(journeys.common_paths),
+    "user_profiles": _of_sessions(visits.profile_users),
+    "user_segments": _of_sessions(segments.segment_users),
+    "wau_by_segment": _of_sessions(weekly.weekly_activity_by_segment, _on_the_days),
+    "wau_without_robots": _of_sessions(weekly.weekly_activity_without_robots, _all, _in_the_weeks),
+    "weekly_active_days": Analysis(engagement.active_days_per_week),
+    "weekly_growth_accounting": Analysis(engagement.growth_accounting, _through_the_last_week, _in_the_weeks),
+    "weekly_retention": Analysis(engagement.retention, _all, partial(_in_the_weeks, week="cohort_week")),
+    "weekly_session_lengths": _of_sessions(visits.session_lengths),
+    "weekly_top_products": Analysis(commerce.top_products),
 }
 
 # These give a row for every day or hour of the range, and pick out the days that they need themselves.
 BY_CALENDAR = {"hourly_traffic_alerts": engagement.traffic_alerts, "rolling_active_users": engagement.rolling_users}
 
-ANALYSES = sorted([*BY_EVENTS, *BY_SESSIONS, *BY_CALENDAR])
+ANALYSES = sorted([*BY_RANGE, *BY_CALENDAR])
+
 
+def analyze(table: DataFrame, name: str, days: DayRange, gap_minutes: int | None = AS_STORED) -> DataFrame:
+    """The analysis `name` of the table's `days`, with the stored sessions.
 
-def analyze(table: DataFrame, name: str, days: DayRange, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
-    """The analysis `name` of the table's `days`. Sessions are formed anew from those days, under any gap."""
+    With a `gap_minutes`, sessions are first formed anew over the whole table.
+    """
     events = stored_events(table)
     if name in BY_CALENDAR:
         return BY_CALENDAR[name](events, days)
-    if name in BY_SESSIONS:
-        return BY_SESSIONS[name](within_days(events, days), gap_minutes=gap_minutes)
-    if name in BY_EVENTS:
-        return BY_EVENTS[name](within_days(events, days))
-    raise ValueError(f"there is no analysis named {name!r}")
+    if name not in BY_RANGE:
+        raise ValueError(f"there is no analysis named {name!r}")
+    if gap_minutes is not AS_STORED:
+        events = attach_sessions(with_row_index(events), gap_minutes)
+    analysis = BY_RANGE[name]
+    return analysis.compute(events.where(analysis.reads(days))).where(analysis.keeps(days))

@@ -9,6 +9,8 @@ from clickloom.queries.dataset import REPORT_DAYS, read_table
 from clickloom.queries.index import all_queries, defining_sql
 from clickloom.sources.day_folder import read_days
 from tests.compare import assert_matches_sql
+from tests.made_up import write_tables
+from tests.rows import DAY, MIDNIGHT, click, session_id, values
 
 ALL_DAYS = DayRange("1969-01-01", "2020-12-31")
 
@@ -33,3 +35,54 @@ def test_an_analysis_agrees_with_its_query(spark, table, awkward_data, name):
 def test_an_unknown_analysis_is_refused(table):
     with pytest.raises(ValueError, match="no analysis named"):
         analyze(table, "horoscope", ALL_DAYS)
+
+
+# Monday, October 14 to Sunday, October 20, as days and as seconds.
+MID_TABLE = DayRange("2019-10-14", "2019-10-20")
+BEGIN, END = MIDNIGHT + 12 * DAY, MIDNIGHT + 19 * DAY
+IN_RANGE = "BETWEEN DATE '2019-10-14' AND DATE '2019-10-20'"
+
+
+@pytest.fixture(scope="module")
+def edge_data(tmp_path_factory):
+    """Users, sessions, carts and purchases that reach across both ends of the range."""
+    clicks = [
+        *(click(second) for second in (0, BEGIN - 6 * DAY, BEGIN - 100, END + 9 * DAY)),
+        click(BEGIN + 100, kind="purchase"),
+        *(click(END - 100, user=2, kind="cart", product=product) for product in (1, 2)),
+        click(END + 100, user=2, kind="remove_from_cart"),
+        click(END + DAY, user=2, kind="purchase", product=2),
+        click(BEGIN - DAY, user=3),
+        *(click(BEGIN + second, user=4) for second in (0, 600)),
+    ]
+    return write_tables(tmp_path_factory.mktemp("edges"), shop_events=clicks)
+
+
+@pytest.fixture(scope="module")
+def edge_table(spark, edge_data):
+    store_sessions(read_table(spark, edge_data, "shop_events"), f"{edge_data}/table")
+    return read_days(spark, f"{edge_data}/table")
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("weekly_growth_accounting", f"week_start_kst::DATE {IN_RANGE}"),
+        ("weekly_retention", f"cohort_week::DATE {IN_RANGE}"),
+        ("activity_streaks", f"first_date {IN_RANGE} OR last_date {IN_RANGE}"),
+        ("purchase_attribution", f"(purchased_at_utc + INTERVAL 9 HOUR)::DATE {IN_RANGE}"),
+        ("abandoned_carts", f"(carted_at_utc + INTERVAL 9 HOUR)::DATE {IN_RANGE}"),
+        ("session_summary", f"session_start_kst::DATE {IN_RANGE}"),
+        ("peak_concurrent_sessions", f"hour_kst::DATE {IN_RANGE}"),
+    ],
+)
+def test_a_range_in_mid_table_gives_the_whole_result_trimmed_afterwards(edge_table, edge_data, name, kept):
+    found = analyze(edge_table, name, MID_TABLE)
+    assert_matches_sql(found, edge_data, f"FROM ({defining_sql(all_queries()[name])}) WHERE {kept}")
+
+
+def test_stored_sessions_are_kept_unless_another_gap_is_named(spark, edge_data, tmp_path):
+    store_sessions(read_table(spark, edge_data, "shop_events").where("user_id = 4"), str(tmp_path), gap_minutes=30)
+    for gap, starts in ((None, [BEGIN]), (5, [BEGIN, BEGIN + 600])):
+        found = analyze(read_days(spark, str(tmp_path)), "session_summary", MID_TABLE, gap)
+        assert values(found, "session_id") == [session_id(start, user=4) for start in starts]
