@@ -1,6 +1,7 @@
 """Merge late deliveries into the stored session table, rewriting only the days whose rows change."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,33 +10,52 @@ from clickloom.functions import times
 from clickloom.operators.copies import unseen_rows
 from clickloom.operators.events import EVENT_IDENTITY, stored_events, usable_events
 from clickloom.operators.late import relink
+from clickloom.operators.runs import MERGE
 from clickloom.operators.sessions import SLOT, as_table_rows, known_spans, slot_spans, with_slot
-from clickloom.parameters import DEFAULT_GAP_MINUTES, gap_seconds
-from clickloom.sources.day_folder import finish_rewrites, on_days, read_days, rewrite_days
+from clickloom.parameters import gap_seconds
+from clickloom.plans.upkeep import Upkeep
+from clickloom.sources.catalog import CatalogTable
+from clickloom.sources.day_folder import on_days, read_days, rewrite_days, unexpired
 from clickloom.sources.scratch import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
 
-def merge_deliveries(deliveries: DataFrame, table_path: str, gap_minutes: int = DEFAULT_GAP_MINUTES) -> None:
+def merge_deliveries(deliveries: DataFrame, table_path: str, gap_minutes: int | None = None) -> None:
     """Merge source rows that carry a `delivery_no`, one delivery at a time and in that order."""
     for number in sorted(deliveries.agg(F.collect_set("delivery_no")).first()[0]):
         merge_delivery(deliveries.where(F.col("delivery_no") == number), table_path, gap_minutes)
 
 
-def merge_delivery(raw: DataFrame, table_path: str, gap_minutes: int = DEFAULT_GAP_MINUTES) -> int:
-    """Add the events of `raw` that the table lacks, once each, and return their number.
+def merge_delivery(
+    raw: DataFrame,
+    table_path: str,
+    gap_minutes: int | None = None,
+    ledger_path: str | None = None,
+    table: CatalogTable | None = None,
+    inputs: Sequence[str] = (),
+) -> int:
+    """Add the events of `raw` that the table lacks, once each, as an `Upkeep` run. Returns their number.
 
     Sessions that they move or join are renamed, so the table ends up as if all its events had been
-    loaded together. `gap_minutes` must be the table's own. Merging the same rows again changes nothing.
+    loaded together. The gap is the one in the ledger; any other `gap_minutes` is refused before anything
+    is written. Merging the same rows again changes nothing, and events of expired days are not added.
+    `inputs` tell the ledger where `raw` came from.
     """
-    spark = raw.sparkSession
+    upkeep = Upkeep(raw.sparkSession, table_path, ledger_path, table)
+    gap_minutes = upkeep.gap_in_force(gap_minutes)
+    delivered = unexpired(usable_events(raw), table_path)
+    row_count, days = delivered.agg(F.count("*"), F.sort_array(F.collect_set("event_date"))).first()
+    with upkeep.run(MERGE, days, gap_minutes, inputs):
+        stored = stored_events(read_days(raw.sparkSession, table_path))
+        unseen = unseen_rows(delivered, stored.where(F.col("event_date").isin(days)), EVENT_IDENTITY, row_count)
+        added = _add_events(unseen, stored, table_path, gap_minutes)
+    log.info("%d of %d delivered events were new to %s", added, row_count, table_path)
+    return added
+
+
+def _add_events(unseen: DataFrame, table: DataFrame, table_path: str, gap_minutes: int) -> int:
     reach = gap_seconds(gap_minutes) - 1
-    finish_rewrites(spark, table_path)
-    table = stored_events(read_days(spark, table_path))
-    delivered = usable_events(raw)
-    row_count, days = delivered.agg(F.count("*"), F.collect_set(F.unix_date("event_date"))).first()
-    unseen = unseen_rows(delivered, on_days(table, days), EVENT_IDENTITY, row_count)
     new, found = materialize_and_measure(
         unseen.withColumn("event_date", times.seoul_date("event_second")),
         "new-events",
@@ -45,7 +65,6 @@ def merge_delivery(raw: DataFrame, table_path: str, gap_minutes: int = DEFAULT_G
     if found["events"]:
         links, changed_days = _link_with_stored(new, table, _days_in(found["nearby"]), gap_minutes)
         rewrite_days(as_table_rows(_merged(on_days(table, changed_days), new, links, gap_minutes)), table_path)
-    log.info("%d of %d delivered events were new to %s", found["events"], row_count, table_path)
     return found["events"]
 
 

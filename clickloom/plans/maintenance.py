@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.events import stored_events
+from clickloom.operators.runs import COMPACT, RESESSIONIZE
 from clickloom.operators.sessions import as_table_rows, attach_sessions
 from clickloom.operators.skew import with_row_index
 from clickloom.parameters import gap_seconds
+from clickloom.plans.upkeep import Upkeep
 from clickloom.sources.catalog import CatalogTable
-from clickloom.sources.day_folder import finish_rewrites, on_days, read_days, rewrite_days
+from clickloom.sources.day_folder import on_days, read_days, rewrite_days, stored_days
 from clickloom.sources.scratch import checkpoint
 
 ROWS_PER_FILE = 4_000_000
@@ -19,16 +21,23 @@ ROWS_PER_FILE = 4_000_000
 def restore_catalog(spark: SparkSession, table: CatalogTable, table_path: str) -> DataFrame:
     """Bring back a lost or incomplete catalog entry from the files alone, and return the table."""
     table.create_if_missing(spark, table_path)
-    table.register_partitions(spark)
+    table.register_partitions(spark, table_path)
     return table.read(spark)
 
 
-def resessionize(spark: SparkSession, table_path: str, gap_minutes: int) -> None:
-    """Form the table's sessions anew under another gap, from its own rows. A stop midway loses none."""
+def resessionize(
+    spark: SparkSession,
+    table_path: str,
+    gap_minutes: int,
+    ledger_path: str | None = None,
+    table: CatalogTable | None = None,
+) -> None:
+    """Form the table's sessions anew under another gap, from its own rows, as an `Upkeep` run. A stop loses no row."""
     gap_seconds(gap_minutes)
-    finish_rewrites(spark, table_path)
-    events = with_row_index(stored_events(read_days(spark, table_path)))
-    rewrite_days(as_table_rows(attach_sessions(events, gap_minutes)), table_path)
+    upkeep = Upkeep(spark, table_path, ledger_path, table)
+    with upkeep.run(RESESSIONIZE, sorted({*stored_days(spark, table_path), *upkeep.gaps_by_day}), gap_minutes):
+        events = with_row_index(stored_events(read_days(spark, table_path)))
+        rewrite_days(as_table_rows(attach_sessions(events, gap_minutes)), table_path)
 
 
 def day_files(spark: SparkSession, table_path: str) -> DataFrame:
@@ -37,17 +46,23 @@ def day_files(spark: SparkSession, table_path: str) -> DataFrame:
     return days.agg(F.count_distinct("file_name").alias("files"), F.count("*").alias("events"))
 
 
-def compact(spark: SparkSession, table_path: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rewrite the days that have more files than their rows need, and return the former `day_files`.
+def compact(
+    spark: SparkSession,
+    table_path: str,
+    rows_per_file: int = ROWS_PER_FILE,
+    ledger_path: str | None = None,
+    table: CatalogTable | None = None,
+) -> DataFrame:
+    """Rewrite the days that have more files than their rows need, as an `Upkeep` run. Returns the former `day_files`.
 
     No row changes, and a stop midway loses none.
     """
     if rows_per_file <= 0:
         raise ValueError(f"rows_per_file must be above 0, not {rows_per_file}")
-    finish_rewrites(spark, table_path)
-    before = checkpoint(day_files(spark, table_path))
-    sizes = before.select(F.unix_date("event_date"), "files", "events").collect()
-    wanted = {day: need for day, files, events in sizes if files > (need := math.ceil(events / rows_per_file))}
-    if wanted:
-        rewrite_days(on_days(read_days(spark, table_path), wanted), table_path, files_per_day=wanted)
+    with Upkeep(spark, table_path, ledger_path, table).run(COMPACT):
+        before = checkpoint(day_files(spark, table_path))
+        sizes = before.select(F.unix_date("event_date"), "files", "events").collect()
+        wanted = {day: need for day, files, events in sizes if files > (need := math.ceil(events / rows_per_file))}
+        if wanted:
+            rewrite_days(on_days(read_days(spark, table_path), wanted), table_path, files_per_day=wanted)
     return before

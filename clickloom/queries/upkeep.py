@@ -1,29 +1,41 @@
-"""Keeping the stored table right: its catalog entry, its session gap, and deliveries that come late."""
+"""Living with the stored table: its catalog entry, its gap, late deliveries, expiry, erasure and analyses."""
 
-from pyspark.sql import DataFrame, SparkSession
+import calendar
+import re
+from contextlib import suppress
+from datetime import date
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickloom.functions import times
 from clickloom.operators import late
 from clickloom.operators.copies import count_copies
+from clickloom.operators.coverage import lineage
 from clickloom.operators.engagement import daily_activity
 from clickloom.operators.quality import audit_sessions
-from clickloom.plans.deliveries import merge_deliveries
+from clickloom.parameters import DEFAULT_GAP_MINUTES, DayRange
+from clickloom.plans import retention
+from clickloom.plans.analyses import analyze
+from clickloom.plans.deliveries import merge_deliveries, merge_delivery
 from clickloom.plans.load import run_load, store_sessions
-from clickloom.plans.maintenance import resessionize, restore_catalog
+from clickloom.plans.maintenance import compact, resessionize, restore_catalog
+from clickloom.plans.upkeep import GapConflict
 from clickloom.queries import definitions as sql
 from clickloom.queries.dataset import (
-    MONTHS,
     REPORT_DAYS,
-    first_load,
+    first_load_of_export,
     read_events,
     read_export,
     read_table,
-    table_path,
     unpack_export,
+    unused_name,
 )
 from clickloom.sources.day_folder import read_days
-from clickloom.sources.exports import read_csv_events, read_parquet_events
-from clickloom.sources.lines import unpacked_folder
-from clickloom.sources.scratch import work_folder
+from clickloom.sources.exports import read_csv_events
+from clickloom.sources.ledger import RunLedger
+from clickloom.sources.scratch import lasting_folder, materialize, work_folder
 
 _WITH_DELIVERED = f"{sql.WITH_SESSIONS}, delivered AS {sql.events_of('late_events')}"
 _IDENTITY = f"t, event_time_utc, event_time_kst, event_date, {sql.CARRIED}, user_session"
@@ -35,8 +47,8 @@ def rebuild_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     The table is external, so a lost catalog entry costs no reload, and restoring it a second time
     changes nothing. One row per registered day with its events, users and sessions.
     """
-    load = first_load(spark, [table_path(data_dir, "shop_events")])
-    run_load(spark, load, read_parquet_events)
+    load = first_load_of_export(spark, data_dir)
+    run_load(spark, load)
     load.table.drop(spark)
     restore_catalog(spark, load.table, load.table_path)
     restored_again = restore_catalog(spark, load.table, load.table_path)
@@ -70,19 +82,26 @@ def audit_stored_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per stored day, with the events and ids that one load of all days would have named
     otherwise. Days that have any are the ones to reload.
     """
-    root, folders = unpack_export(spark, data_dir)
+    _, folders = unpack_export(spark, data_dir)
     table_folder = work_folder(spark, "table")
-    for month, days in MONTHS.items():
-        if (folder := unpacked_folder(root, month)) in folders:
-            store_sessions(read_csv_events(spark, folder), table_folder, days)
+    for folder in folders:
+        store_sessions(read_csv_events(spark, folder), table_folder, _days_of_month(folder))
     return audit_sessions(read_days(spark, table_folder))
 
 
+def _days_of_month(folder: str) -> DayRange | None:
+    """The days of the month that a folder is named for, or None, which stands for all days, if it names none."""
+    if named := re.search(r"(\d{4})-(0[1-9]|1[0-2])$", folder):
+        year, month = map(int, named.groups())
+        return DayRange(date(year, month, 1), date(year, month, calendar.monthrange(year, month)[1]))
+    return None
+
+
 AUDIT_STORED_SESSIONS_SQL = f"""{sql.WITH_CSV_ROWS},
 monthly AS (SELECT *, parse_dirpath(file_path) AS folder FROM usable),
 stored AS (
     SELECT user_id, t, event_date, session_id AS stored_id FROM {sql.sessionized("monthly", user="folder, user_id")}
-    WHERE strftime(event_date, '%Y-%m') = folder AND {sql.IN_REPORT_DAYS})
+    WHERE strftime(event_date, '%Y-%m') = folder)
 SELECT event_date, count(*) AS events, count(*) FILTER (stored_id <> session_id) AS stale_events,
        count(DISTINCT stored_id) FILTER (stored_id <> session_id) AS stale_sessions
 FROM {sql.sessionized("stored")} GROUP BY ALL"""
@@ -107,6 +126,138 @@ stored AS (
 SELECT {sql.TABLE_ROW} FROM {sql.sessionized("stored")}"""
 
 
+def maintain_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a table, change its gap, merge into it and compact it, and read it by name straight after each step.
+
+    Step 1 loads with a 5-minute gap and step 2 changes that to 30. Step 3 tries to merge with the old
+    gap and is refused, step 4 merges with the ledger's gap, and step 5 compacts. Each job keeps the ledger
+    and the catalog current by itself. One row per step and stored day, with the gap that its lineage shows.
+    """
+    load, delivered = first_load_of_export(spark, data_dir), read_table(spark, data_dir, "late_events")
+
+    def merge_with_the_old_gap() -> None:
+        with suppress(GapConflict):
+            merge_delivery(delivered, load.table_path, DEFAULT_GAP_MINUTES)
+
+    def days_after(step: int) -> DataFrame:
+        gaps = lineage(RunLedger(spark, load.ledger_path).rows())
+        days = daily_activity(load.table.read(spark)).join(gaps, "event_date", "left")
+        gap = F.col("session_gap_minutes").alias("gap_minutes")
+        return materialize(days.select(F.lit(step).alias("step"), "event_date", "events", "sessions", gap), "days")
+
+    steps = (
+        lambda: run_load(spark, load),
+        lambda: resessionize(spark, load.table_path, gap_minutes=30),
+        merge_with_the_old_gap,
+        lambda: merge_delivery(delivered, load.table_path),
+        lambda: compact(spark, load.table_path),
+    )
+    seen = []
+    for number, step in enumerate(steps, start=1):
+        step()
+        seen.append(days_after(number))
+    return reduce(DataFrame.union, seen)
+
+
+MAINTAIN_CATALOG_TABLE_SQL = f"""{_WITH_DELIVERED},
+loaded AS (FROM clicks WHERE {sql.IN_REPORT_DAYS}),
+stored AS (SELECT {_IDENTITY} FROM loaded),
+merged AS (FROM stored UNION ALL (SELECT {_IDENTITY} FROM delivered EXCEPT FROM stored)),
+versions AS (
+    SELECT 1 AS step, 5 AS gap_minutes, event_date, session_id FROM loaded
+    UNION ALL SELECT unnest([2, 3]), 30, event_date, session_id FROM {sql.sessionized("stored", 1800)}
+    UNION ALL SELECT unnest([4, 5]), 30, event_date, session_id FROM {sql.sessionized("merged", 1800)})
+SELECT step, event_date, count(*) AS events, count(DISTINCT session_id) AS sessions, gap_minutes
+FROM versions GROUP BY ALL"""
+
+
+def analyze_stored_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the main export, and sum up growth, sessions and attribution for three weeks in the middle of it.
+
+    The days on either side count as history: a user seen before is not new, a session that runs on past
+    the range is whole, and a purchase is credited with the views of the week before. One row per week.
+    """
+    folder, days = work_folder(spark, "table"), DayRange("2019-11-04", "2019-11-24")
+    store_sessions(read_export(spark, data_dir), folder)
+    table = read_days(spark, folder)
+
+    def by_week(name: str, day: Column, rows: str, **sums: str) -> DataFrame:
+        weeks = analyze(table, name, days).groupBy(times.week_label(times.week_start(day)))
+        return weeks.agg(F.count("*").alias(rows), *(F.sum(column).alias(total) for total, column in sums.items()))
+
+    start_day, purchase_day = F.to_date("session_start_kst"), times.seoul_date(times.epoch_second("purchased_at_utc"))
+    sessions = by_week("session_summary", start_day, "started_sessions", session_events="events")
+    purchases = by_week("purchase_attribution", purchase_day, "purchases", purchase_views="view_count")
+    return (
+        analyze(table, "weekly_growth_accounting", days)
+        .where(F.col("wau_users") > 0)
+        .select("week_start_kst", "new_users", "retained_users", "lost_users")
+        .join(sessions, "week_start_kst", "left")
+        .join(purchases, "week_start_kst", "left")
+        .fillna(0)
+    )
+
+
+ANALYZE_STORED_RANGE_SQL = f"""{sql.WITH_SESSIONS},
+active AS (SELECT DISTINCT user_id, week_start_kst::DATE AS monday FROM usable),
+seen AS (SELECT *, lag(monday) OVER (PARTITION BY user_id ORDER BY monday) AS before FROM active),
+growth AS (
+    SELECT monday, monday::VARCHAR AS label, count(*) FILTER (before IS NULL) AS new_users,
+           count(*) FILTER (before = monday - 7) AS retained_users
+    FROM seen WHERE monday BETWEEN DATE '2019-11-04' AND DATE '2019-11-24' GROUP BY monday),
+bought AS (
+    SELECT DISTINCT user_id, product_id, t, week_start_kst FROM usable
+    WHERE event_type = 'purchase' AND product_id IS NOT NULL)
+SELECT label AS week_start_kst, new_users, retained_users,
+       (SELECT count(*) FROM active WHERE monday = g.monday - 7) - retained_users AS lost_users,
+       (SELECT count(*) FROM visits WHERE week_start_kst = label) AS started_sessions,
+       (SELECT coalesce(sum(events), 0)::BIGINT FROM visits WHERE week_start_kst = label) AS session_events,
+       (SELECT count(*) FROM bought WHERE week_start_kst = label) AS purchases,
+       (SELECT count(*) FROM bought b JOIN usable v USING (user_id, product_id)
+        WHERE b.week_start_kst = label AND v.event_type = 'view' AND b.t - v.t BETWEEN 0 AND 604800) AS purchase_views
+FROM growth g"""
+
+
+def expire_old_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the main export, expire the days before November, and report every week as exactly as before.
+
+    Only a summary of the expired days stays. One row per week with its stored and its expired events,
+    and the users and sessions of both; one that lies on both sides of the cut counts once.
+    """
+    folder, table = lasting_folder(spark, "table"), unused_name()
+    store_sessions(read_export(spark, data_dir), str(folder))
+    restore_catalog(spark, table, str(folder))
+    folder.remove_parts(retention.expire_days(spark, str(folder), "2019-11-01", table=table))
+    return retention.weekly_history(table.read(spark), str(folder))
+
+
+EXPIRE_OLD_DAYS_SQL = f"""{sql.WITH_SESSIONS}
+SELECT week_start_kst, count(*) FILTER (event_date >= DATE '2019-11-01') AS stored_events,
+       count(*) FILTER (event_date < DATE '2019-11-01') AS expired_events,
+       count(DISTINCT user_id) AS wau_users, count(DISTINCT session_id) AS wau_sessions
+FROM clicks GROUP BY ALL"""
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the main export, erase all events of the users of the last late delivery, and return the table.
+
+    Those users stand in for an erasure list. Every other row keeps its session id, and only the days
+    that held a listed user are written again.
+    """
+    folder, table = lasting_folder(spark, "table"), unused_name()
+    store_sessions(read_export(spark, data_dir), str(folder))
+    restore_catalog(spark, table, str(folder))
+    delivered = read_table(spark, data_dir, "late_events")
+    listed = delivered.where(F.col("delivery_no") == delivered.agg(F.max("delivery_no")).scalar())
+    folder.remove_parts(retention.erase_users(listed, str(folder), table=table))
+    return table.read(spark)
+
+
+ERASE_USERS_SQL = f"""{sql.WITH_SESSIONS}
+SELECT {sql.TABLE_ROW} FROM clicks
+ANTI JOIN (FROM late_events WHERE delivery_no = (SELECT max(delivery_no) FROM late_events)) USING (user_id)"""
+
+
 def late_session_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published session ids that the late deliveries merge, move or extend.
 

@@ -4,6 +4,7 @@ import pytest
 
 from clickloom.queries.index import all_queries, defining_sql
 from tests.compare import assert_matches_sql
+from tests.made_up import write_tables
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if defining_sql(query)]
@@ -22,5 +23,15 @@ def test_estimates_and_models_of_no_events_are_empty(spark, empty_data, name):
     assert QUERIES[name](spark, empty_data).collect() == []
 
 
+def test_the_audit_takes_its_months_from_the_export(spark, tmp_path):
+    lines = [
+        {"file_path": f"{month}/export.csv", "line_no": number, "line_text": text}
+        for month in ("2019-10", "2020-02")
+        for number, text in enumerate(["header", f"{month}-29 00:00:00 UTC,view,1,1,,,1.0,1,"], start=1)
+    ]
+    audit = QUERIES["audit_stored_sessions"](spark, write_tables(tmp_path, event_csv_lines=lines))
+    assert sorted(str(day.event_date) for day in audit.collect()) == ["2019-10-29", "2020-02-29"]
+
+
 def test_every_query_says_what_it_does():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
