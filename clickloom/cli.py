@@ -7,25 +7,29 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom.operators.coverage import backfill_ranges, lineage
 from clickloom.operators.estimates import users_per_period
 from clickloom.operators.events import within_days
 from clickloom.operators.quality import audit_sessions
 from clickloom.operators.runs import current_states, overlaps, reliability, repairs
-from clickloom.parameters import DEFAULT_GAP_MINUTES, DayRange
+from clickloom.parameters import DEFAULT_GAP_MINUTES, DayRange, parse_day
 from clickloom.plans.analyses import ANALYSES, analyze
 from clickloom.plans.backfill import run_backfill
 from clickloom.plans.deliveries import merge_delivery
-from clickloom.plans.load import Load, quarantine, run_load
+from clickloom.plans.load import READERS, Load, quarantine, run_load
 from clickloom.plans.maintenance import ROWS_PER_FILE, compact, resessionize, restore_catalog
-from clickloom.plans.report import load_then_report, preview, run_report
+from clickloom.plans.report import load_then_report, run_report
+from clickloom.plans.retention import erase_users, expire_days, weekly_history
 from clickloom.plans.sketches import read_daily_sketches, store_daily_sketches
+from clickloom.plans.upkeep import Upkeep
 from clickloom.queries.index import all_queries, describe_queries
 from clickloom.session import build_session
 from clickloom.sources.catalog import DEFAULT_DATABASE, DEFAULT_TABLE, CatalogTable
-from clickloom.sources.day_folder import read_days
-from clickloom.sources.exports import read_csv_events, read_parquet_events, stream_csv_events
+from clickloom.sources.day_folder import leftovers, read_days
+from clickloom.sources.exports import stream_csv_events
+from clickloom.sources.filesystem import SharedPath
 from clickloom.sources.ledger import RunLedger
 from clickloom.sources.lines import read_lines
 from clickloom.sources.markers import markers_as_ledger, read_marker_files
@@ -39,8 +43,6 @@ Option = Callable[[argparse.ArgumentParser], object]
 
 COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
 
-READERS = {"csv": read_csv_events, "parquet": read_parquet_events}
-
 LEDGER_REPORTS = {
     "states": current_states,
     "backfill": backfill_ranges,
@@ -85,10 +87,12 @@ OWN_LEDGER_PATH = _option("--ledger-path", "the folder below which the ledger is
 STRICT = _option("--strict", "fail on an event time that is not valid", action="store_true")
 CONTINUE = _option("--continue-sessions", "carry on the stored sessions of the day before", action="store_true")
 GAP = _option("--gap-minutes", "the shortest pause that ends a session", type=_positive, default=DEFAULT_GAP_MINUTES)
-OUTPUT = _option("--output", "a new folder for the whole result (default: print its first rows)")
+OWN_GAP = _option("--gap-minutes", "the shortest pause that ends a session (default: the table's)", type=_positive)
+OUTPUT = _option("--output", "a new folder to write the result to (default: print it)")
 STREAMING = (
     _option("--folder", "where the job keeps its results and its checkpoint", required=True),
     _option("--every", "keep running at this pace, such as '1 minute' (default: catch up, print and stop)"),
+    OUTPUT,
 )
 TABLE_NAME = (
     _option("--database", "the table's database in the catalog", default=DEFAULT_DATABASE),
@@ -130,18 +134,22 @@ def _load(args: argparse.Namespace) -> Job:
     return partial(load_then_report if args.report else run_load, load=load, read=READERS[args.format])
 
 
-@_command("backfill", FORMAT, TABLE_PATH, *TABLE_NAME, OWN_LEDGER_PATH, STRICT, CONTINUE)
+@_command(
+    "backfill",
+    TABLE_PATH,
+    OWN_LEDGER_PATH,
+    _option("--format", "the input format of runs for which the ledger has none", choices=list(READERS)),
+    *TABLE_NAME,
+)
 def _backfill(args: argparse.Namespace) -> Job:
-    """Load again the days that failed and crashed runs left undone, with the inputs that the ledger records."""
-    return partial(
-        run_backfill,
-        table_path=args.table_path,
-        ledger_path=args.ledger_path or args.table_path,
-        read=READERS[args.format],
-        table=CatalogTable(args.database, args.table),
-        strict=args.strict,
-        continue_sessions=args.continue_sessions,
-    )
+    """Repeat the loads that failed or crashed, with the inputs, options and table name that the ledger records."""
+    unrecorded = {"input_format": args.format, "table": CatalogTable(args.database, args.table)}
+
+    def backfill(spark: SparkSession) -> None:
+        if missing := run_backfill(spark, args.table_path, args.ledger_path, **unrecorded).still_to_load:
+            raise SystemExit("still to be loaded: " + ", ".join(f"{days.first} to {days.last}" for days in missing))
+
+    return backfill
 
 
 @_command("report", *TABLE_NAME, *DAYS, _option("--table-path", "the table's folder, if the catalog does not know it"))
@@ -158,7 +166,12 @@ def _report(args: argparse.Namespace) -> Job:
 
 
 @_command(
-    "analyze", _option("name", "one of: %(choices)s", choices=ANALYSES, metavar="NAME"), TABLE_PATH, *DAYS, GAP, OUTPUT
+    "analyze",
+    _option("name", "one of: %(choices)s", choices=ANALYSES, metavar="NAME"),
+    TABLE_PATH,
+    *DAYS,
+    OWN_GAP,
+    OUTPUT,
 )
 def _analyze(args: argparse.Namespace) -> Job:
     """Run an analysis, such as retention or the funnel, on some days of the table."""
@@ -166,16 +179,18 @@ def _analyze(args: argparse.Namespace) -> Job:
     return _presenting(args.name, lambda spark: analysis(read_days(spark, args.table_path), args.name), args.output)
 
 
-@_command("sketch", TABLE_PATH, *DAYS, _option("--sketch-path", "the folder of the daily sketches", required=True))
+@_command(
+    "sketch", TABLE_PATH, *DAYS, _option("--sketch-path", "the folder of the daily sketches", required=True), OUTPUT
+)
 def _sketch(args: argparse.Namespace) -> Job:
     """Store a sketch of these days' users, and print the estimated users of all periods sketched so far."""
     days = DayRange(args.first_day, args.last_day)
 
     def estimate(spark: SparkSession) -> DataFrame:
         store_daily_sketches(within_days(read_days(spark, args.table_path), days), args.sketch_path)
-        return users_per_period(read_daily_sketches(spark, args.sketch_path)).orderBy("period_start", ascending=False)
+        return users_per_period(read_daily_sketches(spark, args.sketch_path))
 
-    return _presenting("estimated users", estimate)
+    return _presenting("estimated users", estimate, args.output)
 
 
 @_command("restore", TABLE_PATH, *TABLE_NAME)
@@ -184,32 +199,87 @@ def _restore(args: argparse.Namespace) -> Job:
     return partial(restore_catalog, table=CatalogTable(args.database, args.table), table_path=args.table_path)
 
 
-@_command("merge", INPUT, FORMAT, TABLE_PATH, GAP)
+@_command("merge", INPUT, FORMAT, TABLE_PATH, OWN_GAP, OWN_LEDGER_PATH)
 def _merge(args: argparse.Namespace) -> Job:
     """Merge a late delivery into the table, skipping resent rows and correcting the sessions that it joins."""
-    return lambda spark: merge_delivery(READERS[args.format](spark, args.input), args.table_path, args.gap_minutes)
 
+    def merge(spark: SparkSession) -> None:
+        raw = READERS[args.format](spark, args.input)
+        merge_delivery(raw, args.table_path, args.gap_minutes, args.ledger_path, inputs=args.input)
 
-@_command("resessionize", TABLE_PATH, GAP)
+    return merge
+
+
+@_command("resessionize", TABLE_PATH, GAP, OWN_LEDGER_PATH)
 def _resessionize(args: argparse.Namespace) -> Job:
     """Form the table's sessions anew under another gap."""
-    return partial(resessionize, table_path=args.table_path, gap_minutes=args.gap_minutes)
+    return lambda spark: resessionize(spark, args.table_path, args.gap_minutes, args.ledger_path)
 
 
-@_command("compact", TABLE_PATH, _option("--rows-per-file", "rows to aim for", type=_positive, default=ROWS_PER_FILE))
+@_command(
+    "compact",
+    TABLE_PATH,
+    _option("--rows-per-file", "rows to aim for", type=_positive, default=ROWS_PER_FILE),
+    OWN_LEDGER_PATH,
+)
 def _compact(args: argparse.Namespace) -> Job:
     """Rewrite the days that have more files than their rows need."""
-    return partial(compact, table_path=args.table_path, rows_per_file=args.rows_per_file)
+    return lambda spark: compact(spark, args.table_path, args.rows_per_file, args.ledger_path)
 
 
-@_command("audit", TABLE_PATH, GAP)
+@_command(
+    "expire",
+    TABLE_PATH,
+    _option("--keep-from", "the first Seoul day to keep", required=True, metavar="YYYY-MM-DD"),
+    OWN_LEDGER_PATH,
+)
+def _expire(args: argparse.Namespace) -> Job:
+    """Take old days out of the table, keeping a summary of them, and print the folders that you can now remove."""
+    keep_from = parse_day(args.keep_from, "the first day to keep")
+    return lambda spark: _print_paths(expire_days(spark, args.table_path, keep_from, args.ledger_path))
+
+
+@_command("history", TABLE_PATH, OUTPUT)
+def _history(args: argparse.Namespace) -> Job:
+    """Tell the exact users and sessions of all weeks, those with expired days included."""
+
+    def history(spark: SparkSession) -> DataFrame:
+        return weekly_history(read_days(spark, args.table_path), args.table_path)
+
+    return _presenting("history", history, args.output)
+
+
+@_command(
+    "erase",
+    TABLE_PATH,
+    _option("--users", "text files with one user id on each line", nargs="+", required=True, metavar="PATH"),
+    OWN_LEDGER_PATH,
+)
+def _erase(args: argparse.Namespace) -> Job:
+    """Take the listed users out of the table, and print the folders that you must remove to finish the erasure."""
+
+    def erase(spark: SparkSession) -> None:
+        users = spark.read.csv(args.users, schema="user_id bigint", mode="FAILFAST")
+        _print_paths(erase_users(users, args.table_path, args.ledger_path))
+
+    return erase
+
+
+@_command("leftovers", TABLE_PATH)
+def _leftovers(args: argparse.Namespace) -> Job:
+    """Print the folders that the table no longer needs, such as expired days and the copies of broken rewrites."""
+    return lambda spark: _print_paths(leftovers(spark, args.table_path))
+
+
+@_command("audit", TABLE_PATH, OWN_GAP, OWN_LEDGER_PATH, OUTPUT)
 def _audit(args: argparse.Namespace) -> Job:
-    """Print how many of each day's rows carry a session id that a load of all days at once would not give."""
+    """Tell how many of each day's rows carry a session id that a load of all days at once would not give."""
 
     def audit(spark: SparkSession) -> DataFrame:
-        return audit_sessions(read_days(spark, args.table_path), args.gap_minutes).orderBy("event_date")
+        gap_minutes = args.gap_minutes or Upkeep(spark, args.table_path, args.ledger_path).gap_in_force(None)
+        return audit_sessions(read_days(spark, args.table_path), gap_minutes)
 
-    return _presenting("audit", audit)
+    return _presenting("audit", audit, args.output)
 
 
 @_command("quarantine", INPUT, _option("--output", "a new folder for the faulty lines", required=True))
@@ -218,16 +288,19 @@ def _quarantine(args: argparse.Namespace) -> Job:
     return _presenting("faulty lines", lambda spark: quarantine(read_lines(spark, args.input), args.output))
 
 
-@_command("runs", LEDGER_PATH, _option("--show", "what to tell", choices=list(LEDGER_REPORTS), default="states"))
+@_command(
+    "runs", LEDGER_PATH, _option("--show", "what to tell", choices=list(LEDGER_REPORTS), default="states"), OUTPUT
+)
 def _runs(args: argparse.Namespace) -> Job:
-    """Print what the ledger says about runs and the days that they loaded."""
-    return _presenting(args.show, lambda spark: LEDGER_REPORTS[args.show](RunLedger(spark, args.ledger_path).rows()))
+    """Tell what the ledger says about runs and the days that they loaded."""
+    report = LEDGER_REPORTS[args.show]
+    return _presenting(args.show, lambda spark: report(RunLedger(spark, args.ledger_path).rows()), args.output)
 
 
-@_command("recover", LEDGER_PATH)
+@_command("recover", LEDGER_PATH, OUTPUT)
 def _recover(args: argparse.Namespace) -> Job:
-    """Mark every run that is still open as crashed, and print the loads to repeat."""
-    return _presenting("recovered runs", lambda spark: RunLedger(spark, args.ledger_path).recover())
+    """Mark every run that is still open as crashed, and tell which jobs to repeat."""
+    return _presenting("recovered runs", lambda spark: RunLedger(spark, args.ledger_path).recover(), args.output)
 
 
 @_command("import-markers", _option("--warehouses", "a folder or glob with markers", required=True), LEDGER_PATH)
@@ -254,7 +327,7 @@ def _stream(args: argparse.Namespace) -> Job:
         start(stream_csv_events(spark, args.inbox), args.folder, pace=Pace(args.every)).awaitTermination()
         return read(spark, args.folder)
 
-    return _presenting(args.job, follow)
+    return _presenting(args.job, follow, args.output)
 
 
 @_command("alerts", LEDGER_PATH, *STREAMING)
@@ -266,7 +339,7 @@ def _alerts(args: argparse.Namespace) -> Job:
         alerts.start_run_alerts(ledger, args.folder, pace=Pace(args.every)).awaitTermination()
         return alerts.read_run_alerts(spark, args.folder)
 
-    return _presenting("alerts", follow)
+    return _presenting("alerts", follow, args.output)
 
 
 @_command(
@@ -281,10 +354,24 @@ def _query(args: argparse.Namespace) -> Job:
 
 
 def _presenting(title: str, result: Callable[[SparkSession], DataFrame], output: str | None = None) -> Job:
-    """A job that writes `result` to `output`, or prints its first rows if there is none."""
+    """A job that writes the whole `result` to `output`, or prints all of it if there is none."""
     if output:
         return lambda spark: result(spark).write.parquet(output)
-    return lambda spark: preview(title, result(spark))
+    return lambda spark: _print_rows(title, result(spark))
+
+
+def _print_rows(title: str, rows: DataFrame) -> None:
+    """Print every row, ordered by the columns from left to right. Only one partition is held at a time."""
+    cells = (F.nvl(F.col(name).cast("string"), F.lit("NULL")) for name in rows.columns)
+    lines = rows.orderBy(*rows.columns).select(F.concat_ws(" | ", *cells))
+    print(title, f"| {' | '.join(rows.columns)} |", sep="\n")
+    for (line,) in lines.toLocalIterator():
+        print(f"| {line} |")
+
+
+def _print_paths(paths: Sequence[SharedPath]) -> None:
+    for path in paths:
+        print(path)
 
 
 class _ListQueries(argparse.Action):

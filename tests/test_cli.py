@@ -4,9 +4,10 @@ from pyspark.errors import AnalysisException
 from clickloom.cli import main
 from clickloom.plans.load import store_sessions
 from clickloom.queries.index import all_queries
+from clickloom.schemas import LEDGER_SCHEMA
 from clickloom.sources.day_folder import read_days
 from clickloom.sources.ledger import RunLedger
-from tests.rows import DAY, click, frame, session_id, values, write_csv
+from tests.rows import DAY, click, frame, run, session_id, values, write_csv
 
 OCTOBER = "--first-day 2019-10-01 --last-day 2019-10-31"
 
@@ -15,11 +16,11 @@ OCTOBER = "--first-day 2019-10-01 --last-day 2019-10-31"
 def clickloom(spark, capsys):
     """Run a command line in the tests' own session, and return what it printed, without padding."""
 
-    def run(line: str) -> str:
+    def call(line: str) -> str:
         main(line.split())
         return capsys.readouterr().out.replace(" ", "")
 
-    return run
+    return call
 
 
 def test_a_table_is_loaded_kept_in_shape_and_reported_on(spark, clickloom, tmp_path, catalog_table):
@@ -32,8 +33,8 @@ def test_a_table_is_loaded_kept_in_shape_and_reported_on(spark, clickloom, tmp_p
 
     clickloom(f"merge --input {late} --table-path {path}")
     clickloom(f"compact --table-path {path}")
-    clickloom(f"restore --table-path {path} {name}")
     assert "|2019-09-30|2|" in clickloom(f"report {name} {OCTOBER}")
+    clickloom(f"restore --table-path {path} {name}")
 
     assert "|2019-10-01|4|1|1|" in clickloom(f"audit --table-path {path} --gap-minutes 30")
     clickloom(f"resessionize --table-path {path} --gap-minutes 30")
@@ -57,6 +58,24 @@ def test_a_failed_load_raises_an_alert_and_is_made_good_by_a_backfill(clickloom,
     assert "|2019-09-30|1|1|1|0|" in clickloom(f"analyze session_funnel --table-path {path} {OCTOBER} --gap-minutes 30")
 
 
+def test_a_long_ledger_is_printed_and_exported_whole_and_in_order(spark, clickloom, tmp_path):
+    names = [f"r{number:03}" for number in range(500)]
+    rows = [row for name in reversed(names) for row in run(name, started=0)]
+    RunLedger(spark, str(tmp_path)).append(frame(spark, rows, LEDGER_SCHEMA))
+    assert [line.split("|")[2] for line in clickloom(f"runs --ledger-path {tmp_path}").splitlines()[2:]] == names
+    clickloom(f"runs --ledger-path {tmp_path} --output {tmp_path}/runs")
+    assert values(spark.read.parquet(f"{tmp_path}/runs"), "run_id") == names
+
+
+def test_erasure_and_expiry_tell_which_folders_to_remove(spark, clickloom, tmp_path):
+    table = f"--table-path {tmp_path}/table"
+    store_sessions(frame(spark, [click(0), click(DAY, user=2), click(2 * DAY)]), f"{tmp_path}/table")
+    (tmp_path / "users.txt").write_text("2\n")
+    assert clickloom(f"erase {table} --users {tmp_path}/users.txt").endswith("event_date=2019-10-02\n")
+    assert clickloom(f"expire {table} --keep-from 2019-10-02") == clickloom(f"leftovers {table}")
+    assert "|2019-09-30|1|1|1|2|" in clickloom(f"history {table}")
+
+
 def test_sketches_add_up_over_runs_and_a_day_counts_once(spark, clickloom, tmp_path):
     store_sessions(frame(spark, [click(0), click(DAY), click(DAY, user=2)]), f"{tmp_path}/table")
     for day in ("2019-10-01", "2019-10-02", "2019-10-02"):
