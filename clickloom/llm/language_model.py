@@ -19,7 +19,6 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from clickloom.llm.array_files import map_arrays, write_arrays
 from clickloom.llm.arrays import gaps_of, is_run_start, offsets_of, pack, rank_rows, sort_rows
@@ -55,8 +54,8 @@ TOKENS_PER_WORD_SHARD = 16_000_000
 WAITING_COUNTS = 2_000_000
 NGRAMS_PER_SEARCH = 300_000
 
-# The end token is the empty word, which no text can hold.
-_END_HASH = np.uint64(xxh3_64_intdigest(b""))
+# The end token has the first hash.
+_END_HASH = np.uint64(0)
 
 
 @dataclass(frozen=True)
@@ -95,14 +94,14 @@ class _TokenBlock(NamedTuple):
     backoffs: np.ndarray
 
     @classmethod
-    def of(cls, block: WordBlock, ids: np.ndarray, counts: np.ndarray, backoffs: np.ndarray) -> "_TokenBlock":
-        """Join a block with what the model knows of its words and of the end token, in the order of their hashes."""
-        ids, first, token_of = np.unique(np.append(NO_WORD, ids), return_index=True, return_inverse=True)
-        token_of_word = np.empty(len(block.hashes) + 1, np.int32)
-        token_of_word[np.argsort(np.append(block.hashes, _END_HASH))] = token_of[1:]
-        tokens = np.insert(token_of_word[block.words], offsets_of(block.lengths), token_of_word[-1])
+    def of(cls, data: Arrays, known: Arrays) -> "_TokenBlock":
+        """Join a block's words with what the model knows of the end token and of them, in the order of their hashes."""
+        (doc_ids, lengths, words), (ids, counts, backoffs) = data, known
+        ids = np.append(NO_WORD, ids)
+        first, token_of = rank_rows([ids])
+        tokens = np.insert(token_of[2:][words], offsets_of(lengths), token_of[1])
         counts, backoffs = np.append(0, counts)[first], np.append(np.uint8(CERTAIN), backoffs)[first]
-        return cls(block.doc_ids, block.lengths + 1, tokens, ids, counts, backoffs)
+        return cls(doc_ids, lengths + 1, tokens, ids[first], counts, backoffs)
 
     def ngrams(self, order: int, shards: int) -> tuple[np.ndarray, Arrays]:
         """The places at which two known tokens begin, and for each its shard and the `order` tokens from there on."""
@@ -161,15 +160,16 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
         return answer_together(shard, asked, trie.look_up, NGRAMS_PER_SEARCH)
 
     def encode(block: int, arrays: Arrays, known: Arrays) -> Columns:
-        return [block], [pack(*_TokenBlock.of(WordBlock(*arrays), *known))]
+        return [block], [pack(*_TokenBlock.of(arrays, known))]
 
     def finish(_: int, arrays: Arrays, codes: Arrays) -> Columns:
         return _scores(_TokenBlock(*arrays), codes, model)
 
     with Scratch(documents.sparkSession, "scored-text", **PACKED_ROWS) as scratch:
         words, _, _ = store_word_blocks(scratch, documents)
-        blocks = scratch.store(gather(words, _look_up_words(words, model, with_backoffs=True), encode, BLOCKS))
-        scratch.free(words)
+        known = scratch.store(_look_up_words(words, model, with_backoffs=True))
+        blocks = scratch.store(gather(words.select("block", "data"), known, encode, BLOCKS))
+        scratch.free(words, known)
         replies = scratch.store(at_shards(scatter(blocks, ask), model.trie_shards, answer))
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         return scratch.keep(scratch.store(gather(blocks, replies, finish, schema)))
@@ -202,9 +202,8 @@ def _write_words(blocks: DataFrame, folder: str, shards: int) -> int:
 
     def count(arrays: Arrays) -> Iterator[tuple[int, Arrays]]:
         block = WordBlock(*arrays)
-        hashes = np.append(block.hashes, _END_HASH)
-        counts, order = np.append(np.bincount(block.words), len(block.doc_ids)), np.argsort(hashes)
-        return by_shard(shard_of(hashes[order], shards), hashes[order], counts[order])
+        hashes, counts = np.append(_END_HASH, block.hashes), np.append(len(block.doc_ids), np.bincount(block.words))
+        return by_shard(shard_of(hashes, shards), hashes, counts)
 
     def write(shard: int, messages: Iterator[tuple[int, Arrays]]) -> Iterator[Columns]:
         hashes, counts = _summed((arrays for _, arrays in messages), [np.uint64, np.int64])
@@ -220,7 +219,7 @@ def _look_up_words(blocks: DataFrame, model: LanguageModel, with_backoffs: bool)
     """Replies with the id, count and backoff code of each block's words, in the order of their hashes."""
 
     def ask(arrays: Arrays) -> Iterator[tuple[int, Arrays]]:
-        hashes = np.sort(np.append(WordBlock(*arrays).hashes, _END_HASH))
+        hashes = np.append(_END_HASH, np.cumsum(arrays[0]))
         return by_shard(shard_of(hashes, model.word_shards), hashes)
 
     def answer(shard: int, messages: Iterator[tuple[int, Arrays]]) -> Iterator[Columns]:
@@ -237,14 +236,14 @@ def _look_up_words(blocks: DataFrame, model: LanguageModel, with_backoffs: bool)
                 column[is_known] = values[rows[is_known]]
             yield message_rows(block, [(shard, reply)])
 
-    return at_shards(scatter(blocks, ask), model.word_shards, answer)
+    return at_shards(scatter(blocks.select("block", "dictionary"), ask), model.word_shards, answer)
 
 
 def _write_tries(blocks: DataFrame, model: LanguageModel, discount: float) -> DataFrame:
     """Messages for the word shards on how many different words follow a word. Computing them writes the tries."""
 
     def count(number: int, arrays: Arrays, known: Arrays) -> Columns:
-        block = _TokenBlock.of(WordBlock(*arrays), *known)
+        block = _TokenBlock.of(arrays, known)
         (shards, *grams), counts = _distinct(block.ngrams(model.order, model.trie_shards)[1])
         columns = [*(block.ids[column] for column in grams), block.counts[grams[0]], counts]
         return message_rows(number, _trie_messages(shards, columns))
@@ -257,7 +256,7 @@ def _write_tries(blocks: DataFrame, model: LanguageModel, discount: float) -> Da
         (homes, ranks), followers = _distinct([firsts % model.word_shards, firsts // model.word_shards])
         yield message_rows(shard, by_shard(homes, ranks, followers))
 
-    counted = gather(blocks, _look_up_words(blocks, model, with_backoffs=False), count, MESSAGES)
+    counted = gather(blocks.select("block", "data"), _look_up_words(blocks, model, with_backoffs=False), count, MESSAGES)
     return at_shards(counted, model.trie_shards, write)
 
 

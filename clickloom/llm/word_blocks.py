@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from clickloom.llm.arrays import is_run_start, offsets_of, pack, unpack
+from clickloom.llm.arrays import gaps_of, is_run_start, offsets_of, pack, rank_rows, unpack
 from clickloom.llm.columns import id_and_text
 from clickloom.llm.tasks import Columns, map_groups, map_partitions, map_texts
 from clickloom.operators.skew import shuffle_partitions
@@ -41,28 +41,36 @@ class WordBlock(NamedTuple):
 
     doc_ids: np.ndarray
     lengths: np.ndarray
-    hashes: np.ndarray
     words: np.ndarray
+    hash_gaps: np.ndarray
 
     @classmethod
     def of(cls, doc_ids: pa.Array, texts: pa.Array) -> "WordBlock":
-        """`hashes` are those of the distinct words, and `words` are indexes into them, document after document."""
         pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         is_word = pc.binary_length(pieces.values).to_numpy() > 0
         coded = pc.dictionary_encode(pieces.values.filter(is_word).cast(pa.binary()))
         hashes = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+        firsts, ranks = rank_rows([hashes])
         lengths = np.diff(offsets_of(is_word)[pieces.offsets.to_numpy()])
-        return cls(doc_ids.to_numpy(), lengths, hashes, coded.indices.to_numpy())
+        return cls(doc_ids.to_numpy(), lengths, ranks[coded.indices.to_numpy()], gaps_of(hashes[firsts]))
+
+    @property
+    def hashes(self) -> np.ndarray:
+        """The hashes of the distinct words, in ascending order. `words` index them, document after document."""
+        return np.cumsum(self.hash_gaps)
 
 
 def store_word_blocks(scratch: Scratch, documents: DataFrame) -> tuple[DataFrame, int, int]:
-    """A table of packed `WordBlock`s, and how many documents and words it holds."""
+    """A table of packed `WordBlock`s, and how many documents and words it holds.
+
+    The hashes are in a column of their own, `dictionary`, so that a step can do without them or without the `data`.
+    """
 
     def to_block(batch: pa.RecordBatch) -> Columns:
         block = WordBlock.of(batch["doc_id"], batch["text"])
-        return [len(block.doc_ids)], [len(block.words)], [pack(*block)]
+        return [len(block.doc_ids)], [len(block.words)], [pack(*block[:-1])], [pack(block.hash_gaps)]
 
-    blocks = map_texts(id_and_text(documents), to_block, "documents long, words long, data binary")
+    blocks = map_texts(id_and_text(documents), to_block, "documents long, words long, data binary, dictionary binary")
     blocks = blocks.withColumn("block", F.monotonically_increasing_id())
     stored, seen = scratch.store_and_measure(blocks, documents=F.sum("documents"), words=F.sum("words"))
     return stored, seen["documents"] or 0, seen["words"] or 0
@@ -100,7 +108,7 @@ def scatter(blocks: DataFrame, ask: Callable[[Arrays], Iterable[tuple[int, Array
         for block, arrays in _unpacked(batches):
             yield message_rows(block, ask(arrays))
 
-    return map_partitions(blocks.select("block", "data"), run, MESSAGES)
+    return map_partitions(blocks, run, MESSAGES)
 
 
 def at_shards(
@@ -137,7 +145,9 @@ def answer_together(
         yield blocks, [shard] * len(blocks), [pack(*(part[a:b] for part in answers)) for a, b in pairwise(ends)]
 
 
-def gather(blocks: DataFrame, replies: DataFrame, finish: Callable[[int, Arrays, Arrays], Columns], schema: str) -> DataFrame:
+def gather(
+    blocks: DataFrame, replies: DataFrame, finish: Callable[[int, Arrays, Arrays], Columns], schema: str
+) -> DataFrame:
     """Call `finish` with each block's number, its arrays and its replies, which are joined in the order of the shards.
 
     The replies of a block that asked nothing are an empty list.
@@ -147,12 +157,14 @@ def gather(blocks: DataFrame, replies: DataFrame, finish: Callable[[int, Arrays,
         (block, own), *answers = _unpacked(rows.sort_by("shard").to_batches())
         return finish(block, own, [np.concatenate(parts) for parts in zip(*(arrays for _, arrays in answers))])
 
-    together = blocks.select("block", F.lit(-1).alias("shard"), "data").unionByName(replies)
+    together = blocks.withColumn("shard", F.lit(-1)).unionByName(replies, allowMissingColumns=True)
     return map_groups(together, ["block"], run, schema, shuffle_partitions(blocks.sparkSession))
 
 
 def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Arrays]]:
+    """Each row's block, and the arrays in all its binary columns. Rows that have none are passed over."""
     for batch in batches:
-        for block, data in zip(batch["block"].to_pylist(), batch["data"]):
-            if data.is_valid:
-                yield block, unpack(data.as_buffer())
+        packed = [column for column in batch.columns if column.type in (pa.binary(), pa.large_binary())]
+        for block, *parts in zip(batch["block"].to_pylist(), *packed):
+            if arrays := [array for part in parts if part.is_valid for array in unpack(part.as_buffer())]:
+                yield block, arrays
