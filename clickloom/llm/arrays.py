@@ -75,6 +75,16 @@ def rank_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return order[is_new], ranks
 
 
+def count_rows(columns: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of some non-negative columns, sorted, and how often each occurs."""
+    widths = [int(column.max(initial=0)).bit_length() for column in columns]
+    if sum(widths) > 63:
+        firsts, ranks = rank_rows(columns)
+        return [column[firsts] for column in columns], np.bincount(ranks)
+    keys, counts = np.unique(_digits(columns, 63)[0].view(np.int64), return_counts=True)
+    return [keys >> sum(widths[at + 1 :]) & ((1 << width) - 1) for at, width in enumerate(widths)], counts
+
+
 def binary_column(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """One Arrow binary value for each stretch of `values`, holding its raw bytes."""
     offsets = pa.array(offsets_of(lengths) * values.itemsize).cast(pa.int32())

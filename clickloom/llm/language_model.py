@@ -12,6 +12,7 @@ Tokens are the words between ASCII white space, with A-Z in lower case, and then
 also serves as the context of a text's first word.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.array_files import map_arrays, write_arrays
-from clickloom.llm.arrays import gaps_of, is_run_start, offsets_of, pack, rank_rows, sort_rows
+from clickloom.llm.arrays import count_rows, gaps_of, is_run_start, offsets_of, pack, rank_rows, sort_rows
 from clickloom.llm.ngram_trie import CERTAIN, IMPOSSIBLE, NO_WORD, PROBABILITY_OF_CODE, NgramTrie, build_trie, quantise
 from clickloom.llm.tasks import Columns, task_count
 from clickloom.llm.word_blocks import (
@@ -66,6 +67,7 @@ class LanguageModel:
     order: int
     word_shards: int
     trie_shards: int
+    id_bits: int
     tokens: int
     distinct_tokens: int
 
@@ -132,9 +134,9 @@ def train(
     with Scratch(spark, "training-text", **PACKED_ROWS) as scratch:
         blocks, texts, words = store_word_blocks(scratch, documents)
         tokens = texts + words
-        word_shards = task_count(spark, tokens, TOKENS_PER_WORD_SHARD)
-        distinct = _write_words(blocks, str(target), word_shards)
-        model = LanguageModel(str(target), order, word_shards, task_count(spark, tokens, TOKENS_PER_TRIE), tokens, distinct)
+        word_shards, tries = (task_count(spark, tokens, each) for each in (TOKENS_PER_WORD_SHARD, TOKENS_PER_TRIE))
+        distinct, last_id = _write_words(blocks, str(target), word_shards)
+        model = LanguageModel(str(target), order, word_shards, tries, last_id.bit_length(), tokens, distinct)
         _write_backoffs(_write_tries(blocks, model, discount), model, discount)
     model.save()
     return model
@@ -151,12 +153,12 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def ask(arrays: Arrays) -> Iterator[tuple[int, Arrays]]:
         block = _TokenBlock(*arrays)
-        (shards, *grams), _ = _distinct(block.ngrams(model.order, model.trie_shards)[1])
+        (shards, *grams), _ = count_rows(block.ngrams(model.order, model.trie_shards)[1])
         return _trie_messages(shards, [block.ids[column] for column in grams])
 
     def answer(shard: int, messages: Iterator[tuple[int, Arrays]]) -> Iterator[Columns]:
         trie = NgramTrie(map_arrays(f"{model.folder}/trie-{shard}"))
-        asked = ((block, [np.cumsum(gaps), *later]) for block, (gaps, *later) in messages)
+        asked = ((block, _as_in_trie(message, model)) for block, message in messages)
         return answer_together(shard, asked, trie.look_up, NGRAMS_PER_SEARCH)
 
     def encode(block: int, arrays: Arrays, known: Arrays) -> Columns:
@@ -197,8 +199,8 @@ def _scores(block: _TokenBlock, codes: Arrays, model: LanguageModel) -> Columns:
     return block.doc_ids, block.lengths, *(np.add.reduceat(values, starts) for values in per_token)
 
 
-def _write_words(blocks: DataFrame, folder: str, shards: int) -> int:
-    """Count and number the words. A word's id gives its rank in its shard, and the shard. Returns their number."""
+def _write_words(blocks: DataFrame, folder: str, shards: int) -> tuple[int, int]:
+    """Count the words, and give each an id made of its shard and rank there. Returns their number and the last id."""
 
     def count(arrays: Arrays) -> Iterator[tuple[int, Arrays]]:
         block = WordBlock(*arrays)
@@ -210,9 +212,10 @@ def _write_words(blocks: DataFrame, folder: str, shards: int) -> int:
         ids = np.empty(len(hashes), np.int64)
         ids[np.argsort(-counts, kind="stable")] = np.arange(1, len(hashes) + 1) * shards + shard
         write_arrays(f"{folder}/words-{shard}", {"hashes": hashes, "ids": ids, "counts": counts})
-        yield [[len(hashes)]]
+        yield [len(ids)], [ids.max(initial=0)]
 
-    return at_shards(scatter(blocks, count), shards, write, "words long").agg(F.sum("words")).first()[0]
+    written = at_shards(scatter(blocks, count), shards, write, "words long, last_id long")
+    return written.agg(F.sum("words"), F.max("last_id")).first()
 
 
 def _look_up_words(blocks: DataFrame, model: LanguageModel, with_backoffs: bool) -> DataFrame:
@@ -244,16 +247,16 @@ def _write_tries(blocks: DataFrame, model: LanguageModel, discount: float) -> Da
 
     def count(number: int, arrays: Arrays, known: Arrays) -> Columns:
         block = _TokenBlock.of(arrays, known)
-        (shards, *grams), counts = _distinct(block.ngrams(model.order, model.trie_shards)[1])
+        (shards, *grams), counts = count_rows(block.ngrams(model.order, model.trie_shards)[1])
         columns = [*(block.ids[column] for column in grams), block.counts[grams[0]], counts]
         return message_rows(number, _trie_messages(shards, columns))
 
     def write(shard: int, messages: Iterator[tuple[int, Arrays]]) -> Iterator[Columns]:
-        received = ([np.cumsum(gaps), *later] for _, (gaps, *later) in messages)
+        received = (_as_in_trie(message, model) for _, message in messages)
         *grams, first_word_counts, counts = _summed(received, [np.int64] * (model.order + 2), keys=model.order)
         write_arrays(f"{model.folder}/trie-{shard}", build_trie(grams, counts, first_word_counts, discount))
         firsts = grams[0][is_run_start(grams[0]) | is_run_start(grams[1])]
-        (homes, ranks), followers = _distinct([firsts % model.word_shards, firsts // model.word_shards])
+        (homes, ranks), followers = count_rows([firsts % model.word_shards, firsts // model.word_shards])
         yield message_rows(shard, by_shard(homes, ranks, followers))
 
     counted = gather(blocks.select("block", "data"), _look_up_words(blocks, model, with_backoffs=False), count, MESSAGES)
@@ -279,12 +282,15 @@ def _trie_messages(shards: np.ndarray, columns: Arrays) -> Iterator[tuple[int, A
         yield shard, [gaps_of(first), *later]
 
 
-def _distinct(columns: Arrays, counts: np.ndarray | None = None, keys: int | None = None) -> tuple[Arrays, np.ndarray]:
-    """The rows that differ in their first `keys` columns, sorted, and how often each occurs or the sum of its `counts`."""
-    order, is_new = sort_rows(columns[:keys])
-    bounds = np.append(np.flatnonzero(is_new), len(order))
-    rows = order[bounds[:-1]]
-    return [column[rows] for column in columns], np.diff(bounds if counts is None else offsets_of(counts[order])[bounds])
+def _as_in_trie(message: Arrays, model: LanguageModel) -> Arrays:
+    """The columns of one of `_trie_messages`, with the words as a trie has them.
+
+    Most words have small ids, which is good for messages but would crowd a context's children into one
+    bucket of an Elias-Fano sequence. An odd factor spreads them evenly, one to one, and leaves `NO_WORD` alone.
+    """
+    mask = (1 << model.id_bits) - 1
+    factor = round(mask * (math.sqrt(5) - 1) / 2) | 1
+    return [np.cumsum(message[0]), *(ids * factor & mask for ids in message[1 : model.order]), *message[model.order :]]
 
 
 def _summed(parts: Iterable[Arrays], kinds: list[type], keys: int = 1) -> Arrays:
@@ -294,8 +300,8 @@ def _summed(parts: Iterable[Arrays], kinds: list[type], keys: int = 1) -> Arrays
     def add_up() -> Arrays:
         *columns, counts = map(np.concatenate, zip(*held))
         held.clear()
-        columns, counts = _distinct(columns, counts, keys)
-        return [*columns, counts]
+        order, is_new = sort_rows(columns[:keys])
+        return [*(column[order[is_new]] for column in columns), np.add.reduceat(counts[order], np.flatnonzero(is_new))]
 
     for part in parts:
         held.append(part)

@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 
 from clickloom.llm import elias_fano
 from clickloom.llm.array_files import map_arrays, write_arrays
-from clickloom.llm.arrays import pack, rank_rows, unpack
+from clickloom.llm.arrays import count_rows, pack, rank_rows, unpack
 
 NUMBERS = st.one_of(st.integers(0, 3), st.integers(0, 2**64 - 1))
 
@@ -18,9 +18,10 @@ def test_packed_arrays_come_back_bit_for_bit(longs, small, doubles):
 
 @settings(deadline=None)
 @given(st.lists(st.tuples(NUMBERS, NUMBERS, NUMBERS)))
-def test_rows_of_any_width_are_ranked_as_tuples_are(rows):
-    firsts, ranks = rank_rows(list(np.array(rows, np.uint64).reshape(-1, 3).T))
-    distinct = sorted(set(rows))
+def test_rows_of_any_width_are_ranked_and_counted_as_tuples_are(rows):
+    columns, distinct = list(np.array(rows, np.uint64).reshape(-1, 3).T), sorted(set(rows))
+    (firsts, ranks), (counted, counts) = rank_rows(columns), count_rows(columns)
+    assert list(zip(*counted, counts)) == [(*row, rows.count(row)) for row in distinct]
     assert [rows[first] for first in firsts] == distinct
     assert [distinct[rank] for rank in ranks] == rows
 
