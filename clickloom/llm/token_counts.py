@@ -14,9 +14,9 @@ A document with a seam that has no such boundary is cut again with a wider overl
 it is a single chunk.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -95,11 +95,9 @@ def _encoded(chunks: DataFrame, definition: Broadcast, overlap: int) -> DataFram
         margin, counts, heads, tails = _margin(tokenizer), [], [], []
         for text in batch["text"].to_pylist():
             encoding = tokenizer.encode(text, add_special_tokens=False)
-            places, tokens_before = _boundaries(encoding)
             counts.append(len(encoding))
-            for found, at in ((heads, places), (tails, places - (len(text) - overlap))):
-                is_stable = (at >= margin) & (at <= overlap - margin)
-                found.append(list(zip(at[is_stable].tolist(), tokens_before[is_stable].tolist())))
+            heads.append(_boundaries(encoding, 0, overlap, margin))
+            tails.append(_boundaries(encoding, len(text) - overlap, overlap, margin))
         return batch["row"], batch["chunk"], batch["is_last"], counts, heads, tails
 
     schema = f"row long, chunk long, is_last boolean, tokens long, head {_BOUNDARIES}, tail {_BOUNDARIES}"
@@ -111,14 +109,21 @@ def _margin(tokenizer: Tokenizer) -> int:
     return LOOKAHEAD_CHARS + max((len(token.content) for token in added), default=0)
 
 
-def _boundaries(encoding: Encoding) -> tuple[np.ndarray, np.ndarray]:
-    """The characters at which a later pre-token starts, and the number of tokens before each.
+def _boundaries(encoding: Encoding, start: int, overlap: int, margin: int) -> list[tuple[int, int]]:
+    """The stable boundaries of the overlap that begins at `start`: their place in it, and the tokens before each.
 
     A boundary that a normalizer has put inside one character of the text is not among them.
     """
-    offsets = np.array(encoding.offsets, np.int64).reshape(-1, 2)
-    firsts = np.flatnonzero((np.diff(encoding.word_ids) != 0) & (offsets[1:, 0] >= offsets[:-1, 1])) + 1
-    return offsets[firsts, 0], firsts
+    span, pre_token = encoding.token_to_chars, encoding.token_to_word
+    first, last = (
+        bisect_left(range(len(encoding)), at, key=lambda token: span(token)[0])
+        for at in (start + margin, start + overlap - margin)
+    )
+    return [
+        (span(token)[0] - start, token)
+        for token in range(max(first, 1), last)
+        if pre_token(token) != pre_token(token - 1) and span(token)[0] >= span(token - 1)[1]
+    ]
 
 
 def _spliced(chunks: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Exact tokenization of many texts, in which each distinct word goes through the tokenizer only once."""
 
 import os
+import string
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,17 +11,18 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from clickloom.llm.arrays import is_run_start, offsets_of, texts_of, utf8_of
+from clickloom.llm.arrays import is_run_start, list_column, offsets_of, texts_of, utf8_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # A Python worker remembers the tokens of at most this many bytes of words and ids.
 MEMORY_BYTES = 48 << 20
 
-# Cutting must not change the tokens of this text, or the tokenizer is given whole texts.
-_PROBE = "It's  a\ttest,\n\n of  \n the 12 345 cuts.\r\nÉté\xa0 é \u0301 'll ΟΔΟΣ 한국 !\n\n- in the end \n"
+# The shortcuts must not change the tokens of this text, or the tokenizer is given whole texts.
+_PROBE = "It's  a\ttest,\n\n of  \n the 12 345 CamelCase cuts...\r\nÉté,\xa0 é \u0301 'll ΟΔΟΣ 한국 !\nIn the end. \n"
 
-_IDS = pa.large_list(pa.uint32())
+# The letters of ASCII and Latin-1, which no normalizer joins with their neighbours.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -49,18 +50,22 @@ def encoder_for(definition: str) -> "WordEncoder":
 class WordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens, truncation or padding.
 
-    Most pre-tokenizers never join a visible character with the white space after it. Texts are cut at
-    those places, and only the words not met before are encoded.
+    There are two shortcuts. Most pre-tokenizers never join a visible character with the white space
+    after it, or a letter with a full stop or comma. Texts are cut at those places, and only the words
+    not met before are encoded. And a word of plain letters is a single pre-token, spelled letter by
+    letter, so it goes straight to the tokenizer's model. A tokenizer that differs gets neither.
     """
 
     def __init__(self, tokenizer: Tokenizer, memory_bytes: int = MEMORY_BYTES):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer, self._memory_bytes = tokenizer, memory_bytes
-        self._known = pa.table({"word": pa.array([], pa.large_string()), "ids": pa.array([], _IDS)})
-        probe = pa.array([_PROBE])
-        by_words, as_whole = (self._encode_each(texts).flatten() for texts in (_cut_words(probe)[0], probe))
-        self._cuts_words = tokenizer.pre_tokenizer is not None and by_words.equals(as_whole)
+        self._spelling = _spelling(tokenizer)
+        by_words = self._encode_each(_cut_words(pa.array([_PROBE]))[0]).flatten()
+        if by_words.to_pylist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+            self._spelling = {}
+        nothing = pa.array([], pa.string())
+        self._known = pa.table({"word": nothing, "ids": self._encode_each(nothing)})
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
@@ -73,8 +78,8 @@ class WordEncoder:
 
     def _look_up(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The ids of each distinct word, which of those each word of the texts is, and each text's token count."""
-        words, bounds = _cut_words(texts) if self._cuts_words else (texts, np.arange(len(texts) + 1))
-        coded = pc.dictionary_encode(words.cast(pa.large_string()))
+        words, bounds = _cut_words(texts) if self._spelling else (texts, np.arange(len(texts) + 1))
+        coded = pc.dictionary_encode(words.cast(pa.string()))
         ids, which = self._ids_of(coded.dictionary), coded.indices.to_numpy()
         return ids, which, np.diff(offsets_of(ids.value_lengths().to_numpy()[which])[bounds])
 
@@ -90,20 +95,49 @@ class WordEncoder:
         return known["ids"].take(rows).combine_chunks()
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], _IDS)]
-        for some in batched(texts.to_numpy(zero_copy_only=False), 1024):
-            encodings = self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return pa.concat_arrays(parts)
+        ids, ends, spelling, model = [], [0], self._spelling, self.tokenizer.model
+        blanks = "".join(blank for blank in " \n" if ord(blank) in spelling)
+        is_plain = pc.match_substring_regex(texts, rf"\A[{blanks}{_LETTERS}][{_LETTERS}]+\z").to_numpy(False)
+        for text, plain in zip(texts.to_numpy(False), is_plain & bool(spelling)):
+            if plain:
+                ids += [token.id for token in model.tokenize(text.translate(spelling))]
+            else:
+                ids += self.tokenizer.encode(text, add_special_tokens=False).ids
+            ends.append(len(ids))
+        return list_column(np.array(ids, np.uint32), np.diff(ends))
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How pre-tokens spell each letter, and a blank before a word. Empty if the shortcuts do not suit the tokenizer."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or any(
+        token.rstrip or token.content.strip().isalpha() or len(_cut_words(pa.array([f"a{token.content}"]))[0]) > 1
+        for token in added
+    ):
+        return {}
+
+    def pre_tokens(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    spelling = {ord(letter): "".join(pre_tokens(letter)) for letter in _LETTERS}
+    word = _LETTERS.translate(spelling)
+    if pre_tokens(_LETTERS) != [word]:
+        return {}
+    for blank in " \n":
+        if len(pieces := pre_tokens(blank + _LETTERS)) == 1 and pieces[0].endswith(word):
+            spelling[ord(blank)] = pieces[0].removesuffix(word)
+    return spelling
 
 
 def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space or line break that follows a visible character. Returns the words and each text's first."""
+    """Cut the texts as `WordEncoder` describes. Returns the words, and the number of each text's first."""
     data, offsets = utf8_of(texts)
-    blanks = np.flatnonzero((data == 0x20) | (data == 0x0A))
-    last, second, third = (data.take(blanks - back, mode="clip") for back in (1, 2, 3))
+    places = np.flatnonzero((data == ord(" ")) | (data == ord("\n")) | (data == ord(".")) | (data == ord(",")))
+    own, last, second, third = (data.take(places - back, mode="clip") for back in range(4))
+    is_letter = np.isin(np.where(second == 0xC3, last + 0x40, last), list(map(ord, _LETTERS)), kind="table")
     # Printable ASCII, and the UTF-8 sequences of U+00C0 to U+07FF and U+4000 to U+FFFF: none of them is white space.
     is_visible = (last > 0x20) & (last < 0x7F) | (second >= 0xC3) & (second <= 0xDF) | (third >= 0xE4) & (third <= 0xEF)
-    cuts = np.sort(np.concatenate([offsets, blanks[is_visible]]), kind="stable")
+    cuts = np.sort(np.concatenate([offsets, places[np.where(own > ord(" "), is_letter, is_visible)]]), kind="stable")
     cuts = cuts[is_run_start(cuts)]
     return texts_of(data, cuts), np.searchsorted(cuts, offsets)

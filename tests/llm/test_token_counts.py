@@ -13,8 +13,8 @@ from tests.rows import values
 NAMES = [queries.COUNTING_TOKENIZER, queries.PACKING_TOKENIZER]
 
 # Pieces of text at whose edges tokenizers behave in special ways.
-AWKWARD = ["a", "Z", " ", "  ", "\n", "\t", "\xa0", "\x85", "　", " ", "'", "ll", "s", "1", ".", "é", "́"]
-AWKWARD += ["한", "😀", "İ", "<|endoftext|>", "<|"]
+AWKWARD = ["a", "Z", " ", "  ", "\n", "\t", "\xa0", "\x85", "\u3000", "\u2028", "'", "ll", "s", "1", ".", ",", "\u0301"]
+AWKWARD += ["é", "É", "ß", "×", "한", "😀", "İ", "<|endoftext|>", "<|", " the", "ing"]
 
 
 def whole(tokenizer, text):
@@ -34,6 +34,15 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoder, texts):
     assert (ids.tolist(), counts.tolist()) == (sum(wanted, []), list(map(len, wanted)))
 
 
+def test_a_word_is_encoded_only_the_first_time(encoder, monkeypatch):
+    fresh = WordEncoder(encoder.tokenizer)
+    fresh.count(pa.array(["one two three, two."]))
+    encode_each, asked = fresh._encode_each, []
+    monkeypatch.setattr(fresh, "_encode_each", lambda words: asked.extend(words.to_pylist()) or encode_each(words))
+    fresh.count(pa.array(["one three. two, four"]))
+    assert asked == [" four"]
+
+
 def test_a_tokenizer_that_merges_across_spaces_is_given_whole_texts():
     # A vocabulary that is made up for the test.
     tokenizer = Tokenizer(models.BPE({"q": 0, " ": 1, "q ": 2}, [("q", " ")]))
