@@ -59,7 +59,7 @@ def store_shingle_sets(scratch: Scratch, documents: DataFrame, shingle_words: in
     dropped_bits = max(64 - words.bit_length() - SPARE_BITS, 0)
 
     def ask(arrays: Arrays) -> Iterator[tuple[int, Arrays]]:
-        hashes, counts = np.unique(_shingles(WordBlock(*arrays), shingle_words)[0], return_counts=True)
+        hashes, counts = np.unique(shingle_hashes(WordBlock(*arrays), shingle_words)[0], return_counts=True)
         for shard, (keys, some_counts) in by_shard(shard_of(hashes, shards), hashes >> dropped_bits, counts):
             yield shard, [gaps_of(keys), some_counts.astype(np.uint32)]
 
@@ -73,7 +73,7 @@ def store_shingle_sets(scratch: Scratch, documents: DataFrame, shingle_words: in
     return sets
 
 
-def _shingles(block: WordBlock, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+def shingle_hashes(block: WordBlock, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all shingles, repeated ones too, document after document, and how many each document has."""
     counts = np.maximum(block.lengths - shingle_words + 1, np.minimum(block.lengths, 1))
     padded_lengths = np.maximum(block.lengths, shingle_words)
@@ -99,7 +99,7 @@ def _tell_commonness(shard: int, messages: Iterator[tuple[int, Arrays]]) -> Iter
 
 
 def _ordered_sets(block: WordBlock, commonness: np.ndarray, shingle_words: int, threshold: Fraction) -> Columns:
-    hashes, counts = _shingles(block, shingle_words)
+    hashes, counts = shingle_hashes(block, shingle_words)
     firsts, which = rank_rows([hashes])
     # One sort orders each document's shingles by commonness, and those that are equally common by hash.
     keys = np.sort(owners_of(counts) << 40 | commonness[which].astype(np.int64) << 32 | which)

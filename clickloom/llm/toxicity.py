@@ -4,8 +4,9 @@ Nearness is the exact cosine of TF-IDF vectors. A few words make a text toxic, a
 vocabulary they would drown among the rest, so the vectors are over the terms that the examples show
 to go with the label. A term is a lower-cased word, or a word's first letters, which stand for its inflections.
 
-The model is fitted on at most `max_examples` labelled rows and `max_terms` terms, which bound what
-is collected and broadcast. Document frequencies cover the whole corpus. Scoring shuffles nothing.
+The model is fitted on a sample of at most `max_examples` labelled rows, `max_terms` terms and about
+`max_postings` non-zero weights, which bound what is collected and broadcast. Document frequencies
+cover the whole corpus. Scoring shuffles nothing.
 """
 
 import math
@@ -22,17 +23,24 @@ from pyspark.sql import functions as F
 from clickloom.llm.arrays import list_column, offsets_of, owners_of, texts_of, utf8_of
 from clickloom.llm.block_max import BlockMaxIndex
 from clickloom.llm.columns import id_and_text
+from clickloom.llm.shingles import shingle_hashes
 from clickloom.llm.tasks import Columns, map_texts
+from clickloom.llm.word_blocks import WordBlock, mix
 from clickloom.sources.scratch import Scratch
 
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 4_096
+MAX_POSTINGS = 1_000_000
 NEIGHBOURS = 15
 STEM_LETTERS = (4, 6)
 
 # A term rides along with a stronger one that accounts for this share of its toxic examples.
 RIDING_SHARE = 0.8
 
+# Examples that agree in any of this many least hashes of their shingles are one witness for a term.
+SIGNATURES = 6
+SIGNATURE_WORDS = 5
+
 # So many of the examples are held out in turn to map votes to probabilities.
 CALIBRATION_EXAMPLES = 5_000
 
@@ -66,6 +74,7 @@ def fit(
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
+    max_postings: int = MAX_POSTINGS,
     neighbours: int = NEIGHBOURS,
 ) -> ToxicityModel:
     """Learn from `documents` and their `labels` (`doc_id`, `toxic`), of which a repeatable sample is used.
@@ -77,16 +86,22 @@ def fit(
     known = labels.select("doc_id", "toxic").dropna().join(texts.select("doc_id"), "doc_id", "semi")
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     with Scratch(documents.sparkSession, "toxicity") as scratch:
-        sample = F.broadcast(scratch.store(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)))
-        terms = _telling_terms(scratch, texts.join(sample, "doc_id"), max_terms)
-        vectors, corpus_size = scratch.store_and_count(_term_counts(texts, terms))
+        sample = F.broadcast(scratch.store(_first_drawn(known, max_examples)))
+        witnesses = F.broadcast(_without_near_copies(texts.join(sample, "doc_id")))
+        terms = _telling_terms(scratch, texts.join(witnesses, "doc_id"), max_terms)
+        vectors, seen = scratch.store_and_measure(
+            _term_counts(texts, terms).join(sample, "doc_id", "left"),
+            documents=F.count("*"),
+            examples=F.count("toxic"),
+            postings=F.sum(F.when(F.isnotnull("toxic"), F.size("terms"))),
+        )
         holders = np.zeros(len(terms))
         for term, count in vectors.select(F.explode("terms")).groupBy("col").count().collect():
             holders[term] = count
-        examples = vectors.join(sample, "doc_id").groupBy("doc_id", "toxic").agg(F.max(F.struct("terms", "counts")).alias("vector"))
-        examples = examples.select("doc_id", "toxic", "vector.*", F.xxhash64("doc_id").alias("draw")).toArrow()
-    idf = 1 + np.log((1 + corpus_size) / (1 + holders))
-    return _model(examples.sort_by("draw"), terms, idf, neighbours)
+        affordable = seen["examples"] * max_postings // max(seen["postings"] or 0, max_postings)
+        labelled = vectors.dropna().groupBy("doc_id", "toxic").agg(F.max(F.struct("terms", "counts")).alias("vector"))
+        examples = _first_drawn(labelled.select("doc_id", "toxic", "vector.*"), affordable).toArrow()
+    return _model(examples, terms, 1 + np.log((1 + seen["documents"]) / (1 + holders)), neighbours)
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -158,6 +173,35 @@ def _term_counts(texts: DataFrame, terms: list[str]) -> DataFrame:
     return map_texts(texts, count, "doc_id long, terms array<int>, counts array<int>")
 
 
+def _first_drawn(rows: DataFrame, count: int) -> DataFrame:
+    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+
+
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """The `doc_id` and `toxic` label of the examples that are the first with each of their signatures.
+
+    A thousand copies of one toxic text would otherwise make every word of it look toxic.
+    """
+
+    def sign(batch: pa.RecordBatch) -> Columns:
+        hashes, counts = shingle_hashes(WordBlock.of(batch["doc_id"], batch["text"]), SIGNATURE_WORDS)
+        starts, least = offsets_of(counts)[:-1][counts > 0], np.zeros((len(batch), SIGNATURES), np.int64)
+        for seed in range(SIGNATURES):
+            least[counts > 0, seed] = np.minimum.reduceat(mix(hashes, np.array([seed])).view(np.int64), starts)
+        return batch["doc_id"], batch["toxic"], list_column(least.ravel(), np.full(len(batch), SIGNATURES))
+
+    return (
+        map_texts(examples, sign, "doc_id long, toxic boolean, signatures array<long>")
+        .select("doc_id", "toxic", F.posexplode("signatures").alias("seed", "signature"))
+        .groupBy("toxic", "seed", "signature")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id", "toxic")
+        .count()
+        .where(F.col("count") == SIGNATURES)
+        .drop("count")
+    )
+
+
 def _telling_terms(scratch: Scratch, examples: DataFrame, max_terms: int) -> list[str]:
     """The terms that are more common in toxic examples than chance explains, by the G-test, strongest first."""
 

@@ -59,10 +59,13 @@ def test_odd_texts_get_scores_and_the_evidence_is_the_exact_nearest_examples(spa
 
 
 def test_the_harmless_words_of_a_much_copied_toxic_text_do_not_become_toxic(spark):
-    examples = [example(seed) for seed in range(400)] + [(8 * seed, example(0)[1]) for seed in range(100, 200)]
+    copies = [(8 * seed, f"{example(0)[1]} w{seed}") for seed in range(100, 200)]
+    examples = [example(seed) for seed in range(400)] + copies
     labels = table(spark, [(seed, int(seed % 8 == 0)) for seed, _ in examples], LABELS)
     unseen = table(spark, [example(seed) for seed in range(2_000, 2_400)])
-    found = values(toxicity.score(unseen, toxicity.fit(table(spark, examples), labels)), "doc_id", "score")
+    model = toxicity.fit(table(spark, examples), labels, max_terms=12, max_postings=400)
+    found = values(toxicity.score(unseen, model), "doc_id", "score")
+    assert len(model.example_ids) < 120
     assert sum((score >= 0.3) != (doc_id % 8 == 0) for doc_id, score in found) <= 4
 
 
