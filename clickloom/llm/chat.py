@@ -67,7 +67,8 @@ def rotate_perspectives(
         text_or_empty("text").alias("text"),
     )
     said = _with_parts(said.withColumn("tie", F.shiftrightunsigned(F.xxhash64("speaker", "text"), 33)), turns_per_part)
-    parts = said.groupBy(*_PART).agg(F.sort_array(F.collect_set(F.struct("turn", "tie", "speaker", "text"))).alias("turns"))
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "tie", "speaker", "text")))
+    parts = said.groupBy(*_PART).agg(in_order.alias("turns"))
     cast = said.where(F.col("speaker") != SYSTEM).select("conv_id", F.col("speaker").alias("perspective")).distinct()
     # The views are worked out on keys alone and then sent to the parts, so the texts are shuffled only once.
     views = skew_join(said.select(*_PART).distinct(), cast, "conv_id")

@@ -68,7 +68,7 @@ def similar_components(
 
 
 def _in_blocks(sets: DataFrame, block_documents: int) -> DataFrame:
-    """Give each document its `group` and `block`. Similar documents mostly have the same `anchor`, so it leads the sort."""
+    """Give each document its `group` and `block`. Similar documents mostly share an `anchor`, so it leads the sort."""
     rounded_size = F.pow(2, F.ceil(F.log2("n_shingles")))
     seats = F.greatest(F.least(F.floor(BLOCK_SHINGLES / rounded_size), F.lit(block_documents)), F.lit(1))
     order = ["seats", "anchor", "n_shingles", "group", "doc_id"]

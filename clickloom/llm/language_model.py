@@ -259,8 +259,8 @@ def _write_tries(blocks: DataFrame, model: LanguageModel, discount: float) -> Da
         (homes, ranks), followers = count_rows([firsts % model.word_shards, firsts // model.word_shards])
         yield message_rows(shard, by_shard(homes, ranks, followers))
 
-    counted = gather(blocks.select("block", "data"), _look_up_words(blocks, model, with_backoffs=False), count, MESSAGES)
-    return at_shards(counted, model.trie_shards, write)
+    known = _look_up_words(blocks, model, with_backoffs=False)
+    return at_shards(gather(blocks.select("block", "data"), known, count, MESSAGES), model.trie_shards, write)
 
 
 def _write_backoffs(followers: DataFrame, model: LanguageModel, discount: float) -> None:
@@ -294,7 +294,7 @@ def _as_in_trie(message: Arrays, model: LanguageModel) -> Arrays:
 
 
 def _summed(parts: Iterable[Arrays], kinds: list[type], keys: int = 1) -> Arrays:
-    """Add up the last column of many small tables by their first `keys` columns, holding few unsummed rows at a time."""
+    """Add up the last column of many small tables by their first `keys` columns, holding few unsummed rows."""
     held, waiting = [[np.empty(0, kind) for kind in kinds]], 0
 
     def add_up() -> Arrays:

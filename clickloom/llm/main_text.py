@@ -21,7 +21,7 @@ from clickloom.llm.tasks import Columns, map_texts
 # The commonest function words of English, German, French and Spanish, one language to a line.
 STOP_WORDS = frozenset(
     """
-    a an and are as at be but by for from had has have he in is it not of on or she that the they this to was we with you
+    a an and are as at be but by for from had has have he in is it not of on or that the they this to was we with you
     als auch auf aus das dem den der des die ein eine er es für im ist mit nach nicht sich sie sind und von wie zu
     au aux avec ce dans de des du elle en est et il la le les ne nous par pas plus pour que qui se sont sur un une
     al como con del el está las lo los más no para pero por su sus una y ya

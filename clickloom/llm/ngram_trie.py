@@ -73,7 +73,7 @@ class NgramTrie:
 
     def __init__(self, arrays: Mapping[str, np.ndarray]):
         self._arrays = arrays
-        self._sequences = {name: EliasFano(data) for name, data in arrays.items() if name.startswith(("words", "point"))}
+        self._sequences = {name: EliasFano(arrays[name]) for name in arrays if name.startswith(("words", "pointers"))}
 
     def look_up(self, grams: Sequence[np.ndarray]) -> list[np.ndarray]:
         """Codes for each n-gram: the share of its second word, then the backoff and share of each later word."""

@@ -56,9 +56,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability under a trigram model that was trained on four fifths of them."""
     documents, held_out = read_corpus(spark, data_dir), fold_of(F.col("doc_id"), 5) == 1
     model = language_model.train(documents.where(~held_out))
-    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
-    scores = language_model.score(documents, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    about = {"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")}
+    scores = language_model.score(documents, model).withColumns(about)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 # All columns but the model's own score. It needs a function crc32(text), which DuckDB lacks.
@@ -146,7 +146,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAR_DUPLICATES_SQL = f"""{_WITH_TEXTS},
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i + 1:i + 4], ' ') FOR i IN range(greatest(len(words) - 3, 1))]) AS s
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i + 1:i + 4], ' ') FOR i IN range(greatest(len(words) - 3, 1))]) AS s
     FROM texts WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(s) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 sized AS (FROM shingles JOIN sizes USING (doc_id)),

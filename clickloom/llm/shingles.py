@@ -29,7 +29,6 @@ from clickloom.llm.word_blocks import (
     at_shards,
     by_shard,
     gather,
-    message_rows,
     mix,
     scatter,
     shard_of,

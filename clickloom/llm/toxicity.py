@@ -51,6 +51,10 @@ DOUBT = 2.0
 # two or three terms. Without it, a text with one stray term would be as near to toxic examples as one full of them.
 OTHER_WORDS_WEIGHT = 12.0
 
+_SCORES = (
+    "doc_id long, score double, terms array<string>, evidence array<struct<doc_id:long,toxic:boolean,cosine:double>>"
+)
+
 # Bytes with ASCII punctuation turned into spaces, and the other punctuation that is trimmed from a word.
 _BLANKED = np.array([0x20 if chr(byte) in string.punctuation else byte for byte in range(256)], np.uint8)
 _TRIMMED = "«»‹›“”„‘’‚¡¿…–—"
@@ -129,10 +133,10 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
         nearest = np.concatenate(nearest)
         fields = [model.example_ids[nearest], model.example_labels[nearest], np.concatenate(cosines)]
         evidence = list_column(pa.StructArray.from_arrays(fields, ["doc_id", "toxic", "cosine"]), found)
-        return batch["doc_id"], np.interp(votes, *model.calibration), list_column(vocabulary.take(terms), sizes), evidence
+        scores = np.interp(votes, *model.calibration)
+        return batch["doc_id"], scores, list_column(vocabulary.take(terms), sizes), evidence
 
-    evidence = "array<struct<doc_id:long,toxic:boolean,cosine:double>>"
-    return map_texts(id_and_text(documents), vote, f"doc_id long, score double, terms array<string>, evidence {evidence}")
+    return map_texts(id_and_text(documents), vote, _SCORES)
 
 
 def count_terms(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -211,7 +215,8 @@ def _telling_terms(scratch: Scratch, examples: DataFrame, max_terms: int) -> lis
         vocabulary, labels = pc.unique(pa.concat_arrays(forms)).drop_null(), batch["toxic"].to_numpy(False)
         sizes, terms, _ = _counted(lengths, words, forms, vocabulary)
         toxic = np.append(np.bincount(terms[np.repeat(labels, sizes)], minlength=len(vocabulary)), labels.sum())
-        return pa.concat_arrays([vocabulary, pa.nulls(1, pa.string())]), toxic, np.append(np.bincount(terms), len(batch))
+        holders = np.append(np.bincount(terms), len(batch))
+        return pa.concat_arrays([vocabulary, pa.nulls(1, pa.string())]), toxic, holders
 
     counts = map_texts(examples, count, "term string, toxic long, holders long").groupBy("term")
     toxic, holders, is_total = F.col("toxic"), F.col("holders"), F.col("term").isNull()
@@ -224,7 +229,8 @@ def _telling_terms(scratch: Scratch, examples: DataFrame, max_terms: int) -> lis
     if not seen["toxic"] or seen["toxic"] == seen["examples"]:
         return []
     all_toxic, everyone = F.lit(seen["toxic"]), F.lit(seen["examples"])
-    gain = _likelihood(toxic, holders) + _likelihood(all_toxic - toxic, everyone - holders) - _likelihood(all_toxic, everyone)
+    apart = _likelihood(toxic, holders) + _likelihood(all_toxic - toxic, everyone - holders)
+    gain = apart - _likelihood(all_toxic, everyone)
     # Among n terms that mean nothing, the greatest gain in log likelihood stays just below log n.
     is_telling = (toxic * everyone > all_toxic * holders) & (gain > 1 + math.log(seen["tested"]))
     return [row.term for row in counts.where(is_telling).orderBy(gain.desc(), "term").limit(max_terms).collect()]
@@ -241,7 +247,8 @@ def _model(examples: pa.Table, names: list[str], idf: np.ndarray, neighbours: in
     terms, counts = (pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "counts"))
 
     is_kept = _stands_alone(owners, terms, labels, len(names))
-    owners, counts, terms = owners[is_kept[terms]], counts[is_kept[terms]], (np.cumsum(is_kept) - 1)[terms[is_kept[terms]]]
+    stays, new_number = is_kept[terms], np.cumsum(is_kept) - 1
+    owners, counts, terms = owners[stays], counts[stays], new_number[terms[stays]]
     names, idf = [name for name, kept in zip(names, is_kept) if kept], idf[is_kept]
     sizes = np.bincount(owners, minlength=len(ids))
     weights, offsets = _unit_weights(sizes, terms, counts, idf), offsets_of(sizes)

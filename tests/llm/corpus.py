@@ -40,8 +40,8 @@ ODD_TEXTS = [
     "One",
     "one",
     " one\ttwo\n",
-    "ÉTÉ été İ ß 한국어 😀 a b c\x1c\x00 é",
-    "été été İ ß 한국어 😀 a b c\x1c\x00 é",
+    "ÉTÉ été İ ß 한국어 😀 a\xa0b\u2028c\x1c\x00 e\u0301",
+    "été été İ ß 한국어 😀 a\xa0b\u2028c\x1c\x00 e\u0301",
     "it's <|endoftext|> here  \n\n  'll 1234",
     "x" * 3_000,
     "again " * 500,

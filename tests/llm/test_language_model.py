@@ -61,7 +61,8 @@ def test_a_stored_model_scores_as_its_definition_does(spark, tmp_path, order):
 def test_the_definition_is_a_distribution_which_quantising_hardly_changes(context):
     texts = [prose(seed, 60, vocabulary=30) for seed in range(40)]
     for plain, error in ((PlainModel(texts, 3, rounded=float), 1e-12), (PlainModel(texts, 3), 0.03)):
-        assert sum(plain.chance(context, token) for token in [*plain.after[()], "unseen"]) == pytest.approx(1, abs=error)
+        total = sum(plain.chance(context, token) for token in [*plain.after[()], "unseen"])
+        assert total == pytest.approx(1, abs=error)
 
 
 def test_a_model_of_nothing_scores_zero_and_nothing_gets_no_scores(spark):

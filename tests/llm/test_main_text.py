@@ -12,10 +12,11 @@ from clickloom.llm.main_text import Label, extract_main_text, inherit_labels, ma
 from tests.llm.corpus import table
 from tests.rows import values
 
-FIRST = "The river rose in the night and by the morning it was over the road, so that the town was cut off. " * 2 + "Wet."
-SECOND = "It is not the first time that this has happened, and the people of the town are used to it by now. " * 2 + "Dry."
+FIRST = "The river rose in the night and by the morning it was over the road, so the town was cut off. " * 2 + "Wet."
+SECOND = "It is not the first time that this has happened, and the people of the town are used to it now. " * 2 + "Dry."
 NOTICE = "We use cookies to give you the best service, and by going on you agree to the terms of this site. " * 2
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a></ul>'
+SCRAPS = ["<", ">", "</", "<p>", "<article>", "<![", "<!--", "<?", "&#", '"', "a", " ", "9" * 5000]
 
 
 def test_a_page_without_telling_markup_is_judged_by_its_text_alone():
@@ -30,7 +31,8 @@ def test_a_page_without_telling_markup_is_judged_by_its_text_alone():
     "furniture",
     [
         *(f"<{tag}>{NOTICE}</{tag}>" for tag in ("nav", "aside", "footer", "form", "script", "style", "noscript")),
-        *(f"<div {mark}><p>{NOTICE}</div>" for mark in ('class="x cookie-bar"', "id=userComments", "role=dialog", "hidden")),
+        *(f"<div {mark}><p>{NOTICE}</div>" for mark in ('class="x cookie-bar"', "id=userComments", "role=dialog")),
+        f"<div hidden>{NOTICE}</div>",
         f"<section id=comments><article><p>{NOTICE}</p></article></section>",
         f"<!-- <p>{NOTICE}</p> -->",
     ],
@@ -48,7 +50,7 @@ def test_a_marked_article_keeps_its_tables_and_short_lines_and_outweighs_prose_a
 
 
 def test_references_are_decoded_and_white_space_is_collapsed():
-    page = "<article><p> a&amp;b &lt;p&gt;\n\t&#xe9;&#233;&eacute;&nbsp; in<b>side</b><br>next<p>&amp;amp; &am</article>"
+    page = "<article><p> a&amp;b &lt;p&gt;\n\t&#xe9;&#233;&eacute;&nbsp; in<b>side</b><br>next<p>&amp;amp; &am"
     assert main_text(page) == "a&b <p> ééé inside next &amp; &am"
 
 
@@ -61,7 +63,7 @@ def test_undecided_blocks_inherit_from_their_nearest_decided_neighbours(before,
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["<", ">", "</", "<p>", "<article>", "<![", "<!--", "<?", "&#", '"', "a", " ", "9" * 5000])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

@@ -28,20 +28,21 @@ def recall(found, vectors, neighbours=20):
     [
         pytest.param(lambda points, draw: points * draw.lognormal(0, 0.5, (len(points), 1)), id="any lengths"),
         pytest.param(lambda points, draw: points + 3, id="narrow cone"),
-        pytest.param(lambda points, draw: np.where(draw.random((len(points), 1)) < 1 / 3, points[0], points), id="copies"),
+        pytest.param(lambda points, draw: np.where(draw.random((3_000, 1)) < 1 / 3, points[0], points), id="copies"),
     ],
 )
 def test_nine_in_ten_neighbours_are_found_across_shards(spark, shape):
     draw = np.random.default_rng(0)
     vectors = shape(draw.normal(size=(3_000, 32)), draw).astype(np.float32).astype(float)
     embeddings = table(spark, list(enumerate(vectors.tolist())), COLUMNS)
-    found = search(build_index(embeddings, shard_vectors=1_500), embeddings.where("vec_id % 20 = 0"), 20, block_queries=99)
+    index = build_index(embeddings, shard_vectors=1_500)
+    found = search(index, embeddings.where("vec_id % 20 = 0"), 20, block_queries=99)
     assert recall(found, vectors) >= 0.9
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 1.0, 1.0]]
-    usable = [(10, [1.0, 0.0]), (13, [2.0, 1.0]), (13, [2.0, 1.0]), (12, [2.0, 1.0]), (11, [-1.0, 0.0]), (11, [-3.0, 0.0])]
+    usable = [(10, [1.0, 0.0]), *[(13, [2.0, 1.0])] * 2, (12, [2.0, 1.0]), (11, [-1.0, 0.0]), (11, [-3.0, 0.0])]
     embeddings = table(spark, [*enumerate(unusable), *usable, (None, [9.0, 9.0])], COLUMNS)
     found = search(build_index(embeddings), embeddings.where("vec_id <= 10"), neighbours=20)
     assert values(found) == [(10, 1, 12, 2.0), (10, 2, 13, 2.0), (10, 3, 11, -1.0)]

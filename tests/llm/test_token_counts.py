@@ -52,7 +52,7 @@ def test_a_tokenizer_that_merges_across_spaces_is_given_whole_texts():
 @pytest.mark.parametrize("name", NAMES)
 def test_spliced_chunks_count_as_the_whole_text_even_where_the_overlap_must_widen(spark, name):
     awkward = "".join(AWKWARD[(number * number + number // 7) % len(AWKWARD)] for number in range(20_000))
-    rows = [*ODD_ROWS, (20, awkward), (20, awkward), (21, "a " * 99 + " " * 700 + "b " * 999), (22, "<|endoftext|>" * 99)]
+    rows = [*ODD_ROWS, *[(20, awkward)] * 2, (21, "a " * 99 + " " * 700 + "b " * 999), (22, "<|endoftext|>" * 99)]
     found = count_tokens(table(spark, rows), tokenizer_file(name), chunk_chars=150, overlap_chars=64)
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     wanted = [(doc_id, len((text or "").encode()), len(whole(tokenizer, text))) for doc_id, text in with_ids(rows)]
