@@ -11,7 +11,8 @@ def _latest_per_day(runs: DataFrame, **latest: Column) -> DataFrame:
 
     Runs with the same days are merged first, so an hourly reload of a month is expanded only once.
     """
-    in_range = F.when(F.col("start_date") <= F.col("end_date"), F.sequence(*map(F.unix_date, ("start_date", "end_date"))))
+    first, last = F.unix_date("start_date"), F.unix_date("end_date")
+    in_range = F.when(first <= last, F.sequence(first, last))
     return (
         runs.groupBy("warehouse", "start_date", "end_date", "days")
         .agg(F.count_if(F.col("job") == LOAD).alias("loads"), *(F.max(run).alias(name) for name, run in latest.items()))

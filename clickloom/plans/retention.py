@@ -27,7 +27,7 @@ from clickloom.sources.day_folder import (
 from clickloom.sources.filesystem import SharedPath, whole_or_nothing
 from clickloom.sources.scratch import Scratch, small_table
 
-# A week that has wholly expired is one row of counts, with a null user. Of the week that is cut, each session has a row.
+# A wholly expired week is one row of counts, with a null user. Of the week that is cut, each session has a row.
 SUMMARY = "week date, user_id bigint, session_id string, expired_events bigint, users bigint, sessions bigint"
 
 # An erasure list of at most this many users is broadcast. A longer one is joined by a shuffle.
@@ -80,8 +80,8 @@ def erase_users(
         listed = F.broadcast(listed) if count <= BROADCAST_USERS else listed
         rows = read_days(spark, table_path)
         by_day = rows.select("user_id", "event_date").distinct().join(listed, "user_id", "left").groupBy("event_date")
-        shares = by_day.agg(F.count("listed").alias("erased"), F.count("*").alias("users")).where("erased > 0").collect()
-        if mixed := [day.event_date for day in shares if day.erased < day.users]:
+        shares = by_day.agg(F.count("listed").alias("erased"), F.count("*").alias("users")).collect()
+        if mixed := [day.event_date for day in shares if 0 < day.erased < day.users]:
             others = rows.where(F.col("event_date").isin(mixed)).join(listed, "user_id", "anti")
             rewrite_days(others.select(*rows.columns), table_path)
         retire_days(spark, table_path, [day.event_date for day in shares if day.erased == day.users])

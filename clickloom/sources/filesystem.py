@@ -59,7 +59,8 @@ class SharedPath:
 
     def modified_at(self) -> datetime:
         """The UTC wall clock of the last change."""
-        return datetime(1970, 1, 1) + timedelta(milliseconds=self._system.getFileStatus(self._path).getModificationTime())
+        status = self._system.getFileStatus(self._path)
+        return datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
 
     def read(self) -> bytes:
         stream = self._system.open(self._path)

@@ -40,7 +40,8 @@ class ChangeTable(BatchTable):
         root = str(self._folder)
         folders = [f"{root}/{folder}" for part in parts for folder in manifest.get(part, [])]
         reader = self._spark.read.schema(self._schema).option("basePath", root)
-        return (reader.parquet(*folders) if folders else small_table(self._spark, [], self._schema)).drop("kind", "batch")
+        rows = reader.parquet(*folders) if folders else small_table(self._spark, [], self._schema)
+        return rows.drop("kind", "batch")
 
     def net(self, changes: DataFrame) -> DataFrame:
         """What `changes` add up to. A row that was added and taken back cancels out."""

@@ -1,5 +1,6 @@
 """Joins in which one key may hold a third of the rows must be split among tasks."""
 
+from collections import Counter
 from statistics import median
 
 import pytest
@@ -53,14 +54,16 @@ def lopsided_events(session):
     ],
 )
 def test_no_task_of_a_join_on_a_hot_key_gets_three_times_the_median(cluster, monkeypatch, module, key, compute):
+    rows_by_task = Counter()
+
     def measure_and_stop(rows, lookup, keys, how="inner"):
         joined = skew.skew_join(rows, lookup, keys, how)
         if keys == key:
-            raise StopIteration(joined.select(F.spark_partition_id().alias("task"), "*").toArrow()["task"].value_counts())
+            rows_by_task.update(joined.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+            raise InterruptedError
         return joined
 
     monkeypatch.setattr(module, "skew_join", measure_and_stop)
-    with pytest.raises(StopIteration) as stopped:
+    with pytest.raises(InterruptedError):
         compute(lopsided_events(cluster).withColumn("event_type", F.lit("view")))
-    tasks = stopped.value.value.field("counts").to_pylist()
-    assert sum(tasks) >= ROWS / 2 and max(tasks) <= 3 * median(tasks)
+    assert rows_by_task.total() >= ROWS / 2 and max(rows_by_task.values()) <= 3 * median(rows_by_task.values())

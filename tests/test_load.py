@@ -127,7 +127,8 @@ def test_a_backfill_takes_all_options_from_the_ledger_and_goes_on_past_a_failure
 
     run_load(spark, day_load(2, [click(MIDNIGHT + DAY - 1)]))
     ledger = RunLedger(spark, load.ledger_path)
-    for dead in (day_load(1, [click("noon")], strict=True), day_load(3, [click(MIDNIGHT + DAY)], continue_sessions=True)):
+    continuing = day_load(3, [click(MIDNIGHT + DAY)], continue_sessions=True)
+    for dead in (day_load(1, [click("noon")], strict=True), continuing):
         ledger.start(warehouse_name(spark, dead.table_path), dead.days, 5, dead.inputs, options=dead.options)
 
     repeated = run_backfill(spark, load.table_path)

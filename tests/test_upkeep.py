@@ -33,8 +33,8 @@ CLICKS = [
 
 @pytest.fixture
 def load(spark, tmp_path, catalog_table):
-    path = str(tmp_path / "table")
-    load = Load([write_csv(tmp_path / "export.csv", CLICKS)], path, path, DayRange(october(1), october(8)), catalog_table)
+    path, export = str(tmp_path / "table"), write_csv(tmp_path / "export.csv", CLICKS)
+    load = Load([export], path, path, DayRange(october(1), october(8)), catalog_table)
     run_load(spark, load)
     return load
 
@@ -87,7 +87,8 @@ def test_expiry_keeps_the_weekly_counts_exact_across_stops_and_repeats(spark, lo
         retention.expire_days(spark, load.table_path, october(2))
     assert history() == [("2019-09-30", 2, 3, 2, 4), next_week]
 
-    assert [path.name for path in retention.expire_days(spark, load.table_path, october(2))] == ["event_date=2019-10-01"]
+    leftovers = retention.expire_days(spark, load.table_path, october(2))
+    assert [path.name for path in leftovers] == ["event_date=2019-10-01"]
     assert history() == [("2019-09-30", 2, 3, 2, 4), next_week]
 
     retention.expire_days(spark, load.table_path, october(7))
