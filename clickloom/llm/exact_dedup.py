@@ -87,7 +87,7 @@ def with_chunks(texts: DataFrame, phrases_per_chunk: int = PHRASES_PER_CHUNK) ->
 
     def chunk_from(start: Column, number: Column) -> Column:
         end = F.coalesce(F.get("ends", number), F.size("phrases"))
-        return F.concat_ws("", F.slice("phrases", start + 1, end - start))
+        return F.concat_ws("", F.transform(F.sequence(start, end - 1), lambda place: F.get("phrases", place)))
 
     return (
         texts.select("doc_id", "text", F.regexp_extract_all("text", F.lit(PHRASE), 0).alias("phrases"))
