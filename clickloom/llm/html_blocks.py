@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -14,6 +15,9 @@ BLOCK_TAGS = HEADINGS | frozenset(
     "footer form header hgroup hr legend li main menu nav ol p pre section summary table td th tr ul".split()
 )
 
+# Elements that gather paragraphs into a box.
+BOX_TAGS = frozenset("div section td".split())
+
 # Elements that have no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -27,12 +31,12 @@ FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share "
-    "sidebar signup social sponsor sponsored subscribe".split()
+    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
+    "share sidebar signup social sponsor sponsored subscribe".split()
 )
 
-# Words by which a class describes a layout, as in "has-sidebar", and not the element itself.
-LAYOUT_WORDS = frozenset("has no with without".split())
+# Words by which a class describes a layout or a topic, as in "has-sidebar" or "tag-social", and not the element itself.
+DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -41,14 +45,15 @@ _CUT_OFF_TAG = re.compile(r"</?[A-Za-z!]")
 
 
 class Setting(NamedTuple):
-    """What the open elements say about a piece of text."""
+    """What the open elements say about a piece of text. `tag` is that of its block, and `box` numbers its box."""
 
     unread: bool = False
     furniture: bool = False
     article: bool = False
-    heading: bool = False
     link: bool = False
     form: bool = False
+    tag: str = ""
+    box: int | None = None
 
 
 @dataclass
@@ -70,25 +75,30 @@ def split_blocks(html: str) -> list[Block]:
     return splitter.blocks
 
 
-def _names_furniture(attributes: dict[str, str]) -> bool:
-    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if LAYOUT_WORDS.isdisjoint(words) and not FURNITURE_WORDS.isdisjoint(words):
-            return True
-    return attributes.get("role") in FURNITURE_ROLES
+def _furniture_marks(tag: str, attributes: dict[str, str]) -> set[str]:
+    """All that says that an element is furniture. The classes of a page's outermost elements describe the page."""
+    marks = {tag} & FURNITURE_TAGS | {attributes.get("role")} & FURNITURE_ROLES
+    if attributes and tag not in ("html", "body", "main"):
+        for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+            words = {word.lower() for word in _NAME_WORD.findall(name)}
+            if DESCRIBING_WORDS.isdisjoint(words):
+                marks |= words & FURNITURE_WORDS
+    return marks
 
 
-def _inside(outer: Setting, tag: str, attributes: dict[str, str]) -> Setting:
+def _inside(outer: Setting, tag: str, attributes: dict[str, str], number: int) -> Setting:
+    """The setting inside the page's `number`th element. An article's own header holds its headline, and stays."""
     is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-    is_furniture = tag in FURNITURE_TAGS or (tag not in ("html", "body", "main") and _names_furniture(attributes))
-    holds_headline = tag == "header" and outer.article
+    is_main = tag == "main" or attributes.get("role") == "main"
+    is_furniture = bool(_furniture_marks(tag, attributes) - ({"header"} if outer.article else set()))
     return Setting(
         unread=outer.unread or is_hidden or tag in UNREAD_TAGS,
-        furniture=outer.furniture or (is_furniture and not holds_headline),
-        article=outer.article or tag in ("article", "main") or attributes.get("role") == "main",
-        heading=tag in HEADINGS or (outer.heading and tag not in BLOCK_TAGS),
+        furniture=(outer.furniture or is_furniture) and not is_main,
+        article=outer.article or is_main or tag == "article",
         link=outer.link or (tag == "a" and "href" in attributes),
         form=outer.form or tag == "form",
+        tag=tag if tag in BLOCK_TAGS else outer.tag,
+        box=number if tag in BOX_TAGS else outer.box,
     )
 
 
@@ -100,6 +110,7 @@ class _BlockSplitter(HTMLParser):
         self.blocks: list[Block] = []
         self._open: list[tuple[str, Setting]] = [("", Setting())]
         self._open_counts: Counter[str] = Counter()
+        self._numbers = count()
         self._pieces: list[str] = []
         self._linked_chars = 0
         self._block_setting: Setting | None = None
@@ -113,7 +124,8 @@ class _BlockSplitter(HTMLParser):
         if tag == "br":
             self._pieces.append(" ")
         if tag not in VOID_TAGS:
-            self._open.append((tag, _inside(self._open[-1][1], tag, {name: value or "" for name, value in attrs})))
+            attributes = {name: value or "" for name, value in attrs}
+            self._open.append((tag, _inside(self._open[-1][1], tag, attributes, next(self._numbers))))
             self._open_counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

@@ -6,6 +6,7 @@ second pass, those inherit their label from the nearest decided blocks on either
 (after Pomikálek, "Removing boilerplate and duplicate content from web corpora", 2011).
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 from itertools import accumulate, groupby
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.columns import text_or_empty
-from clickloom.llm.html_blocks import Block, split_blocks
+from clickloom.llm.html_blocks import BOX_TAGS, HEADINGS, Block, split_blocks
 from clickloom.llm.tasks import Columns, map_texts
 
 # The commonest function words of English, German, French and Spanish, one language to a line.
@@ -66,15 +67,21 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page, joined by single spaces.
 
-    Where a page marks its article, the edges of the article count as good neighbours, and the edges
-    of the rest as bad ones. The rest is used only if the marked part is slight beside it, as are teasers.
+    The edges of a marked article count as good neighbours, as do those of a box's run of paragraphs
+    if one of them is good. All other edges count as bad ones. Text outside a marked article is used
+    only if the marked part is slight beside it, as are teasers.
     """
+    blocks = _without_furniture(split_blocks(html))
+    judged = [(block, judge_block(block, rules)) for block in blocks]
+    good_boxes = {_box_of_paragraph(block) for block, label in judged if label is Label.GOOD} - {None}
+
+    def edge(pair: tuple[Block, Label]) -> Label:
+        return Label.GOOD if pair[0].setting.article or _box_of_paragraph(pair[0]) in good_boxes else Label.BAD
+
     kept: list[Block] = []
-    for in_article, stretch in groupby(_without_furniture(split_blocks(html)), lambda block: block.setting.article):
-        blocks = list(stretch)
-        labels = [judge_block(block, rules) for block in blocks]
-        labels = inherit_labels(labels, Label.GOOD if in_article else Label.BAD)
-        kept += [block for block, label in zip(blocks, labels) if label is Label.GOOD]
+    for edge_label, stretch in groupby(judged, edge):
+        members, labels = zip(*stretch)
+        kept += [block for block, label in zip(members, inherit_labels(labels, edge_label)) if label is Label.GOOD]
     marked = [block for block in kept if block.setting.article]
     return " ".join(block.text for block in (marked if 10 * _length(marked) >= _length(kept) else kept))
 
@@ -85,7 +92,7 @@ def judge_block(block: Block, rules: BlockRules) -> Label:
     most_links = rules.link_density_in_article if setting.article else rules.link_density
     if setting.furniture or block.link_density > most_links:
         return Label.BAD
-    if setting.heading:
+    if setting.tag in HEADINGS:
         return Label.NEARLY_GOOD
     if length < rules.short_length:
         return Label.NEARLY_GOOD if setting.article and not block.link_density else Label.SHORT
@@ -93,10 +100,12 @@ def judge_block(block: Block, rules: BlockRules) -> Label:
     stop_density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
     if stop_density >= rules.high_stop_density and length >= rules.long_length:
         return Label.GOOD
-    return Label.NEARLY_GOOD if stop_density >= rules.low_stop_density or setting.article else Label.BAD
+    if stop_density >= rules.low_stop_density or setting.article:
+        return Label.NEARLY_GOOD
+    return Label.BAD if length >= rules.long_length else Label.SHORT
 
 
-def inherit_labels(labels: list[Label], edge: Label) -> list[Label]:
+def inherit_labels(labels: Sequence[Label], edge: Label) -> list[Label]:
     """The second pass. Beyond either end lies a block labelled `edge`.
 
     A nearly good block is good if the nearest decided block on either side is. After those, a short
@@ -109,18 +118,23 @@ def inherit_labels(labels: list[Label], edge: Label) -> list[Label]:
     return labels
 
 
-def _nearest_is_good(labels: list[Label], edge: Label) -> list[bool]:
+def _nearest_is_good(labels: Sequence[Label], edge: Label) -> list[bool]:
     """For each block, whether the last decided block before it is good."""
     latest = accumulate(labels[:-1], lambda last, own: own if own in (Label.GOOD, Label.BAD) else last, initial=edge)
     return [label is Label.GOOD for label in latest]
 
 
+def _box_of_paragraph(block: Block) -> int | None:
+    """The box around a paragraph, heading or list item. Text that stands bare in its box has none."""
+    return None if block.setting.tag in BOX_TAGS or block.setting.furniture else block.setting.box
+
+
 def _without_furniture(blocks: list[Block]) -> list[Block]:
     """Take out forms, and the furniture that interrupts an article, which says nothing about the text around it.
 
-    A form that holds most of the page's text is only a wrapper, and stays.
+    A form that holds nearly all of the page's text is only a wrapper, and stays.
     """
-    is_wrapped = 2 * _length([block for block in blocks if block.setting.form]) > _length(blocks)
+    is_wrapped = _length([block for block in blocks if block.setting.form]) > 0.9 * _length(blocks)
     return [
         block
         for block in blocks

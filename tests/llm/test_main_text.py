@@ -49,6 +49,15 @@ def test_a_marked_article_keeps_its_tables_and_short_lines_and_outweighs_prose_a
     assert main_text(f"<div>{NOTICE}</div><article>{article}</article>") == f"Flood {FIRST} 12 34 End."
 
 
+def test_short_paragraphs_at_the_ends_of_a_box_of_prose_stay():
+    page = f"<div class=header><p>{NOTICE}</div><div><p>Early.<p>{FIRST}<ul><li>Late.</ul></div><div><p>Print</div>"
+    assert main_text(page) == f"Early. {FIRST} Late."
+
+
+def test_the_classes_of_wrappers_and_topics_do_not_cost_the_article():
+    assert main_text(f'<div class=content-sidebar-wrap><main><article class="tag-social"><p>{FIRST}') == FIRST
+
+
 def test_references_are_decoded_and_white_space_is_collapsed():
     page = "<article><p> a&amp;b &lt;p&gt;\n\t&#xe9;&#233;&eacute;&nbsp; in<b>side</b><br>next<p>&amp;amp; &am"
     assert main_text(page) == "a&b <p> ééé inside next &amp; &am"
