@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from clickloom.llm.arrays import is_run_start, owners_of, ragged_range
+from clickloom.llm.arrays import is_run_start, ragged_range
 
 BLOCK_SIZE = 64
 
@@ -41,14 +41,18 @@ class BlockMaxIndex:
             to_beat = products[-1] if len(found) == count else 0.0
             is_read = (is_due & (bounds >= to_beat))[blocks]
             if is_read.any():
-                more, more_products = self._products(entries[is_read], weights[is_read])
+                more, more_products = self._products(entries[is_read], weights[is_read], count)
                 found, products = np.append(found, more), np.append(products, more_products)
                 best = np.lexsort((found, -products))[:count]
                 found, products = found[best], products[best]
         return found, products
 
-    def _products(self, entries: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _products(self, entries: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The `count` best vectors in the blocks of `entries`, with all that tie, and their products."""
         sizes = self._sizes[entries]
         postings = ragged_range(self._starts[entries], sizes)
-        vectors, which = np.unique(self._vectors[postings], return_inverse=True)
-        return vectors, np.bincount(which, weights[owners_of(sizes)] * self._weights[postings])
+        blocks, block_of = np.unique(self._blocks[entries], return_inverse=True)
+        cells = np.repeat(block_of * BLOCK_SIZE, sizes) + self._vectors[postings] % BLOCK_SIZE
+        products = np.bincount(cells, np.repeat(weights, sizes) * self._weights[postings])
+        best = np.flatnonzero((products > 0) & (products >= np.sort(products)[-count:][0]))
+        return blocks[best // BLOCK_SIZE] * BLOCK_SIZE + best % BLOCK_SIZE, products[best]

@@ -34,6 +34,9 @@ MAX_POSTINGS = 1_000_000
 NEIGHBOURS = 15
 STEM_LETTERS = (4, 6)
 
+# A term must multiply the odds of toxicity by this much. In a large sample, even the slightest leaning is significant.
+LEAST_ODDS_RATIO = 4
+
 # A term rides along with a stronger one that accounts for this share of its toxic examples.
 RIDING_SHARE = 0.8
 
@@ -197,8 +200,8 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return (
         map_texts(examples, sign, "doc_id long, toxic boolean, signatures array<long>")
         .select("doc_id", "toxic", F.posexplode("signatures").alias("seed", "signature"))
-        .groupBy("toxic", "seed", "signature")
-        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("seed", "signature")
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("toxic", "doc_id").alias("toxic"))
         .groupBy("doc_id", "toxic")
         .count()
         .where(F.col("count") == SIGNATURES)
@@ -207,7 +210,7 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 
 
 def _telling_terms(scratch: Scratch, examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms that are more common in toxic examples than chance explains, by the G-test, strongest first."""
+    """The terms that are far more common in toxic examples, beyond chance by the G-test, strongest first."""
 
     def count(batch: pa.RecordBatch) -> Columns:
         """How many of the toxic and of all examples hold each term. The null term stands for every example."""
@@ -232,7 +235,8 @@ def _telling_terms(scratch: Scratch, examples: DataFrame, max_terms: int) -> lis
     apart = _likelihood(toxic, holders) + _likelihood(all_toxic - toxic, everyone - holders)
     gain = apart - _likelihood(all_toxic, everyone)
     # Among n terms that mean nothing, the greatest gain in log likelihood stays just below log n.
-    is_telling = (toxic * everyone > all_toxic * holders) & (gain > 1 + math.log(seen["tested"]))
+    is_significant = gain > 1 + math.log(seen["tested"])
+    is_telling = is_significant & (toxic * (everyone - all_toxic) >= LEAST_ODDS_RATIO * all_toxic * (holders - toxic))
     return [row.term for row in counts.where(is_telling).orderBy(gain.desc(), "term").limit(max_terms).collect()]
 
 
