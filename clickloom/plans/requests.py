@@ -75,5 +75,7 @@ def _visible(spark: SparkSession, table: CatalogTable) -> tuple[int, int, int]:
     """The days, rows and sessions that readers of the catalog table see."""
     if not table.exists(spark):
         return 0, 0, 0
-    counts = table.read(spark).agg(F.count_distinct("event_date"), F.count("*"), F.count_distinct("session_id"))
-    return tuple(counts.first())
+    sessions = table.read(spark).groupBy("session_id")
+    sessions = sessions.agg(F.collect_set("event_date").alias("days"), F.count("*").alias("rows"))
+    days = F.size(F.array_distinct(F.flatten(F.collect_set("days"))))
+    return tuple(sessions.agg(days, F.nvl(F.sum("rows"), F.lit(0)), F.count("*")).first())
