@@ -117,12 +117,17 @@ class _TokenBlock(NamedTuple):
 
 
 def train(
-    documents: DataFrame, folder: str | None = None, order: int = ORDER, discount: float = DISCOUNT
+    documents: DataFrame,
+    folder: str | None = None,
+    order: int = ORDER,
+    discount: float = DISCOUNT,
+    tokens_per_trie: int = TOKENS_PER_TRIE,
 ) -> LanguageModel:
     """Count all n-grams of all `documents` into a model in `folder`, which must be shared and hold no files.
 
     Without a folder the model lasts until the application ends. Null texts are empty, repeated rows
     count each time, and rows without an id are left out. A model of no documents scores every text 0.
+    `tokens_per_trie` has no effect on scores; raise it as far as a task's memory allows for a very large corpus.
     """
     if order < 2 or not 0 < discount < 1:
         raise ValueError(f"the order must be at least 2 and the discount between 0 and 1, not {order} and {discount}")
@@ -134,7 +139,7 @@ def train(
     with Scratch(spark, "training-text", **PACKED_ROWS) as scratch:
         blocks, texts, words = store_word_blocks(scratch, documents)
         tokens = texts + words
-        word_shards, tries = (task_count(spark, tokens, each) for each in (TOKENS_PER_WORD_SHARD, TOKENS_PER_TRIE))
+        word_shards, tries = (task_count(spark, tokens, each) for each in (TOKENS_PER_WORD_SHARD, tokens_per_trie))
         distinct, last_id = _write_words(blocks, str(target), word_shards)
         model = LanguageModel(str(target), order, word_shards, tries, last_id.bit_length(), tokens, distinct)
         _write_backoffs(_write_tries(blocks, model, discount), model, discount)

@@ -6,7 +6,7 @@ message with its *distinct* keys, and gets one back. However common a key is, a
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,9 @@ Arrays = list[np.ndarray]
 BLOCKS = "block long, data binary"
 MESSAGES = "block long, shard int, data binary"
 
+# Beyond this many shards, a task works through several, one after another.
+MAX_SHARD_TASKS = 100_000
+
 # Parquet options for rows of megabytes that are already compressed. A row group is read whole, so it is kept small.
 PACKED_ROWS = {
     "compression": "none",
@@ -105,7 +108,7 @@ def scatter(blocks: DataFrame, ask: Callable[[Arrays], Iterable[tuple[int, Array
     """The messages that `ask` makes of each block, at most one for each shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for block, arrays in _unpacked(batches):
+        for block, arrays in _unpacked(batches, "block"):
             yield message_rows(block, ask(arrays))
 
     return map_partitions(blocks, run, MESSAGES)
@@ -117,15 +120,16 @@ def at_shards(
     work: Callable[[int, Iterator[tuple[int, Arrays]]], Iterable[Columns]],
     schema: str = MESSAGES,
 ) -> DataFrame:
-    """Run `work` in one task for each shard, also one without messages, on its number and its (block, message)s."""
+    """Run `work` once for each shard, also one without messages, on its number and its (block, message)s."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for first in filter(len, batches):
-            yield from work(first["shard"][0].as_py(), _unpacked(chain([first], batches)))
+        for shard, rows in groupby(_unpacked(batches, "shard", "block"), lambda row: row[0]):
+            yield from work(shard, ((block, arrays) for _, block, arrays in rows if arrays))
 
     roll_call = messages.sparkSession.range(shards, numPartitions=1).select(F.col("id").cast("int").alias("shard"))
-    addressed = messages.unionByName(roll_call, allowMissingColumns=True)
-    return map_partitions(addressed.repartitionById(shards, "shard"), run, schema)
+    tasks = min(shards, MAX_SHARD_TASKS)
+    dealt = messages.unionByName(roll_call, allowMissingColumns=True).repartitionById(tasks, F.col("shard") % tasks)
+    return map_partitions(dealt if tasks == shards else dealt.sortWithinPartitions("shard"), run, schema)
 
 
 def answer_together(
@@ -154,17 +158,16 @@ def gather(
     """
 
     def run(rows: pa.Table) -> Columns:
-        (block, own), *answers = _unpacked(rows.sort_by("shard").to_batches())
+        (block, own), *answers = _unpacked(rows.sort_by("shard").to_batches(), "block")
         return finish(block, own, [np.concatenate(parts) for parts in zip(*(arrays for _, arrays in answers))])
 
     together = blocks.withColumn("shard", F.lit(-1)).unionByName(replies, allowMissingColumns=True)
     return map_groups(together, ["block"], run, schema, shuffle_partitions(blocks.sparkSession))
 
 
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Arrays]]:
-    """Each row's block, and the arrays in all its binary columns. Rows that have none are passed over."""
+def _unpacked(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple]:
+    """Each row's `keys`, and then a list of the arrays in all its binary columns."""
     for batch in batches:
         packed = [column for column in batch.columns if column.type in (pa.binary(), pa.large_binary())]
-        for block, *parts in zip(batch["block"].to_pylist(), *packed):
-            if arrays := [array for part in parts if part.is_valid for array in unpack(part.as_buffer())]:
-                yield block, arrays
+        for values, parts in zip(zip(*(batch[key].to_pylist() for key in keys)), zip(*packed)):
+            yield *values, [array for part in parts if part.is_valid for array in unpack(part.as_buffer())]

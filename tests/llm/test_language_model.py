@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from clickloom.llm import language_model, queries
+from clickloom.llm import language_model, queries, word_blocks
 from clickloom.llm.language_model import LanguageModel, score, train
 from clickloom.llm.ngram_trie import PROBABILITY_OF_CODE, quantise
 from tests.compare import assert_same_rows
@@ -47,9 +47,10 @@ class PlainModel:
         return doc_id, len(events), known, base, sum(math.log10(min(self.chance(*event), 1)) for event in events)
 
 
-@pytest.mark.parametrize("order", [2, 4])
-def test_a_stored_model_scores_as_its_definition_does(spark, tmp_path, order):
-    train(table(spark, TRAINING), str(tmp_path), order)
+@pytest.mark.parametrize(("order", "tokens_per_trie"), [(2, 10**6), (4, 2_000)])
+def test_a_stored_model_scores_as_its_definition_does(spark, tmp_path, monkeypatch, order, tokens_per_trie):
+    monkeypatch.setattr(word_blocks, "MAX_SHARD_TASKS", 4)
+    train(table(spark, TRAINING), str(tmp_path), order, tokens_per_trie=tokens_per_trie)
     plain = PlainModel([text for _, text in with_ids(TRAINING)], order)
     found = score(table(spark, SCORED), LanguageModel.load(spark, str(tmp_path)))
     assert_same_rows(values(found), [plain.row(*row) for row in with_ids(SCORED)])
