@@ -21,9 +21,9 @@ def only_kept(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     `decisions` has a row for each row of `documents` with an id. Of rows that repeat an id, the one
     with the greatest text stays.
     """
-    verdicts = decisions.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    with Scratch(documents.sparkSession, "verdicts") as scratch:
-        unusual = scratch.store(verdicts.where(~F.col("kept") | (F.col("rows") > 1)))
+    by_id = decisions.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    with Scratch(documents.sparkSession, "decisions") as scratch:
+        unusual = scratch.store(by_id.where(~F.col("kept") | (F.col("rows") > 1)))
         single = without_ids(documents, unusual)
         repeated, repeated_count = _id_list(unusual.where("kept"))
     if not repeated_count:

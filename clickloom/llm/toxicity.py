@@ -94,7 +94,7 @@ def fit(
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     with Scratch(documents.sparkSession, "toxicity") as scratch:
         sample = F.broadcast(scratch.store(_first_drawn(known, max_examples)))
-        witnesses = F.broadcast(_without_near_copies(texts.join(sample, "doc_id")))
+        witnesses = F.broadcast(scratch.store(_without_near_copies(texts.join(sample, "doc_id"))))
         terms = _telling_terms(scratch, texts.join(witnesses, "doc_id"), max_terms)
         vectors, seen = scratch.store_and_measure(
             _term_counts(texts, terms).join(sample, "doc_id", "left"),
