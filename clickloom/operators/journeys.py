@@ -1,44 +1,61 @@
 """The order of things within sessions: actions and products."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import shop
 from clickloom.operators.sessions import AS_STORED, SESSION, SLOT, link_spans, slot_spans, span_edges, with_slot
-from clickloom.operators.skew import top_per_group
+from clickloom.operators.skew import ROWS_PER_BLOCK, skew_join, top_per_group
 from clickloom.parameters import DEFAULT_GAP_MINUTES
+from clickloom.sources.scratch import materialize, materialize_and_measure
 
 # The actions of a path, in the order that they take within one second. Their initials differ.
 PATH_ACTIONS = (shop.VIEW, shop.CART, shop.REMOVE_FROM_CART, shop.PURCHASE)
 
+_PIECE = (*SLOT, "piece")
+
 
 def successive_steps(events: DataFrame, step: Column, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
     """Each `step` of a session beside the `next_step`, which is null at the session's end.
 
     `step` is null for events that only keep the session alive. Steps are ordered by time, then by
-    value, and equal steps in one second count once. They are paired within their slot; only a slot's
-    first and last step go on to meet the user's other slots.
+    value, and equal steps in one second count once. They are paired within their slot, or their piece
+    of a crowded one; only the first and last step of each go on to meet the user's others.
     """
-    in_slot = Window.partitionBy(*SLOT).orderBy(F.col("step").isNull(), "event_second", "step")
+    in_piece = Window.partitionBy(*_PIECE).orderBy(F.col("step").isNull(), "event_second", "step")
     session = SESSION if gap_minutes is AS_STORED else ["user_id"]
-    distinct_steps = events.select(*session, "event_second", step.alias("step")).distinct()
-    steps = with_slot(distinct_steps, gap_minutes).repartition(*SLOT)
-    within_slots = steps.select("step", F.lead("step").over(in_slot).alias("next_step")).dropna()
+    slotted = with_slot(events.select(*session, "event_second", step.alias("step")), gap_minutes)
+    steps = _distinct_in_pieces(slotted).repartition(*_PIECE)
+    within_pieces = steps.select("step", F.lead("step").over(in_piece).alias("next_step")).dropna()
 
     timed_step = F.when(F.col("step").isNotNull(), F.struct("event_second", "step"))
-    spans = steps.groupBy(*SLOT).agg(
+    spans = steps.groupBy(*_PIECE).agg(
         *span_edges(gap_minutes),
         F.min(timed_step)["step"].alias("first_step"),
         F.max(timed_step)["step"].alias("step"),
     )
-    by_time = Window.partitionBy("user_id").orderBy("first_second")
+    by_time = Window.partitionBy("user_id").orderBy("first_second", "piece")
     goes_on = F.lead("session_start").over(by_time) == F.col("session_start")
-    across_slots = (
+    across_pieces = (
         link_spans(spans, gap_minutes)
         .where(F.col("step").isNotNull())
         .select("step", F.when(goes_on, F.lead("first_step").over(by_time)).alias("next_step"))
     )
-    return within_slots.union(across_slots)
+    return within_pieces.union(across_pieces)
+
+
+def _distinct_in_pieces(steps: DataFrame) -> DataFrame:
+    """The distinct `steps`, each with its `piece`: 0, or in a crowded slot the number of a range of times and steps."""
+    sizes = steps.groupBy(*SLOT).count().where(F.col("count") > ROWS_PER_BLOCK)
+    crowded, seen = materialize_and_measure(sizes, "crowded-slots", rows=F.sum("count"))
+    whole = steps.distinct().withColumn("piece", F.lit(0))
+    if not seen["rows"]:
+        return whole
+    bursts, rest = (skew_join(whole, crowded, SLOT, how) for how in ("semi", "anti"))
+    ranges = bursts.repartitionByRange(math.ceil(seen["rows"] / ROWS_PER_BLOCK), "user_id", "event_second", "step")
+    return rest.unionByName(materialize(ranges.withColumn("piece", F.spark_partition_id()), "bursts"))
 
 
 def product_moves(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:

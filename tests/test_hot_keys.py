@@ -1,13 +1,14 @@
-"""Joins in which one key may hold a third of the rows must be split among tasks."""
+"""Joins and windows in which one key may hold a third of the rows must be split among tasks."""
 
 from collections import Counter
+from itertools import pairwise
 from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickloom.models import product_vectors, recommendations
-from clickloom.operators import baskets, identity, skew, walks
+from clickloom.operators import baskets, identity, journeys, skew, walks
 
 ROWS = 60_000
 PARTITIONS = 16
@@ -67,3 +68,22 @@ def test_no_task_of_a_join_on_a_hot_key_gets_three_times_the_median(cluster, mon
     with pytest.raises(InterruptedError):
         compute(lopsided_events(cluster).withColumn("event_type", F.lit("view")))
     assert rows_by_task.total() >= ROWS / 2 and max(rows_by_task.values()) <= 3 * median(rows_by_task.values())
+
+
+@pytest.mark.parametrize("gap_minutes", [5, journeys.AS_STORED])
+def test_a_burst_of_different_steps_in_one_second_is_paired_in_many_tasks(cluster, monkeypatch, gap_minutes):
+    monkeypatch.setattr(journeys, "ROWS_PER_BLOCK", 250)
+    events = cluster.range(6_000).selectExpr(
+        "0L AS user_id",
+        "CASE WHEN id < 5 THEN id WHEN id < 5990 THEN 7 WHEN id < 5995 THEN 301 ELSE 900 END AS event_second",
+        "if(id < 5995, 0L, 900L) AS session_start",
+        "if(id % 7 = 0, NULL, id * 13 % 5000) AS product_id",
+    )
+    steps = sorted({(row.session_start, row.event_second, row.product_id) for row in events.dropna().collect()})
+    sessions = [[product for own, _, product in steps if own == start] for start in (0, 900)]
+
+    pairs = journeys.successive_steps(events, F.col("product_id"), gap_minutes)
+    found = pairs.withColumn("task", F.spark_partition_id()).collect()
+
+    assert Counter(row[:2] for row in found) == Counter(pair for path in sessions for pair in pairwise([*path, None]))
+    assert max(Counter(row.task for row in found).values()) < len(found) / 3
