@@ -11,8 +11,10 @@
 Pairs are never written out: a tile returns only the links that join its components. A shingle's
 blocks first meet just the first of them. That connects a mass of near copies with linear work, and a
 second pass compares only what still lies in different components. No link that matters is skipped.
+To count each document's links, all tiles are visited instead, and each returns one number per member.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -53,11 +55,7 @@ def similar_components(
     text has none and links with nothing. Rows that repeat an id are each reported, and lie in one
     component. Rows without an id are left out.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError(f"shingles need a word and the threshold must be in (0, 1], not {shingle_words}, {threshold}")
-    least = Fraction(threshold).limit_denominator(1_000_000)
-    # Similarity t means an overlap of at least t / (1 + t) of the two sizes together.
-    overlap = least / (1 + least)
+    least, overlap = _thresholds(shingle_words, threshold)
     with Scratch(documents.sparkSession, "jaccard-join", **PACKED_ROWS) as scratch:
         sets = store_shingle_sets(scratch, documents, shingle_words, least)
         sizes = scratch.store(sets.select("doc_id", "n_shingles"))
@@ -67,6 +65,43 @@ def similar_components(
         return scratch.keep(scratch.store(_with_component(sizes, roots).withColumnRenamed("component", "component_id")))
 
 
+def count_links(
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    block_documents: int = BLOCK_DOCUMENTS,
+) -> DataFrame:
+    """Each row's `doc_id`, `n_shingles` and `n_links`, the exact number of other rows that it links with.
+
+    Links and odd rows are as in `similar_components`, but a repeated row is a document of its own.
+    Rows of one size that differ only in shingles which no other row has are *twins*: they link with the
+    same rows, so one stands for all, and a mass of exact copies costs no more comparisons than one text.
+    """
+    least, overlap = _thresholds(shingle_words, threshold)
+    spark, described = documents.sparkSession, ["n_shingles", "n_shared", "anchor", "prefix", "shared"]
+    twin = F.unhex(F.sha2(F.concat(F.format_string("%d:", "n_shingles").cast("binary"), "shared"), 256))
+    with Scratch(spark, "jaccard-links", **PACKED_ROWS) as scratch:
+        sets = store_shingle_sets(scratch, documents, shingle_words, least).withColumn("twin", twin)
+        twins = sets.where(F.isnotnull("anchor")).groupBy("twin", *described)
+        twins = scratch.store(twins.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("twins")))
+        members = scratch.store(_in_blocks(twins, block_documents), replacing=twins)
+        entries = scratch.store(_bridging_entries(members))
+        tiles = _own_tiles(members).unionByName(skew_join(_invitations(entries, entries, overlap), members, _GROUP))
+        schema, tasks = "twin binary, n_links long", shuffle_partitions(spark)
+        counts = map_groups(tiles, _TILE, lambda tile: _count_tile(_Tile(tile, overlap)), schema, tasks)
+        counts = counts.groupBy("twin").agg(F.sum("n_links").alias("n_links"))
+        counted = skew_join(sets.select("doc_id", "n_shingles", "twin"), counts, "twin", "left")
+        return scratch.keep(scratch.store(counted.drop("twin").fillna(0, "n_links")))
+
+
+def _thresholds(shingle_words: int, threshold: float) -> tuple[Fraction, Fraction]:
+    """The least similarity t, and the overlap that it takes, which is t / (1 + t) of the two sizes together."""
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError(f"shingles need a word and the threshold must be in (0, 1], not {shingle_words}, {threshold}")
+    least = Fraction(threshold).limit_denominator(1_000_000)
+    return least, least / (1 + least)
+
+
 def _in_blocks(sets: DataFrame, block_documents: int) -> DataFrame:
     """Give each document its `group` and `block`. Similar documents mostly share an `anchor`, so it leads the sort."""
     rounded_size = F.pow(2, F.ceil(F.log2("n_shingles")))
@@ -78,15 +113,20 @@ def _in_blocks(sets: DataFrame, block_documents: int) -> DataFrame:
         .sortWithinPartitions(*order)
         .withColumn("seat", F.monotonically_increasing_id())
         .withColumn("block", F.col("seat") - F.col("seat") % F.col("seats"))
-        .select(*_GROUP, "doc_id", "n_shingles", "n_shared", "prefix", "shared")
+        .drop("seats", "seat", "anchor")
     )
 
 
+def _own_tiles(members: DataFrame) -> DataFrame:
+    """The tiles in which each block meets itself."""
+    return members.withColumns({name: F.col("block") for name in _TILE})
+
+
 def _components(scratch: Scratch, members: DataFrame, overlap: Fraction) -> DataFrame:
     """A link from each document (`high`) to the smallest of its component (`low`), unless it is that itself."""
     entries, entry_count = scratch.store_and_count(_bridging_entries(members))
     alone = members.withColumn("component", F.col("doc_id"))
-    tiles = alone.withColumns({name: F.col("block") for name in _TILE})
+    tiles = _own_tiles(alone)
     if not entry_count:
         return store_roots(scratch, _verified(tiles, overlap))
 
@@ -163,39 +203,66 @@ def _invitations(hosts: DataFrame, guests: DataFrame, overlap: Fraction) -> Data
 def _verified(tiles: DataFrame, overlap: Fraction) -> DataFrame:
     rows = tiles.select(*_TILE, *_GROUP, "component", "n_shingles", "prefix", "shared")
     tasks = shuffle_partitions(tiles.sparkSession)
-    return map_groups(rows, _TILE, lambda tile: _link_tile(tile, overlap), "high long, low long", tasks)
-
-
-def _link_tile(tile: pa.Table, overlap: Fraction) -> Columns:
-    """Filter the tile's pairs of groups and verify their members. Returns each merged component and its new label."""
-    tile = tile.sort_by([(name, "ascending") for name in _GROUP])
-    blocks, groups, sizes, before = (tile[name].to_numpy() for name in (*_GROUP, "n_shingles", "component"))
-    firsts = np.flatnonzero(is_run_start(blocks) | is_run_start(groups))
-    counts = np.diff(firsts, append=len(tile))
-    shared = [np.frombuffer(value, np.int64) for value in tile["shared"].to_pylist()]
-    reach = np.array(list(map(len, shared)))
-    prefixes = tile["prefix"].take(firsts)
-    prefixes = _bit_sets(pc.list_flatten(prefixes).to_numpy(), pc.list_value_length(prefixes).to_numpy())
-    sets, labels = _bit_sets(np.concatenate(shared), reach), before.copy()
-
-    def suffices(common: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
-        return common * overlap.denominator >= (sizes[one] + sizes[others]) * overlap.numerator
-
-    in_low_block = np.count_nonzero(blocks[firsts] == blocks[0])
-    for group, first in enumerate(firsts[:in_low_block]):
-        others = np.arange(group if in_low_block == len(firsts) else in_low_block, len(firsts))
-        others = others[suffices(np.minimum(reach[first], reach[firsts[others]]), first, firsts[others])]
-        others = others[(prefixes[others] & prefixes[group]).any(axis=1)]
-        partners = ragged_range(firsts[others], counts[others])
-        for member in range(first, first + counts[group]):
+    return map_groups(rows, _TILE, lambda tile: _link_tile(_Tile(tile, overlap)), "high long, low long", tasks)
+
+
+class _Tile:
+    """The members of one or two blocks, as `rows` in the order of their groups, with their shingles as bit sets."""
+
+    def __init__(self, rows: pa.Table, overlap: Fraction):
+        self.rows, self._overlap = rows.sort_by([(name, "ascending") for name in _GROUP]), overlap
+        shared = [np.frombuffer(value, np.int64) for value in self.rows["shared"].to_pylist()]
+        self._sizes, self._reach = self.rows["n_shingles"].to_numpy(), np.array(list(map(len, shared)))
+        self._sets = _bit_sets(np.concatenate(shared), self._reach)
+
+    def candidates(self) -> Iterator[tuple[range, np.ndarray]]:
+        """Filter the pairs of groups. Yields a group's members, and those of its partners from that group on."""
+        blocks, groups = (self.rows[name].to_numpy() for name in _GROUP)
+        firsts = np.flatnonzero(is_run_start(blocks) | is_run_start(groups))
+        counts, reach = np.diff(firsts, append=len(blocks)), self._reach[firsts]
+        prefixes = self.rows["prefix"].take(firsts)
+        prefixes = _bit_sets(pc.list_flatten(prefixes).to_numpy(), pc.list_value_length(prefixes).to_numpy())
+        in_low_block = np.count_nonzero(blocks[firsts] == blocks[0])
+        for group, first in enumerate(firsts[:in_low_block]):
+            others = np.arange(group if in_low_block == len(firsts) else in_low_block, len(firsts))
+            others = others[self._suffices(np.minimum(reach[group], reach[others]), first, firsts[others])]
+            others = others[(prefixes[others] & prefixes[group]).any(axis=1)]
+            yield range(first, first + counts[group]), ragged_range(firsts[others], counts[others])
+
+    def linked(self, member: int, partners: np.ndarray) -> np.ndarray:
+        """Those of `partners` that are similar to `member`, verified on their whole sets."""
+        common = np.bitwise_count(self._sets[partners] & self._sets[member]).sum(axis=1, dtype=np.int64)
+        return partners[self._suffices(common, member, partners)]
+
+    def _suffices(self, common: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
+        return common * self._overlap.denominator >= (self._sizes[one] + self._sizes[others]) * self._overlap.numerator
+
+
+def _link_tile(tile: _Tile) -> Columns:
+    """Each component that the tile merges with another, and its new label."""
+    before = tile.rows["component"].to_numpy()
+    labels = before.copy()
+    for members, partners in tile.candidates():
+        for member in members:
             apart = partners[labels[partners] != labels[member]]
             if len(apart):
-                common = np.bitwise_count(sets[apart] & sets[member]).sum(axis=1, dtype=np.int64)
-                merged = np.append(labels[apart[suffices(common, member, apart)]], labels[member])
+                merged = np.append(labels[tile.linked(member, apart)], labels[member])
                 labels[np.isin(labels, merged)] = merged.min()
     return before[labels != before], labels[labels != before]
 
 
+def _count_tile(tile: _Tile) -> Columns:
+    """Each `twin` that has links in the tile, and with how many rows."""
+    twins = tile.rows["twins"].to_numpy()
+    links = np.zeros(len(twins), np.int64)
+    for members, partners in tile.candidates():
+        for member in members:
+            linked = tile.linked(member, partners[partners >= member])
+            links[member] += twins[linked].sum() - (member in linked)
+            links[linked[linked > member]] += twins[member]
+    return tile.rows["twin"].filter(links > 0).combine_chunks(), links[links > 0]
+
+
 def _bit_sets(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Consecutive sets of values as the rows of a bit matrix, with a column for each distinct value."""
     distinct, columns = np.unique(values, return_inverse=True)

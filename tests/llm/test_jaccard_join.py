@@ -1,30 +1,39 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 
 import pytest
 
-from clickloom.llm import components, queries
-from clickloom.llm.jaccard_join import similar_components
+from clickloom.llm import components, jaccard_join, queries
+from clickloom.llm.jaccard_join import count_links, similar_components
 from clickloom.sources.scratch import Scratch
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, prose, sql_result, table, with_ids, words_of
 from tests.rows import values
 
 
-def plain_components(rows, width, threshold):
-    """Compare every two documents."""
+def plain_links(rows, width, threshold):
+    """Compare every two documents. Returns each one's id and number of shingles, and the pairs of places that link."""
     sets = [
-        (doc_id, {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words})
-        for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in with_ids(rows))
+        {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words}
+        for words in (words_of(text) for _, text in with_ids(rows))
+    ]
+    links = [
+        (one, other)
+        for (one, ours), (other, theirs) in combinations(enumerate(sets), 2)
+        if (common := len(ours & theirs)) and common >= Fraction(str(threshold)) * (len(ours) + len(theirs) - common)
     ]
-    root = {doc_id: doc_id for doc_id, _ in sets}
-    for (one, ours), (other, theirs) in combinations(sets, 2):
-        common = len(ours & theirs)
-        if common and common >= Fraction(str(threshold)) * (len(ours) + len(theirs) - common):
-            low, high = sorted((root[one], root[other]))
-            root = {doc_id: low if known == high else known for doc_id, known in root.items()}
-    return sorted((doc_id, len(shingles), root[doc_id]) for doc_id, shingles in sets)
+    return [(row[0], len(shingles)) for row, shingles in zip(with_ids(rows), sets)], links
+
+
+def plain_components(rows, width, threshold):
+    documents, links = plain_links(rows, width, threshold)
+    root = {doc_id: doc_id for doc_id, _ in documents}
+    for link in links:
+        low, high = sorted(root[documents[place][0]] for place in link)
+        root = {doc_id: low if known == high else known for doc_id, known in root.items()}
+    return sorted((doc_id, size, root[doc_id]) for doc_id, size in documents)
 
 
 def drifting_copies(seed, count):
@@ -48,6 +57,29 @@ def test_components_equal_those_of_comparing_all_pairs(spark, width, threshold,
     assert 20 < len({component for _, _, component in found}) < 200
 
 
+@pytest.mark.parametrize(("width", "threshold", "block_documents"), [(4, 0.85, 3), (5, 0.8, 512)])
+def test_link_counts_equal_those_of_comparing_all_pairs(spark, width, threshold, block_documents):
+    # Twins that are too different to link with each other, though each links with their common part.
+    twins = [(60 + n, f"{prose(99, 43)} {' '.join(f'own{n}.{at}' for at in range(6 * bool(n)))}") for n in range(4)]
+    rows = [*ODD_ROWS, (50, prose(0, 29_900)), *twins, *drifting_copies(width, 250)]
+    documents, links = plain_links(rows, width, threshold)
+    counts = Counter(place for link in links for place in link)
+    found = values(count_links(table(spark, rows), width, threshold, block_documents))
+    assert found == sorted((*document, counts[place]) for place, document in enumerate(documents))
+
+
+def test_the_links_of_exact_copies_are_counted_on_one_of_them(spark, monkeypatch):
+    in_blocks, compared = jaccard_join._in_blocks, []
+
+    def counting(sets, block_documents):
+        compared.append(sets.count())
+        return in_blocks(sets, block_documents)
+
+    monkeypatch.setattr(jaccard_join, "_in_blocks", counting)
+    found = count_links(table(spark, list(enumerate([prose(0, 50)] * 3_000))))
+    assert (values(found, "n_links"), compared) == ([2_999] * 3_000, [1])
+
+
 @pytest.mark.parametrize("links_per_task", [0, components.LINKS_PER_TASK])
 def test_few_links_and_many_are_connected_alike(spark, monkeypatch, links_per_task):
     monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
@@ -68,6 +100,7 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, None), (3, " ")]])
 def test_texts_without_words_link_with_nothing(spark, rows):
     assert values(similar_components(table(spark, rows))) == [(doc_id, 0, doc_id) for doc_id, _ in rows]
+    assert values(count_links(table(spark, rows))) == [(doc_id, 0, 0) for doc_id, _ in rows]
 
 
 def test_the_query_agrees_with_its_sql(spark, medium_data):
