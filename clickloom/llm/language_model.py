@@ -27,7 +27,6 @@ from clickloom.llm.ngram_trie import CERTAIN, IMPOSSIBLE, NO_WORD, PROBABILITY_O
 from clickloom.llm.tasks import Columns, task_count
 from clickloom.llm.word_blocks import (
     BLOCKS,
-    MESSAGES,
     PACKED_ROWS,
     Arrays,
     WordBlock,
@@ -140,9 +139,10 @@ def train(
         blocks, texts, words = store_word_blocks(scratch, documents)
         tokens = texts + words
         word_shards, tries = (task_count(spark, tokens, each) for each in (TOKENS_PER_WORD_SHARD, tokens_per_trie))
-        distinct, last_id = _write_words(blocks, str(target), word_shards)
+        distinct, last_id = _write_words(scratch, blocks, str(target), word_shards)
         model = LanguageModel(str(target), order, word_shards, tries, last_id.bit_length(), tokens, distinct)
-        _write_backoffs(_write_tries(blocks, model, discount), model, discount)
+        blocks = _store_token_blocks(scratch, blocks, model, with_backoffs=False)
+        _write_backoffs(scratch, _write_tries(scratch, blocks, model, discount), model, discount)
     model.save()
     return model
 
@@ -166,17 +166,12 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
         asked = ((block, _as_in_trie(message, model)) for block, message in messages)
         return answer_together(shard, asked, trie.look_up, NGRAMS_PER_SEARCH)
 
-    def encode(block: int, arrays: Arrays, known: Arrays) -> Columns:
-        return [block], [pack(*_TokenBlock.of(arrays, known))]
-
     def finish(_: int, arrays: Arrays, codes: Arrays) -> Columns:
         return _scores(_TokenBlock(*arrays), codes, model)
 
     with Scratch(documents.sparkSession, "scored-text", **PACKED_ROWS) as scratch:
         words, _, _ = store_word_blocks(scratch, documents)
-        known = scratch.store(_look_up_words(words, model, with_backoffs=True))
-        blocks = scratch.store(gather(words.select("block", "data"), known, encode, BLOCKS))
-        scratch.free(words, known)
+        blocks = _store_token_blocks(scratch, words, model, with_backoffs=True)
         replies = scratch.store(at_shards(scatter(blocks, ask), model.trie_shards, answer))
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         return scratch.keep(scratch.store(gather(blocks, replies, finish, schema)))
@@ -204,7 +199,7 @@ def _scores(block: _TokenBlock, codes: Arrays, model: LanguageModel) -> Columns:
     return block.doc_ids, block.lengths, *(np.add.reduceat(values, starts) for values in per_token)
 
 
-def _write_words(blocks: DataFrame, folder: str, shards: int) -> tuple[int, int]:
+def _write_words(scratch: Scratch, blocks: DataFrame, folder: str, shards: int) -> tuple[int, int]:
     """Count the words, and give each an id made of its shard and rank there. Returns their number and the last id."""
 
     def count(arrays: Arrays) -> Iterator[tuple[int, Arrays]]:
@@ -220,7 +215,20 @@ def _write_words(blocks: DataFrame, folder: str, shards: int) -> tuple[int, int]
         yield [len(ids)], [ids.max(initial=0)]
 
     written = at_shards(scatter(blocks, count), shards, write, "words long, last_id long")
-    return written.agg(F.sum("words"), F.max("last_id")).first()
+    _, seen = scratch.store_and_measure(written, words=F.sum("words"), last_id=F.max("last_id"))
+    return seen["words"], seen["last_id"]
+
+
+def _store_token_blocks(scratch: Scratch, words: DataFrame, model: LanguageModel, with_backoffs: bool) -> DataFrame:
+    """Replace a stored table of word blocks by one of packed `_TokenBlock`s."""
+
+    def encode(block: int, arrays: Arrays, known: Arrays) -> Columns:
+        return [block], [pack(*_TokenBlock.of(arrays, known))]
+
+    known = scratch.store(_look_up_words(words, model, with_backoffs))
+    blocks = scratch.store(gather(words.select("block", "data"), known, encode, BLOCKS))
+    scratch.free(words, known)
+    return blocks
 
 
 def _look_up_words(blocks: DataFrame, model: LanguageModel, with_backoffs: bool) -> DataFrame:
@@ -247,14 +255,16 @@ def _look_up_words(blocks: DataFrame, model: LanguageModel, with_backoffs: bool)
     return at_shards(scatter(blocks.select("block", "dictionary"), ask), model.word_shards, answer)
 
 
-def _write_tries(blocks: DataFrame, model: LanguageModel, discount: float) -> DataFrame:
-    """Messages for the word shards on how many different words follow a word. Computing them writes the tries."""
+def _write_tries(scratch: Scratch, blocks: DataFrame, model: LanguageModel, discount: float) -> DataFrame:
+    """Write the tries, and replace the token blocks by messages for the word shards on how many words follow a word.
+
+    Storing those messages drops the shuffle of all n-grams, which is the largest thing that training puts on disk.
+    """
 
-    def count(number: int, arrays: Arrays, known: Arrays) -> Columns:
-        block = _TokenBlock.of(arrays, known)
+    def count(arrays: Arrays) -> Iterator[tuple[int, Arrays]]:
+        block = _TokenBlock(*arrays)
         (shards, *grams), counts = count_rows(block.ngrams(model.order, model.trie_shards)[1])
-        columns = [*(block.ids[column] for column in grams), block.counts[grams[0]], counts]
-        return message_rows(number, _trie_messages(shards, columns))
+        return _trie_messages(shards, [*(block.ids[column] for column in grams), block.counts[grams[0]], counts])
 
     def write(shard: int, messages: Iterator[tuple[int, Arrays]]) -> Iterator[Columns]:
         received = (_as_in_trie(message, model) for _, message in messages)
@@ -264,11 +274,10 @@ def _write_tries(blocks: DataFrame, model: LanguageModel, discount: float) -> Da
         (homes, ranks), followers = count_rows([firsts % model.word_shards, firsts // model.word_shards])
         yield message_rows(shard, by_shard(homes, ranks, followers))
 
-    known = _look_up_words(blocks, model, with_backoffs=False)
-    return at_shards(gather(blocks.select("block", "data"), known, count, MESSAGES), model.trie_shards, write)
+    return scratch.store(at_shards(scatter(blocks, count), model.trie_shards, write), replacing=blocks)
 
 
-def _write_backoffs(followers: DataFrame, model: LanguageModel, discount: float) -> None:
+def _write_backoffs(scratch: Scratch, followers: DataFrame, model: LanguageModel, discount: float) -> None:
     def write(shard: int, messages: Iterator[tuple[int, Arrays]]) -> list[Columns]:
         words = map_arrays(f"{model.folder}/words-{shard}")
         by_rank = np.zeros(len(words["ids"]) + 1, np.int64)
@@ -278,7 +287,7 @@ def _write_backoffs(followers: DataFrame, model: LanguageModel, discount: float)
         write_arrays(f"{model.folder}/backoffs-{shard}", {"backoffs": quantise(backoffs)})
         return []
 
-    at_shards(followers, model.word_shards, write).write.format("noop").mode("append").save()
+    scratch.store(at_shards(followers, model.word_shards, write), replacing=followers)
 
 
 def _trie_messages(shards: np.ndarray, columns: Arrays) -> Iterator[tuple[int, Arrays]]:
