@@ -7,14 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom.functions import shop, times
 from clickloom.functions.shop import CART, PURCHASE
 from clickloom.operators.events import usable_events
-from clickloom.streaming.runtime import BatchTable, Pace, batch_stamp
+from clickloom.sources.scratch import materialized_batch
+from clickloom.streaming.change_table import ChangeTable
+from clickloom.streaming.runtime import Pace
 
 MAX_WAIT_SECONDS = 1800
 
-
-def _matches(spark: SparkSession, folder: str) -> BatchTable:
-    clocks = "carted_at_utc timestamp_ntz, purchased_at_utc timestamp_ntz"
-    return BatchTable(spark, folder, f"user_id bigint, product_id bigint, {clocks}, wait_seconds bigint")
+MATCH = ("user_id", "product_id", "carted", "purchased")
 
 
 def start_conversions(
@@ -24,61 +23,57 @@ def start_conversions(
 
     The state holds the distinct cart and purchase seconds per user, product and period as long as the
     wait. A cart is also entered in the next period, so every match lies within one key, and the length
-    of a period bounds the seconds in a key. A match is written by the batch that brings its second half.
+    of a period bounds a key's size however often its events are resent. A batch finds the matches of
+    the keys that it touches, and stores those that the table lacks in the weeks of their purchases.
     """
     if max_wait_seconds < 1:
         raise ValueError(f"the longest wait must be at least one second, not {max_wait_seconds}")
-    matches = _new_matches(_arrivals_by_period(raw, max_wait_seconds), max_wait_seconds)
-    return _matches(raw.sparkSession, folder).fill(matches, pace)
+    table = ChangeTable(raw.sparkSession, folder, MATCH)
+
+    def add_new_matches(rows: DataFrame, batch: int) -> None:
+        with materialized_batch(raw.sparkSession, rows) as found:
+            manifest = table.manifest_before(batch)
+            weeks = [row.part for row in found.select("part").distinct().collect()] if manifest else []
+            new = found.join(table.changes_in(manifest, weeks), list(MATCH), "left_anti")
+            table.add_changes(new.withColumn("weight", F.lit(1).cast("long")), batch, manifest, weeks)
+
+    return table.fill(_matches(_seconds_by_period(raw, max_wait_seconds), max_wait_seconds), pace, add_new_matches)
 
 
-def _arrivals_by_period(raw: DataFrame, period_seconds: int) -> DataFrame:
-    """The `carts` and `purchases` of each user, product and period: their seconds, stamped with their batch."""
+def _seconds_by_period(raw: DataFrame, period_seconds: int) -> DataFrame:
+    """The distinct seconds of the `carts` and `purchases` of each user, product and period."""
     period = times.period_number("event_second", period_seconds)
     periods = F.when(shop.is_type(CART), F.array(period, period + 1)).otherwise(F.array(period))
 
-    def arrivals(event_type: str) -> Column:
-        return F.collect_set(F.when(shop.is_type(event_type), F.struct("event_second", "stamp")))
+    def seconds(event_type: str) -> Column:
+        return F.collect_set(F.when(shop.is_type(event_type), F.col("event_second")))
 
     return (
         usable_events(raw.where(shop.is_product_event(CART, PURCHASE)))
-        .select("user_id", "product_id", "event_type", "event_second", batch_stamp())
         .withColumn("period", F.explode(periods))
         .groupBy("user_id", "product_id", "period")
-        .agg(arrivals(CART).alias("carts"), arrivals(PURCHASE).alias("purchases"))
+        .agg(seconds(CART).alias("carts"), seconds(PURCHASE).alias("purchases"))
     )
 
 
-def _new_matches(periods: DataFrame, max_wait_seconds: int) -> DataFrame:
-    """Match a new cart with all purchases of its period, and a cart known before only with the new purchases."""
-
-    def known_before(arrivals: str) -> Column:
-        return F.filter(arrivals, lambda arrival: arrival["stamp"] != F.col("stamp"))["event_second"]
-
+def _matches(periods: DataFrame, max_wait_seconds: int) -> DataFrame:
+    """All matches within `periods`, each with the week of its purchase as its `part` of the table."""
     carted = F.col("carted")
-    unmatched = F.when(F.array_contains("old_carts", carted), F.col("new_purchases")).otherwise(F.col("all_purchases"))
-    in_time = F.filter(unmatched, lambda second: second.between(carted, carted + max_wait_seconds))
+    in_time = F.filter("purchases", lambda second: second.between(carted, carted + max_wait_seconds))
     return (
-        periods.select("*", batch_stamp())
-        .withColumns(
-            {
-                "old_carts": known_before("carts"),
-                "all_purchases": F.array_distinct("purchases.event_second"),
-                "new_purchases": F.array_except("purchases.event_second", known_before("purchases")),
-            }
-        )
-        .withColumn("carted", F.explode(F.array_distinct("carts.event_second")))
+        periods.withColumn("carted", F.explode("carts"))
         .withColumn("purchased", F.explode(in_time))
-        .select(
-            "user_id",
-            "product_id",
-            times.wall_clock(carted).alias("carted_at_utc"),
-            times.wall_clock("purchased").alias("purchased_at_utc"),
-            (F.col("purchased") - carted).alias("wait_seconds"),
-        )
+        .select(*MATCH, times.period_number("purchased", times.WEEK).cast("string").alias("part"))
     )
 
 
 def read_conversions(spark: SparkSession, folder: str) -> DataFrame:
     """The matches found so far."""
-    return _matches(spark, folder).read().drop("batch")
+    matches = ChangeTable(spark, folder, MATCH).current()
+    return matches.select(
+        "user_id",
+        "product_id",
+        times.wall_clock("carted").alias("carted_at_utc"),
+        times.wall_clock("purchased").alias("purchased_at_utc"),
+        (F.col("purchased") - F.col("carted")).alias("wait_seconds"),
+    )

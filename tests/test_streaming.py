@@ -200,6 +200,31 @@ def test_carts_and_purchases_match_once_whichever_comes_first(spark, tmp_path):
     ]
 
 
+def test_resent_carts_and_purchases_do_not_enlarge_the_state(spark, tmp_path):
+    job = Job(spark, tmp_path, conversions.start_conversions)
+    job.run(*[[click(0, kind="cart"), click(5, kind="purchase")]] * 3)
+    provider = next(name for name in STATE_SETTINGS if name.endswith("providerClass"))
+    spark.conf.set(provider, STATE_SETTINGS[provider])
+    try:
+        checkpoint = f"{job.folder}/{CHECKPOINT_FOLDER}"
+        first, last = (spark.read.load(checkpoint, "statestore", batchId=batch).collect() for batch in (0, 2))
+    finally:
+        spark.conf.unset(provider)
+    assert len(first) == 2 and sorted(last) == sorted(first)
+    assert values(conversions.read_conversions(spark, job.folder), "wait_seconds") == [5]
+
+
+@pytest.mark.parametrize("after_storing", [False, True])
+def test_matches_are_stored_once_through_a_crash_and_folding(spark, tmp_path, monkeypatch, after_storing):
+    monkeypatch.setattr(change_table, "FOLDERS_PER_PART", 2)
+    job = Job(spark, tmp_path, conversions.start_conversions)
+    job.run([click(0, kind="cart"), click(5, kind="purchase")])
+    job.crash_in([click(7, kind="purchase")], monkeypatch, after_storing)
+    job.run([click(0, kind="cart"), click(9, kind="purchase")])
+    assert values(conversions.read_conversions(spark, job.folder), "wait_seconds") == [5, 7, 9]
+    assert change_table.ChangeTable(spark, job.folder, conversions.MATCH).feed().count() == 3
+
+
 def test_a_stall_is_raised_when_the_ledger_moves_on_and_withdrawn_by_a_late_end(spark, tmp_path):
     job = Job(spark, tmp_path, alerts.start_run_alerts, LEDGER_SCHEMA)
 
