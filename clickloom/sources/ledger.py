@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from clickloom.operators.runs import FAILED, LOAD, RECOVERED, RUN, STARTED, SUCCESS, current_states, runs_in_state
 from clickloom.parameters import DayRange
 from clickloom.schemas import LEDGER_SCHEMA, LOAD_OPTIONS_SCHEMA
-from clickloom.sources.filesystem import SharedPath
+from clickloom.sources.filesystem import SharedPath, whole_or_nothing
 
 log = logging.getLogger(__name__)
 
 # The underscore hides the ledger from readers of the table, so it may lie in the table's own folder.
 LEDGER_FOLDER = "_jobs/ledger"
 
+# Once this many appends lie loose, the next start copies them into one bundle, which readers open in their place.
+APPENDS_PER_BUNDLE = 200
+BUNDLES_FOLDER = "_bundles"
+BUNDLE_CONTENTS = "_appends.txt"
 
 # The days of a run: a range, a list, or None if it names none.
 Days = DayRange | Sequence[date] | None
@@ -51,9 +55,7 @@ class RunLedger:
 
     def rows(self, warehouse: str | None = None) -> DataFrame:
         """The rows logged so far for `warehouse`, or for all warehouses."""
-        if not self._path.exists():
-            return as_ledger_rows(self._spark.range(0))
-        rows = self._spark.read.schema(LEDGER_SCHEMA).parquet(str(self._path), recursiveFileLookup=True)
+        rows = self._read(*self._bundles_and_loose_appends())
         return rows if warehouse is None else rows.where(F.col("warehouse") == warehouse)
 
     def follow(self) -> DataFrame:
@@ -87,6 +89,7 @@ class RunLedger:
         options: Mapping[str, object] | None = None,
     ) -> str:
         """Recover the warehouse's crashed runs, record a new run with its parameters, and return its id."""
+        self._bundle_appends()
         self._mark_recovered(warehouse, _now())
         run_id = f"{datetime.now(UTC).date()}_{secrets.token_hex(4)}"
         details = {"job": job, "session_gap_minutes": gap_minutes, "inputs": list(inputs)}
@@ -126,6 +129,28 @@ class RunLedger:
             raise
         self.succeed(warehouse, run_id)
 
+    def _bundles_and_loose_appends(self) -> tuple[list[SharedPath], list[str]]:
+        """The bundles, and the names of the appends that none of them holds."""
+        bundles = (self._path / BUNDLES_FOLDER).glob("[0-9]*")
+        held = {name for bundle in bundles for name in (bundle / BUNDLE_CONTENTS).read().decode().splitlines()}
+        return bundles, [name for name in self._path.names() if name not in held and not name.startswith(("_", "."))]
+
+    def _read(self, bundles: Sequence[SharedPath], appends: Sequence[str]) -> DataFrame:
+        root = str(self._path)
+        folders = [*map(str, bundles), *(f"{root}/{name}" for name in appends)]
+        if not folders:
+            return as_ledger_rows(self._spark.range(0))
+        return self._spark.read.schema(LEDGER_SCHEMA).parquet(*folders, recursiveFileLookup=True)
+
+    def _bundle_appends(self) -> None:
+        """Bundle the loose appends that are complete, if they are many. They stay in place for `follow`."""
+        bundles, loose = self._bundles_and_loose_appends()
+        complete = [name for name in loose if (self._path / name / "_SUCCESS").exists()]
+        if len(complete) >= APPENDS_PER_BUNDLE:
+            with whole_or_nothing(self._path / BUNDLES_FOLDER / str(len(bundles))) as draft:
+                self._read([], complete).hint("rebalance").write.parquet(str(draft))
+                (draft / BUNDLE_CONTENTS).write("\n".join(complete).encode())
+
     def _mark_recovered(self, warehouse: str | None, now: Column) -> None:
         if not self._path.exists():
             return

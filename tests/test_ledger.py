@@ -7,7 +7,7 @@ import pytest
 from clickloom.operators import coverage, runs
 from clickloom.parameters import DayRange
 from clickloom.schemas import LEDGER_SCHEMA
-from clickloom.sources.ledger import RunLedger
+from clickloom.sources.ledger import LEDGER_FOLDER, RunLedger
 from tests.rows import frame, october, run, utc, values
 
 PARAMETERS = (DayRange("2019-10-01", "2019-10-02"), 5, ["exports"])
@@ -74,6 +74,31 @@ def test_recovery_adds_one_row_for_each_crashed_run_and_only_once(spark, ledger,
     assert history.exceptAll(ledger.rows()).isEmpty()
 
 
+def test_many_appends_are_read_from_few_files_and_followed_only_once(spark, ledger, tmp_path, monkeypatch):
+    monkeypatch.setattr("clickloom.sources.ledger.APPENDS_PER_BUNDLE", 4)
+    wanted = []
+    for _ in range(5):
+        with ledger.run("w", *PARAMETERS) as run_id:
+            wanted += [(run_id, "started"), (run_id, "success")]
+
+    assert values(ledger.rows(), "run_id", "state") == sorted(wanted)
+    # Two bundles, and the two appends of the last run.
+    assert len(ledger.rows().inputFiles()) == 4
+    writer = ledger.follow().writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    writer.trigger(availableNow=True).start(str(tmp_path / "followed")).awaitTermination()
+    assert values(spark.read.parquet(str(tmp_path / "followed")), "run_id", "state") == sorted(wanted)
+
+
+def test_an_append_that_is_under_way_while_others_are_bundled_is_not_lost(spark, ledger, tmp_path, monkeypatch):
+    monkeypatch.setattr("clickloom.sources.ledger.APPENDS_PER_BUNDLE", 1)
+    ledger.append(logged(spark, run("early", success=0)))
+    under_way = tmp_path / LEDGER_FOLDER / "under-way"
+    under_way.mkdir()
+    new = ledger.start("w", *PARAMETERS)
+    logged(spark, run("slow", warehouse="other", started=0)).write.parquet(str(under_way), mode="append")
+    assert values(ledger.rows(), "run_id") == [new, "early", "slow"]
+
+
 def test_a_failure_always_counts_and_a_success_only_before_recovery(spark):
     history = logged(
         spark,
