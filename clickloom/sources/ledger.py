@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickloom.operators.runs import FAILED, LOAD, RECOVERED, RUN, STARTED, SUCCESS, current_states, runs_in_state
 from clickloom.parameters import DayRange
 from clickloom.schemas import LEDGER_SCHEMA, LOAD_OPTIONS_SCHEMA
-from clickloom.sources.filesystem import SharedPath, whole_or_nothing
+from clickloom.sources.filesystem import SharedPath
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +43,10 @@ def _now() -> Column:
     return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
+def _new_folder_name() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{secrets.token_hex(8)}"
+
+
 class RunLedger:
     """The ledger kept below `folder`. Several warehouses may share it, each with one writer at a time.
 
@@ -70,8 +74,7 @@ class RunLedger:
     def append(self, rows: DataFrame) -> None:
         """Add `rows`; ledger columns that they lack are null. Earlier rows are never changed."""
         # Writers of one folder share Spark's staging area, so every append gets a folder of its own.
-        entry = self._path / f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{secrets.token_hex(8)}"
-        as_ledger_rows(rows).write.parquet(str(entry))
+        as_ledger_rows(rows).write.parquet(str(self._path / _new_folder_name()))
 
     def recover(self, warehouse: str | None = None) -> DataFrame:
         """Mark the open runs of `warehouse`, or of all warehouses, as recovered, and return their new states."""
@@ -131,7 +134,7 @@ class RunLedger:
 
     def _bundles_and_loose_appends(self) -> tuple[list[SharedPath], list[str]]:
         """The bundles, and the names of the appends that none of them holds."""
-        bundles = (self._path / BUNDLES_FOLDER).glob("[0-9]*")
+        bundles = [contents.parent for contents in self._path.glob(f"{BUNDLES_FOLDER}/*/{BUNDLE_CONTENTS}")]
         held = {name for bundle in bundles for name in (bundle / BUNDLE_CONTENTS).read().decode().splitlines()}
         return bundles, [name for name in self._path.names() if name not in held and not name.startswith(("_", "."))]
 
@@ -143,13 +146,17 @@ class RunLedger:
         return self._spark.read.schema(LEDGER_SCHEMA).parquet(*folders, recursiveFileLookup=True)
 
     def _bundle_appends(self) -> None:
-        """Bundle the loose appends that are complete, if they are many. They stay in place for `follow`."""
-        bundles, loose = self._bundles_and_loose_appends()
+        """Bundle the loose appends that are complete, if they are many. They stay in place for `follow`.
+
+        A bundle counts only once its list of contents is there, so a crash hides no row. Two writers
+        that bundle at the same moment merely repeat rows, which all reports count once.
+        """
+        _, loose = self._bundles_and_loose_appends()
         complete = [name for name in loose if (self._path / name / "_SUCCESS").exists()]
         if len(complete) >= APPENDS_PER_BUNDLE:
-            with whole_or_nothing(self._path / BUNDLES_FOLDER / str(len(bundles))) as draft:
-                self._read([], complete).hint("rebalance").write.parquet(str(draft))
-                (draft / BUNDLE_CONTENTS).write("\n".join(complete).encode())
+            bundle = self._path / BUNDLES_FOLDER / _new_folder_name()
+            self._read([], complete).hint("rebalance").write.parquet(str(bundle))
+            (bundle / BUNDLE_CONTENTS).write("\n".join(complete).encode())
 
     def _mark_recovered(self, warehouse: str | None, now: Column) -> None:
         if not self._path.exists():

@@ -7,6 +7,7 @@ import pytest
 from clickloom.operators import coverage, runs
 from clickloom.parameters import DayRange
 from clickloom.schemas import LEDGER_SCHEMA
+from clickloom.sources.filesystem import SharedPath
 from clickloom.sources.ledger import LEDGER_FOLDER, RunLedger
 from tests.rows import frame, october, run, utc, values
 
@@ -99,6 +100,17 @@ def test_an_append_that_is_under_way_while_others_are_bundled_is_not_lost(spark,
     assert values(ledger.rows(), "run_id") == [new, "early", "slow"]
 
 
+def test_a_bundle_that_was_never_finished_is_ignored(spark, ledger, monkeypatch):
+    monkeypatch.setattr("clickloom.sources.ledger.APPENDS_PER_BUNDLE", 1)
+    ledger.append(logged(spark, run("early", success=0)))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(SharedPath, "write", refuse_to_append)
+        ledger.start("w", *PARAMETERS)
+    assert values(ledger.rows(), "run_id") == ["early"]
+    new = ledger.start("w", *PARAMETERS)
+    assert values(ledger.rows(), "run_id") == [new, "early"]
+
+
 def test_a_failure_always_counts_and_a_success_only_before_recovery(spark):
     history = logged(
         spark,
