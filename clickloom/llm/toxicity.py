@@ -7,11 +7,15 @@ to go with the label. A term is a lower-cased word, or a word's first letters, w
 The model is fitted on a sample of at most `max_examples` labelled rows, `max_terms` terms and about
 `max_postings` non-zero weights, which bound what is collected and broadcast. Document frequencies
 cover the whole corpus. Scoring shuffles nothing.
+
+A toxic text with wording of its own yields no term, however often it is copied. So the toxic examples
+that the terms miss are indexed over all their words, one for each group of copies. That index is
+broadcast too, and is bounded only by the text of the sample.
 """
 
 import math
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from clickloom.llm.arrays import list_column, offsets_of, owners_of, texts_of, utf8_of
 from clickloom.llm.block_max import BlockMaxIndex
 from clickloom.llm.columns import id_and_text
+from clickloom.llm.known_copies import NO_COPIES, KnownCopies, group_copies
 from clickloom.llm.shingles import shingle_hashes
 from clickloom.llm.tasks import Columns, map_texts
 from clickloom.llm.word_blocks import WordBlock, mix
@@ -44,7 +49,7 @@ RIDING_SHARE = 0.8
 SIGNATURES = 6
 SIGNATURE_WORDS = 5
 
-# So many of the examples are held out in turn to map votes to probabilities.
+# So many of the witnesses are held out in turn to map votes to probabilities.
 CALIBRATION_EXAMPLES = 5_000
 
 # Every vote starts with this weight for "not toxic", so that a few distant neighbours decide little.
@@ -74,6 +79,7 @@ class ToxicityModel:
     index: BlockMaxIndex
     neighbours: int
     calibration: tuple[np.ndarray, np.ndarray]
+    copies: KnownCopies = NO_COPIES
 
 
 def fit(
@@ -94,8 +100,9 @@ def fit(
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     with Scratch(documents.sparkSession, "toxicity") as scratch:
         sample = F.broadcast(scratch.store(_first_drawn(known, max_examples)))
-        witnesses = F.broadcast(scratch.store(_without_near_copies(texts.join(sample, "doc_id"))))
-        terms = _telling_terms(scratch, texts.join(witnesses, "doc_id"), max_terms)
+        sampled = scratch.store(texts.join(sample, "doc_id"))
+        witnesses = F.broadcast(scratch.store(_without_near_copies(sampled)))
+        terms = _telling_terms(scratch, sampled.join(witnesses, "doc_id", "semi"), max_terms)
         vectors, seen = scratch.store_and_measure(
             _term_counts(texts, terms).join(sample, "doc_id", "left"),
             documents=F.count("*"),
@@ -108,40 +115,70 @@ def fit(
         affordable = seen["examples"] * max_postings // max(seen["postings"] or 0, max_postings)
         labelled = vectors.dropna().groupBy("doc_id", "toxic").agg(F.max(F.struct("terms", "counts")).alias("vector"))
         examples = _first_drawn(labelled.select("doc_id", "toxic", "vector.*"), affordable).toArrow()
-    return _model(examples, terms, 1 + np.log((1 + seen["documents"]) / (1 + holders)), neighbours)
+        is_witness = np.isin(examples["doc_id"].to_numpy(), witnesses.toArrow()["doc_id"].to_numpy())
+        model = _model(examples, is_witness, terms, 1 + np.log((1 + seen["documents"]) / (1 + holders)), neighbours)
+        return replace(model, copies=group_copies(scratch, _missed(sampled, model), sampled))
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's `doc_id`, its `score` from 0 to 1, the model's `terms` that it holds, and its `evidence`.
 
     The evidence lists the `doc_id`, `toxic` label and `cosine` of the nearest examples, nearest first.
-    The score depends on the text alone. A text without any of the terms, such as a null or empty one,
-    has no evidence and gets the share of toxic examples among such texts. A repeated row is scored
-    each time, and a row without an id is left out.
+    The score depends on the text alone. A copy of a toxic example that the terms miss is raised towards
+    the toxic share of its labelled copies, and then has their representative as its evidence. Any other
+    text without terms, such as a null or empty one, has no evidence and gets the share of toxic examples
+    among such texts, copies counted once. A repeated row is scored each time, and a row without an id is left out.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def vote(batch: pa.RecordBatch) -> Columns:
-        model = shared.value
-        vocabulary = pa.array(model.terms, pa.string())
-        sizes, terms, counts = count_terms(batch["text"], vocabulary)
-        weights, offsets = _unit_weights(sizes, terms, counts, model.idf), offsets_of(sizes)
-        votes, found, nearest, cosines = np.zeros(len(batch)), np.zeros(len(batch), int), [terms[:0]], [weights[:0]]
-        for row in np.flatnonzero(sizes):
-            own = slice(offsets[row], offsets[row + 1])
-            examples, nearness = model.index.nearest(terms[own], weights[own], model.neighbours)
-            votes[row], found[row] = _vote(model.example_labels[examples], nearness), len(examples)
-            nearest.append(examples)
-            cosines.append(nearness)
-        nearest = np.concatenate(nearest)
-        fields = [model.example_ids[nearest], model.example_labels[nearest], np.concatenate(cosines)]
-        evidence = list_column(pa.StructArray.from_arrays(fields, ["doc_id", "toxic", "cosine"]), found)
-        scores = np.interp(votes, *model.calibration)
-        return batch["doc_id"], scores, list_column(vocabulary.take(terms), sizes), evidence
+        copies = shared.value.copies
+        scores, terms, evidence = _by_terms(batch["text"], shared.value)
+        rows, groups, cosines = copies.index.match(batch)
+        # Each labelled copy votes with its squared cosine, and what the terms say counts as one more vote.
+        chances = scores.copy()
+        chances[rows] = (cosines**2 * copies.toxic[groups] + scores[rows]) / (cosines**2 * copies.examples[groups] + 1)
+        found = np.bincount(rows, minlength=len(batch))
+        originals = _evidence(copies.index.ids[groups], copies.index.labels[groups], cosines, found)
+        return batch["doc_id"], np.maximum(scores, chances), terms, pc.if_else(chances > scores, originals, evidence)
 
     return map_texts(id_and_text(documents), vote, _SCORES)
 
 
+def _by_terms(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """Each text's score by its terms alone, those terms, and the evidence."""
+    vocabulary = pa.array(model.terms, pa.string())
+    sizes, terms, counts = count_terms(texts, vocabulary)
+    weights, offsets = _unit_weights(sizes, terms, counts, model.idf), offsets_of(sizes)
+    votes, found, nearest, cosines = np.zeros(len(texts)), np.zeros(len(texts), int), [terms[:0]], [weights[:0]]
+    for row in np.flatnonzero(sizes):
+        own = slice(offsets[row], offsets[row + 1])
+        examples, nearness = model.index.nearest(terms[own], weights[own], model.neighbours)
+        votes[row], found[row] = _vote(model.example_labels[examples], nearness), len(examples)
+        nearest.append(examples)
+        cosines.append(nearness)
+    nearest = np.concatenate(nearest)
+    evidence = _evidence(model.example_ids[nearest], model.example_labels[nearest], np.concatenate(cosines), found)
+    return np.interp(votes, *model.calibration), list_column(vocabulary.take(terms), sizes), evidence
+
+
+def _evidence(ids: np.ndarray, labels: np.ndarray, cosines: np.ndarray, found: np.ndarray) -> pa.Array:
+    return list_column(pa.StructArray.from_arrays([ids, labels, cosines], ["doc_id", "toxic", "cosine"]), found)
+
+
+def _missed(examples: DataFrame, model: ToxicityModel) -> DataFrame:
+    """One example of each toxic text whose terms say no more than its n toxic labels, a chance of n / (n + 1)."""
+    shared = examples.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batch: pa.RecordBatch) -> Columns:
+        scores, copies = _by_terms(batch["text"], shared.value)[0], batch["copies"].to_numpy()
+        return batch.select(["doc_id", "toxic", "text"]).filter(scores <= copies / (copies + 1)).columns
+
+    texts = examples.where("toxic").groupBy("toxic", "text")
+    texts = texts.agg(F.min("doc_id").alias("doc_id"), F.count_distinct("doc_id").alias("copies"))
+    return map_texts(texts, keep, "doc_id long, toxic boolean, text string")
+
+
 def count_terms(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """How many terms of `vocabulary` each text holds, and, text after text, their numbers and counts."""
     return _counted(*_terms_of(texts), vocabulary)
@@ -245,7 +282,9 @@ def _likelihood(toxic: Column, examples: Column) -> Column:
     return sum(F.when(count > 0, count * F.log(count / examples)).otherwise(0.0) for count in (toxic, examples - toxic))
 
 
-def _model(examples: pa.Table, names: list[str], idf: np.ndarray, neighbours: int) -> ToxicityModel:
+def _model(
+    examples: pa.Table, is_witness: np.ndarray, names: list[str], idf: np.ndarray, neighbours: int
+) -> ToxicityModel:
     ids, labels = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy().astype(bool)
     owners = owners_of(pc.list_value_length(examples["terms"]).to_numpy())
     terms, counts = (pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "counts"))
@@ -264,13 +303,14 @@ def _model(examples: pa.Table, names: list[str], idf: np.ndarray, neighbours: in
     place[indexed] = np.arange(len(indexed))
     index = BlockMaxIndex(place[owners], terms, weights, len(names))
 
-    votes = np.zeros(min(len(ids), CALIBRATION_EXAMPLES))
-    for row, (first, last) in enumerate(pairwise(offsets[: len(votes) + 1])):
+    # A group of copies counts once, or its label would set the score of all texts with the same vote.
+    held_out, votes = np.flatnonzero(is_witness)[:CALIBRATION_EXAMPLES], np.zeros(len(ids))
+    for row, first, last in zip(held_out, offsets[held_out], offsets[held_out + 1]):
         if first < last:
             nearest, cosines = index.nearest(terms[first:last], weights[first:last], neighbours + 1)
             others = np.flatnonzero(nearest != place[row])[:neighbours]
             votes[row] = _vote(labels[indexed[nearest[others]]], cosines[others])
-    calibration = _calibration(votes, labels[: len(votes)])
+    calibration = _calibration(votes[held_out], labels[held_out])
     return ToxicityModel(names, idf, ids[indexed], labels[indexed], index, neighbours, calibration)
 
 

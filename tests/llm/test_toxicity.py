@@ -12,6 +12,7 @@ from tests.llm.corpus import ODD_ROWS, prose, table, with_ids
 from tests.rows import values
 
 INSULTS = ["blarg", "frumple", "snizz", "glorp"]
+RANT = " ".join(f"zib{number}" for number in range(40))
 LABELS = "doc_id long, toxic int"
 
 
@@ -69,6 +70,35 @@ def test_the_harmless_words_of_a_much_copied_toxic_text_do_not_become_toxic(spar
     assert sum((score >= 0.3) != (doc_id % 8 == 0) for doc_id, score in found) <= 4
 
 
+@pytest.mark.parametrize("ending", ["", " end{}", " blarg"])
+def test_a_much_copied_toxic_text_with_words_of_its_own_is_found_and_raises_no_other_score(spark, ending):
+    def corpus(start):
+        copies = [(8 * seed, RANT + ending.format(seed)) for seed in range(start + 100, start + 300)]
+        return [example(seed) for seed in range(start, start + 400)] + copies
+
+    labels = table(spark, [(doc_id, int(doc_id % 8 == 0)) for doc_id, _ in corpus(0)], LABELS)
+    model = toxicity.fit(table(spark, corpus(0)), labels)
+
+    found = toxicity.score(table(spark, corpus(5_000)), model).collect()
+
+    assert sum((row.score >= queries.TOXIC_FROM) != (row.doc_id % 8 == 0) for row in found) == 0
+    for row in found[400:]:
+        assert row.score > 0.9 and [(item.doc_id, item.toxic) for item in row.evidence] == [(800, True)]
+    assert model.copies.index.ids.tolist() == [800]
+
+
+def test_copies_follow_the_labels_of_the_text_that_they_are_nearest_to(spark):
+    notice, mislabelled = prose(9_000, 100), prose(9_001, 100)
+    defaced = f"{notice} vorp krell"
+    copied = [(notice, 0)] * 60 + [(defaced, 1)] * 4 + [(mislabelled, 1)] + [(mislabelled, 0)] * 30 + [(RANT, 1)]
+    rows = [(*example(seed), int(seed % 8 == 0)) for seed in range(400)]
+    rows += [(doc_id, *row) for doc_id, row in enumerate(copied, 1_000)]
+    given = table(spark, rows, "doc_id long, text string, toxic int")
+    asked = table(spark, list(enumerate([notice, mislabelled, defaced, RANT, f"{notice} blarg snizz"])))
+    found = values(toxicity.score(asked, toxicity.fit(given, given)), "doc_id", "score")
+    assert [doc_id for doc_id, score in found if score >= queries.TOXIC_FROM] == [2, 3, 4]
+
+
 @pytest.mark.parametrize(("labels", "is_toxic"), [([], False), ([(1, 0), (2, 0)], False), ([(1, 1), (2, 1)], True)])
 def test_without_examples_of_both_kinds_all_texts_score_alike(spark, labels, is_toxic):
     documents = table(spark, [(1, "one"), (2, "two"), (3, None)])
