@@ -68,8 +68,9 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page, joined by single spaces.
 
     The edges of a marked article count as good neighbours, as do those of a box's run of paragraphs
-    if one of them is good. All other edges count as bad ones. Text outside a marked article is used
-    only if the marked part is slight beside it, as are teasers.
+    if one of them is good. All other edges count as bad ones. Marked articles displace the text
+    outside them only if they hold most of the good text. Teasers, which have no block that is good
+    on its own, never do, however many they are.
     """
     blocks = _without_furniture(split_blocks(html))
     judged = [(block, judge_block(block, rules)) for block in blocks]
@@ -83,7 +84,8 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
         members, labels = zip(*stretch)
         kept += [block for block, label in zip(members, inherit_labels(labels, edge_label)) if label is Label.GOOD]
     marked = [block for block in kept if block.setting.article]
-    return " ".join(block.text for block in (marked if 10 * _length(marked) >= _length(kept) else kept))
+    has_prose = any(block.setting.article and label is Label.GOOD for block, label in judged)
+    return " ".join(block.text for block in (marked if has_prose and 2 * _length(marked) > _length(kept) else kept))
 
 
 def judge_block(block: Block, rules: BlockRules) -> Label:

@@ -49,6 +49,12 @@ def test_a_marked_article_keeps_its_tables_and_short_lines_and_outweighs_prose_a
     assert main_text(f"<div>{NOTICE}</div><article>{article}</article>") == f"Flood {FIRST} 12 34 End."
 
 
+@pytest.mark.parametrize(("teaser", "count"), [(SECOND[:120], 3), (SECOND[:120], 40), (SECOND, 3)])
+def test_marked_teasers_do_not_displace_an_unmarked_story(teaser, count):
+    page = f"<div>{f'<p>{FIRST}</p>' * 15}</div>{f'<article>{teaser}</article>' * count}"
+    assert main_text(page).startswith(" ".join([FIRST] * 15))
+
+
 def test_short_paragraphs_at_the_ends_of_a_box_of_prose_stay():
     page = f"<div class=header><p>{NOTICE}</div><div><p>Early.<p>{FIRST}<ul><li>Late.</ul></div><div><p>Print</div>"
     assert main_text(page) == f"Early. {FIRST} Late."
