@@ -4,9 +4,9 @@ Nearness is the exact cosine of TF-IDF vectors. A few words make a text toxic, a
 vocabulary they would drown among the rest, so the vectors are over the terms that the examples show
 to go with the label. A term is a lower-cased word, or a word's first letters, which stand for its inflections.
 
-The model is fitted on a sample of at most `max_examples` labelled rows, `max_terms` terms and about
-`max_postings` non-zero weights, which bound what is collected and broadcast. Document frequencies
-cover the whole corpus. Scoring shuffles nothing.
+The model is fitted on a sample of at most `max_examples` labelled rows and about `max_postings`
+non-zero weights, which bound what is collected and broadcast. All significant terms of the sample are
+used. Document frequencies cover the whole corpus. Scoring shuffles nothing.
 
 A toxic text with wording of its own yields no term, however often it is copied. So the toxic examples
 that the terms miss are indexed over all their words, one for each group of copies. That index is
@@ -34,7 +34,6 @@ from clickloom.llm.word_blocks import WordBlock, mix
 from clickloom.sources.scratch import Scratch
 
 MAX_EXAMPLES = 50_000
-MAX_TERMS = 4_096
 MAX_POSTINGS = 1_000_000
 NEIGHBOURS = 15
 STEM_LETTERS = (4, 6)
@@ -86,14 +85,15 @@ def fit(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
+    max_terms: int | None = None,
     max_postings: int = MAX_POSTINGS,
     neighbours: int = NEIGHBOURS,
 ) -> ToxicityModel:
     """Learn from `documents` and their `labels` (`doc_id`, `toxic`), of which a repeatable sample is used.
 
     Null labels, and labels of absent documents, are ignored. A document with conflicting labels is
-    toxic, and rows that repeat an id are one example.
+    toxic, and rows that repeat an id are one example. If `max_terms` is given, more significant terms
+    than that raise a `ValueError`.
     """
     texts = id_and_text(documents)
     known = labels.select("doc_id", "toxic").dropna().join(texts.select("doc_id"), "doc_id", "semi")
@@ -102,7 +102,9 @@ def fit(
         sample = F.broadcast(scratch.store(_first_drawn(known, max_examples)))
         sampled = scratch.store(texts.join(sample, "doc_id"))
         witnesses = F.broadcast(scratch.store(_without_near_copies(sampled)))
-        terms = _telling_terms(scratch, sampled.join(witnesses, "doc_id", "semi"), max_terms)
+        terms = _telling_terms(scratch, sampled.join(witnesses, "doc_id", "semi"))
+        if max_terms is not None and len(terms) > max_terms:
+            raise ValueError(f"the examples have {len(terms)} significant terms, but max_terms is {max_terms}")
         vectors, seen = scratch.store_and_measure(
             _term_counts(texts, terms).join(sample, "doc_id", "left"),
             documents=F.count("*"),
@@ -246,7 +248,7 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     )
 
 
-def _telling_terms(scratch: Scratch, examples: DataFrame, max_terms: int) -> list[str]:
+def _telling_terms(scratch: Scratch, examples: DataFrame) -> list[str]:
     """The terms that are far more common in toxic examples, beyond chance by the G-test, strongest first."""
 
     def count(batch: pa.RecordBatch) -> Columns:
@@ -274,7 +276,7 @@ def _telling_terms(scratch: Scratch, examples: DataFrame, max_terms: int) -> lis
     # Among n terms that mean nothing, the greatest gain in log likelihood stays just below log n.
     is_significant = gain > 1 + math.log(seen["tested"])
     is_telling = is_significant & (toxic * (everyone - all_toxic) >= LEAST_ODDS_RATIO * all_toxic * (holders - toxic))
-    return [row.term for row in counts.where(is_telling).orderBy(gain.desc(), "term").limit(max_terms).collect()]
+    return [row.term for row in counts.where(is_telling).orderBy(gain.desc(), "term").collect()]
 
 
 def _likelihood(toxic: Column, examples: Column) -> Column:

@@ -99,6 +99,18 @@ def test_copies_follow_the_labels_of_the_text_that_they_are_nearest_to(spark):
     assert [doc_id for doc_id, score in found if score >= queries.TOXIC_FROM] == [2, 3, 4]
 
 
+def test_a_large_toxic_vocabulary_is_used_whole_or_refused(spark):
+    dialects = [[f"{chr(0x4E00 + 110 * dialect + word)}x" for word in range(110)] for dialect in range(40)]
+    rows = [(seed, " ".join(random.Random(seed).sample(dialects[seed % 40], 110)), 1) for seed in range(400)]
+    rows += [(seed, f"w{seed}", 0) for seed in range(400, 2_400)]
+    given = table(spark, rows, "doc_id long, text string, toxic int")
+    unseen = table(spark, [(doc_id, " ".join(words)) for doc_id, words in enumerate(dialects)])
+    scores = values(toxicity.score(unseen, toxicity.fit(given, given)), "score")
+    assert sum(score > 0.9 for score in scores) == 40
+    with pytest.raises(ValueError, match="4400 significant terms"):
+        toxicity.fit(given, given, max_terms=100)
+
+
 @pytest.mark.parametrize(("labels", "is_toxic"), [([], False), ([(1, 0), (2, 0)], False), ([(1, 1), (2, 1)], True)])
 def test_without_examples_of_both_kinds_all_texts_score_alike(spark, labels, is_toxic):
     documents = table(spark, [(1, "one"), (2, "two"), (3, None)])
