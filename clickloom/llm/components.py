@@ -1,6 +1,6 @@
 """Connected components of the links between documents."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,19 +10,33 @@ from clickloom.llm.tasks import Columns, map_partitions
 from clickloom.operators.identity import connect
 from clickloom.sources.scratch import Scratch
 
-# Up to this many links, which are 16 MB, are joined by one task. More take several passes of the whole cluster.
+# A task contracts about this many links at a time, which are 16 MB.
 LINKS_PER_TASK = 1_000_000
 
 
 def store_roots(scratch: Scratch, links: DataFrame) -> DataFrame:
-    """Turn `high`-`low` links into one link from each id to the smallest of its component, which itself gets none."""
-    links, count = scratch.store_and_count(links)
-    if count > LINKS_PER_TASK:
-        return connect(links)
-    return scratch.store(map_partitions(links.coalesce(1), _roots, "high long, low long"), replacing=links)
+    """Turn `high`-`low` links into one link from each id to the smallest of its component, which itself gets none.
 
+    Each partition contracts its own links to stars, which leaves few passes to the whole cluster.
+    """
+    links = scratch.store(links)
+    roots = connect(map_partitions(links, _contracted, "high long, low long"))
+    scratch.free(links)
+    return roots
 
-def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+
+def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += len(batch)
+        if count >= LINKS_PER_TASK:
+            yield from _roots(held)
+            held, count = [], 0
+    yield from _roots(held)
+
+
+def _roots(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     """Hook the larger root of each link below the smaller, then point every id at its root, until no link is left."""
     ends = [np.column_stack([batch["high"], batch["low"]]) for batch in batches]
     ids, links = np.unique(np.vstack([np.empty((0, 2), np.int64), *ends]), return_inverse=True)

@@ -90,6 +90,20 @@ def test_few_links_and_many_are_connected_alike(spark, monkeypatch, links_per_ta
     assert found == [*((member, -5) for member in range(-4, 20)), (51, 50)]
 
 
+def test_links_are_contracted_in_many_tasks_and_connected_across_them(spark, monkeypatch):
+    contract, tasks = components.map_partitions, []
+
+    def counting(rows, work, schema):
+        tasks.append(rows.rdd.getNumPartitions())
+        return contract(rows, work, schema)
+
+    monkeypatch.setattr(components, "map_partitions", counting)
+    links = spark.range(400, numPartitions=4).selectExpr("id + 1 AS high", "id AS low")
+    with Scratch(spark, "links") as scratch:
+        assert values(components.store_roots(scratch, links)) == [(member, 0) for member in range(1, 401)]
+    assert min(tasks) > 1
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     words = [f"w{number}" for number in range(200)]
     rows = [(1, words[:20]), (2, words[:17]), (3, words[100:200]), (4, words[100:184])]
