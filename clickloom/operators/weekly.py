@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickloom.functions import shop, times
 from clickloom.operators.events import within_days
 from clickloom.operators.sessions import link_spans, session_spans, slot_spans
+from clickloom.operators.skew import spread
 from clickloom.parameters import DEFAULT_GAP_MINUTES, DayRange
 
 ROBOT_SESSION_SECONDS = 4 * times.HOUR
@@ -95,10 +96,13 @@ def weekly_activity_without_robots(
     )
 
 
-def weekly_activity_by_segment(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
+def weekly_activity_by_segment(
+    events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, row_count: int | None = None
+) -> DataFrame:
     """Weekly users and sessions by department, by event type, by both and in total.
 
     Subtotals are distinct counts, not sums. A column that a `breakdown` does not group by holds 'all'.
+    A rough `row_count` of the events sizes the tasks; without it there is one for each shuffle partition.
     """
     segmented = with_week(events).withColumns(
         {"department": shop.department(), "event_type": F.coalesce("event_type", F.lit(shop.UNKNOWN))}
@@ -110,7 +114,8 @@ def weekly_activity_by_segment(events: DataFrame, gap_minutes: int = DEFAULT_GAP
 
     # Cutting sessions at a week's edge changes no weekly count. It leaves a task only one week of a user's spans,
     # and all that follows up to the last sum stays in that task.
-    spans = link_spans(slot_spans(segmented, gap_minutes, by=["week", *SEGMENT]), gap_minutes, within=["week"])
+    slots = spread(slot_spans(segmented, gap_minutes, by=["week", *SEGMENT]), "user_id", "week", row_count=row_count)
+    spans = link_spans(slots, gap_minutes, within=["week"])
     return (
         spans.select("user_id", "week", "session_start", F.inline(F.array(*map(group, BREAKDOWNS))))
         .groupBy("user_id", "week", "breakdown", *SEGMENT)

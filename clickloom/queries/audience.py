@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators import engagement, weekly
 from clickloom.queries import definitions as sql
-from clickloom.queries.dataset import REPORT_DAYS, read_events
+from clickloom.queries.dataset import REPORT_DAYS, read_events, read_table
 
 
 def wau_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,8 @@ def wau_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     Distinct counts cannot be added up afterwards, so each week comes in four `breakdown`s: 'both',
     'department', 'event_type' and 'total'. A column that is not grouped by holds 'all'.
     """
-    return weekly.weekly_activity_by_segment(read_events(spark, data_dir))
+    row_count = read_table(spark, data_dir, "shop_events").count()
+    return weekly.weekly_activity_by_segment(read_events(spark, data_dir), row_count=row_count)
 
 
 WAU_BY_SEGMENT_SQL = f"""{sql.WITH_SESSIONS}
