@@ -11,6 +11,9 @@ Reports hang their measures on the spans and never see single events again. Jobs
 on every event join the spans back on (user, slot), which spreads a busy user over all slots. A slot
 that is huge by itself, such as one with a mass of copies, is salted.
 
+Rows that will be stored by day can get their sessions `by_day`. The spans then go to the tasks that
+will write the days, so the rows cross the network once instead of once for the join and once for the files.
+
 With the gap `AS_STORED`, events keep the `session_start` that they have and no sessions are formed.
 """
 
@@ -30,6 +33,9 @@ SLOT = ("user_id", "slot")
 
 AS_STORED = None
 
+# With `by_day`, a day is cut into pieces of about this many rows at most. Each lies in one partition.
+ROWS_PER_PIECE = 1_000_000
+
 
 def slot_minutes(gap_minutes: int | None) -> int:
     """The length of a slot. One minute is short enough for whatever gap stored sessions have."""
@@ -126,27 +132,63 @@ def detailed_spans(
 
 
 def attach_sessions(
-    events: DataFrame, gap_minutes: int | None = DEFAULT_GAP_MINUTES, earlier: DataFrame | None = None
+    events: DataFrame,
+    gap_minutes: int | None = DEFAULT_GAP_MINUTES,
+    earlier: DataFrame | None = None,
+    by_day: bool = False,
 ) -> DataFrame:
     """Give every event its `session_start`, in place of any that it had.
 
     `earlier` are events that already have a `session_start`. Sessions that carry on from those keep it.
+    With `by_day`, the events that get new sessions come out gathered by `event_date`.
     """
-    return events if gap_minutes is AS_STORED else _join_sessions(events, events, gap_minutes, earlier)
+    attach = _gather_sessions if by_day else _join_sessions
+    return events if gap_minutes is AS_STORED else attach(events, events, gap_minutes, earlier)
+
+
+def _linked_after(earlier: DataFrame | None, slots: DataFrame, gap_minutes: int) -> DataFrame:
+    if earlier is not None:
+        slots = slots.unionByName(known_spans(earlier).drop("session_start"), allowMissingColumns=True)
+    return link_spans(slots, gap_minutes)
 
 
 def _join_sessions(rows: DataFrame, events: DataFrame, gap_minutes: int, earlier: DataFrame | None) -> DataFrame:
     """Find the sessions of `events` and join them to `rows`, which are a second reading of the same events."""
     # The join would push this filter into only one of the two uses of the slots, which would cost another scan.
     slots = slot_spans(events.where(F.col("user_id").isNotNull()), gap_minutes)
-    spans = slots
-    if earlier is not None:
-        spans = slots.unionByName(known_spans(earlier).drop("session_start"), allowMissingColumns=True)
-    starts = for_every_salt(link_spans(spans, gap_minutes), F.col("events")).select(*SLOT, "salt", "session_start")
+    spans = _linked_after(earlier, slots, gap_minutes)
+    starts = for_every_salt(spans, F.col("events")).select(*SLOT, "salt", "session_start")
     placed = salted(with_slot(rows.drop("session_start"), gap_minutes), SLOT, slots, F.col("events"))
     return placed.join(starts, [*SLOT, "salt"], "left").drop("slot", "salt")
 
 
+def _gather_sessions(rows: DataFrame, events: DataFrame, gap_minutes: int, earlier: DataFrame | None) -> DataFrame:
+    """Like `_join_sessions`, in pieces of days. There each span sorts just ahead of its rows and hands on its start."""
+    # Both conditions always hold. They make all uses of the slots alike, so that these share one scan and one shuffle.
+    is_event = F.col("user_id").isNotNull() & F.col("event_date").isNotNull()
+    slots = slot_spans(events.where(is_event), gap_minutes, by=["event_date"])
+    day_size = F.sum(F.when(F.col("first_second") <= F.col("last_second"), F.col("events")))
+    days = F.broadcast(slots.groupBy("event_date").agg(F.ceil(day_size / ROWS_PER_PIECE).alias("pieces")))
+
+    def in_pieces(salty: DataFrame) -> DataFrame:
+        # Eight slots in a row stay together, since a session takes far less room in one file than in several.
+        piece = F.pmod(F.hash("user_id", F.shiftright("slot", 3)).cast("long") + F.col("salt"), "pieces")
+        return salty.join(days, "event_date", "left").withColumn("piece", piece).drop("slot", "salt", "pieces")
+
+    starts = for_every_salt(_linked_after(earlier, slots, gap_minutes), F.col("events")).select(
+        *SLOT, "salt", "event_date", F.col("first_second").alias("event_second"), F.col("session_start").alias("start")
+    )
+    placed = salted(with_slot(rows.drop("session_start"), gap_minutes), [*SLOT, "event_date"], slots, F.col("events"))
+    in_order = Window.partitionBy("event_date", "piece", "user_id").orderBy("event_second", F.desc_nulls_last("start"))
+    return (
+        in_pieces(placed.unionByName(starts, allowMissingColumns=True))
+        .repartition("event_date", "piece")
+        .withColumn("session_start", F.max("start").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("start").isNull())
+        .drop("piece", "start")
+    )
+
+
 def as_table_rows(events: DataFrame) -> DataFrame:
     """Events that have a `session_start`, in the thirteen columns of the session table."""
     return events.select(
@@ -163,6 +205,7 @@ def sessionize(
     strict: bool = False,
     earlier: DataFrame | None = None,
     days: DayRange | None = None,
+    by_day: bool = False,
 ) -> DataFrame:
     """Give every usable source row its UTC and Seoul times, its Seoul day and its session.
 
@@ -170,8 +213,10 @@ def sessionize(
     session's first second, so the same input always gives the same ids. With `strict`, a time that
     is not valid fails the job. `earlier` are rows of the session table whose sessions may carry on.
     With `days`, only the rows of those days are returned, but sessions are still formed over all rows.
+    With `by_day`, the same rows come out gathered by day, so that they can be stored without another shuffle.
     """
     gap_seconds(gap_minutes)
     known = None if earlier is None else stored_events(earlier)
+    attach = _gather_sessions if by_day else _join_sessions
     # Only the rows are read strictly. The slots have two consumers, so Spark would bury their error in a general one.
-    return as_table_rows(_join_sessions(usable_events(raw, strict, days), usable_events(raw), gap_minutes, known))
+    return as_table_rows(attach(usable_events(raw, strict, days), usable_events(raw), gap_minutes, known))

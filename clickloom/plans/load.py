@@ -76,7 +76,7 @@ def store_sessions(
     raw: DataFrame, table_path: str, days: DayRange | None = None, gap_minutes: int = DEFAULT_GAP_MINUTES
 ) -> int:
     """A load without ledger or catalog: form sessions over all of `raw`, store `days`, and return the row count."""
-    return write_days(sessionize(raw, gap_minutes, days=days), table_path)
+    return write_days(sessionize(raw, gap_minutes, days=days, by_day=True), table_path, gathered=True)
 
 
 def warehouse_name(spark: SparkSession, table_path: str) -> str:
@@ -95,8 +95,8 @@ def run_load(spark: SparkSession, load: Load, read: Reader | None = None) -> Loa
     with ledger.run(warehouse, load.days, load.gap_minutes, load.inputs, options=options) as run_id:
         load.table.create_if_missing(spark, load.table_path)
         earlier = _rows_just_before(spark, load) if load.continue_sessions else None
-        rows = sessionize(read(spark, load.inputs), load.gap_minutes, load.strict, earlier, load.days)
-        written = write_days(rows, load.table_path)
+        rows = sessionize(read(spark, load.inputs), load.gap_minutes, load.strict, earlier, load.days, by_day=True)
+        written = write_days(rows, load.table_path, gathered=True)
         if load.repair_partitions:
             load.table.register_partitions(spark, load.table_path)
         else:

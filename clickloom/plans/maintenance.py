@@ -12,11 +12,9 @@ from clickloom.operators.skew import with_row_index
 from clickloom.parameters import gap_seconds
 from clickloom.plans.upkeep import Upkeep
 from clickloom.sources.catalog import CatalogTable
-from clickloom.sources.day_folder import on_days, read_days, rewrite_days, stored_days
+from clickloom.sources.day_folder import ROWS_PER_FILE, on_days, read_days, rewrite_days, stored_days
 from clickloom.sources.scratch import checkpoint
 
-ROWS_PER_FILE = 4_000_000
-
 
 def restore_catalog(spark: SparkSession, table: CatalogTable, table_path: str) -> DataFrame:
     """Bring back a lost or incomplete catalog entry from the files alone, and return the table."""
@@ -64,5 +62,5 @@ def compact(
         sizes = before.select(F.unix_date("event_date"), "files", "events").collect()
         wanted = {day: need for day, files, events in sizes if files > (need := math.ceil(events / rows_per_file))}
         if wanted:
-            rewrite_days(on_days(read_days(spark, table_path), wanted), table_path, files_per_day=wanted)
+            rewrite_days(on_days(read_days(spark, table_path), wanted), table_path, rows_per_file)
     return before

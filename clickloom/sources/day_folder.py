@@ -8,11 +8,11 @@ rows is *retired* instead: it is no longer read, and `leftovers` lists its folde
 """
 
 import logging
-from collections.abc import Collection, Mapping
+import math
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.schemas import TABLE_SCHEMA
@@ -24,6 +24,11 @@ REWRITES_FOLDER = "_rewrites"
 STAGED_ROWS, READY_MARK, DONE_MARK = "rows", "READY", "DONE"
 RETIRED_MARK = "_RETIRED"
 
+ROWS_PER_FILE = 4_000_000
+
+# Files compress best when the rows of a session lie together and the sessions follow the clock.
+ROW_ORDER = ("event_date", "session_start_kst", "user_id", "event_time_utc")
+
 # Holds what is known of expired days, in a folder that is named for the first day that was kept.
 EXPIRED_FOLDER = "_expired"
 
@@ -86,35 +91,50 @@ def on_days(table: DataFrame, day_numbers: Collection[int]) -> DataFrame:
     return table.where(F.unix_date("event_date").isin(sorted(day_numbers)))
 
 
-def write_days(rows: DataFrame, path: str) -> int:
+def day_by_day(table: DataFrame, day_numbers: Collection[int]) -> DataFrame:
+    """`on_days`, for at least one day, read so that no partition holds more than one. Nothing is shuffled."""
+    return _union([on_days(table, [day]) for day in sorted(day_numbers)])
+
+
+def in_day_files(table: DataFrame, files_per_day: Mapping[int, int]) -> DataFrame:
+    """All rows of `table`, with each numbered day in at most its number of partitions. Nothing is shuffled."""
+    days = [on_days(table, [day]).coalesce(files) for day, files in files_per_day.items()]
+    # The rest is needed even if it is empty: Spark runs a union of nothing but single partitions as one task.
+    rest = table.where(~F.unix_date("event_date").isin(list(files_per_day)).eqNullSafe(True))
+    return _union([*days, rest])
+
+
+def write_days(rows: DataFrame, path: str, gathered: bool = False) -> int:
     """Replace the stored days for which `rows` has any, leave all others, and return the row count.
 
     Writing the same rows again changes nothing. A day that gets no rows keeps what it had, and rows
-    of days that have expired are not stored.
+    of days that have expired are not stored. Rows that are already `gathered` by day are not shuffled again.
     """
     finish_rewrites(rows.sparkSession, path)
     written = Observation()
-    _overwrite_days(_by_day(unexpired(rows, path)).observe(written, F.count(F.lit(1)).alias("rows")), path)
+    _overwrite_days(_by_day(unexpired(rows, path), gathered).observe(written, F.count(F.lit(1)).alias("rows")), path)
     return written.get["rows"]
 
 
-def rewrite_days(rows: DataFrame, path: str, files_per_day: Mapping[int, int] | None = None) -> None:
+def rewrite_days(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, gathered: bool = False) -> None:
     """Like `write_days`, for rows that come from the table itself and so have no other copy.
 
     Spark replaces a day by deleting it and then moving the new files in, and a stop between the two
     would lose the day. So the rows are first stored whole below the table. If the run stops after
     that, `finish_rewrites` completes it from the copy; if it stops before, the table is untouched.
 
-    `files_per_day` maps the number of each day in `rows` to the most files that it may have.
+    The copy is laid out by day, so it reaches the table without a shuffle. A day gets no more files
+    than it needs at `rows_per_file`.
     """
     stage = OwnFolder(SharedPath(rows.sparkSession, path) / REWRITES_FOLDER, "rewrite")
     try:
-        rows.write.parquet(str(stage / STAGED_ROWS))
+        ordered = _by_day(rows, gathered).sortWithinPartitions(*ROW_ORDER)
+        ordered.write.partitionBy("event_date").parquet(str(stage / STAGED_ROWS), compression="zstd")
     except BaseException:
         stage.remove()
         raise
     (stage / READY_MARK).touch()
-    _publish(rows.sparkSession, stage, path, files_per_day)
+    _publish(rows.sparkSession, stage, path, rows_per_file)
     stage.remove()
 
 
@@ -126,25 +146,22 @@ def finish_rewrites(spark: SparkSession, path: str) -> None:
             log.warning("completed an interrupted rewrite of %s; its copy %s is no longer needed", path, stage)
 
 
-def _publish(spark: SparkSession, stage: SharedPath, path: str, files_per_day: Mapping[int, int] | None = None) -> None:
+def _publish(spark: SparkSession, stage: SharedPath, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     rows = read_days(spark, str(stage / STAGED_ROWS))
-    _overwrite_days(_by_file(rows, files_per_day) if files_per_day else _by_day(rows), path)
+    sizes = rows.groupBy(F.unix_date("event_date")).count().dropna().collect()
+    files = in_day_files(rows, {day: math.ceil(size / rows_per_file) for day, size in sizes})
+    _overwrite_days(files.sortWithinPartitions(*ROW_ORDER), path)
     (stage / READY_MARK).move_to(stage / DONE_MARK)
 
 
-def _by_day(rows: DataFrame) -> DataFrame:
+def _by_day(rows: DataFrame, gathered: bool) -> DataFrame:
     # Rebalancing gathers a small day into one file and cuts a large one into tasks of the advisory size.
-    return rows.hint("rebalance", "event_date")
-
+    return rows if gathered else rows.hint("rebalance", "event_date")
 
-def _by_file(rows: DataFrame, files_per_day: Mapping[int, int]) -> DataFrame:
-    # One task per file. Rows are dealt out by their place on disk, which spreads even a mass of copies.
-    def of_day(values: list[int]) -> Column:
-        return F.map_from_arrays(F.lit(list(files_per_day)), F.lit(values))[F.unix_date("event_date")]
 
-    *first_tasks, tasks = accumulate(files_per_day.values(), initial=0)
-    place = F.hash("_metadata.file_name", "_metadata.row_index")
-    return rows.repartitionById(tasks, of_day(first_tasks) + F.pmod(place, of_day(list(files_per_day.values()))))
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    half = len(parts) // 2
+    return _union(parts[:half]).union(_union(parts[half:])) if half else parts[0]
 
 
 def _overwrite_days(rows: DataFrame, path: str) -> None:
