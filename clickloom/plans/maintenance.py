@@ -12,7 +12,7 @@ from clickloom.operators.skew import with_row_index
 from clickloom.parameters import gap_seconds
 from clickloom.plans.upkeep import Upkeep
 from clickloom.sources.catalog import CatalogTable
-from clickloom.sources.day_folder import ROWS_PER_FILE, on_days, read_days, rewrite_days, stored_days
+from clickloom.sources.day_folder import ROWS_PER_FILE, in_day_files, on_days, read_days, rewrite_days, stored_days
 from clickloom.sources.scratch import checkpoint
 
 
@@ -62,5 +62,6 @@ def compact(
         sizes = before.select(F.unix_date("event_date"), "files", "events").collect()
         wanted = {day: need for day, files, events in sizes if files > (need := math.ceil(events / rows_per_file))}
         if wanted:
-            rewrite_days(on_days(read_days(spark, table_path), wanted), table_path, rows_per_file)
+            rows = in_day_files(on_days(read_days(spark, table_path), wanted), wanted)
+            rewrite_days(rows, table_path, rows_per_file, gathered=True)
     return before

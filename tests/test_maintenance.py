@@ -7,6 +7,7 @@ from clickloom.plans.maintenance import compact, day_files, resessionize, restor
 from clickloom.sources import day_folder
 from clickloom.sources.day_folder import finish_rewrites, read_days, rewrite_days
 from tests.rows import DAY, MIDNIGHT, click, files_by_day, frame, october, values
+from tests.traffic import BULKY_CLICKS, shuffles_of_bulky_clicks
 
 CLICKS = [click(0), click(0), click(1799), click(3599), click(MIDNIGHT - 600, user=-2), click(MIDNIGHT, user=-2)]
 
@@ -91,3 +92,11 @@ def test_compacting_a_compact_table_writes_nothing(spark, table_path):
     files = files_by_day(table_path)
     compact(spark, table_path)
     assert files_by_day(table_path) == files
+
+
+def test_compaction_shuffles_no_row(spark, tmp_path):
+    path, rows = str(tmp_path / "table"), sessionize(frame(spark, BULKY_CLICKS))
+    rows.repartition(4).write.partitionBy("event_date").parquet(path)
+    assert shuffles_of_bulky_clicks(spark, lambda: compact(spark, path)) == 0
+    assert values(day_files(spark, path), "files") == [1, 1, 1]
+    assert values(read_days(spark, path)) == values(rows)
