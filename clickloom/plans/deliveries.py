@@ -15,11 +15,14 @@ from clickloom.operators.sessions import SLOT, as_table_rows, known_spans, slot_
 from clickloom.parameters import gap_seconds
 from clickloom.plans.upkeep import Upkeep
 from clickloom.sources.catalog import CatalogTable
-from clickloom.sources.day_folder import on_days, read_days, rewrite_days, unexpired
+from clickloom.sources.day_folder import day_by_day, on_days, read_days, rewrite_days, unexpired
 from clickloom.sources.scratch import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
+# At most this many renamed sessions are broadcast. With more, the days that change are shuffled.
+BROADCAST_RENAMES = 2_000_000
+
 
 def merge_deliveries(deliveries: DataFrame, table_path: str, gap_minutes: int | None = None) -> None:
     """Merge source rows that carry a `delivery_no`, one delivery at a time and in that order."""
@@ -63,8 +66,9 @@ def _add_events(unseen: DataFrame, table: DataFrame, table_path: str, gap_minute
         nearby=_day_ranges(F.col("event_second") - reach, F.col("event_second") + reach),
     )
     if found["events"]:
-        links, changed_days = _link_with_stored(new, table, _days_in(found["nearby"]), gap_minutes)
-        rewrite_days(as_table_rows(_merged(on_days(table, changed_days), new, links, gap_minutes)), table_path)
+        links, changed = _link_with_stored(new, table, _days_in(found["nearby"]), gap_minutes)
+        kept = _renamed(day_by_day(table, changed["days"]), links, changed["renames"])
+        rewrite_days(as_table_rows(kept.unionByName(_linked(new, links, gap_minutes))), table_path, gathered=True)
     return found["events"]
 
 
@@ -78,13 +82,11 @@ def _days_in(ranges: list[list[int]]) -> set[int]:
     return {day for first, last in ranges for day in range(first, last + 1)}
 
 
-def _link_with_stored(
-    new: DataFrame, table: DataFrame, days: set[int], gap_minutes: int
-) -> tuple[DataFrame, list[int]]:
-    """The new events' spans and the days of renamed sessions, with their `session_start`; and all their days.
+def _link_with_stored(new: DataFrame, table: DataFrame, days: set[int], gap_minutes: int) -> tuple[DataFrame, dict]:
+    """The new events' spans and the days of renamed sessions, with their `session_start`.
 
-    Only the stored `days` near new events are read. If a renamed session may run on past those, the
-    later days are read as well.
+    All their `days` and the number of `renames` come with them. Only the stored `days` near new events
+    are read. If a renamed session may run on past those, the later days are read as well.
     """
     new_spans = slot_spans(new, gap_minutes, by=["event_date"])
     renamed_until = F.when(F.col("old_start").isNotNull(), F.col("last_second"))
@@ -95,6 +97,7 @@ def _link_with_stored(
             relink(known, new_spans, gap_minutes).where(~F.col("old_start").eqNullSafe(F.col("session_start"))),
             "session-links",
             days=F.collect_set(F.unix_date("event_date")),
+            renames=F.count("old_start"),
             onward=_day_ranges(renamed_until, renamed_until + gap_seconds(gap_minutes) - 1),
         )
 
@@ -102,17 +105,24 @@ def _link_with_stored(
     if unread := _days_in(found["onward"]) - days:
         day = F.unix_date("event_date")
         links, found = link(table.where(day.isin(sorted(days)) | (day >= min(unread))))
-    return links, found["days"]
+    return links, found
 
 
-def _merged(stored: DataFrame, new: DataFrame, links: DataFrame, gap_minutes: int) -> DataFrame:
-    """Stored and new events together, each with its session as it is now."""
+def _renamed(stored: DataFrame, links: DataFrame, rename_count: int) -> DataFrame:
+    """The stored events with their sessions as they are now, still gathered by day."""
     renames = links.where(F.col("old_start").isNotNull()).select("user_id", "old_start", "event_date", "session_start")
+    are_few = rename_count <= BROADCAST_RENAMES
     kept = (
         stored.withColumnRenamed("session_start", "old_start")
-        .join(renames, ["user_id", "old_start", "event_date"], "left")
+        .join(F.broadcast(renames) if are_few else renames, ["user_id", "old_start", "event_date"], "left")
         .withColumn("session_start", F.coalesce("session_start", "old_start"))
+        .drop("old_start")
     )
+    return kept if are_few else kept.hint("rebalance", "event_date")
+
+
+def _linked(new: DataFrame, links: DataFrame, gap_minutes: int) -> DataFrame:
+    """The new events with their sessions, gathered by day."""
     starts = links.where(F.col("old_start").isNull()).select(*SLOT, "event_date", "session_start")
     added = with_slot(new, gap_minutes).join(starts, [*SLOT, "event_date"])
-    return kept.drop("old_start").unionByName(added.drop("slot"))
+    return added.drop("slot").hint("rebalance", "event_date")

@@ -9,6 +9,7 @@ from clickloom.plans.load import store_sessions
 from clickloom.schemas import DELIVERY_SCHEMA, SOURCE_COLUMNS
 from clickloom.sources.day_folder import read_days
 from tests.rows import DAY, MIDNIGHT, click, events, files_by_day, frame, october, session_id, utc, values
+from tests.traffic import BULKY_CLICKS, shuffles_of_bulky_clicks
 
 
 def merge(spark, path, stored, delivered, gap_minutes=5):
@@ -104,3 +105,18 @@ def test_a_shared_fingerprint_does_not_make_a_copy(spark, row_count):
     known = frame(spark, [click(0, brand="x")])
     rows = frame(spark, [click(0, brand="x"), click(0, category_code="x"), click(0, category_code="x")])
     assert values(copies.unseen_rows(rows, known, SOURCE_COLUMNS, row_count), "category_code") == ["x"]
+
+
+def test_a_merge_shuffles_no_stored_row_and_leaves_one_file_a_day(spark, tmp_path):
+    delivered = [click(second - 10, user=0) for second in (1200, DAY, 2 * DAY)]
+    store_sessions(frame(spark, BULKY_CLICKS), str(tmp_path))
+    assert shuffles_of_bulky_clicks(spark, lambda: merge_delivery(frame(spark, delivered), str(tmp_path))) == 0
+    assert [len(files) for files in files_by_day(tmp_path).values()] == [1, 1, 1]
+    assert_as_if_loaded_together(spark, tmp_path, BULKY_CLICKS + delivered)
+
+
+def test_renames_that_are_too_many_to_broadcast_are_all_made(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("clickloom.plans.deliveries.BROADCAST_RENAMES", 1)
+    stored, delivered = [click(0), click(400), click(DAY)], [click(200), click(DAY - 1)]
+    assert merge(spark, tmp_path, stored, delivered) == (2, ["2019-10-01", "2019-10-02"])
+    assert_as_if_loaded_together(spark, tmp_path, stored + delivered)
