@@ -35,7 +35,7 @@ def resessionize(
     upkeep = Upkeep(spark, table_path, ledger_path, table)
     with upkeep.run(RESESSIONIZE, sorted({*stored_days(spark, table_path), *upkeep.gaps_by_day}), gap_minutes):
         events = with_row_index(stored_events(read_days(spark, table_path)))
-        rewrite_days(as_table_rows(attach_sessions(events, gap_minutes)), table_path)
+        rewrite_days(as_table_rows(attach_sessions(events, gap_minutes, by_day=True)), table_path, gathered=True)
 
 
 def day_files(spark: SparkSession, table_path: str) -> DataFrame:

@@ -19,6 +19,7 @@ from clickloom.sources.filesystem import SharedPath
 from clickloom.sources.ledger import RunLedger
 from clickloom.sources.scratch import lasting_folder
 from tests.rows import DAY, MIDNIGHT, click, files_by_day, frame, october, session_id, values, write_csv
+from tests.traffic import BULKY_CLICKS, shuffles_of_bulky_clicks
 
 # October 1 to 3 lie in one week and October 8 in the next. User 2 has one session across the first midnight.
 CLICKS = [
@@ -132,3 +133,11 @@ def test_nothing_outside_a_folder_of_its_own_is_ever_removed(spark, tmp_path):
     with pytest.raises(ValueError, match="do not lie in"):
         lasting_folder(spark, "table").remove_parts([SharedPath(spark, str(tmp_path))])
     assert Path(tmp_path).exists()
+
+
+def test_a_change_of_gap_shuffles_the_rows_once(spark, tmp_path):
+    cluster, path = spark.newSession(), str(tmp_path)
+    cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    store_sessions(frame(cluster, BULKY_CLICKS), path)
+    assert shuffles_of_bulky_clicks(cluster, lambda: resessionize(cluster, path, gap_minutes=30)) <= 1
+    assert values(day_folder.read_days(cluster, path)) == values(sessionize(frame(cluster, BULKY_CLICKS), 30))
