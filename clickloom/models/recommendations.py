@@ -11,7 +11,7 @@ the same as scoring every user against the whole catalogue.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.operators.skew import repeat_rows, running_total, skew_join, top_per_group
+from clickloom.operators.skew import repeat_rows, running_total, skew_join, spread, top_per_group
 from clickloom.sources.scratch import materialize, materialize_and_measure
 
 WHOLE_SHOP = "shop"
@@ -34,15 +34,20 @@ def recommend(history: DataFrame, places: int = 10) -> DataFrame:
     )
     shelves = materialize(_ranked_shelves(seen), "shelves")
     shelved = skew_join(seen, shelves, "product_id")
-    interests = shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("seen_there"))
+    depth = F.col("seen_there") + places
+    interests, wanted = materialize_and_measure(
+        shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("seen_there")), "interests", candidates=F.sum(depth)
+    )
 
     own_weight = F.when(F.col("shelf") == WHOLE_SHOP, 0).otherwise(F.col("seen_there") / F.col("shelf_users"))
     score = F.col("users") * (own_weight + SHOP_WEIGHT / max(found["rows"], 1))
+    # Candidates far outnumber products, so they stream past the shelves unsorted and are grouped in small tasks.
     unseen = (
-        repeat_rows(interests, F.col("seen_there") + places, "rank")
-        .transform(skew_join, shelves, ["shelf", "rank"])
+        repeat_rows(interests, depth, "rank")
+        .transform(skew_join, shelves.hint("shuffle_hash"), ["shelf", "rank"])
         .select("user_id", "product_id", score.alias("score"))
         .unionByName(seen.drop("category"), allowMissingColumns=True)
+        .transform(spread, "user_id", "product_id", row_count=(wanted["candidates"] or 0) + found["rows"])
         .groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"), F.max(F.col("score").isNull()).alias("seen"))
         .where(~F.col("seen"))

@@ -19,6 +19,7 @@ from clickloom.queries import learning
 from clickloom.queries.dataset import read_events
 from tests.compare import assert_matches_sql, sql_rows
 from tests.rows import DAY, HOUR, click, events, values
+from tests.traffic import recorded_calls, rows_by_task
 
 BEFORE_CUTOFF = f"event_date < DATE '{learning.CUTOFF}'"
 
@@ -199,3 +200,12 @@ def test_the_account_that_never_rests_scores_highest(spark, awkward_data):
 def test_nobody_stands_out_among_equals(spark):
     found = robots.score_robots(events(spark, [click(0, user) for user in range(3)]))
     assert values(found, "robot_score") == [0, 0, 0]
+
+
+@pytest.mark.parametrize("users", [100, 400])
+def test_more_candidates_to_recommend_make_more_tasks_and_not_larger_ones(spark, monkeypatch, users):
+    monkeypatch.setattr("clickloom.operators.skew.ROWS_PER_TASK", 200)
+    ranked = recorded_calls(monkeypatch, recommendations, "top_per_group")
+    history = events(spark, [click(0, user, product=user % 20) for user in range(users)])
+    assert recommendations.recommend(history).count() == 10 * users
+    assert max(rows_by_task(ranked[0][0]).values()) <= 300
