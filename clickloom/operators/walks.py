@@ -20,7 +20,8 @@ def propagate(edges: DataFrame, start: DataFrame, bias: DataFrame, steps: int, t
     values, stored = start, None
     with Scratch(edges.sparkSession, "walk") as scratch:
         for _ in range(steps):
-            flowing = skew_join(edges, values.withColumnRenamed("node", "source"), "source")
+            # A broadcast would take every node's value through the application's own process, step after step.
+            flowing = skew_join(edges, values.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
             inflow = flowing.select(F.col("target").alias("node"), (F.col("weight") * F.col("value")).alias("value"))
             summed = inflow.unionByName(bias).groupBy("node").agg(F.sum("value").alias("value"))
             stored, seen = scratch.store_and_measure(summed, stored, nodes=F.count("*"), held=F.sum("value"))
@@ -31,6 +32,11 @@ def propagate(edges: DataFrame, start: DataFrame, bias: DataFrame, steps: int, t
     return values
 
 
+def _stored_edges(edges: DataFrame) -> DataFrame:
+    """Every step shuffles the edges, and they compress far better with equal sources and weights side by side."""
+    return materialize(edges.orderBy("source", "weight", "target"), "edges")
+
+
 def browse_rank(
     events: DataFrame, iterations: int = 20, damping: float = 0.85, gap_minutes: int = DEFAULT_GAP_MINUTES
 ) -> DataFrame:
@@ -48,7 +54,7 @@ def browse_rank(
     edges = links.select("product_id", "next_product_id", damping * F.col("moves") / F.col("onward"))
     nodes = products.select(F.col("product_id").alias("node"))
     start, no_bias = (nodes.withColumn("value", F.lit(value)) for value in (1 / max(found["count"], 1), 0.0))
-    edges = materialize(edges.toDF("source", "target", "weight"), "edges")
+    edges = _stored_edges(edges.toDF("source", "target", "weight"))
     return propagate(edges, start, no_bias, iterations, total=1.0).toDF("product_id", "score")
 
 
