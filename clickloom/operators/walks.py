@@ -88,5 +88,5 @@ def purchase_chance(events: DataFrame, steps: int = 20, gap_minutes: int = DEFAU
         .toDF("source", "target", "weight")
     )
     at_once = products.select("product_id", F.col("bought") / F.col("view_count")).toDF("node", "value")
-    chances = propagate(materialize(edges, "edges"), at_once, at_once, steps - 1).toDF("product_id", "purchase_chance")
-    return products.select("product_id", "view_count").join(chances, "product_id")
+    chances = propagate(_stored_edges(edges), at_once, at_once, steps - 1).toDF("product_id", "purchase_chance")
+    return products.select("product_id", "view_count").join(chances.hint("shuffle_hash"), "product_id")

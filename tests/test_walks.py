@@ -14,3 +14,12 @@ def test_no_round_of_the_browse_rank_broadcasts_the_scores(spark, monkeypatch, c
         joined.explain()
     plans = capsys.readouterr().out
     assert plans.count("Join") == 3 and "Broadcast" not in plans
+
+
+def test_no_step_of_the_purchase_chance_broadcasts_the_chances(spark, monkeypatch, capsys):
+    joins = recorded_calls(monkeypatch, walks, "skew_join")
+    walks.purchase_chance(events(spark, CLICKS), steps=3).explain()
+    for *_, joined in joins[-2:]:
+        joined.explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Join") == 3 and "Broadcast" not in plans
