@@ -5,18 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.skew import ROWS_PER_BLOCK, spread
 from clickloom.schemas import SOURCE_COLUMNS
 
 # At most this many 8-byte fingerprints are broadcast.
 BROADCAST_FINGERPRINTS = 4_000_000
 
+# Rows are tallied in this many buckets by their hash, to find masses of copies.
+BUCKETS = 65_536
+
 
 def count_copies(export: DataFrame, late: DataFrame) -> DataFrame:
-    """The distinct source rows of both tables, with their number of `copies` in all and of `late_copies`."""
+    """The distinct source rows of both tables, with their number of `copies` in all and of `late_copies`.
+
+    Most rows have no copy, so counting them where they are read would only hold a whole input split in memory.
+    They are dealt out to small tasks first. Only crowded buckets, where a mass of copies lies, are counted in place.
+    """
     tagged = export.select(*SOURCE_COLUMNS, F.lit(False).alias("late")).unionByName(
         late.select(*SOURCE_COLUMNS, F.lit(True).alias("late"))
     )
-    return tagged.groupBy(*SOURCE_COLUMNS).agg(F.count("*").alias("copies"), F.count_if("late").alias("late_copies"))
+    rows = tagged.withColumn("bucket", F.pmod(F.xxhash64(*SOURCE_COLUMNS), BUCKETS))
+    sizes = rows.groupBy("bucket").count().toArrow().to_pandas().set_index("bucket")["count"]
+    crowded = sizes[sizes > ROWS_PER_BLOCK + 2 * sizes.sum() / BUCKETS]
+    is_crowded = F.col("bucket").isin(crowded.index.tolist())
+    dealt = spread(rows.where(~is_crowded), "bucket", row_count=int(sizes.sum() - crowded.sum()))
+    return _counted(dealt).union(_counted(rows.where(is_crowded)))
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    alike = rows.groupBy("bucket", *SOURCE_COLUMNS)
+    return alike.agg(F.count("*").alias("copies"), F.count_if("late").alias("late_copies")).drop("bucket")
 
 
 def possible_copies(known: DataFrame, rows: DataFrame, columns: Sequence[str], row_count: int) -> DataFrame:
