@@ -1,12 +1,15 @@
+import os
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from clickloom.llm import queries, selection
 from tests.llm.corpus import ODD_ROWS, lowered, table
 from tests.llm.test_jaccard_join import plain_components
 from tests.llm.test_packing import plain_pieces, sequence_lengths
+from tests.llm.test_toxicity import RANT, example
 from tests.rows import values
 
 COLUMNS = "doc_id long, text string, source string"
@@ -38,6 +41,30 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, medium_data, mon
     assert max(sequence_lengths(packed)) <= 4096
 
 
+def test_no_task_takes_more_than_one_python_worker(spark, tmp_path, monkeypatch):
+    # Texts and labels are made up for the test. No term finds the rant, so it goes into the index of copies.
+    rows = [(*example(seed), "web", int(seed % 8 == 0)) for seed in range(400)]
+    rows += [(doc_id, RANT, "web", int(doc_id > 400)) for doc_id in range(400, 410)]
+    given = table(spark, rows, f"{COLUMNS}, toxic int")
+    given.select("doc_id", "text", "source").write.parquet(f"{tmp_path}/documents.parquet")
+    given.select("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    map_in_arrow = type(given).mapInArrow
+
+    def noting_workers(frame, work, schema):
+        def run(batches):
+            (tmp_path / f"{TaskContext.get().taskAttemptId()}-{os.getpid()}.worker").touch()
+            return work(batches)
+
+        return map_in_arrow(frame, run, schema)
+
+    monkeypatch.setattr(type(given), "mapInArrow", noting_workers)
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+
+    assert values(packed, "doc_id") == [seed for seed in range(400) if seed % 8]
+    workers_by_task = Counter(note.name.partition("-")[0] for note in tmp_path.glob("*.worker"))
+    assert set(workers_by_task.values()) == {1}
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [

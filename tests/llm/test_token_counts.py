@@ -21,6 +21,10 @@ def whole(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def numbered_words(start):
+    return " ".join(f"w{number}" for number in range(start, start + 10_000))
+
+
 @pytest.fixture(scope="module", params=NAMES)
 def encoder(request):
     return WordEncoder(Tokenizer.from_file(tokenizer_file(request.param)), memory_bytes=2_000)
@@ -43,6 +47,27 @@ def test_a_word_is_encoded_only_the_first_time(encoder, monkeypatch):
     assert asked == [" four"]
 
 
+def test_a_short_text_is_encoded_without_copying_all_remembered_words(encoder):
+    fresh = WordEncoder(encoder.tokenizer)
+    for start in range(0, 150_000, 10_000):
+        fresh.count(pa.array([numbered_words(start)]))
+    text = "w0 w149999 unheard w75001 w1"
+    remembered, allocated = fresh._known, pa.total_allocated_bytes()
+
+    ids, _ = fresh.encode(pa.array([text]))
+
+    assert ids.tolist() == whole(encoder.tokenizer, text)
+    assert pa.total_allocated_bytes() - allocated < remembered.nbytes / 2
+
+
+def test_forgotten_words_take_no_memory_and_are_encoded_again(encoder):
+    limit = 2 << 20
+    fresh = WordEncoder(encoder.tokenizer, memory_bytes=limit)
+    for text in ["", "", *map(numbered_words, range(0, 90_000, 10_000))] * 2:
+        assert fresh.encode(pa.array([text]))[0].tolist() == whole(encoder.tokenizer, text)
+        assert fresh._known.get_total_buffer_size() <= limit
+
+
 def test_a_tokenizer_that_merges_across_spaces_is_given_whole_texts():
     # A vocabulary that is made up for the test.
     tokenizer = Tokenizer(models.BPE({"q": 0, " ": 1, "q ": 2}, [("q", " ")]))
